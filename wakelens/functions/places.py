@@ -1,0 +1,41 @@
+"""A 32-bit (lat, lon) pair as one sortable 64-bit number, called a place.
+
+``min`` and ``max`` of a place pick the same report as ordering by lat, then lon. Unlike those of a struct they
+run as hash aggregates in generated code, which saves two sorts of the whole feed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# A coordinate is stored as its signed logarithm, counted from the smallest float. With more than 2**24 steps per
+# unit every float gets a step of its own and is recovered exactly, and 180 degrees still fits in 31 bits.
+_SMALLEST_FLOAT = "1e-45"
+_STEPS_PER_UNIT = "1.9e7"
+
+
+def place(lat: str = "lat", lon: str = "lon") -> Column:
+    """Pack in-range float coordinates."""
+    return F.expr(f"shiftleft({_step(lat)}, 32) + {_step(lon)} + 2147483648")
+
+
+def place_lat(packed: str) -> Column:
+    return _coordinate(f"shiftright({packed}, 32)")
+
+
+def place_lon(packed: str) -> Column:
+    return _coordinate(f"({packed} & 4294967295) - 2147483648")
+
+
+def coordinates(packed: str, prefix: str = "") -> dict[str, Column]:
+    """The columns ``<prefix>lat`` and ``<prefix>lon`` of a place, for ``withColumns``."""
+    return {f"{prefix}lat": place_lat(packed), f"{prefix}lon": place_lon(packed)}
+
+
+def _step(degrees: str) -> str:
+    return f"bigint(rint(signum({degrees}) * ln(1 + abs({degrees}) / {_SMALLEST_FLOAT}) * {_STEPS_PER_UNIT}))"
+
+
+def _coordinate(step: str) -> Column:
+    return F.expr(f"float(signum({step}) * (exp(abs({step}) / {_STEPS_PER_UNIT}) - 1) * {_SMALLEST_FLOAT})")
