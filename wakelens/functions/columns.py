@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,8 +23,3 @@ def evaluated_once(value: Column) -> Column:
 def ascending_nulls_last(value: ColumnOrName) -> Column:
     """A sort key for ``min`` and ``min_by`` under which null comes after every value."""
     return F.struct(column(value).isNull().alias("missing"), column(value).alias("value"))
-
-
-def each_of(values: Sequence) -> Column:
-    """One output row for each of a few constants."""
-    return F.explode(F.array(*[F.lit(value) for value in values]))

@@ -12,6 +12,7 @@ from wakelens.session import ship_package
 
 SHORT_RANGE_KM = 300.0
 KM_PER_DEGREE = 111.195
+AXES = ("x", "y", "z")
 
 # Doubles hold multiples of 2**-36 km (15 nanometres) exactly up to 131,072 km.
 _STEPS_PER_KM = 2.0**36
@@ -53,13 +54,20 @@ def with_short_km(rows: DataFrame, name: str, lat1: str, lon1: str, lat2: str, l
     return rows.withColumn(name, evaluated_once(km)).drop(*[term for step in steps for term in step])
 
 
-def cartesian_km(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
-    """Earth-centred columns ``x``, ``y`` and ``z``, in which the poles and the antimeridian are nothing special."""
-    return {
-        "x": F.expr(f"{_normal_km(lat)} * {_cosine(lat)} * cos(radians({lon}))"),
-        "y": F.expr(f"{_normal_km(lat)} * {_cosine(lat)} * sin(radians({lon}))"),
-        "z": F.expr(f"{_normal_km(lat)} * {1 - ECCENTRICITY_SQ}D * sin(radians({lat}))"),
-    }
+def with_cartesian_km(rows: DataFrame) -> DataFrame:
+    """Add Earth-centred ``x``, ``y`` and ``z``, in which the poles and the antimeridian are nothing special."""
+    from_axis = f"{_normal_km('lat')} * {_cosine('lat')}"
+    return rows.selectExpr(
+        "*",
+        f"{from_axis} * cos(radians(lon)) AS x",
+        f"{from_axis} * sin(radians(lon)) AS y",
+        f"{_normal_km('lat')} * {1 - ECCENTRICITY_SQ}D * sin(radians(lat)) AS z",
+    )
+
+
+def surface_point(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+    """The latitude and longitude of the surface straight above or below an Earth-centred point."""
+    return F.degrees(F.atan2(z, F.hypot(x, y) * (1 - ECCENTRICITY_SQ))), F.degrees(F.atan2(y, x))
 
 
 def degrees_east(from_lon: ColumnOrName, to_lon: ColumnOrName) -> Column:
@@ -67,9 +75,14 @@ def degrees_east(from_lon: ColumnOrName, to_lon: ColumnOrName) -> Column:
     return 180 - F.pmod(180 - (column(to_lon).cast("double") - column(from_lon)), F.lit(360.0))
 
 
-def wrap_longitude(lon: Column) -> Column:
-    """Bring a longitude that is at most one turn out into [-180, 180)."""
-    return F.when(lon >= 180, lon - 360).when(lon < -180, lon + 360).otherwise(lon)
+def along_leg(share: Column) -> tuple[Column, Column]:
+    """The point that ``share`` of the way from ``prev_lat``, ``prev_lon`` to ``lat``, ``lon``, linear in degrees.
+
+    Longitude goes the short way round and comes out in [-180, 180).
+    """
+    lon = F.col("prev_lon") + share * degrees_east("prev_lon", "lon")
+    wrapped = F.when(lon >= 180, lon - 360).when(lon < -180, lon + 360).otherwise(lon)
+    return F.col("prev_lat") + share * F.expr("double(lat) - prev_lat"), wrapped
 
 
 def summable_km(km: ColumnOrName) -> Column:

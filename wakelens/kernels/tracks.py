@@ -13,6 +13,14 @@ _MAX_BULGE = 4e-9
 
 _GREEDY_SPLITS = 24
 
+# How far a transmitter is expected to be from its dead-reckoned position: its jitter, plus a drift that grows with
+# time. A transmitter heard only once may be going anywhere. Beyond MAX_MISS expectations it is another transmitter.
+JITTER_KM = 0.02
+DRIFT_KMH = 1.5
+DRIFT_SHARE_OF_SPEED = 0.3
+UNKNOWN_DRIFT_KMH = 12.0
+MAX_MISS = 8.0
+
 
 def reachable_fixes(
     epoch_s: np.ndarray, lat: np.ndarray, lon: np.ndarray, starts: np.ndarray, max_speed_kmh: float
@@ -64,3 +72,33 @@ def essential_fixes(
         kept[rows[candidates[np.unique(member[candidates], return_index=True)[1]]]] = True
         rows, depth = rows[(best > 0) & ~kept[rows]], depth + 1
     return kept
+
+
+def follow_transmitters(
+    epoch_s: np.ndarray, points: np.ndarray, starts: np.ndarray, max_gap_s: int, max_speed_kmh: float
+) -> np.ndarray:
+    """For interleaved Earth-centred points, the row that each one continues; a new track's first row gets itself.
+
+    A point joins the open track that could have reached it and under whose course and speed it is most likely.
+    """
+    previous, group_starts = np.arange(len(epoch_s)), set(starts.tolist())
+    open_tracks: dict[int, tuple] = {}
+    for row, (time, point) in enumerate(zip(epoch_s.tolist(), points.tolist())):
+        if row in group_starts:
+            open_tracks = {}
+        best_cost, velocity, drift_kmh = math.inf, (0.0, 0.0, 0.0), UNKNOWN_DRIFT_KMH
+        for last_row, (last_time, last_point, last_velocity, last_drift_kmh) in list(open_tracks.items()):
+            hours = (time - last_time) / 3600
+            if time - last_time > max_gap_s:
+                del open_tracks[last_row]
+            elif hours and math.dist(point, last_point) <= max_speed_kmh * hours:
+                spread = JITTER_KM + last_drift_kmh * hours
+                miss = math.dist(point, [at + rate * hours for at, rate in zip(last_point, last_velocity)]) / spread
+                if miss <= MAX_MISS and (cost := spread * (1 + miss**2)) < best_cost:
+                    best_cost, previous[row] = cost, last_row
+        if best_cost < math.inf:
+            last_time, last_point, _, _ = open_tracks.pop(previous[row])
+            velocity = [(to - at) * 3600 / (time - last_time) for at, to in zip(last_point, point)]
+            drift_kmh = DRIFT_KMH + DRIFT_SHARE_OF_SPEED * math.hypot(*velocity)
+        open_tracks[row] = (time, point, velocity, drift_kmh)
+    return previous

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakelens.operators.components import with_components
-from wakelens.operators.grids import grid_cell
+from wakelens.operators.grids import cell_number, wrapping_cell
 from wakelens.operators.legs import timed_legs
 from wakelens.operators.stops import StopRule
 from wakelens.scratch import materialise
@@ -17,30 +19,28 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def find_anchorages(positions: DataFrame, cells_per_degree: int = 128, rule: StopRule = StopRule()) -> DataFrame:
     """The cells in which vessels lay still for ``rule.min_duration_s`` in all, clustered where they touch."""
-    width = 360 * cells_per_degree
-    cell_y, cell_x = grid_cell(cells_per_degree)
     busy = (
         timed_legs(positions)
         .where(rule.is_still())
-        .groupBy(cell_y, F.pmod(cell_x + width // 2, F.lit(width)).alias("cell_x"))
+        .groupBy(*wrapping_cell(cells_per_degree))
         .agg(F.sum("dt_s").alias("dwell_s"))
         .where(F.col("dwell_s") >= rule.min_duration_s)
     )
-    clustered = cluster_cells(busy, width)
+    clustered = cluster_cells(busy.withColumn("cell_id", cell_number(cells_per_degree)), cells_per_degree)
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_cells"))
     return clustered.join(sizes, "cluster_id").select("cell_y", "cell_x", "dwell_s", "cluster_id", "cluster_cells")
 
 
-def cluster_cells(cells: DataFrame, width: int) -> DataFrame:
-    """Add ``cluster_id`` to distinct ``(cell_y, cell_x)`` rows of a grid that wraps after ``width`` columns.
+def cluster_cells(cells: DataFrame, cells_per_degree: int, keys: Sequence[str] = ()) -> DataFrame:
+    """Cluster distinct ``wrapping_cell`` rows that have equal ``keys`` and touch by side or corner.
 
-    Cells that touch by side or corner share a cluster, named after its smallest ``cell_y * width + cell_x``.
+    Each row needs a unique bigint ``cell_id``. It gets a ``cluster_id``, the smallest id in its cluster.
     """
-
-    def cell_id(dy: int, dx: int) -> Column:
-        return (F.col("cell_y").cast("long") + dy) * width + F.pmod(F.col("cell_x") + dx, F.lit(width))
-
-    cells = materialise(cells.withColumn("cell_id", cell_id(0, 0)))
-    around = F.explode(F.array(*[cell_id(dy, dx) for dy, dx in _FORWARD_NEIGHBOURS]))
-    touching = cells.select(F.col("cell_id").alias("from_id"), around.alias("cell_id")).join(cells, "cell_id", "semi")
-    return with_components(cells, "cell_id", touching, "cluster_id").drop("cell_id")
+    cells = materialise(cells)
+    around = [
+        F.expr(f"struct(cell_y + {dy} AS cell_y, pmod(cell_x + {dx}, {360 * cells_per_degree}) AS cell_x)")
+        for dy, dx in _FORWARD_NEIGHBOURS
+    ]
+    reached = cells.select(F.col("cell_id").alias("from_id"), *keys, F.inline(F.array(*around)))
+    touching = reached.join(cells, [*keys, "cell_y", "cell_x"]).select("from_id", "cell_id")
+    return with_components(cells, "cell_id", touching, "cluster_id")

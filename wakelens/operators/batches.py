@@ -7,11 +7,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakelens.operators.joins import join_on, lookup_table
+from wakelens.scratch import materialise
 from wakelens.session import ship_package, shuffle_partitions
 
+ROWS_PER_BLOCK = 100_000
+
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 GroupsFunction = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
@@ -28,7 +33,7 @@ def map_sorted_groups(
     """Call ``function(batch, starts)`` on batches of whole, ordered groups; ``starts`` holds each one's first row.
 
     Unlike ``applyInArrow`` this hands over many groups per call, so small groups cost no Python overhead each.
-    A group is held in memory: the caller must choose keys that bound its size.
+    A group is held in memory: the caller must choose keys that bound its size, as ``with_blocks`` does.
     """
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,6 +44,22 @@ def map_sorted_groups(
     return map_batches(ordered, apply, schema)
 
 
+def with_blocks(rows: DataFrame, keys: Sequence[str], period: str, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Replace column ``period`` by a ``block`` number that cuts each group into pieces of consecutive periods.
+
+    A block exceeds ``rows_per_block`` by less than one period's rows. Ordinary groups are all block 0.
+    """
+    rows = materialise(rows)
+    earlier = Window.partitionBy(*keys).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+    later_blocks = (
+        rows.groupBy(*keys, period)
+        .count()
+        .select(*keys, period, F.floor(F.sum("count").over(earlier) / rows_per_block).alias("block"))
+        .where("block > 0")
+    )
+    return join_on(rows, lookup_table(later_blocks), [*keys, period], "left").fillna({"block": 0}).drop(period)
+
+
 def gather(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """Join small batches into ones of about ``n_rows``."""
     held, held_rows = [], 0

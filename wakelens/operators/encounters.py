@@ -5,54 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import SHORT_RANGE_KM, cartesian_km, with_short_km
+from wakelens.functions.geodesy import SHORT_RANGE_KM, with_cartesian_km, with_short_km
 from wakelens.functions.times import MINUTE_S, period_start
 from wakelens.operators.legs import REPORT_ORDER
-from wakelens.session import shuffle_partitions
+from wakelens.operators.proximity import BLOCK_SIZE, near_pairs
+from wakelens.scratch import materialise
 
-_AXES = ("x", "y", "z")
-_CUBE = ("minute_s", "cube_x", "cube_y", "cube_z")
 
-
-def close_encounters(positions: DataFrame, radius_km: float = 0.5, block_size: int = 256) -> DataFrame:
+def close_encounters(positions: DataFrame, radius_km: float = 0.5, block_size: int = BLOCK_SIZE) -> DataFrame:
     """One row per pair of identified vessels that were ever within ``radius_km`` in the same minute.
 
-    A vessel's position in a minute is its first report there. Space is cut into Earth-centred cubes. A position
-    resides in one cube and visits those that its radius reaches, so an equi-join meets every close pair exactly
-    once and never compares distant ones. The residents of a crowded cube are split into blocks of about
-    ``block_size``, which spreads a busy harbour over many tasks.
+    A vessel's position in a minute is its first report there.
     """
     if not 0 < radius_km <= SHORT_RANGE_KM:
         raise ValueError(f"radius_km must be above 0 and at most {SHORT_RANGE_KM}")
-    reach_km = radius_km * (1 + 1e-6)
-    side_km = 4 * radius_km
-    points = (
+    points = materialise(
         positions.where("mmsi IS NOT NULL")
         .groupBy("mmsi", period_start("epoch_s", MINUTE_S).alias("minute_s"))
         .agg(F.min(F.struct(*REPORT_ORDER)).alias("first"))
         .select("mmsi", "minute_s", "first.lat", "first.lon")
-        .select("*", F.inline(F.array(F.struct(*[km.alias(axis) for axis, km in cartesian_km().items()]))))
-    )
-    residents = points.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side_km) for axis in _AXES})
-    visitors = points
-    for axis in _AXES:
-        reached = F.sequence(F.floor((F.col(axis) - reach_km) / side_km), F.floor((F.col(axis) + reach_km) / side_km))
-        visitors = visitors.withColumn(f"cube_{axis}", F.explode(reached))
-
-    cubes = residents.groupBy(*_CUBE).agg(
-        F.ceil(F.count("*") / block_size).alias("blocks"), F.max("mmsi").alias("last_mmsi")
-    )
-    residents = residents.join(cubes, list(_CUBE)).withColumn("block", F.pmod(F.xxhash64("mmsi"), "blocks"))
-    # A pair is reported from its smaller identifier's side, so lone vessels drop out before the pairing join.
-    visitors = visitors.join(cubes, list(_CUBE)).where("mmsi < last_mmsi")
-    visitors = visitors.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
-
-    chord_sq = sum((F.col(f"{axis}_a") - F.col(f"{axis}_b")) ** 2 for axis in _AXES)
-    near = (
-        _side(visitors, "a")
-        .join(_side(residents, "b"), [*_CUBE, "block"])
-        .where(F.expr("mmsi_a < mmsi_b") & (chord_sq <= reach_km**2))
+        .transform(with_cartesian_km)
     )
+    # A chord is never longer than its geodesic, so the join misses nothing; the margin covers rounding.
+    near = near_pairs(points, points, ["minute_s"], "mmsi", radius_km * (1 + 1e-6), block_size)
     return (
         with_short_km(near, "km", "lat_a", "lon_a", "lat_b", "lon_b")
         .where(F.col("km") <= radius_km)
@@ -64,9 +39,3 @@ def close_encounters(positions: DataFrame, radius_km: float = 0.5, block_size: i
             F.min("km").alias("min_km"),
         )
     )
-
-
-def _side(points: DataFrame, suffix: str) -> DataFrame:
-    """One side of the pairing join. Its width is fixed, because few bytes can stand for very many pairs."""
-    fields = [F.col(name).alias(f"{name}_{suffix}") for name in ("mmsi", "lat", "lon", *_AXES)]
-    return points.select(*_CUBE, "block", *fields).repartition(shuffle_partitions(points.sparkSession), *_CUBE, "block")

@@ -5,20 +5,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakelens.functions.columns import ColumnOrName, column
 from wakelens.functions.geodesy import sum_km
 from wakelens.functions.times import HOUR_S, period_start, utc_day
 from wakelens.kernels.pixels import BLUR_TAPS
 from wakelens.operators.legs import MAX_SPEED_KMH, timed_legs
 
 
-def grid_cell(cells_per_degree: float) -> list[Column]:
+def grid_cell(cells_per_degree: float, lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
     """The columns ``cell_y`` and ``cell_x`` of a position, counted from the equator and the prime meridian."""
     return [
-        F.floor(F.col(degrees).cast("double") * cells_per_degree).cast("int").alias(name)
-        for degrees, name in (("lat", "cell_y"), ("lon", "cell_x"))
+        F.floor(column(degrees).cast("double") * cells_per_degree).cast("int").alias(name)
+        for degrees, name in ((lat, "cell_y"), (lon, "cell_x"))
     ]
 
 
+def wrapping_cell(cells_per_degree: int, lat: ColumnOrName = "lat", lon: ColumnOrName = "lon") -> list[Column]:
+    """Like ``grid_cell``, with ``cell_x`` counted eastward from the antimeridian, where 180 and -180 coincide."""
+    cell_y, cell_x = grid_cell(cells_per_degree, lat, lon)
+    return [cell_y, F.pmod(cell_x + 180 * cells_per_degree, F.lit(360 * cells_per_degree)).alias("cell_x")]
+
+
+def cell_number(cells_per_degree: int) -> Column:
+    """One number for the two columns of a ``wrapping_cell``, rising row by row."""
+    return F.col("cell_y").cast("long") * (360 * cells_per_degree) + F.col("cell_x")
+
+
 def traffic_density(positions: DataFrame, cells_per_degree: int = 8, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Reports, distinct vessels and plausible distance per cell. A leg belongs to the cell in which it ends."""
     cell = grid_cell(cells_per_degree)
@@ -56,11 +68,11 @@ def traffic_heatmap(positions: DataFrame, pixels_per_degree: int = 8) -> DataFra
     antimeridian, and rows mirror at the poles as they do at the edge of an image.
     """
     height, width, reach = 180 * pixels_per_degree, 360 * pixels_per_degree, len(BLUR_TAPS) // 2
-    cell_y, cell_x = grid_cell(pixels_per_degree)
+    cell_y, cell_x = wrapping_cell(pixels_per_degree)
     occupied = (
         positions.select(
             F.greatest(F.lit(0), height // 2 - 1 - cell_y).alias("y"),
-            F.pmod(cell_x + width // 2, F.lit(width)).alias("x"),
+            cell_x.alias("x"),
             "mmsi",
             period_start("epoch_s", HOUR_S),
         )

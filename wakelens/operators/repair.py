@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from wakelens.functions.geodesy import sum_km
 from wakelens.kernels.ellipsoid import geodesic_km
 from wakelens.kernels.tracks import reachable_fixes
-from wakelens.operators.batches import arrays, map_sorted_groups
+from wakelens.operators.batches import ROWS_PER_BLOCK, arrays, map_sorted_groups, with_blocks
 from wakelens.operators.joins import join_on, lookup_table
 from wakelens.operators.legs import MAX_SPEED_KMH, REPORT_ORDER
-from wakelens.operators.reshaping import FIXES_PER_BLOCK, fix_blocks
+from wakelens.operators.positions import VESSEL, track_fixes
 from wakelens.scratch import materialise
 
 _BLOCK = ["mmsi", "block"]
@@ -29,14 +29,14 @@ _OUTCOME = (
 
 
 def repair_tracks(
-    positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, fixes_per_block: int = FIXES_PER_BLOCK
+    positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, fixes_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Per vessel, the fixes ``kept`` and ``dropped``, and the distance along the kept ones.
 
     A fix is kept if the last kept one can reach it at ``max_speed_kmh``. The result does not depend on the blocks:
     each pass settles at least one more block of every track, and usually all of them.
     """
-    fixes = fix_blocks(positions, fixes_per_block).withColumn("own", F.lit(True))
+    fixes = with_blocks(track_fixes(positions), VESSEL, "hour_s", fixes_per_block).withColumn("own", F.lit(True))
     blocks = _with_anchors(_repair_blocks(fixes, max_speed_kmh))
     while not (stale := blocks.where("stale")).isEmpty():
         anchors = stale.select(*_BLOCK, "anchor.*", F.lit(False).alias("own"))

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import degrees_east, wrap_longitude
+from wakelens.functions.geodesy import along_leg
 from wakelens.functions.times import HOUR_S
 from wakelens.kernels.tracks import essential_fixes
-from wakelens.operators.batches import arrays, map_sorted_groups
-from wakelens.operators.joins import join_on, lookup_table
+from wakelens.operators.batches import ROWS_PER_BLOCK, arrays, map_sorted_groups, with_blocks
 from wakelens.operators.legs import MAX_SPEED_KMH, PREVIOUS_POINT, REPORT_ORDER, measure_brief_legs
 from wakelens.operators.ordering import with_neighbours
 from wakelens.operators.positions import VESSEL, track_fixes
-from wakelens.scratch import materialise
-
-FIXES_PER_BLOCK = 100_000
 
 
 def resample_tracks(
@@ -34,9 +30,7 @@ def resample_tracks(
         .withColumn("tick_s", F.explode(F.expr(f"sequence({last_tick}, {after_s} + 1, -{step_s})")))
     )
     observed = F.col("tick_s") == F.col("epoch_s")
-    share = F.expr("(tick_s - prev_epoch_s) / dt_s")
-    lat = F.col("prev_lat") + share * (F.col("lat").cast("double") - F.col("prev_lat"))
-    lon = wrap_longitude(F.col("prev_lon") + share * degrees_east("prev_lon", "lon"))
+    lat, lon = along_leg(F.expr("(tick_s - prev_epoch_s) / dt_s"))
     return ticks.select(
         "mmsi",
         F.col("tick_s").alias("epoch_s"),
@@ -47,7 +41,7 @@ def resample_tracks(
 
 
 def simplify_tracks(
-    positions: DataFrame, tolerance_km: float = 0.1, fixes_per_block: int = FIXES_PER_BLOCK
+    positions: DataFrame, tolerance_km: float = 0.1, fixes_per_block: int = ROWS_PER_BLOCK
 ) -> DataFrame:
     """Mark a few fixes as ``kept``, such that interpolating between them misses no other by over ``tolerance_km``.
 
@@ -59,20 +53,5 @@ def simplify_tracks(
         return batch.select(["mmsi", *REPORT_ORDER]).append_column("kept", pa.array(kept))
 
     schema = "mmsi string, epoch_s bigint, lat float, lon float, kept boolean"
-    return map_sorted_groups(fix_blocks(positions, fixes_per_block), ["mmsi", "block"], ["epoch_s"], thin, schema)
-
-
-def fix_blocks(positions: DataFrame, fixes_per_block: int = FIXES_PER_BLOCK) -> DataFrame:
-    """Fixes with a ``block`` number that cuts tracks into consecutive pieces that fit in memory.
-
-    A block holds whole hours and so at most ``fixes_per_block + 3600`` fixes. Most tracks are all block 0.
-    """
-    fixes = materialise(track_fixes(positions))
-    earlier_hours = Window.partitionBy("mmsi").orderBy("hour_s").rowsBetween(Window.unboundedPreceding, -1)
-    later_blocks = (
-        fixes.groupBy("mmsi", "hour_s")
-        .count()
-        .select("mmsi", "hour_s", F.floor(F.sum("count").over(earlier_hours) / fixes_per_block).alias("block"))
-        .where("block > 0")
-    )
-    return join_on(fixes, lookup_table(later_blocks), ["mmsi", "hour_s"], "left").fillna({"block": 0}).drop("hour_s")
+    blocks = with_blocks(track_fixes(positions), VESSEL, "hour_s", fixes_per_block)
+    return map_sorted_groups(blocks, ["mmsi", "block"], ["epoch_s"], thin, schema)

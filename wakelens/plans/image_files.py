@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -60,18 +60,14 @@ def annotate_collection(
     return materialise(write_renderings(images, output_root, {"": partial(_annotated, detector, smooth)}))
 
 
-def resume_filter(images: DataFrame, output_root: str, operation: str, noise: Noise = Noise()) -> DataFrame:
-    """Finish a filter run. Outputs that exist and decode completely are ``kept``; all others are ``written``."""
-    folder = Folder(output_root).child(operation)
-    folder.create()
-    outputs = list_folder(images.sparkSession, folder.location)
-    finished = materialise(measure_images(outputs, lambda image: {"digest": pixels.digest(image)}, "digest string"))
-    written = filter_collection(images.join(finished, "file_name", "anti"), output_root, [operation], noise)
-    kept = finished.join(images, "file_name", "semi").withColumns(
-        {"operation": F.lit(operation), "out_path": F.concat(F.lit(f"{operation}/"), "file_name")}
-    )
-    written = written.withColumn("action", F.when(F.col("error").isNull(), "written"))
-    return written.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
+def resume_filters(
+    images: DataFrame, output_root: str, operations: Sequence[str] = FILTERS, noise: Noise = Noise()
+) -> DataFrame:
+    """Finish a stopped ``filter_collection``. The manifest's ``action`` is ``kept`` or ``written``.
+
+    An output is kept only if it decodes completely, and the inputs of kept outputs are not read.
+    """
+    return reduce(DataFrame.unionByName, [_resume(images, output_root, operation, noise) for operation in operations])
 
 
 def export_rasters(rasters: DataFrame, output_root: str) -> DataFrame:
@@ -114,6 +110,19 @@ def write_renderings(
     return manifest.select("*", F.inline_outer("outputs")).drop("outputs")
 
 
+def _resume(images: DataFrame, output_root: str, operation: str, noise: Noise) -> DataFrame:
+    folder = Folder(output_root).child(operation)
+    folder.create()
+    outputs = list_folder(images.sparkSession, folder.location)
+    finished = materialise(measure_images(outputs, lambda image: {"digest": pixels.digest(image)}, "digest string"))
+    written = filter_collection(images.join(finished, "file_name", "anti"), output_root, [operation], noise)
+    kept = finished.join(images, "file_name", "semi").withColumns(
+        {"operation": F.lit(operation), "out_path": F.concat(F.lit(f"{operation}/"), "file_name")}
+    )
+    written = written.withColumn("action", F.when(F.col("error").isNull(), "written"))
+    return written.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
+
+
 def _black_and_white(image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
     grey = pixels.to_grey(image)
     threshold = pixels.median_level(grey)

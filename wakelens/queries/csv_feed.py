@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakelens.plans.ingest import PositionWarehouse
 from wakelens.plans.routes import find_longest_route, record_file_winners
+from wakelens.queries.inputs import restored_feed
 from wakelens.scratch import new_folder
 from wakelens.sources.ais_csv import read_reports
-from wakelens.sources.archive import restore_csv_files
-from wakelens.sources.dataset import read_table
-
-
-def restored_feed(spark: SparkSession, data_dir: str) -> str:
-    return restore_csv_files(read_table(spark, data_dir, "ais_csv_lines"))
 
 
 def longest_route(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,11 @@ from wakelens.kernels.corners import Detector
 from wakelens.operators import keypoints, tones
 from wakelens.plans.image_files import export_rasters
 from wakelens.plans.image_tables import KeypointIndex, store_rasters
+from wakelens.queries.inputs import read_rasters
 from wakelens.scratch import new_folder
 from wakelens.sources.dataset import read_image_table, read_table
 
 
-def read_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_image_table(spark, data_dir, "image_rasters").select("image_id", "image")
-
-
 def grey_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image's grey-level histogram and its running total."""
     return tones.histograms(read_rasters(spark, data_dir))

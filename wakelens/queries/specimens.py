@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wakelens.operators import keypoints, tones
-from wakelens.sources.dataset import read_image_table, read_table
-
-
-def read_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_image_table(spark, data_dir, "specimen_files").select("file_name", "content")
+from wakelens.queries.inputs import read_specimens
+from wakelens.sources.dataset import read_table
 
 
 def keypoint_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakelens.queries.csv_feed import restored_feed
 from wakelens.queries.image_folders import READABLE
+from wakelens.queries.inputs import restored_feed
 from wakelens.scratch import new_folder
 from wakelens.sources.ais_csv import read_reports, stream_reports
 from wakelens.sources.archive import files_per_batch, replay, replay_in_order

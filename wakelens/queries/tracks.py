@@ -10,8 +10,8 @@ from wakelens.operators import (
     distances,
     encounters,
     grids,
+    identities,
     legs,
-    positions,
     quality,
     repair,
     reshaping,
@@ -19,14 +19,11 @@ from wakelens.operators import (
     stops,
 )
 from wakelens.plans.track_store import DailyTotals
+from wakelens.queries.inputs import read_positions
 from wakelens.scratch import new_folder
 from wakelens.sources.dataset import read_table
 
 
-def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.valid_positions(read_table(spark, data_dir, "ais_reports"))
-
-
 def valid_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that have a usable time and position, with the time in epoch seconds."""
     return read_positions(spark, data_dir).select("mmsi", "epoch_s", "lat", "lon", "mobile_type", "file_day")
@@ -158,6 +155,11 @@ def track_spike_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_tracks(read_positions(spark, data_dir))
 
 
+def shared_mmsi_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The separate plausible tracks behind each identifier that several transmitters share, with their distances."""
+    return identities.split_shared_identifiers(read_positions(spark, data_dir))
+
+
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of vessels that were within 500 metres of each other in the same minute."""
     return encounters.close_encounters(read_positions(spark, data_dir))

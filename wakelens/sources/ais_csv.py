@@ -20,13 +20,14 @@ Paths = str | Sequence[str]
 # The sixth field is never selected. Declaring it makes Spark tokenise only the selected ones, where it would
 # otherwise treat every wider line as malformed and recover from an exception each time.
 _FIELDS = "ts_text string, mobile_type string, mmsi string, lat string, lon string, unused string"
-_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
 
 def read_reports(spark: SparkSession, paths: Paths, in_parts: bool = False) -> DataFrame:
     """Read CSV files, folders or globs.
 
-    With ``in_parts``, each delivery is a folder ``file_name=<name>`` of CSV pieces that each have a header.
+    With ``in_parts``, each delivery is a folder ``file_name=<name>`` that holds the lines after its header, in any
+    number of pieces.
     """
     return _load(spark.read, paths if isinstance(paths, str) else list(paths), in_parts)
 
@@ -43,7 +44,7 @@ def delivered_files(spark: SparkSession, paths: Paths, in_parts: bool = False) -
 
 
 def _load(reader: DataFrameReader | DataStreamReader, paths: str | list[str], in_parts: bool) -> DataFrame:
-    lines = reader.options(**_OPTIONS).schema(_with_name(_FIELDS, in_parts)).csv(paths)
+    lines = reader.options(header=not in_parts, **_OPTIONS).schema(_with_name(_FIELDS, in_parts)).csv(paths)
     # A generator, so that range filters test the parsed numbers instead of parsing the text again.
     position = F.inline(F.array(F.struct(_coordinate("lat"), _coordinate("lon"))))
     return lines.select(_file_name(in_parts), "ts_text", "mobile_type", "mmsi", position)

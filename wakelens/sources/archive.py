@@ -14,15 +14,6 @@ from wakelens.scratch import new_folder
 from wakelens.sources.dataset import distinct_days
 from wakelens.sources.storage import Folder
 
-# Lines go out verbatim: no quoting, no trimming, and a header of our own at the top of every piece.
-_VERBATIM_CSV = {
-    "header": "true",
-    "quote": "",
-    "sep": "\x1f\x1e",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def restore_csv_files(lines: DataFrame, location: str | None = None) -> str:
     """Write rows of ``file_name``, ``line_no`` and ``line_text`` as CSV files in parts, and return their folder.
@@ -30,8 +21,8 @@ def restore_csv_files(lines: DataFrame, location: str | None = None) -> str:
     Every task writes its own piece of a file, so no file passes through one task, however large it is.
     """
     location = location or new_folder(lines.sparkSession, "csv")
-    body = lines.where("line_no > 1 AND trim(line_text) != ''").select("file_name", "line_text")
-    body.write.partitionBy("file_name").options(**_VERBATIM_CSV).csv(location)
+    body = lines.where("line_no > 1").select("file_name", "line_text")
+    body.write.partitionBy("file_name").text(location)
     return location
 
 
