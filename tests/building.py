@@ -1,18 +1,23 @@
-"""Small made-up inputs."""
+"""Small made-up inputs, and a way to make a job stop half way."""
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Mapping
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakelens.functions.images import RASTER, RASTER_MODES
+from wakelens.sources.stored import StoredTable
 
 MARCH_30 = 1711756800
 KM_PER_EQUATOR_DEGREE = 111.31949079327357
@@ -80,3 +85,17 @@ def wander(seed: int, n: int, lat: float, lon: float, step_s: int = 60, spike_sh
     lons = (lon + (degrees * np.sin(course)).cumsum() / np.cos(np.radians(lat)) + 180) % 360 - 180
     times = MARCH_30 + seed + step_s * np.arange(n)
     return list(zip(times.tolist(), lats.astype(np.float32).tolist(), lons.astype(np.float32).tolist()))
+
+
+@contextmanager
+def stopping_before(table: StoredTable, writes: int = 0) -> Iterator[None]:
+    """Expect a job to die after ``writes`` more writes to the table, with data written but not yet in its index."""
+    publish, attempts = table.folder.write, itertools.count()
+
+    def publish_or_stop(name: str, content: bytes) -> None:
+        if next(attempts) >= writes:
+            raise RuntimeError("simulated stop")
+        publish(name, content)
+
+    with mock.patch.object(table.folder, "write", publish_or_stop), pytest.raises(Exception, match="simulated stop"):
+        yield

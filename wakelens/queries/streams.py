@@ -54,8 +54,8 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the reports that came within a two-hour allowance and those diverted for coming later."""
-    deliveries = replay_in_order(read_table(spark, data_dir, "ais_reports").select(*_REPORT, "file_day"), "file_day")
-    return LateReports(spark, new_folder(spark, "late")).catch_up(deliveries)
+    reports = read_table(spark, data_dir, "ais_reports").select(*_REPORT, "file_day")
+    return LateReports(spark, new_folder(spark, "late")).catch_up(replay_in_order(reports, "file_day", BATCHES))
 
 
 def stream_black_and_white(spark: SparkSession, data_dir: str) -> DataFrame:

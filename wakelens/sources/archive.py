@@ -50,19 +50,18 @@ def replay(table: DataFrame, batches: int = 3) -> DataFrame:
     return _stream_files(spark.read.schema(table.schema).parquet(location), location, batches)
 
 
-def replay_in_order(table: DataFrame, day: str) -> DataFrame:
+def replay_in_order(table: DataFrame, day: str, batches: int = 3) -> DataFrame:
     """A table as a file stream in which no row comes before a row with an earlier date in column ``day``."""
     spark, location = table.sparkSession, new_folder(table.sparkSession, "replay")
     Folder(location).create()
-    dates = distinct_days(table, day)
-    for date in dates:
+    for date in distinct_days(table, day):
         table.where(F.col(day) == date).write.mode("append").parquet(location)
-    return _stream_files(spark.read.schema(table.schema).parquet(location), location, len(dates))
+    return _stream_files(spark.read.schema(table.schema).parquet(location), location, batches)
 
 
 def files_per_batch(scan: DataFrame, batches: int) -> int:
     """The trigger size that spreads the files behind a scan over about ``batches`` micro-batches."""
-    return max(1, math.ceil(len(scan.inputFiles()) / max(1, batches)))
+    return max(1, math.ceil(len(scan.inputFiles()) / batches))
 
 
 def _stream_files(scan: DataFrame, location: str, batches: int) -> DataFrame:
