@@ -1,5 +1,7 @@
 """The codecs against Java's, and on files that are damaged on purpose for the test."""
 
+import struct
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -73,6 +75,15 @@ def test_every_cut_off_file_is_refused(name):
         pytest.raises(ImageError, decode_image, content[:length])
 
 
+@pytest.mark.parametrize(("orientation", "quarter_turns"), [(1, 0), (3, 2), (6, -1), (8, 1)])
+@pytest.mark.parametrize(("mark", "order"), [(b"II", "<"), (b"MM", ">")])
+def test_photos_are_turned_upright(orientation, quarter_turns, mark, order):
+    plain = encode_image(PICTURE, "a.jpg")
+    exif = b"Exif\0\0" + mark + struct.pack(f"{order}HIHHHIH6x", 42, 8, 1, 0x0112, 3, 1, orientation)
+    tagged = plain[:2] + b"\xff\xe1" + (len(exif) + 2).to_bytes(2) + exif + plain[2:]
+    assert np.array_equal(decode_image(tagged), np.rot90(decode_image(plain), quarter_turns))
+
+
 def test_a_jpeg_that_lost_its_middle_is_refused():
     content = encode_image(PICTURE, "a.jpg")
     pytest.raises(ImageError, decode_image, content[:-200] + content[-2:])

@@ -158,6 +158,27 @@ def test_noise_mask_sample(run, data):
         assert own.x.between(0, width - 1).all() and own.y.between(0, height - 1).all()
 
 
+def test_noisy_rasters(run, data):
+    draws, expected = run("noise_mask_sample").toPandas(), []
+    for row in readable(data.rasters):
+        own, noisy, before = draws[draws.image_id == row.image_id], slow.binary(row.bgr), black(row.bgr)
+        noisy[own.y, own.x] = 0
+        expected.append((row.image_id, before, before // 10, (noisy == 0).sum() - before, slow.sha(noisy)))
+    assert_same_rows(run("noisy_rasters"), expected)
+
+
+def test_blurred_rasters(run, data):
+    expected = [(row.image_id, *size(row), slow.sha(slow.blur(row.bgr))) for row in readable(data.rasters)]
+    assert_same_rows(run("blurred_rasters"), expected)
+
+
+def test_sharpness_ranking(run, data):
+    changes = {row.image_id: np.abs(row.bgr - slow.blur(row.bgr)) for row in readable(data.rasters)}
+    ranked = sorted(changes, key=lambda image_id: (-changes[image_id].mean(), image_id))
+    expected = [(i, changes[i].sum(), changes[i].max(), changes[i].mean(), place) for place, i in enumerate(ranked, 1)]
+    assert_same_rows(run("sharpness_ranking"), expected)
+
+
 def test_corner_candidates(run, data):
     expected = [(row.image_id, *at, score) for row in readable(data.rasters) for at, score in slow.corners(row.bgr).items()]
     assert_same_rows(run("corner_candidates"), expected)

@@ -6,9 +6,9 @@ from tests.building import MARCH_30, dots, stopping_before, write_csv
 from tests.comparing import assert_same_rows, stated_result
 from wakelens.kernels import png
 from wakelens.sources.ais_csv import stream_reports
-from wakelens.sources.archive import replay_in_order
 from wakelens.sources.dataset import read_table
 from wakelens.sources.folders import watch_folder
+from wakelens.sources.replay import replay_in_order
 from wakelens.streaming.feed import HourlyTraffic, LateReports, PositionFeed
 from wakelens.streaming.images import BlackAndWhiteCopies
 from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, ReportingSessions, VesselTotals

@@ -30,6 +30,8 @@ from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, Reportin
 
 Options = argparse.Namespace
 
+_FAILURES_SHOWN = 1000
+
 FEED_JOBS = {
     "positions": PositionFeed,
     "totals": VesselTotals,
@@ -212,11 +214,12 @@ def _deliver(result: DataFrame, options: Options) -> None:
 
 
 def _report(manifest: DataFrame, options: Options, key: str = "file_name") -> None:
-    """Name every image that failed, and count the results."""
+    """Name the images that failed, and count the results."""
     if options.save:
         manifest.write.parquet(options.save)
-    failed = 0
-    for name, error in manifest.where("error IS NOT NULL").select(key, "error").toLocalIterator():
+    rows, failed = manifest.selectExpr("count(*)", "count(error)").first()
+    for name, error in manifest.where("error IS NOT NULL").select(key, "error").take(_FAILURES_SHOWN):
         print(f"skipped {name}: {error}", file=sys.stderr)
-        failed += 1
-    print(f"{manifest.count() - failed} results, {failed} skipped")
+    if failed > _FAILURES_SHOWN:
+        print(f"... and {failed - _FAILURES_SHOWN} more; --save keeps the whole manifest", file=sys.stderr)
+    print(f"{rows - failed} results, {failed} skipped")

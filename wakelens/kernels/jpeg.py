@@ -14,6 +14,7 @@ from wakelens.kernels.pixels import ImageError, check_size
 SIGNATURE = b"\xff\xd8\xff"
 
 _FRAME, _EXTENDED_FRAME, _HUFFMAN, _END, _SCAN, _QUANTISER, _RESTARTS = 0xC0, 0xC1, 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_EXIF, _ORIENTATION_TAG = 0xE1, 0x0112
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
 _RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
 _JFIF = b"\xff\xd8\xff\xe0\x00\x10JFIF\x00\x01\x01\x00\x00\x01\x00\x01\x00\x00"
@@ -55,7 +56,7 @@ def decode(content: bytes) -> np.ndarray:
         plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(units[0] * down * 8, -1).clip(-128, 127)
         planes.append(_stretch(_stretch(plane, height, unit_down / down).T, width, unit_across / across).T)
     image = np.stack(planes, axis=-1) @ _TO_BGR.T if n_components == 3 else planes[0]
-    return np.rint(image + 128).clip(0, 255).astype(np.uint8)
+    return _upright(np.rint(image + 128).clip(0, 255).astype(np.uint8), segments.get(_EXIF, [b""])[0])
 
 
 def encode(image: np.ndarray) -> bytes:
@@ -95,6 +96,19 @@ def _segments(content: bytes) -> tuple[dict[int, list[bytes]], bytes]:
     raise ImageError("JPEG file is cut off")
 
 
+def _upright(image: np.ndarray, exif: bytes) -> np.ndarray:
+    """Turn a photo as its camera's orientation tag says, because the tag is not carried over to our outputs."""
+    tiff, order = exif[6:] if exif.startswith(b"Exif") else b"", "little" if exif[6:8] == b"II" else "big"
+
+    def number(at: int, size: int = 2) -> int:
+        return int.from_bytes(tiff[at : at + size], order)
+
+    entries = range(number(4, 4) + 2, len(tiff), 12)[: number(number(4, 4))]
+    orientation = next((number(at + 8) for at in entries if number(at) == _ORIENTATION_TAG), 1)
+    turned = image.swapaxes(0, 1) if 5 <= orientation <= 8 else image
+    return turned[:: -1 if orientation in (3, 4, 7, 8) else 1, :: -1 if orientation in (2, 3, 6, 7) else 1]
+
+
 def _quantisers(data: bytes) -> dict[int, np.ndarray]:
     tables = {}
     while data:

@@ -82,6 +82,14 @@ def binarise(image: np.ndarray, threshold: int | None = None) -> np.ndarray:
     return (grey > (median_level(grey) if threshold is None else threshold)) * np.uint8(WHITE)
 
 
+def cut_at_median(image: np.ndarray) -> tuple[np.ndarray, dict]:
+    """The binarised image, with its ``threshold`` and its number of ``black_pixels``."""
+    grey = to_grey(image)
+    threshold = median_level(grey)
+    binary = binarise(grey, threshold)
+    return binary, {"threshold": threshold, "black_pixels": count_black(binary)}
+
+
 def count_black(image: np.ndarray) -> int:
     return image.size - np.count_nonzero(image)
 

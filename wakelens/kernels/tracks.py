@@ -8,9 +8,6 @@ import numpy as np
 
 from wakelens.kernels.ellipsoid import cartesian_km, geodesic_km
 
-# A geodesic is longer than its chord by less than chord**3 times this, anywhere on the globe.
-_MAX_BULGE = 4e-9
-
 _GREEDY_SPLITS = 24
 
 # How far a transmitter is expected to be from its dead-reckoned position: its jitter, plus a drift that grows with
@@ -26,19 +23,25 @@ def reachable_fixes(
     epoch_s: np.ndarray, lat: np.ndarray, lon: np.ndarray, starts: np.ndarray, max_speed_kmh: float
 ) -> np.ndarray:
     """Keep each track's first fix, and every later one that the last kept fix can reach at ``max_speed_kmh``."""
-    kept = np.zeros(len(epoch_s), dtype=bool)
-    kept[starts] = True
-    times, points, anchor = epoch_s.tolist(), cartesian_km(lat, lon).tolist(), 0
-    for row, keep in enumerate(kept.tolist()):
-        if not keep:
-            reach = (times[row] - times[anchor]) * max_speed_kmh / 3600
-            chord = math.dist(points[row], points[anchor])
-            keep = chord <= reach and (
-                chord + _MAX_BULGE * chord**3 <= reach
-                or geodesic_km(lat[[anchor]], lon[[anchor]], lat[[row]], lon[[row]])[0] <= reach
-            )
-        if keep:
-            kept[row], anchor = True, row
+    points, km_per_s = cartesian_km(lat, lon), max_speed_kmh / 3600
+    times, (x, y, z), track_ends = epoch_s.tolist(), points.T.tolist(), {*starts.tolist(), len(epoch_s)}
+
+    def reaches(anchor: int, row: int) -> bool:
+        reach = (times[row] - times[anchor]) * km_per_s
+        chord = math.hypot(x[row] - x[anchor], y[row] - y[anchor], z[row] - z[anchor])
+        if chord > reach or _longest_geodesic(chord) <= reach:
+            return chord <= reach
+        return geodesic_km(lat[[anchor]], lon[[anchor]], lat[[row]], lon[[row]])[0] <= reach
+
+    # Only a fix that its predecessor might not reach can begin a run of dropped ones.
+    doubtful = _longest_geodesic(np.linalg.norm(np.diff(points, axis=0), axis=1)) > np.diff(epoch_s) * km_per_s
+    kept, row = np.ones(len(epoch_s), dtype=bool), 0
+    for anchor in np.flatnonzero(doubtful).tolist():
+        if anchor >= row:
+            row = anchor + 1
+            while row not in track_ends and not reaches(anchor, row):
+                row += 1
+            kept[anchor + 1 : row] = False
     return kept
 
 
@@ -63,14 +66,14 @@ def essential_fixes(
         east = 180 - (180 - (lon[after] - lon[before])) % 360
         expected = cartesian_km(lat[before] + share * (lat[after] - lat[before]), lon[before] + share * east)
         chord = np.linalg.norm(expected - points[rows], axis=1)
-        offends = chord + _MAX_BULGE * chord**3 > tolerance_km
+        offends = _longest_geodesic(chord) > tolerance_km
 
         merit = offends * (chord if depth < _GREEDY_SPLITS else np.minimum(rows - before, after - rows))
-        _, first, member = np.unique(span, return_index=True, return_inverse=True)
-        best = np.maximum.reduceat(merit, first)[member]
-        candidates = np.flatnonzero(offends & (merit == best))
-        kept[rows[candidates[np.unique(member[candidates], return_index=True)[1]]]] = True
-        rows, depth = rows[(best > 0) & ~kept[rows]], depth + 1
+        best = np.zeros(len(anchors), dtype=merit.dtype)
+        np.maximum.at(best, span, merit)
+        candidates = np.flatnonzero(offends & (merit == best[span]))
+        kept[rows[candidates[np.diff(span[candidates], prepend=0) > 0]]] = True
+        rows, depth = rows[(best[span] > 0) & ~kept[rows]], depth + 1
     return kept
 
 
@@ -102,3 +105,8 @@ def follow_transmitters(
             drift_kmh = DRIFT_KMH + DRIFT_SHARE_OF_SPEED * math.hypot(*velocity)
         open_tracks[row] = (time, point, velocity, drift_kmh)
     return previous
+
+
+def _longest_geodesic(chord_km):
+    """A bound that holds anywhere on the globe, and is tight for short chords."""
+    return chord_km * (1 + 4e-9 * chord_km * chord_km)

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,6 @@ from wakelens.scratch import materialise
 HISTORY_STEPS = 3
 
 _STEPS = range(1, HISTORY_STEPS + 1)
-_PLAIN_DEAD_RECKONING = (1.0,) + (0.0,) * (HISTORY_STEPS - 1)
 _REWEIGHTINGS = 2
 _ERROR_FLOOR_KM = 0.02
 
@@ -55,21 +53,22 @@ def fit_blend(examples: DataFrame) -> Sequence[float]:
     """The weight of each past velocity.
 
     Least squares would bend the weights to the rare sharp manoeuvre, so examples are reweighted by their inverse
-    error, which approaches least absolute error. Each fit is one pass over the data.
+    error, which approaches least absolute error. Each fit is one aggregate: the sums of the normal equations, which
+    are solved for a correction to the blend so far. Without evidence that stays plain dead reckoning.
     """
-    blend = _PLAIN_DEAD_RECKONING
-    usable = examples.where("plausible AND step1_z != 0 AND move_z != 0")
-    if usable.isEmpty():
-        return blend
-    regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal", regParam=1e-9)
-    per_axis = [
-        F.struct(F.col(f"move_{axis}").alias("label"), F.array(*[f"step{n}_{axis}" for n in _STEPS]).alias("steps"))
-        for axis in AXES
-    ]
+
+    def weighted_product(left: str, right: str) -> str:
+        return f"coalesce(sum(weight * ({' + '.join(f'{left}_{axis} * {right}_{axis}' for axis in AXES)})), 0)"
+
+    steps = [f"step{n}" for n in _STEPS]
+    sums = [weighted_product(left, right) for left in steps for right in [*steps, "error"]]
+    weight = F.expr(f"1 / (sqrt(pow(error_x, 2) + pow(error_y, 2) + pow(error_z, 2)) + {_ERROR_FLOOR_KM}D)")
+    blend = [1.0] + [0.0] * (HISTORY_STEPS - 1)
     for _ in range(_REWEIGHTINGS):
-        error_km = F.sqrt(sum((F.col(f"move_{axis}") - _predicted_move(blend, axis)) ** 2 for axis in AXES))
-        rows = usable.select((1 / (error_km + _ERROR_FLOOR_KM)).alias("weight"), F.inline(F.array(*per_axis)))
-        blend = regression.fit(rows.withColumn("features", array_to_vector("steps"))).coefficients.toArray().tolist()
+        errors = {f"error_{axis}": F.col(f"move_{axis}") - _predicted_move(blend, axis) for axis in AXES}
+        weighted = examples.where("plausible").withColumns(errors).withColumn("weight", weight)
+        equations = np.reshape(weighted.selectExpr(*sums).first(), (HISTORY_STEPS, -1))
+        blend = (blend + np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0]).tolist()
     return blend
 
 

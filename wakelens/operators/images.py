@@ -30,7 +30,7 @@ from wakelens.kernels.pixels import ImageError
 from wakelens.operators.batches import map_batches
 from wakelens.sources.storage import Folder
 
-ImageFunction = Callable[[np.ndarray], np.ndarray]
+ImageFunction = Callable[[np.ndarray], np.ndarray | tuple[np.ndarray, dict]]
 
 _BYTES_PER_OUTPUT_BATCH = 32 * 2**20
 
@@ -88,25 +88,33 @@ def explode_images(
     return nested.select("*", F.inline("_rows")).drop("_rows")
 
 
-def transform_images(images: DataFrame, *functions: ImageFunction) -> DataFrame:
+def transform_images(images: DataFrame, *functions: ImageFunction, facts: str | None = None) -> DataFrame:
     """Pass every image through a chain of the caller's functions, giving rasters in ``image``.
 
-    Whatever a function raises for one image is recorded in that row's ``error`` and does not stop the others.
+    A function returns an image, or a pair of an image and a dict of the measurements that ``facts`` declares as
+    columns. Whatever it raises for one image is recorded in that row's ``error`` and does not stop the others.
     """
-    return map_images(images, lambda image: {"image": apply_chain(image, functions)}, f"image {RASTER}")
 
-
-def apply_chain(image: np.ndarray, functions: Sequence[ImageFunction]) -> np.ndarray:
-    """Apply a caller's functions in turn, reporting any misbehaviour as an ``ImageError``."""
-    for function in functions:
-        name = getattr(function, "__name__", repr(function))
-        try:
-            image = np.asarray(function(image.copy()))
-        except Exception as error:
-            raise ImageError(f"{name} raised {error!r}") from error
-        if image.dtype != np.uint8 or not image.size or not (image.ndim == 2 or image.shape[2:] == (3,)):
-            raise ImageError(f"{name} did not return a grey or BGR image")
-    return image
+    def chain(image: np.ndarray) -> dict:
+        measured = {}
+        for function in functions:
+            name = getattr(function, "__name__", repr(function))
+            try:
+                result = function(image.copy())
+                image, found = result if isinstance(result, tuple) else (result, {})
+                image, measured = np.asarray(image), {**measured, **found}
+            except Exception as error:
+                raise ImageError(f"{name} raised {error!r}") from error
+            if image.dtype != np.uint8 or not image.size or not (image.ndim == 2 or image.shape[2:] == (3,)):
+                raise ImageError(f"{name} did not return a grey or BGR image")
+        return {**measured, "image": image}
+
+    return map_images(images, chain, f"image {RASTER}, {facts}" if facts else f"image {RASTER}")
+
+
+def blur_images(images: DataFrame) -> DataFrame:
+    """Three-channel rasters under a 5x5 Gaussian blur."""
+    return transform_images(images, pixels.blur, pixels.to_colour)
 
 
 def grey_images(images: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wakelens.functions.geodesy import SHORT_RANGE_KM, geodesic_km, sum_km, summable_km, with_short_km
 from wakelens.functions.places import coordinates
 from wakelens.functions.times import HOUR_S
-from wakelens.operators.ordering import SLICE, neighbour_parts, range_slices, with_neighbours, with_running_sum
+from wakelens.operators.ordering import SLICE, neighbour_parts, range_slices, with_sequence
 from wakelens.operators.positions import VESSEL, per_second
 
 # The top speed of the fastest ferry in service; anything faster is a faulty position.
@@ -49,8 +49,7 @@ def report_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> D
 def sliced_report_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """``report_legs`` with its slice column, for callers that add running sums of their own."""
     sliced = range_slices(positions.select("mmsi", *REPORT_ORDER), VESSEL, REPORT_ORDER)
-    numbered = with_running_sum(sliced, VESSEL, REPORT_ORDER, "seq", F.lit(1))
-    return measure_legs(with_neighbours(numbered, VESSEL, SLICE, "seq", PREVIOUS_POINT), max_speed_kmh)
+    return measure_legs(with_sequence(sliced, VESSEL, REPORT_ORDER), max_speed_kmh)
 
 
 def timed_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, measure_jumps: bool = False) -> DataFrame:

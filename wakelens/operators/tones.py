@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +9,12 @@ from pyspark.sql import functions as F
 from wakelens.functions.images import RASTER
 from wakelens.kernels import pixels
 from wakelens.kernels.pixels import ImageError, Noise
-from wakelens.operators.images import ImageFunction, apply_chain, explode_images, map_images, measure_images
+from wakelens.operators.images import explode_images, map_images, measure_images, transform_images
 from wakelens.operators.ordering import with_place
 from wakelens.scratch import materialise
 
+CUT_FACTS = "threshold int, black_pixels bigint"
+
 
 def histograms(images: DataFrame) -> DataFrame:
     """256 rows per readable image: the pixels ``n`` at each grey ``level``, and ``cum_n`` at or below it."""
@@ -26,19 +26,11 @@ def histograms(images: DataFrame) -> DataFrame:
     return explode_images(images, count, "level int, n bigint, cum_n bigint")
 
 
-def binarise_images(images: DataFrame, prepare: Sequence[ImageFunction] = (), noise: Noise = Noise()) -> DataFrame:
-    """Black-and-white rasters, each cut at its own lower median grey after the caller's ``prepare`` functions."""
-
-    def binarise(image: np.ndarray) -> dict:
-        grey = pixels.to_grey(apply_chain(image, prepare))
-        threshold = pixels.median_level(grey)
-        binary = pixels.binarise(grey, threshold)
-        black = pixels.count_black(binary)
-        counts = {"pixels": binary.size, "black_pixels": black, "noise_budget": noise.budget(black)}
-        return {"image": binary, "threshold": threshold, **counts}
-
-    schema = f"image {RASTER}, threshold int, pixels bigint, black_pixels bigint, noise_budget bigint"
-    return map_images(images, binarise, schema)
+def binarise_images(images: DataFrame, noise: Noise = Noise()) -> DataFrame:
+    """Black-and-white rasters, each cut at its own lower median grey, and the specks that noise would put on them."""
+    binary = transform_images(images, pixels.cut_at_median, facts=CUT_FACTS)
+    budget = F.floor(F.col("black_pixels") * noise.fraction)
+    return binary.withColumns({"pixels": F.expr("bigint(image.height) * image.width"), "noise_budget": budget})
 
 
 def compare_shared_threshold(images: DataFrame) -> DataFrame:
@@ -78,10 +70,12 @@ def apply_noise_masks(images: DataFrame, masks: DataFrame, key: str) -> DataFram
         x, y = np.array(specks or [], dtype=int).reshape(-1, 2).T
         if ((x < 0) | (y < 0) | (x >= image.shape[1]) | (y >= image.shape[0])).any():
             raise ImageError("mask does not fit the image")
-        return {"image": pixels.blacken(image, x, y)}
+        noisy = pixels.blacken(image, x, y)
+        return {"image": noisy, "blackened": np.atleast_3d(noisy != image).any(axis=2).sum()}
 
-    specks = masks.groupBy(key).agg(F.collect_set(F.array("x", "y")).alias("specks"))
-    return map_images(images.join(specks, key, "left"), apply, f"image {RASTER}", ["specks"]).drop("specks")
+    specks = masks.groupBy(key).agg(F.flatten(F.collect_set(F.array("x", "y"))).alias("specks"))
+    masked = images.join(specks.hint("merge"), key, "left")
+    return map_images(masked, apply, f"image {RASTER}, blackened bigint", ["specks"]).drop("specks")
 
 
 def rank_by_sharpness(images: DataFrame, key: str) -> DataFrame:

@@ -124,10 +124,7 @@ def _resume(images: DataFrame, output_root: str, operation: str, noise: Noise) -
 
 
 def _black_and_white(image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
-    grey = pixels.to_grey(image)
-    threshold = pixels.median_level(grey)
-    binary = pixels.binarise(grey, threshold)
-    return binary, {"threshold": threshold, "black_pixels": pixels.count_black(binary)}
+    return pixels.cut_at_median(image)
 
 
 def _blurred(image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
@@ -135,7 +132,7 @@ def _blurred(image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
 
 
 def _speckled(noise: Noise, image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
-    binary, facts = _black_and_white(image, file_name)
+    binary, facts = pixels.cut_at_median(image)
     specks = noise.draw(binary, file_name)
     noisy = pixels.blacken(binary, **specks)
     return noisy, {**facts, "budget": len(specks["x"]), "blackened": pixels.count_black(noisy) - facts["black_pixels"]}

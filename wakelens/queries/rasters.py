@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wakelens.functions.images import raster_digest
 from wakelens.kernels import pixels
 from wakelens.kernels.corners import Detector
-from wakelens.operators import keypoints, tones
+from wakelens.operators import images, keypoints, tones
 from wakelens.plans.image_files import export_rasters
 from wakelens.plans.image_tables import KeypointIndex, store_rasters
 from wakelens.queries.inputs import read_rasters
@@ -30,7 +30,8 @@ def median_binarisation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raster_function_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the result of a chain of image functions (blur, grey, binarise); a bad image fails alone."""
-    chained = tones.binarise_images(read_rasters(spark, data_dir), prepare=[pixels.blur, pixels.to_grey])
+    chain = (pixels.blur, pixels.to_grey, pixels.cut_at_median)
+    chained = images.transform_images(read_rasters(spark, data_dir), *chain, facts=tones.CUT_FACTS)
     stored = store_rasters(chained, new_folder(spark, "mapped"))
     ok = F.col("error").isNull().alias("ok")
     return stored.select("image_id", ok, "threshold", "black_pixels", raster_digest().alias("digest"))
@@ -47,6 +48,21 @@ def noise_mask_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return tones.noise_masks(read_rasters(spark, data_dir), "image_id")
 
 
+def noisy_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the table of noise positions to the black-and-white images, and count the pixels that it changes."""
+    rasters = read_rasters(spark, data_dir)
+    binary = tones.binarise_images(rasters).where("error IS NULL")
+    noisy = tones.apply_noise_masks(binary, tones.noise_masks(rasters, "image_id"), "image_id")
+    return noisy.select("image_id", "black_pixels", "noise_budget", "blackened", raster_digest().alias("digest"))
+
+
+def blurred_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each image in colour under a 5x5 Gaussian blur."""
+    stored = store_rasters(images.blur_images(read_rasters(spark, data_dir)), new_folder(spark, "blurred"))
+    blurred = stored.where("error IS NULL")
+    return blurred.select("image_id", "image.width", "image.height", raster_digest().alias("digest"))
+
+
 def sharpness_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Images ranked by how much a blur changes them."""
     return tones.rank_by_sharpness(read_rasters(spark, data_dir), "image_id")

@@ -8,16 +8,14 @@ from wakelens.queries.image_folders import READABLE
 from wakelens.queries.inputs import restored_feed
 from wakelens.scratch import new_folder
 from wakelens.sources.ais_csv import read_reports, stream_reports
-from wakelens.sources.archive import files_per_batch, replay, replay_in_order
-from wakelens.sources.dataset import read_table
+from wakelens.sources.dataset import read_table, table_location
+from wakelens.sources.replay import files_per_batch, replay, replay_in_order
 from wakelens.streaming.feed import HourlyTraffic, LateReports, PositionFeed
 from wakelens.streaming.images import BlackAndWhiteCopies, KeypointMonitor
 from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, ReportingSessions, VesselTotals
 
 BATCHES = 3
 
-_REPORT = ("ts_text", "mobile_type", "mmsi", "lat", "lon")
-
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid reports of arriving CSV files to a position table, and describe it by day."""
@@ -29,47 +27,47 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vessel_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's plausible distance, kept current while reports arrive out of order."""
-    return VesselTotals(spark, new_folder(spark, "vessel-totals")).catch_up(_reports(spark, data_dir))
+    return VesselTotals(spark, new_folder(spark, "vessel-totals")).catch_up(_replayed(spark, data_dir))
 
 
 def stream_overspeed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for impossible jumps that still stand after all late reports."""
-    return OverspeedAlerts(spark, new_folder(spark, "alerts")).catch_up(_reports(spark, data_dir))
+    return OverspeedAlerts(spark, new_folder(spark, "alerts")).catch_up(_replayed(spark, data_dir))
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's last known position."""
-    return LatestPositions(spark, new_folder(spark, "latest")).catch_up(_reports(spark, data_dir))
+    return LatestPositions(spark, new_folder(spark, "latest")).catch_up(_replayed(spark, data_dir))
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct reports and active vessels in one-hour windows that start every quarter of an hour."""
-    return HourlyTraffic(spark, new_folder(spark, "traffic")).catch_up(_reports(spark, data_dir))
+    return HourlyTraffic(spark, new_folder(spark, "traffic")).catch_up(_replayed(spark, data_dir))
 
 
 def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's spells of continuous reception."""
-    return ReportingSessions(spark, new_folder(spark, "sessions")).catch_up(_reports(spark, data_dir))
+    return ReportingSessions(spark, new_folder(spark, "sessions")).catch_up(_replayed(spark, data_dir))
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the reports that came within a two-hour allowance and those diverted for coming later."""
-    reports = read_table(spark, data_dir, "ais_reports").select(*_REPORT, "file_day")
+    reports = read_table(spark, data_dir, "ais_reports").drop("nav_status", "ship_type")
     return LateReports(spark, new_folder(spark, "late")).catch_up(replay_in_order(reports, "file_day", BATCHES))
 
 
 def stream_black_and_white(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a black-and-white copy of each image as it lands, and return the stored manifest."""
     job = BlackAndWhiteCopies(spark, new_folder(spark, "copies"), new_folder(spark, "filters"))
-    manifest = job.catch_up(replay(read_table(spark, data_dir, "image_files"), BATCHES))
+    manifest = job.catch_up(_replayed(spark, data_dir, "image_files"))
     return manifest.selectExpr("file_name", READABLE, "out_path", "threshold", "digest")
 
 
 def stream_keypoint_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """An inspection camera's unreadable files, blank frames and keypoints by the hour."""
-    files = replay(read_table(spark, data_dir, "specimen_files"), BATCHES)
+    files = _replayed(spark, data_dir, "specimen_files")
     return KeypointMonitor(spark, new_folder(spark, "monitor")).catch_up(files)
 
 
-def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, "ais_reports").select(*_REPORT), BATCHES)
+def _replayed(spark: SparkSession, data_dir: str, table: str = "ais_reports") -> DataFrame:
+    return replay(read_table(spark, data_dir, table), table_location(data_dir, table), BATCHES)

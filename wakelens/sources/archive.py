@@ -1,17 +1,14 @@
-"""Archive tables, which hold the lines or bytes of files, restored to real files or replayed as a stream."""
+"""Archive tables, which hold the lines or bytes of files, restored to real files."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wakelens.operators.batches import map_batches
 from wakelens.scratch import new_folder
-from wakelens.sources.dataset import distinct_days
 from wakelens.sources.storage import Folder
 
 
@@ -40,30 +37,3 @@ def restore_folder(files: DataFrame, location: str | None = None) -> str:
     written = map_batches(files.select("file_name", "content"), write, "file_name string")
     written.write.format("noop").mode("append").save()
     return folder.location
-
-
-def replay(table: DataFrame, batches: int = 3) -> DataFrame:
-    """A table as a file stream of about ``batches`` micro-batches, in no particular order."""
-    spark, location = table.sparkSession, new_folder(table.sparkSession, "replay")
-    pieces = table if table.rdd.getNumPartitions() >= batches * 4 else table.repartition(batches)
-    pieces.write.parquet(location)
-    return _stream_files(spark.read.schema(table.schema).parquet(location), location, batches)
-
-
-def replay_in_order(table: DataFrame, day: str, batches: int = 3) -> DataFrame:
-    """A table as a file stream in which no row comes before a row with an earlier date in column ``day``."""
-    spark, location = table.sparkSession, new_folder(table.sparkSession, "replay")
-    Folder(location).create()
-    for date in distinct_days(table, day):
-        table.where(F.col(day) == date).write.mode("append").parquet(location)
-    return _stream_files(spark.read.schema(table.schema).parquet(location), location, batches)
-
-
-def files_per_batch(scan: DataFrame, batches: int) -> int:
-    """The trigger size that spreads the files behind a scan over about ``batches`` micro-batches."""
-    return max(1, math.ceil(len(scan.inputFiles()) / batches))
-
-
-def _stream_files(scan: DataFrame, location: str, batches: int) -> DataFrame:
-    reader = scan.sparkSession.readStream.schema(scan.schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch(scan, batches)).parquet(location)

@@ -7,10 +7,31 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wakelens.functions.columns import ColumnOrName
+from wakelens.functions.images import RASTER
+
+_FILES = "file_name string, modified_at timestamp, content binary"
+
+TABLES = {
+    "ais_reports": (
+        "ts_text string, mobile_type string, mmsi string, lat float, lon float,"
+        " nav_status string, ship_type string, file_day date"
+    ),
+    "ais_csv_lines": "file_name string, line_no bigint, line_text string",
+    "supplied_legs": "leg_id bigint, start_s bigint, end_s bigint, lat1 float, lon1 float, lat2 float, lon2 float",
+    "image_files": _FILES,
+    "photo_files": _FILES,
+    "specimen_files": _FILES,
+    "specimen_labels": "file_name string, variety string",
+    "image_rasters": f"image_id bigint, file_name string, loaded_at timestamp, image {RASTER}",
+}
+
+
+def table_location(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLES[name]).parquet(table_location(data_dir, name))
 
 
 def read_image_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

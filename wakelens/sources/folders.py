@@ -36,7 +36,9 @@ def list_folder(spark: SparkSession, location: str, partitions: int | None = Non
         for chunk in batched(folder.file_names(), _NAMES_PER_BATCH):
             yield pa.record_batch({"file_name": list(chunk)})
 
-    listing = map_batches(spark.range(0, 1, 1, 1), names, "file_name string")
+    # Catalyst would take a listing that grows out of a literal row for tiny, and broadcast it. This one has no size.
+    request = spark.createDataFrame(spark.sparkContext.parallelize([(folder.location,)], 1), "folder string")
+    listing = map_batches(request, names, "file_name string")
     dealt = listing.repartition(partitions or shuffle_partitions(spark), "file_name")
     return dealt.select(F.lit(folder.location).alias("folder"), "file_name")
 
