@@ -62,7 +62,13 @@ def test_java_reads_what_we_write(java_images, shape, name, tolerance):
 
 @pytest.mark.parametrize(
     ("name", "lossless", "expected"),
-    [("a.JPG", False, "jpeg"), ("a.jpg", True, "png"), ("a.b.bmp", True, "bmp"), (".bmp", False, "png"), ("a", False, "png")],
+    [
+        ("a.JPG", False, "jpeg"),
+        ("a.jpg", True, "png"),
+        ("a.b.bmp", True, "bmp"),
+        (".bmp", False, "png"),
+        ("a", False, "png"),
+    ],
 )
 def test_the_extension_chooses_the_format(name, lossless, expected):
     assert encode_image(PICTURE, name, lossless).startswith(FORMATS[expected].SIGNATURE)

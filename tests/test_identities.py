@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import MARCH_30, positions, wander
 from wakelens.kernels.ellipsoid import geodesic_km
 from wakelens.operators.identities import assign_tracks, split_shared_identifiers
+from wakelens.queries.inputs import read_positions
 
 TRANSMITTERS = [
     wander(1, 500, 55, 12),
@@ -29,8 +31,20 @@ def test_tracks_are_recovered_across_region_and_block_cuts(spark, many_partition
 def test_only_shared_identifiers_are_split_and_no_report_is_lost(spark):
     spike = (MARCH_30 + 5000, 0, 0)
     shared = [fix for track in TRANSMITTERS for fix in track] + TRANSMITTERS[0][:10] + [spike]
-    fleet = positions(spark, {"shared": shared, "own": wander(9, 500, 57, 9, spike_share=0.02)})
+    aircraft = [(MARCH_30 + 5 * n, lat, lon) for n, (_, lat, lon) in enumerate(TRANSMITTERS[0])]
+    fleet = positions(spark, {"shared": shared, "own": wander(9, 500, 57, 9, spike_share=0.02), "aircraft": aircraft})
     tracks = split_shared_identifiers(fleet).sort("track").collect()
     assert [(track.mmsi, track.track) for track in tracks] == [("shared", number) for number in range(1, 7)]
     assert sum(track.reports for track in tracks) == len(shared)
     assert [track.total_km for track in tracks] == pytest.approx([*map(length_km, sorted(TRANSMITTERS)), 0])
+
+
+def test_a_whole_fleet_under_one_identifier_is_told_apart(spark, data_root):
+    point = ["epoch_s", "lat", "lon"]
+    fleet = read_positions(spark, str(data_root / "sf0.01")).where("length(mmsi) = 9").dropDuplicates(point)
+    assigned = assign_tracks(fleet.withColumn("mmsi", F.lit("shared"))).drop("mmsi")
+    rows = assigned.join(fleet, point).sort("track_id", "epoch_s").toPandas()
+    continues = rows.track_id == rows.track_id.shift()
+    assert len(rows) == fleet.count() and continues.mean() > 0.9
+    assert (rows.mmsi == rows.mmsi.shift())[continues].mean() > 0.99
+    assert (rows.km / rows.epoch_s.diff() * 3600)[continues].between(0, 107.001).all()

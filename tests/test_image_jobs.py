@@ -81,7 +81,8 @@ def test_annotation_changes_only_the_surroundings_of_keypoints(spark, java_image
 
 def test_export_is_lossless_and_reports_what_it_cannot_write(spark, java_images, tmp_path):
     bgra, grey = speckle(5, 6, 4), speckle(7, 3)
-    loads = [(1, "a.bmp", 9, bgra), (2, "a.bmp", 0, grey), (3, "a.bmp", 99, None), (4, "b.jpg", 0, grey), (5, "..", 0, grey)]
+    loads = [(1, "a.bmp", 9, bgra), (2, "a.bmp", 0, grey), (3, "a.bmp", 99, None)]
+    loads += [(4, "b.jpg", 0, grey), (5, "..", 0, grey)]
     manifest = export_rasters(rasters(spark, loads), str(tmp_path))
     assert {row.image_id for row in manifest.where("error IS NOT NULL").collect()} == {3, 5}
     written = {name: slow.sha(java_images.decode(content)) for name, content in contents(tmp_path / "export").items()}

@@ -131,7 +131,10 @@ def test_blurred_collection_resume(run, data):
 
 
 def test_raster_export(run, data):
-    expected = [(r.file_name, r.image_id, f"export/{r.file_name}", *size(r), slow.sha(r.bgr)) for r in latest(data.rasters)]
+    expected = [
+        (row.file_name, row.image_id, f"export/{row.file_name}", *size(row), slow.sha(row.bgr))
+        for row in latest(data.rasters)
+    ]
     assert_same_rows(run("raster_export").drop("n_bytes"), expected)
 
 
@@ -180,7 +183,9 @@ def test_sharpness_ranking(run, data):
 
 
 def test_corner_candidates(run, data):
-    expected = [(row.image_id, *at, score) for row in readable(data.rasters) for at, score in slow.corners(row.bgr).items()]
+    expected = [
+        (row.image_id, *at, score) for row in readable(data.rasters) for at, score in slow.corners(row.bgr).items()
+    ]
     assert_same_rows(run("corner_candidates"), expected)
 
 
@@ -244,7 +249,9 @@ def test_pyramid_keypoints(run, data):
 
 
 def test_specimen_regions(run, data):
-    expected = [(row.file_name, *region) for row in readable(data.nuts) for region in slow.regions(slow.binary(row.bgr))]
+    expected = [
+        (row.file_name, *region) for row in readable(data.nuts) for region in slow.regions(slow.binary(row.bgr))
+    ]
     assert_same_rows(run("specimen_regions"), expected)
 
 

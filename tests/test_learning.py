@@ -77,12 +77,13 @@ def test_a_forecast_does_not_see_the_fix_that_it_predicts(spark):
 
 def test_tone_clusters_are_nearly_optimal(spark, data_root):
     table = pq.read_table(data_root / "sf0.1" / "image_rasters.parquet").sort_by("image_id").to_pylist()
-    images = [image for row in table if (image := slow.unpack(row["image"])) is not None]
-    profiles = np.array([np.bincount(slow.grey(image).ravel() // 16, minlength=16) / image[..., 0].size for image in images])
+    greys = [slow.grey(image) for row in table if (image := slow.unpack(row["image"])) is not None]
+    profiles = np.array([np.bincount(grey.ravel() // 16, minlength=16) / grey.size for grey in greys])
     found = learning.image_tone_clusters(spark, str(data_root / "sf0.1")).sort("image_id").toPandas()
 
     def distances(cluster: np.ndarray) -> np.ndarray:
-        return np.array([((profiles - profiles[cluster == n].mean(axis=0)) ** 2).sum(axis=1) for n in np.unique(cluster)])
+        means = [profiles[cluster == n].mean(axis=0) for n in np.unique(cluster)]
+        return np.array([((profiles - mean) ** 2).sum(axis=1) for mean in means])
 
     def converged_cost(seed: int) -> float:
         cluster = np.random.default_rng(seed).integers(8, size=len(profiles))
@@ -107,7 +108,7 @@ def passage(number: int, *corners: tuple) -> list[tuple]:
     """An hour at the first corner, four hours of sailing, and an hour at the last."""
     times = np.arange(0, 6 * 3600 + 1, 300)
     lat, lon = (np.interp(times, np.linspace(3600, 5 * 3600, len(corners)), axis) for axis in zip(*corners))
-    return list(zip((MARCH_30 + 80000 + times).tolist(), (lat + number / 500).tolist(), ((lon + 180) % 360 - 180).tolist()))
+    return list(zip(MARCH_30 + 80000 + times, lat + number / 500, (lon + 180) % 360 - 180))
 
 
 def test_routes_differ_by_ports_direction_and_passage(spark):

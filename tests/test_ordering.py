@@ -48,7 +48,8 @@ def test_a_flood_of_copies_is_spread_over_slices(spark):
 
 def test_blocks_are_bounded_and_consecutive(rows):
     blocks = with_blocks(rows, ["key"], "period", 50).where("key = 'hot'").groupBy("block")
-    spans = blocks.agg(F.count("*").alias("n"), F.min("at").alias("low"), F.max("at").alias("high")).sort("block").collect()
+    spans = blocks.agg(F.count("*").alias("n"), F.min("at").alias("low"), F.max("at").alias("high"))
+    spans = spans.sort("block").collect()
     assert len(spans) > 5 and all(span.n < 50 + 7 for span in spans)
     assert all(earlier.high < later.low for earlier, later in zip(spans, spans[1:]))
 

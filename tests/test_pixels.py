@@ -35,7 +35,8 @@ def test_a_white_image_turns_black_and_is_not_blurred():
 
 
 def test_blur_of_an_impulse_and_at_a_border():
-    assert pixels.blur(dots({(4, 4): 255}))[2:5, 2:7].tolist() == [[1, 4, 6, 4, 1], [4, 16, 24, 16, 4], [6, 24, 36, 24, 6]]
+    impulse = pixels.blur(dots({(4, 4): 255}))
+    assert impulse[2:5, 2:7].tolist() == [[1, 4, 6, 4, 1], [4, 16, 24, 16, 4], [6, 24, 36, 24, 6]]
     assert pixels.blur(np.uint8([[255, 0, 0, 0, 0]])).tolist() == [[96, 64, 16, 0, 0]]
 
 

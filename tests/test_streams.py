@@ -30,7 +30,7 @@ def deliveries(spark, odd_dir):
         (LateReports, "counts", "stream_late_reports"),
     ],
 )
-def test_a_restart_neither_loses_nor_repeats_rows(spark, odd_dir, deliveries, tmp_path, job_type, last_table, statement):
+def test_a_restart_counts_every_row_once(spark, odd_dir, deliveries, tmp_path, job_type, last_table, statement):
     job = job_type(spark, str(tmp_path))
     with stopping_before(getattr(job, last_table), writes=1):
         job.catch_up(deliveries)

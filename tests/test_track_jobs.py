@@ -13,7 +13,8 @@ from wakelens.sources.ais_csv import read_reports
 
 def test_csv_fields_bind_by_position_and_only_the_first_line_is_a_header(spark, tmp_path):
     name = "day 1+2%.csv"
-    lines = [CSV_HEADER, "t,Class A,007,90.000001, 1e1 ,more,fields,follow", "", CSV_HEADER, 't,"a,""b""",,"5,5",0x1p3', "t"]
+    lines = [CSV_HEADER, "t,Class A,007,90.000001, 1e1 ,more,fields,follow", "", CSV_HEADER]
+    lines += ['t,"a,""b""",,"5,5",0x1p3', "t"]
     (tmp_path / name).write_text("\r\n".join(lines))
     expected = [
         (name, "t", "Class A", "007", 90, 10),

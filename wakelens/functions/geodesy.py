@@ -70,9 +70,25 @@ def surface_point(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
     return F.degrees(F.atan2(z, F.hypot(x, y) * (1 - ECCENTRICITY_SQ))), F.degrees(F.atan2(y, x))
 
 
-def degrees_east(from_lon: ColumnOrName, to_lon: ColumnOrName) -> Column:
+def degrees_east(from_lon: str, to_lon: str) -> Column:
     """The change in longitude the short way round, in (-180, 180]."""
-    return 180 - F.pmod(180 - (column(to_lon).cast("double") - column(from_lon)), F.lit(360.0))
+    return F.expr(f"180 - pmod(180 - (double({to_lon}) - {from_lon}), 360)")
+
+
+def flat_offset_km(start: str, end: str) -> tuple[Column, Column]:
+    """Kilometres north and east between the points with two column prefixes, on a local flat map.
+
+    That is good to a percent for nearby points: enough to describe movement, not to measure it.
+    """
+    east_km_per_degree = F.expr(f"cos(radians(({start}lat + {end}lat) / 2)) * {KM_PER_DEGREE}D")
+    north = F.expr(f"(double({end}lat) - {start}lat) * {KM_PER_DEGREE}D")
+    return north, degrees_east(f"{start}lon", f"{end}lon") * east_km_per_degree
+
+
+def flat_km(start: str, end: str) -> Column:
+    """The length of ``flat_offset_km``."""
+    north, east = flat_offset_km(start, end)
+    return F.sqrt(north**2 + east**2)
 
 
 def along_leg(share: Column) -> tuple[Column, Column]:

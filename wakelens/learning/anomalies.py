@@ -2,7 +2,7 @@
 
 Four aspects of each step are put into bins. A vessel's surprise is the mean number of bits that its bins cost under
 the distribution of the other vessels of its type in the same area, which is smoothed toward that of the whole type.
-Every vessel has one vote per distribution and none in its own judgement, so a flood of faulty reports cannot make
+Every vessel has one vote per distribution and none in its own score, so a flood of faulty reports cannot make
 itself look normal.
 """
 
@@ -38,25 +38,15 @@ def score_tracks(positions: DataFrame, cells_per_degree: int = 2, steps_for_conf
     Surprises are in bits per step above the median of the vessel's type. The score adds the positive ones, and
     is shrunk toward 0 for tracks that are not much longer than ``steps_for_confidence``.
     """
-    counts = materialise(join_on(_count_bins(positions, cells_per_degree), commonest(positions, "ship_type"), VESSEL, "left"))
-    overall = counts.groupBy("mmsi", "ship_type", *_BIN, "bins").agg(F.sum("n").alias("n"))
-    by_type = _with_peer_probability(overall, ["ship_type"], 1 / F.col("bins"))
-    by_area = _with_peer_probability(
-        join_on(counts, by_type.select("mmsi", *_BIN, F.col("probability").alias("of_type")), ["mmsi", *_BIN]),
-        ["ship_type", *_AREA],
-        F.col("of_type"),
-    )
-
-    def steps(aspect: str) -> Column:
-        return F.when(F.col("aspect") == aspect, F.col("n"))
+    counts = join_on(_count_bins(positions, cells_per_degree), commonest(positions, "ship_type"), VESSEL, "left")
+    vessels = materialise(_surprises(materialise(counts)))
+    medians = [F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in ASPECTS]
+    usual = lookup_table(vessels.groupBy("ship_type").agg(*medians))
 
-    bits = [F.try_divide(F.sum(-steps(name) * F.log2("probability")), F.sum(steps(name))).alias(name) for name in ASPECTS]
-    vessels = materialise(by_area.groupBy("mmsi", "ship_type").agg(F.sum(steps("speed")).alias("steps"), *bits))
-    usual = vessels.groupBy("ship_type").agg(*[F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in ASPECTS])
     excess = {name: F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0)) for name in ASPECTS}
     total = sum(F.greatest(bits, F.lit(0.0)) for bits in excess.values())
     worst = F.greatest(*[F.struct(bits.alias("bits"), F.lit(name).alias("aspect")) for name, bits in excess.items()])
-    return join_on(vessels, lookup_table(usual), ["ship_type"]).select(
+    return join_on(vessels, usual, ["ship_type"]).select(
         "mmsi",
         "ship_type",
         "steps",
@@ -72,15 +62,28 @@ def _count_bins(positions: DataFrame, cells_per_degree: int) -> DataFrame:
         f"'{aspect}', {len(edges) + 1}, " + " + ".join(f"int({source} >= {edge}D)" for edge in edges)
         for aspect, (source, edges) in ASPECTS.items()
     ]
+    one_row_per_aspect = F.expr(f"stack({len(binned)}, {', '.join(binned)}) AS (aspect, bins, bin)")
     return (
         motion(positions)
-        .select("mmsi", *grid_cell(cells_per_degree), F.expr(f"stack({len(binned)}, {', '.join(binned)}) AS (aspect, bins, bin)"))
+        .select("mmsi", *grid_cell(cells_per_degree), one_row_per_aspect)
         .where("bin IS NOT NULL")
         .groupBy("mmsi", *_AREA, *_BIN, "bins")
         .agg(F.count("*").alias("n"))
     )
 
 
+def _surprises(counts: DataFrame) -> DataFrame:
+    """Per vessel, its ``steps`` and, in a column named after each aspect, the mean bits per step."""
+    anywhere = counts.groupBy("mmsi", "ship_type", *_BIN, "bins").agg(F.sum("n").alias("n"))
+    by_type = _with_peer_probability(anywhere, ["ship_type"], 1 / F.col("bins"))
+    with_prior = join_on(counts, by_type.selectExpr("mmsi", *_BIN, "probability AS of_type"), ["mmsi", *_BIN])
+    by_area = _with_peer_probability(with_prior, ["ship_type", *_AREA], F.col("of_type"))
+
+    steps = {name: F.when(F.col("aspect") == name, F.col("n")) for name in ASPECTS}
+    bits = [(F.sum(-n * F.log2("probability")) / F.sum(n)).alias(name) for name, n in steps.items()]
+    return by_area.groupBy("mmsi", "ship_type").agg(F.sum(steps["speed"]).alias("steps"), *bits)
+
+
 def _with_peer_probability(counts: DataFrame, peers: Sequence[str], prior: Column) -> DataFrame:
     """Add the ``probability`` of each bin among the other vessels that agree on the columns ``peers``."""
     shares = counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("mmsi", *peers, "aspect")))

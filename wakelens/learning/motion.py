@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import KM_PER_DEGREE, degrees_east
+from wakelens.functions.geodesy import flat_offset_km
 from wakelens.functions.times import HOUR_S
 from wakelens.operators.legs import MAX_SPEED_KMH, PREVIOUS_POINT, REPORT_ORDER
 from wakelens.operators.ordering import with_neighbours
@@ -23,7 +23,6 @@ def motion(positions: DataFrame) -> DataFrame:
     """Every fix with the ``speed_kmh``, ``course``, ``turn`` and ``speed_change_kmh`` of the step that reaches it.
 
     Angles are in degrees and exist only for a moving vessel. After a jump or a long silence all four are null.
-    Steps are short, so a flat map is accurate enough.
     """
     earlier = {**PREVIOUS_POINT, **{f"older_{name}": (name, -2) for name in REPORT_ORDER}}
     fixes = with_neighbours(track_fixes(positions), VESSEL, "hour_s", "epoch_s", earlier)
@@ -59,9 +58,8 @@ def motion_features() -> dict[str, Column]:
 
 def _with_step(fixes: DataFrame, start: str, end: str) -> DataFrame:
     """Add duration, speed and course between the points with two column prefixes, under the later prefix."""
-    north = F.expr(f"double({end}lat) - {start}lat")
-    east = degrees_east(f"{start}lon", f"{end}lon") * F.expr(f"cos(radians(({start}lat + {end}lat) / 2))")
-    speed = f"try_divide(sqrt(_north * _north + _east * _east), {end}dt_s) * {KM_PER_DEGREE * HOUR_S}D"
+    north, east = flat_offset_km(start, end)
+    speed = f"try_divide(sqrt(_north * _north + _east * _east), {end}dt_s) * {HOUR_S}"
     plausible = f"if({end}dt_s <= {_MAX_STEP_S} AND _speed <= {MAX_SPEED_KMH}D, _speed, NULL)"
     course = f"if({end}speed_kmh >= {_MOVING_KMH}D, pmod(degrees(atan2(_east, _north)), 360), NULL)"
     return (

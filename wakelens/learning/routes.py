@@ -1,25 +1,27 @@
 """The common shipping routes, learned from voyages.
 
-Two voyages follow the same route if they leave the same port, reach the same port, and pass through the same area
-halfway. Ports and passages are both found by density clustering on a grid, so the number of routes follows from the
-data, and the work grows with the occupied cells instead of with pairs of voyages.
+Each voyage becomes a path of a few equally spaced waypoints between two ports. Paths through the same grid cells are
+merged into one shape, so the remaining work grows with the variety of shapes, not with the traffic. Every shape then
+joins the most travelled shape that it resembles. That takes no preset number of routes, and unlike chaining
+neighbours it cannot smear a fan of different trips into one route.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import AXES, along_leg, surface_point, with_cartesian_km
-from wakelens.functions.times import DAY_S
+from wakelens.functions.geodesy import AXES, along_leg, summable_km, surface_point, with_cartesian_km
+from wakelens.functions.times import DAY_S, HOUR_S
 from wakelens.operators.anchorages import cluster_cells
-from wakelens.operators.grids import cell_number, wrapping_cell
+from wakelens.operators.grids import wrapping_cell
 from wakelens.operators.joins import join_on
-from wakelens.operators.legs import PREVIOUS_POINT
-from wakelens.operators.ordering import with_neighbours, with_place
-from wakelens.operators.positions import VESSEL, track_fixes
+from wakelens.operators.legs import fix_step_parts
+from wakelens.operators.ordering import with_place
+from wakelens.operators.positions import track_fixes
+from wakelens.operators.proximity import near_pairs
 from wakelens.operators.stops import find_voyages
 from wakelens.scratch import materialise
 
@@ -30,21 +32,28 @@ _CELL = ["cell_y", "cell_x"]
 
 @dataclass(frozen=True)
 class RouteRule:
-    """Which voyages count, and how finely ports and passages are told apart."""
+    """Which voyages have a shape worth comparing, and when two shapes resemble each other.
+
+    A voyage must not cover more than ``max_unseen_share`` of its length in silences of over an hour. Two shapes
+    resemble each other if all their waypoints are within ``tolerance_share`` of their length, kept between the two
+    ``tolerance_km``.
+    """
 
     min_voyages: int = 2
     min_sailed_km: float = 5.0
     max_voyage_days: int = 60
+    max_unseen_share: float = 0.5
     legs: int = 8
-    port_cells_per_degree: int = 32
-    passage_cells_per_degree: int = 16
+    cells_per_degree: int = 32
+    tolerance_share: float = 0.08
+    tolerance_km: tuple[float, float] = (2.0, 25.0)
 
 
 def common_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFrame:
     """One row per route and ``waypoint`` of its typical path. Routes are numbered from the most travelled.
 
-    A waypoint is the median of where the voyages were after the same share of their time, so a stray fix does not
-    move it. ``spread_km`` is the width of the middle half of those positions.
+    A waypoint is the mean of where the voyages were after the same share of their length, and ``spread_km`` is their
+    root-mean-square distance from it.
     """
     voyages = materialise(assign_routes(positions, rule))
     routes = (
@@ -57,60 +66,93 @@ def common_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFr
         )
         .where(F.col("voyages") >= rule.min_voyages)
     )
-    quartiles = (
-        with_cartesian_km(voyages.select("route_id", F.inline("path")))
+    lat, lon = surface_point(*[F.avg(axis) for axis in AXES])
+    paths = (
+        voyages.select("route_id", F.inline("path"))
         .groupBy("route_id", "waypoint")
-        .agg(*[F.percentile_approx(axis, [0.25, 0.499, 0.501, 0.75]).alias(axis) for axis in AXES])
-    )
-    lat, lon = surface_point(*[(F.col(axis)[1] + F.col(axis)[2]) / 2 for axis in AXES])
-    spread_km = F.sqrt(sum((F.col(axis)[3] - F.col(axis)[0]) ** 2 for axis in AXES))
-    return (
-        with_place(routes, [F.desc("voyages"), "route_id"], "route")
-        .join(quartiles.withColumns({"lat": lat, "lon": lon, "spread_km": spread_km}), "route_id")
-        .select("route", *routes.columns[1:], "waypoint", "lat", "lon", "spread_km")
+        .agg(lat.alias("lat"), lon.alias("lon"), F.sqrt(sum(F.var_pop(axis) for axis in AXES)).alias("spread_km"))
     )
+    numbered = with_place(routes, [F.desc("voyages"), "route_id"], "route")
+    return numbered.join(paths, "route_id").select("route", *routes.columns[1:], *paths.columns[1:])
 
 
 def assign_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFrame:
-    """Every voyage that counts, with its ``path``, its two ports and a ``route_id``."""
-    voyages = materialise(_voyage_paths(positions, rule))
-
-    def cell_at(waypoint: int, cells_per_degree: int) -> list:
-        return wrapping_cell(cells_per_degree, F.col("path")[waypoint]["lat"], F.col("path")[waypoint]["lon"])
-
-    ends = [cell_at(waypoint, rule.port_cells_per_degree) for waypoint in (0, rule.legs)]
-    berths = voyages.select(F.inline(F.array(*[F.struct(*cell) for cell in ends]))).distinct()
-    berths = berths.withColumn("cell_id", cell_number(rule.port_cells_per_degree))
-    ports = cluster_cells(berths, rule.port_cells_per_degree).select(*_CELL, "cluster_id")
-    for name, cell in zip(_PORTS, ends):
-        voyages = voyages.select("*", *cell).join(ports.toDF(*_CELL, name), _CELL).drop(*_CELL)
-
-    voyages = materialise(voyages.select("*", *cell_at(rule.legs // 2, rule.passage_cells_per_degree)))
-    halfway = voyages.select(*_PORTS, *_CELL).distinct().withColumn("cell_id", F.xxhash64(*_PORTS, *_CELL))
-    passages = cluster_cells(halfway, rule.passage_cells_per_degree, _PORTS)
-    return voyages.join(passages, [*_PORTS, *_CELL]).selectExpr(*_VOYAGE, "path", *_PORTS, "cluster_id AS route_id")
+    """Every voyage that the rule admits, with its Earth-centred ``path``, its two ports and a ``route_id``."""
+    voyages = _with_ports(materialise(_voyage_paths(positions, rule)), rule)
+    cells = [cell for quarter in (1, 2, 3) for cell in _cell_at(quarter * rule.legs // 4, rule)]
+    voyages = materialise(voyages.withColumn("shape", F.xxhash64(*_PORTS, *cells)))
+    return voyages.join(_routes_of_shapes(voyages, rule), "shape").select(*_VOYAGE, "path", *_PORTS, "route_id")
 
 
 def _voyage_paths(positions: DataFrame, rule: RouteRule) -> DataFrame:
-    """Voyages with a ``path`` of ``rule.legs + 1`` positions at equal times. Steps meet voyages by vessel and day."""
+    """Voyages with a ``path`` of ``rule.legs + 1`` waypoints at equal sailed distances.
+
+    Steps meet voyages by vessel and day. The window is over one voyage, which has at most one step per second of
+    ``rule.max_voyage_days``.
+    """
     voyage_days = (
         find_voyages(positions)
         .where(f"sailed_km >= {rule.min_sailed_km} AND arrive_s - depart_s <= {rule.max_voyage_days * DAY_S}")
         .selectExpr(*_VOYAGE, f"explode(sequence(floor(depart_s / {DAY_S}), floor(arrive_s / {DAY_S}))) AS day")
     )
-    steps = with_neighbours(track_fixes(positions), VESSEL, "hour_s", "epoch_s", PREVIOUS_POINT)
-    steps = steps.withColumn("day", F.floor(F.col("epoch_s") / DAY_S))
-
-    def passed_by(time: str) -> str:
-        return f"int(({time} - depart_s) * {rule.legs} DIV (arrive_s - depart_s))"
-
-    first, last = f"if(prev_epoch_s = depart_s, 0, {passed_by('prev_epoch_s')} + 1)", passed_by("epoch_s")
-    waypoint_s = f"depart_s + waypoint * (arrive_s - depart_s) / {rule.legs}"
-    lat, lon = along_leg(F.expr(f"({waypoint_s} - prev_epoch_s) / (epoch_s - prev_epoch_s)"))
-    point = F.struct("waypoint", lat.alias("lat"), lon.alias("lon"))
+    steps = DataFrame.unionByName(*fix_step_parts(track_fixes(positions)))
+    steps = steps.withColumns({"day": F.floor(F.col("epoch_s") / DAY_S), "km": summable_km("km")}).where("km > 0")
+
+    in_voyage = Window.partitionBy("mmsi", "depart_s")
+    progress = {
+        "covered_km": F.sum("km").over(in_voyage.orderBy("epoch_s")),
+        "unseen_km": F.sum(F.expr(f"if(dt_s > {HOUR_S}, km, 0D)")).over(in_voyage),
+    }
+    first = f"if(covered_km = km, 0, int((covered_km - km) / sailed_km * {rule.legs}) + 1)"
+    last = f"int(covered_km / sailed_km * {rule.legs})"
+    lat, lon = along_leg(F.expr(f"1 - (covered_km - waypoint * sailed_km / {rule.legs}) / km"))
     return (
         join_on(steps, voyage_days, ["mmsi", "day"], where=F.expr("epoch_s > depart_s AND epoch_s <= arrive_s"))
+        .withColumns(progress)
+        .where(F.col("unseen_km") <= rule.max_unseen_share * F.col("sailed_km"))
         .withColumn("waypoint", F.explode(F.expr(f"if({first} <= {last}, sequence({first}, {last}), NULL)")))
+        .withColumns({"lat": lat, "lon": lon})
+        .transform(with_cartesian_km)
         .groupBy(*_VOYAGE)
-        .agg(F.sort_array(F.collect_list(point)).alias("path"))
+        .agg(F.sort_array(F.collect_list(F.struct("waypoint", "lat", "lon", *AXES))).alias("path"))
+        .where(F.size("path") == rule.legs + 1)
     )
+
+
+def _with_ports(voyages: DataFrame, rule: RouteRule) -> DataFrame:
+    """A port is a connected area of cells in which voyages begin or end."""
+    ends = [_cell_at(waypoint, rule) for waypoint in (0, rule.legs)]
+    berths = voyages.select(F.inline(F.array(*[F.struct(*cell) for cell in ends]))).distinct()
+    ports = cluster_cells(berths, rule.cells_per_degree).select(*_CELL, "cluster_id")
+    for name, cell in zip(_PORTS, ends):
+        voyages = voyages.select("*", *cell).join(ports.toDF(*_CELL, name), _CELL).drop(*_CELL)
+    return voyages
+
+
+def _routes_of_shapes(voyages: DataFrame, rule: RouteRule) -> DataFrame:
+    """For each ``shape``, as ``route_id``, the shape resembling it that the most voyages resemble."""
+    mean_path = [
+        F.struct(*[F.expr(f"avg(path[{waypoint}].{axis}) AS {axis}") for axis in AXES])
+        for waypoint in range(rule.legs + 1)
+    ]
+    shapes = materialise(
+        voyages.groupBy("shape", *_PORTS)
+        .agg(F.count("*").alias("n"), F.avg("sailed_km").alias("km"), F.array(*mean_path).alias("path"))
+        .withColumns({axis: F.col("path")[rule.legs // 2][axis] for axis in AXES})
+    )
+    narrowest, widest = rule.tolerance_km
+    tolerance_km = f"least(greatest(least(km_a, km_b) * {rule.tolerance_share}, {narrowest}), {widest})"
+    apart_km = "array_max(zip_with(path_a, path_b, (a, b) -> hypot(a.x - b.x, hypot(a.y - b.y, a.z - b.z))))"
+    alike = materialise(
+        near_pairs(shapes, shapes, _PORTS, "shape", widest)
+        .where(f"{apart_km} <= {tolerance_km}")
+        .selectExpr("stack(2, shape_a, shape_b, n_a, shape_b, shape_a, n_b) AS (shape, route_id, n)")
+        .unionByName(shapes.selectExpr("shape", "shape AS route_id", "n"))
+    )
+    support = alike.groupBy("route_id").agg(F.sum("n").alias("support"))
+    best = F.max_by("route_id", F.struct("support", "route_id")).alias("route_id")
+    return alike.join(support, "route_id").groupBy("shape").agg(best)
+
+
+def _cell_at(waypoint: int, rule: RouteRule) -> list[Column]:
+    return wrapping_cell(rule.cells_per_degree, F.col("path")[waypoint]["lat"], F.col("path")[waypoint]["lon"])

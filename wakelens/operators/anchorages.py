@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakelens.operators.components import with_components
-from wakelens.operators.grids import cell_number, wrapping_cell
+from wakelens.operators.grids import wrapping_cell
 from wakelens.operators.legs import timed_legs
 from wakelens.operators.stops import StopRule
 from wakelens.scratch import materialise
@@ -26,21 +24,22 @@ def find_anchorages(positions: DataFrame, cells_per_degree: int = 128, rule: Sto
         .agg(F.sum("dt_s").alias("dwell_s"))
         .where(F.col("dwell_s") >= rule.min_duration_s)
     )
-    clustered = cluster_cells(busy.withColumn("cell_id", cell_number(cells_per_degree)), cells_per_degree)
+    clustered = cluster_cells(busy, cells_per_degree)
     sizes = clustered.groupBy("cluster_id").agg(F.count("*").alias("cluster_cells"))
     return clustered.join(sizes, "cluster_id").select("cell_y", "cell_x", "dwell_s", "cluster_id", "cluster_cells")
 
 
-def cluster_cells(cells: DataFrame, cells_per_degree: int, keys: Sequence[str] = ()) -> DataFrame:
-    """Cluster distinct ``wrapping_cell`` rows that have equal ``keys`` and touch by side or corner.
+def cluster_cells(cells: DataFrame, cells_per_degree: int) -> DataFrame:
+    """Cluster distinct ``wrapping_cell`` rows that touch by side or corner.
 
-    Each row needs a unique bigint ``cell_id``. It gets a ``cluster_id``, the smallest id in its cluster.
+    Each row gets a ``cluster_id``, the smallest ``cell_y * columns + cell_x`` in its cluster.
     """
-    cells = materialise(cells)
+    columns = 360 * cells_per_degree
+    cells = materialise(cells.withColumn("cell_id", F.col("cell_y").cast("long") * columns + F.col("cell_x")))
     around = [
-        F.expr(f"struct(cell_y + {dy} AS cell_y, pmod(cell_x + {dx}, {360 * cells_per_degree}) AS cell_x)")
+        F.expr(f"struct(cell_y + {dy} AS cell_y, pmod(cell_x + {dx}, {columns}) AS cell_x)")
         for dy, dx in _FORWARD_NEIGHBOURS
     ]
-    reached = cells.select(F.col("cell_id").alias("from_id"), *keys, F.inline(F.array(*around)))
-    touching = reached.join(cells, [*keys, "cell_y", "cell_x"]).select("from_id", "cell_id")
+    reached = cells.select(F.col("cell_id").alias("from_id"), F.inline(F.array(*around)))
+    touching = reached.join(cells, ["cell_y", "cell_x"]).select("from_id", "cell_id")
     return with_components(cells, "cell_id", touching, "cluster_id")

@@ -26,11 +26,6 @@ def wrapping_cell(cells_per_degree: int, lat: ColumnOrName = "lat", lon: ColumnO
     return [cell_y, F.pmod(cell_x + 180 * cells_per_degree, F.lit(360 * cells_per_degree)).alias("cell_x")]
 
 
-def cell_number(cells_per_degree: int) -> Column:
-    """One number for the two columns of a ``wrapping_cell``, rising row by row."""
-    return F.col("cell_y").cast("long") * (360 * cells_per_degree) + F.col("cell_x")
-
-
 def traffic_density(positions: DataFrame, cells_per_degree: int = 8, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Reports, distinct vessels and plausible distance per cell. A leg belongs to the cell in which it ends."""
     cell = grid_cell(cells_per_degree)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import AXES, sum_km, with_cartesian_km, with_short_km
+from wakelens.functions.geodesy import AXES, flat_km, sum_km, with_cartesian_km, with_short_km
+from wakelens.functions.places import coordinates
 from wakelens.functions.times import HOUR_S, MINUTE_S, period_start
 from wakelens.kernels import tracks
 from wakelens.kernels.ellipsoid import geodesic_km
@@ -20,7 +21,7 @@ from wakelens.kernels.graphs import smallest_connected
 from wakelens.operators.batches import ROWS_PER_BLOCK, arrays, map_sorted_groups, with_blocks
 from wakelens.operators.components import with_components
 from wakelens.operators.joins import join_on, lookup_table
-from wakelens.operators.legs import MAX_SPEED_KMH, REPORT_ORDER, measure_brief_legs, pair_within_hours
+from wakelens.operators.legs import MAX_SPEED_KMH, REPORT_ORDER
 from wakelens.operators.ordering import SLICE, range_slices, with_running_sum
 from wakelens.operators.positions import VESSEL, per_second
 from wakelens.operators.proximity import near_pairs
@@ -38,14 +39,31 @@ _FOLLOWED = (
 
 
 def shared_identifiers(
-    positions: DataFrame, min_jumps: int = 10, min_share: float = 0.1, max_speed_kmh: float = MAX_SPEED_KMH
+    positions: DataFrame, min_clashes: int = 10, min_share: float = 0.05, max_speed_kmh: float = MAX_SPEED_KMH
 ) -> DataFrame:
-    """The identifiers that jump too often, among their legs within an hour, for occasional spikes to explain."""
+    """The identifiers with too many ``clashes`` among their reported ``seconds`` for stray spikes to explain.
+
+    A clash is a second with positions far apart, or a position that is reached and left impossibly fast and is a
+    detour. An aircraft is impossibly fast too, but goes straight on.
+    """
+    in_hour = Window.partitionBy("mmsi", "hour_s").orderBy("epoch_s")
+    around = {
+        f"{side}_{name}": shift(source).over(in_hour)
+        for side, shift in (("prev", F.lag), ("next", F.lead))
+        for name, source in (("s", "epoch_s"), ("place", "first_place"))
+    }
+    seconds = per_second(positions).withColumns(around)
+    for point in ("prev", "first", "last", "next"):
+        seconds = seconds.withColumns(coordinates(f"{point}_place", f"{point}_"))
+
+    in_km, out_km, km_per_s = flat_km("prev_", "first_"), flat_km("first_", "next_"), max_speed_kmh / HOUR_S
+    too_fast = (in_km > F.expr("epoch_s - prev_s") * km_per_s) & (out_km > F.expr("next_s - epoch_s") * km_per_s)
+    detour = flat_km("prev_", "next_") < 0.75 * (in_km + out_km)
     return (
-        measure_brief_legs(pair_within_hours(per_second(positions)), max_speed_kmh)
-        .groupBy("mmsi")
-        .agg(F.count("dt_s").alias("legs"), F.count_if(F.col("status") == "overspeed").alias("jumps"))
-        .where((F.col("jumps") >= min_jumps) & (F.col("jumps") >= min_share * F.col("legs")))
+        seconds.groupBy("mmsi")
+        .agg(F.count("*"), F.count_if(too_fast & detour | (flat_km("first_", "last_") > 1)))
+        .toDF("mmsi", "seconds", "clashes")
+        .where((F.col("clashes") >= min_clashes) & (F.col("clashes") >= min_share * F.col("seconds")))
     )
 
 
@@ -121,7 +139,7 @@ def _follow(blocks: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFram
 
 
 def _joints(followed: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFrame:
-    """Match ends to starts by the rule used inside a block: each start names an end, and each end takes one start."""
+    """Match ends to starts by dead reckoning: each start names its likeliest end, and each end takes one start."""
     located = with_cartesian_km(followed).withColumn("identifier", F.xxhash64("mmsi"))
     period = F.floor(F.col("epoch_s") / max_gap_s)
     ends = located.where("is_last").withColumn("period", F.explode(F.array(period, period + 1)))
@@ -136,8 +154,8 @@ def _joints(followed: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFr
         with_short_km(pairs, "joint_km", "lat_a", "lon_a", "lat_b", "lon_b")
         .withColumn("spread", tracks.JITTER_KM + drift_kmh * hours)
         .withColumn("miss_sq", F.try_divide(off_course, F.col("spread") ** 2))
-        .where(f"mmsi_a <=> mmsi_b AND epoch_s_b - epoch_s_a <= {max_gap_s} AND miss_sq <= {tracks.MAX_MISS**2}")
-        .where(F.col("joint_km") <= hours * max_speed_kmh)
+        .where(f"mmsi_a <=> mmsi_b AND epoch_s_b - epoch_s_a <= {max_gap_s}")
+        .where((F.col("miss_sq") <= tracks.MAX_JOINING_MISS**2) & (F.col("joint_km") <= hours * max_speed_kmh))
         .groupBy(F.col("tracklet_b").alias("tracklet"))
         .agg(F.expr("min(struct(spread * (1 + miss_sq) AS cost, tracklet_a AS earlier, joint_km))").alias("best"))
         .groupBy("best.earlier")

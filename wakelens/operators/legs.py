@@ -139,13 +139,12 @@ def _unpack_ends(pairs: DataFrame) -> DataFrame:
 
 
 def _judge(legs: DataFrame, max_speed_kmh: float) -> DataFrame:
-    dt_s = F.col("epoch_s") - F.col("prev_epoch_s")
+    timed = legs.selectExpr(
+        "*", "epoch_s - prev_epoch_s AS dt_s", f"try_divide(raw_km, epoch_s - prev_epoch_s) * {HOUR_S} AS speed_kmh"
+    )
+    counts = f"speed_kmh <= double('{max_speed_kmh}')"
     status = (
-        F.when(F.col("dt_s").isNull(), "first")
-        .when(F.col("dt_s") == 0, "zero_dt")
-        .when(F.col("speed_kmh") > max_speed_kmh, "overspeed")
-        .otherwise("ok")
+        "CASE WHEN dt_s IS NULL THEN 'first' WHEN dt_s = 0 THEN 'zero_dt'"
+        f" WHEN {counts} THEN 'ok' ELSE 'overspeed' END"
     )
-    km = F.when(F.col("speed_kmh") <= max_speed_kmh, F.col("raw_km")).otherwise(0.0)
-    timed = legs.withColumns({"dt_s": dt_s, "speed_kmh": F.try_divide("raw_km", dt_s) * HOUR_S})
-    return timed.withColumns({"status": status, "km": km})
+    return timed.selectExpr("*", f"{status} AS status", f"if({counts}, raw_km, 0D) AS km")

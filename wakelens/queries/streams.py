@@ -53,7 +53,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the reports that came within a two-hour allowance and those diverted for coming later."""
     reports = read_table(spark, data_dir, "ais_reports").drop("nav_status", "ship_type")
-    return LateReports(spark, new_folder(spark, "late")).catch_up(replay_in_order(reports, "file_day", BATCHES))
+    return LateReports(spark, new_folder(spark, "late")).catch_up(replay_in_order(reports, "file_day"))
 
 
 def stream_black_and_white(spark: SparkSession, data_dir: str) -> DataFrame:

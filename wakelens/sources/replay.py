@@ -24,16 +24,18 @@ def replay(table: DataFrame, location: str, batches: int = 3) -> DataFrame:
     return _stream_files(table, location, batches)
 
 
-def replay_in_order(table: DataFrame, day: str, batches: int = 3) -> DataFrame:
+def replay_in_order(table: DataFrame, day: str, batches: int | None = None) -> DataFrame:
     """A stream in which no row comes before a row with an earlier date in column ``day``.
 
-    A file stream goes by modification time, so the days are copied one after the other.
+    A file stream goes by modification time, so the days are copied one after the other. Unless ``batches`` says
+    otherwise, there are as many micro-batches as days.
     """
     location = new_folder(table.sparkSession, "replay")
     Folder(location).create()
-    for date in distinct_days(table, day):
+    dates = distinct_days(table, day)
+    for date in dates:
         table.where(F.col(day) == date).write.mode("append").parquet(location)
-    return _stream_files(table, location, batches)
+    return _stream_files(table, location, batches or max(1, len(dates)))
 
 
 def files_per_batch(scan: DataFrame, batches: int) -> int:
