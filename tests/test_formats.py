@@ -90,6 +90,16 @@ def test_photos_are_turned_upright(orientation, quarter_turns, mark, order):
     assert np.array_equal(decode_image(tagged), np.rot90(decode_image(plain), quarter_turns))
 
 
+def test_restart_markers_reset_the_jpeg_decoder(java_images):
+    strip = encode_image(PICTURE[:8, :24], "a.jpg")
+    height_at, scan_at = strip.index(b"\xff\xc0") + 5, strip.index(b"\xff\xda")
+    every_three_units, coded = b"\xff\xdd\x00\x04\x00\x03", strip[scan_at + 14 :]
+    head = strip[:height_at] + (16).to_bytes(2) + strip[height_at + 2 : scan_at]
+    twice = head + every_three_units + strip[scan_at:-2] + b"\xff\xd0" + coded
+    assert np.array_equal(decode_image(twice), np.vstack([decode_image(strip)] * 2))
+    assert mean_difference(decode_image(twice), java_images.decode(twice)) <= 0.5
+
+
 def test_a_jpeg_that_lost_its_middle_is_refused():
     content = encode_image(PICTURE, "a.jpg")
     pytest.raises(ImageError, decode_image, content[:-200] + content[-2:])

@@ -44,9 +44,9 @@ def test_reloading_a_file_replaces_its_rows_on_every_day(spark, tmp_path):
     assert_same_rows(warehouse.summary(), once)
 
     warehouse.load(write_csv(feed / "second.csv", ("2", 86400, 1, 1)))
-    stored = warehouse.positions.read().selectExpr("file_name", "mmsi", "lat", "day(report_day)")
+    stored = warehouse.positions().selectExpr("file_name", "mmsi", "lat", "day(report_day)")
     assert_same_rows(stored, [("first.csv", "1", 0, 30), ("second.csv", "2", 1, 31)])
-    assert_same_rows(warehouse.quarantine.read().select("file_name", "reason", "lat"), [("first.csv", "bad_lat", 91)])
+    assert_same_rows(warehouse.quarantine().select("file_name", "reason", "lat"), [("first.csv", "bad_lat", 91)])
 
 
 def test_daily_totals_resume_after_a_stop_and_can_fall(spark, tmp_path):

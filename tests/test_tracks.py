@@ -51,7 +51,7 @@ def test_strict_leg_check_fails_only_on_reversed_times(spark):
     passing = judge_supplied_legs(frame(spark, schema, [(5, 5, 0, 0, 0, 1), (9, 5, None, 0, 0, 1)]), strict=True)
     assert [leg.status for leg in passing.collect()] == ["zero_dt", "missing"]
     with pytest.raises(PySparkException, match="times are out of order"):
-        judge_supplied_legs(frame(spark, schema, [(10, 5, 0, 0, 0, 1)]), strict=True).select("km").collect()
+        judge_supplied_legs(frame(spark, schema, [(10, 5, 0, 0, 0, 1)]), strict=True).count()
 
 
 def test_totals_follow_the_plausibility_rules(spark):

@@ -15,6 +15,8 @@ from wakelens.scratch import materialise
 
 log = logging.getLogger(__name__)
 
+MAX_CLASSES = 1000
+
 _METRICS = {
     "accuracy": "avg(int(predicted <=> label))",
     "F1": "try_divide(2 * count_if(predicted AND label), count_if(predicted) + count_if(label))",
@@ -49,7 +51,9 @@ def predict_labels(examples: DataFrame, features: Sequence[str], classifier: Cla
     values = F.array(*[F.coalesce(F.col(name).cast("double"), F.lit(-1.0)) for name in features])
     examples = materialise(examples.withColumn("features", array_to_vector(values)).drop(*features))
     training = examples.where("label IS NOT NULL AND NOT held_out")
-    classes = sorted(label for (label,) in training.select("label").distinct().collect())
+    classes = sorted(label for (label,) in training.select("label").distinct().take(MAX_CLASSES + 1))
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"the labels have more than {MAX_CLASSES} distinct values, so they are not classes")
     if len(classes) < 2:
         only = F.lit(classes[0] if classes else None).cast(examples.schema["label"].dataType)
         return examples.withColumn("predicted", only).drop("features")

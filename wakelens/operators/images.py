@@ -157,10 +157,11 @@ def _load_raster(raster: dict | None) -> np.ndarray:
 
 
 def _load_file(entry: dict) -> np.ndarray:
+    """Other I/O errors may be passing, so they fail the task and Spark tries it again."""
     try:
         return decode_image(_open_folder(entry["folder"]).read(entry["file_name"]))
-    except FileNotFoundError as error:
-        raise ImageError("file disappeared after the folder was listed") from error
+    except (FileNotFoundError, PermissionError) as error:
+        raise ImageError("file cannot be opened") from error
 
 
 @lru_cache(maxsize=64)

@@ -22,6 +22,12 @@ def detect_keypoints(images: DataFrame, detector: Detector = Detector()) -> Data
     return explode_images(images, detector.keypoints, KEYPOINT)
 
 
+def with_keypoints(images: DataFrame, detector: Detector = Detector()) -> DataFrame:
+    """One row per readable image, with its ``keypoints`` as an array."""
+    schema = f"keypoints array<struct<{KEYPOINT}>>"
+    return measure_images(images, lambda image: {"keypoints": detector.keypoints(image)}, schema)
+
+
 def count_keypoints(images: DataFrame, detector: Detector = Detector()) -> DataFrame:
     """One row per image, readable or not, with its number of ``keypoints``."""
     return map_images(images, lambda image: {"keypoints": len(detector.keypoints(image)["x"])}, "keypoints bigint")

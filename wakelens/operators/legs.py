@@ -118,12 +118,17 @@ def judge_supplied_legs(legs: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, s
     A missing end, no duration or excess speed count 0 km. Missing or reversed times and points that are not on
     the globe are errors, with null km. With ``strict``, a leg that ends before it starts fails the job.
     """
-    out_of_order = F.format_string("leg times are out of order: starts at %d, ends at %d", "start_s", "end_s")
+    missing = F.expr("lat1 IS NULL OR lon1 IS NULL OR lat2 IS NULL OR lon2 IS NULL")
+    backwards = F.expr("start_s > end_s")
+    if strict:
+        # As a filter, the check runs whichever columns the caller goes on to use.
+        complaint = F.format_string("leg times are out of order: starts at %d, ends at %d", "start_s", "end_s")
+        legs = legs.where(F.when(backwards & ~missing, F.raise_error(complaint)).otherwise(True))
     duration_s = (F.col("end_s").cast("decimal(20)") - F.col("start_s")).cast("double")
     status = (
-        F.when(F.expr("lat1 IS NULL OR lon1 IS NULL OR lat2 IS NULL OR lon2 IS NULL"), "missing")
+        F.when(missing, "missing")
         .when(F.expr("start_s IS NULL OR end_s IS NULL"), "no_time")
-        .when(F.expr("start_s > end_s"), F.raise_error(out_of_order) if strict else "reversed")
+        .when(backwards, "reversed")
         .when(F.col("_length").isNull(), "bad_point")
         .when(F.expr("start_s = end_s"), "zero_dt")
         .when(F.try_divide("_length", duration_s) * HOUR_S > max_speed_kmh, "overspeed")

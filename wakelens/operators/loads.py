@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakelens.functions.images import is_usable
 
+def latest_loads(loads: DataFrame, *carried: str) -> DataFrame:
+    """Per ``file_name``, the ``image_id``, ``loaded_at`` and ``carried`` columns of its latest load.
 
-def latest_loads(rasters: DataFrame) -> DataFrame:
-    """Per ``file_name``, the ``image_id`` and ``loaded_at`` of its latest usable raster, and the usable ``loads``."""
-    return merge_loads(rasters.where(is_usable()).withColumn("loads", F.lit(1)))
-
-
-def merge_loads(loads: DataFrame) -> DataFrame:
-    """Combine results of ``latest_loads``. Loads at the same time go to the greater ``image_id``."""
-    return (
-        loads.groupBy("file_name")
-        .agg(F.max(F.struct("loaded_at", "image_id")).alias("latest"), F.sum("loads").alias("loads"))
-        .select("file_name", "latest.image_id", "latest.loaded_at", "loads")
-    )
+    Loads at the same time go to the greater ``image_id``. The result counts the name's ``loads``, and can be put
+    in again together with further loads.
+    """
+    latest = F.max_by(F.struct("image_id", "loaded_at", *carried), F.struct("loaded_at", "image_id"))
+    count = F.sum("loads") if "loads" in loads.columns else F.count("*")
+    per_name = loads.groupBy("file_name").agg(latest.alias("latest"), count.alias("loads"))
+    return per_name.select("file_name", "latest.*", "loads")

@@ -24,12 +24,12 @@ def parse_times(reports: DataFrame, strict: bool = False) -> DataFrame:
 
 def latitude_ok() -> Column:
     """True from -90 to 90. Transmitters send 91 for "unknown"; NaN sorts above every number and fails too."""
-    return F.col("lat").isNotNull() & F.col("lat").between(F.lit(-90).cast("float"), F.lit(90).cast("float"))
+    return F.expr("lat IS NOT NULL AND lat >= -90F AND lat <= 90F")
 
 
 def longitude_ok() -> Column:
     """True from -180 to 180. Transmitters send 181 for "unknown"."""
-    return F.col("lon").isNotNull() & F.col("lon").between(F.lit(-180).cast("float"), F.lit(180).cast("float"))
+    return F.expr("lon IS NOT NULL AND lon >= -180F AND lon <= 180F")
 
 
 def valid_positions(reports: DataFrame, strict: bool = False) -> DataFrame:
@@ -37,15 +37,10 @@ def valid_positions(reports: DataFrame, strict: bool = False) -> DataFrame:
     return parse_times(reports.where(latitude_ok() & longitude_ok()), strict).where("epoch_s IS NOT NULL")
 
 
-def with_outcome(reports: DataFrame) -> DataFrame:
-    """Add ``epoch_s`` and ``outcome``: the first rule that a report breaks, or ``stored``."""
-    outcome = (
-        F.when(F.col("epoch_s").isNull(), "bad_time")
-        .when(~latitude_ok(), "bad_lat")
-        .when(~longitude_ok(), "bad_lon")
-        .otherwise("stored")
-    )
-    return parse_times(reports).withColumn("outcome", outcome)
+def with_rejection_reason(reports: DataFrame) -> DataFrame:
+    """Add ``epoch_s`` and ``reason``: the first rule that a report breaks, null if it is valid."""
+    reason = F.when(F.isnull("epoch_s"), "bad_time").when(~latitude_ok(), "bad_lat").when(~longitude_ok(), "bad_lon")
+    return parse_times(reports).withColumn("reason", reason)
 
 
 def per_second(positions: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:

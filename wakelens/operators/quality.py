@@ -67,6 +67,7 @@ def same_second_conflicts(positions: DataFrame) -> DataFrame:
     """The seconds in which one identifier is in several places, with the spread from the lowest of them."""
     second = ["mmsi", "epoch_s"]
     points = positions.groupBy(*second, place().alias("place")).agg(F.count("*").alias("copies"))
+    # Counting through ``copies`` keeps that column in both branches, which lets them share one scan and shuffle.
     conflicts = (
         points.groupBy(*second)
         .agg(F.min("place").alias("prev_place"), F.count_if(F.col("copies") > 0).alias("positions"))

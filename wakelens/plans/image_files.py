@@ -76,7 +76,7 @@ def export_rasters(rasters: DataFrame, output_root: str) -> DataFrame:
     The winners are chosen on ids and times alone, so no pixels are shuffled by name. The manifest also has an
     ``error`` row for every unusable raster. Its ``digest`` is that of the file read in colour.
     """
-    winners = lookup_table(latest_loads(rasters).select("image_id", F.lit(True).alias("wins")))
+    winners = lookup_table(latest_loads(rasters.where(is_usable())).select("image_id", F.lit(True).alias("wins")))
     chosen = rasters.join(winners, "image_id", "left").where(F.col("wins") | ~is_usable()).drop("wins")
     return materialise(write_renderings(chosen, output_root, {"export": _unchanged}, lossless=True))
 

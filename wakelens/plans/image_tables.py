@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from wakelens.functions.times import DAY_S, utc_day
 from wakelens.kernels.corners import Detector
-from wakelens.operators.keypoints import KEYPOINT, detect_keypoints
-from wakelens.operators.loads import latest_loads, merge_loads
+from wakelens.operators.keypoints import KEYPOINT, with_keypoints
+from wakelens.operators.loads import latest_loads
 from wakelens.scratch import materialise
 from wakelens.sources.dataset import distinct_days
 from wakelens.sources.stored import StoredTable, Update
@@ -33,7 +33,10 @@ class KeypointIndex:
         )
 
     def apply(self, rasters: DataFrame) -> None:
-        """Apply each UTC day of ``loaded_at`` that has not been applied yet. Days may come in any order."""
+        """Apply each UTC day of ``loaded_at`` that has not been applied yet.
+
+        Days may come in any order, but each must be complete: it is never looked at again.
+        """
         loaded_at = F.col("loaded_at")
         for day in distinct_days(rasters, utc_day(F.unix_seconds(loaded_at))):
             update = Update(f"loads of {day}")
@@ -53,11 +56,14 @@ class KeypointIndex:
         return files.join(counts, "file_name", "left").fillna(0, ["keypoints", "score_sum"])
 
     def _apply_loads(self, rasters: DataFrame, update: Update) -> None:
-        """Detect only on the loads that win. ``files`` is written last, so a stop in between is simply redone."""
-        fresh = materialise(latest_loads(rasters))
-        known = self.files.read().join(fresh, "file_name", "semi")
-        merged = materialise(merge_loads(fresh.unionByName(known)))
-        winners = fresh.join(merged, "image_id", "semi")
-        winning_rasters = rasters.select("image_id", "file_name", "image").join(winners, "image_id", "semi")
-        self.keypoints.upsert(detect_keypoints(winning_rasters, self.detector), replaced=winners)
-        self.files.upsert(merged, update)
+        """Detect first and choose winners afterwards, so that pixels are read once and never shuffled.
+
+        ``files`` is written last, so a stop between the two writes is simply redone.
+        """
+        fresh = with_keypoints(rasters.select("file_name", "image_id", "loaded_at", "image"), self.detector)
+        known = self.files.read().join(rasters.select("file_name").distinct(), "file_name", "semi")
+        both = fresh.withColumn("loads", F.lit(1)).unionByName(known, allowMissingColumns=True)
+        latest = materialise(latest_loads(both, "keypoints"))
+        renewed = latest.where("keypoints IS NOT NULL")
+        self.keypoints.upsert(renewed.select("file_name", F.inline("keypoints")), replaced=renewed)
+        self.files.upsert(latest, update)

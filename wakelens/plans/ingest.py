@@ -4,38 +4,50 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wakelens.functions.times import utc_day
-from wakelens.operators.positions import with_outcome
+from wakelens.operators.positions import with_rejection_reason
 from wakelens.sources.ais_csv import Paths, delivered_files, read_reports
 from wakelens.sources.stored import StoredTable
 
 POSITIONS = "file_name string, mmsi string, epoch_s bigint, lat float, lon float, mobile_type string, report_day date"
-QUARANTINE = "file_name string, reason string, ts_text string, mobile_type string, mmsi string, lat float, lon float"
 
 
 class PositionWarehouse:
-    """``positions`` by UTC report day and ``quarantine``, which between them hold every loaded line once."""
+    """A position table by UTC report day and a quarantine table, which between them hold every loaded line once.
+
+    The two are the folders ``area=positions`` and ``area=quarantine`` of one store. A load therefore parses its files
+    once, needs no shuffle, and updates both tables or neither.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.positions = StoredTable(spark, f"{location}/positions", POSITIONS, ["file_name"], ["report_day"])
-        self.quarantine = StoredTable(spark, f"{location}/quarantine", QUARANTINE, ["file_name"])
+        schema = f"{POSITIONS}, ts_text string, reason string, area string"
+        self.store = StoredTable(spark, location, schema, keys=["file_name"], partition_by=["area", "report_day"])
 
     def load(self, paths: Paths, in_parts: bool = False) -> None:
-        """Load files without a shuffle. Loading a name again replaces its rows on all days, and no other file's."""
-        judged = with_outcome(read_reports(self.spark, paths, in_parts))
-        files = delivered_files(self.spark, paths, in_parts)
-        stored = F.col("outcome") == "stored"
-        self.positions.upsert(judged.where(stored).withColumn("report_day", utc_day("epoch_s")), replaced=files)
-        self.quarantine.upsert(judged.where(~stored).withColumnRenamed("outcome", "reason"), replaced=files)
+        """Load files. Loading a name again replaces its rows on all days, and no other file's."""
+        spark, valid = self.store.spark, F.col("reason").isNull()
+        lines = with_rejection_reason(read_reports(spark, paths, in_parts)).withColumns(
+            {
+                "area": F.when(valid, "positions").otherwise("quarantine"),
+                "report_day": F.when(valid, utc_day("epoch_s")),
+                "ts_text": F.when(~valid, F.col("ts_text")),
+            }
+        )
+        self.store.upsert(lines, replaced=delivered_files(spark, paths, in_parts))
+
+    def positions(self) -> DataFrame:
+        return self.store.read().where("area = 'positions'").select(*StructType.fromDDL(POSITIONS).names)
+
+    def quarantine(self) -> DataFrame:
+        rejected = self.store.read().where("area = 'quarantine'")
+        return rejected.select("file_name", "reason", "ts_text", "mobile_type", "mmsi", "lat", "lon")
 
     def summary(self) -> DataFrame:
-        """Lines and distinct vessels per file and outcome, counted from the stored tables."""
-        stored = self.positions.read().select("file_name", F.lit("stored").alias("outcome"), "mmsi")
-        rejected = self.quarantine.read().select("file_name", F.col("reason").alias("outcome"), "mmsi")
+        """Lines and distinct vessels per file and outcome, counted from what is stored."""
         return (
-            stored.unionByName(rejected)
-            .groupBy("file_name", "outcome")
+            self.store.read()
+            .groupBy("file_name", F.coalesce("reason", F.lit("stored")).alias("outcome"))
             .agg(F.count("*").alias("n_lines"), F.count_distinct("mmsi").alias("vessels"))
         )

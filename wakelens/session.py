@@ -64,6 +64,7 @@ def ship_package(spark: SparkSession) -> None:
             for module in sorted(package.rglob("*.py")):
                 archive.write(module, module.relative_to(package.parent))
         folder = Folder(new_folder(spark, "code"))
+        folder.create()
         folder.write("wakelens-modules.zip", buffer.getvalue())
         context.addPyFile(folder.uri("wakelens-modules.zip"))
     _shipped_to.add(context.applicationId)

@@ -50,7 +50,7 @@ class Folder:
         """The names of the finished files directly in the folder, in no particular order."""
         system, path = self._resolved
         if system.type_name == "local":
-            names = (entry.name for entry in os.scandir(path) if entry.is_file())
+            names = (entry.name.decode(errors="replace") for entry in os.scandir(path.encode()) if entry.is_file())
         else:
             names = (info.base_name for info in system.get_file_info(fs.FileSelector(path)) if info.is_file)
         return (name for name in names if not name.startswith(PARTIAL_PREFIX))
@@ -69,11 +69,7 @@ class Folder:
         system, path = self._resolved
         target = self._entry(name)
         # An object appears only when its upload is complete; elsewhere a rename gives the same effect.
-        if system.type_name in _OBJECT_STORES:
-            draft = target
-        else:
-            self.create()
-            draft = f"{path}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
+        draft = target if system.type_name in _OBJECT_STORES else f"{path}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
         with system.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
         if draft != target:
