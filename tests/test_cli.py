@@ -29,9 +29,9 @@ def test_longest_route_names_the_winner_or_says_that_there_is_none(run, tmp_path
     assert run("longest-route", write_csv(tmp_path / "3.csv")).out.startswith("No result")
 
 
-def test_filter_images_names_the_files_that_it_skips(run, folder, tmp_path):
+def test_filter_images_names_the_files_that_it_skips(run, caplog, folder, tmp_path):
     printed = run("filter-images", folder, tmp_path / "out", "--only", "blur", "noise")
-    assert printed.out == "2 results, 1 skipped\n" and "skipped notes.txt" in printed.err
+    assert printed.out == "2 results, 1 skipped\n" and "skipped notes.txt" in caplog.text
     assert sorted(path.parent.name for path in (tmp_path / "out").glob("*/pair.png")) == ["blur", "noise"]
 
 
@@ -40,9 +40,9 @@ def test_annotate_passes_its_options_to_the_detector(run, folder, tmp_path):
     assert pq.read_table(tmp_path / "manifest")["keypoints"].drop_null().to_pylist() == [2]
 
 
-def test_annotate_refuses_to_overwrite_its_input(run, folder):
-    with pytest.raises(SystemExit, match="would replace the originals"):
-        run("annotate", folder, f"{folder}/")
+def test_annotate_refuses_to_overwrite_its_input(spark, capsys, folder):
+    assert main(["annotate", str(folder), f"{folder}/"]) == 1
+    assert "would replace the originals" in capsys.readouterr().err
 
 
 def test_query_saves_a_whole_result(run, odd_dir, tmp_path):

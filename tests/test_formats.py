@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests import slow_images as slow
 from tests.building import speckle
 from wakelens.kernels import pixels
-from wakelens.kernels.formats import FORMATS, decode_image, encode_image
+from wakelens.kernels.formats import ALL_FORMATS, FORMATS, LOSSLESS_FORMATS, decode_image, encode_image
 from wakelens.kernels.pixels import ImageError
 
 PICTURE = pixels.blur(speckle(21, 30, 3))
@@ -61,17 +61,18 @@ def test_java_reads_what_we_write(java_images, shape, name, tolerance):
 
 
 @pytest.mark.parametrize(
-    ("name", "lossless", "expected"),
+    ("name", "formats", "expected"),
     [
-        ("a.JPG", False, "jpeg"),
-        ("a.jpg", True, "png"),
-        ("a.b.bmp", True, "bmp"),
-        (".bmp", False, "png"),
-        ("a", False, "png"),
+        ("a.JPG", ALL_FORMATS, "jpeg"),
+        (".bmp", ALL_FORMATS, "png"),
+        ("a", ALL_FORMATS, "png"),
+        ("a.jpg", LOSSLESS_FORMATS, "png"),
+        ("a.b.bmp", LOSSLESS_FORMATS, "bmp"),
+        ("a.txt", ["jpeg"], "jpeg"),
     ],
 )
-def test_the_extension_chooses_the_format(name, lossless, expected):
-    assert encode_image(PICTURE, name, lossless).startswith(FORMATS[expected].SIGNATURE)
+def test_the_extension_chooses_the_format(name, formats, expected):
+    assert encode_image(PICTURE, name, formats).startswith(FORMATS[expected].SIGNATURE)
 
 
 @pytest.mark.parametrize("name", ["a.png", "a.bmp", "a.jpg"])

@@ -7,7 +7,7 @@ from tests.comparing import assert_same_rows, stated_result
 from wakelens.kernels import png
 from wakelens.sources.ais_csv import stream_reports
 from wakelens.sources.dataset import read_table
-from wakelens.sources.folders import watch_folder
+from wakelens.sources.folders import FolderWatch
 from wakelens.sources.replay import replay_in_order
 from wakelens.streaming.feed import HourlyTraffic, LateReports, PositionFeed
 from wakelens.streaming.images import BlackAndWhiteCopies
@@ -58,14 +58,18 @@ def test_the_position_feed_takes_each_file_once(spark, tmp_path):
         assert_same_rows(days.drop("report_day"), [(number, 1, number, MARCH_30 + 1, MARCH_30 + number)])
 
 
-def test_a_watched_folder_does_not_redo_finished_files(spark, tmp_path):
-    def land(name: str):
-        (tmp_path / "in" / name).write_bytes(png.encode(dots({(1, 1): 9})))
+def test_a_watched_folder_sees_every_name_and_does_not_redo_finished_files(spark, tmp_path):
+    def land(name: str, content: bytes, settle_s: float = 0):
+        (tmp_path / "in" / name).write_bytes(content)
+        watch = FolderWatch(spark, str(tmp_path / "in"), str(tmp_path / "arrivals"), settle_s)
+        watch.poll()
         job = BlackAndWhiteCopies(spark, str(tmp_path / "job"), str(tmp_path))
-        return job.catch_up(watch_folder(spark, str(tmp_path / "in")))
+        return job.catch_up(watch.stream()).select("file_name", "error")
 
     (tmp_path / "in").mkdir()
-    land("first 1+1%.png")
-    written = (tmp_path / "black_and_white" / "first 1+1%.png").stat().st_mtime_ns
-    assert_same_rows(land("second.png").select("file_name", "error"), [("first 1+1%.png", None), ("second.png", None)])
-    assert (tmp_path / "black_and_white" / "first 1+1%.png").stat().st_mtime_ns == written
+    name, content = "_first 1+1%.png", png.encode(dots({(1, 1): 9}))
+    assert land(name, content[:20], settle_s=600).isEmpty()
+    land(name, content)
+    written = (tmp_path / "black_and_white" / name).stat().st_mtime_ns
+    assert_same_rows(land(".empty", b""), [(name, None), (".empty", "file is empty")])
+    assert (tmp_path / "black_and_white" / name).stat().st_mtime_ns == written

@@ -7,13 +7,21 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
 from wakelens.kernels.corners import RING_PATTERNS, Detector
 from wakelens.kernels.pixels import Noise
 from wakelens.operators.images import colour_images, grey_images
 from wakelens.operators.legs import MAX_SPEED_KMH, judge_supplied_legs
-from wakelens.plans.image_files import FILTERS, annotate_collection, export_rasters, filter_collection, resume_filters
+from wakelens.plans.image_files import (
+    FILTERS,
+    annotate_collection,
+    export_rasters,
+    filter_collection,
+    report_failures,
+    resume_filters,
+)
 from wakelens.plans.image_tables import KeypointIndex, store_rasters
 from wakelens.plans.ingest import PositionWarehouse
 from wakelens.plans.routes import find_longest_route, record_file_winners
@@ -21,7 +29,7 @@ from wakelens.plans.track_store import DailyTotals
 from wakelens.queries.catalogue import QUERIES
 from wakelens.session import build_session
 from wakelens.sources.ais_csv import stream_reports
-from wakelens.sources.folders import decode_folder_in_jvm, folder_inventory, list_folder, watch_folder
+from wakelens.sources.folders import FolderWatch, decode_folder_in_jvm, folder_inventory, list_folder
 from wakelens.sources.storage import Folder
 from wakelens.streaming.feed import HourlyTraffic, PositionFeed
 from wakelens.streaming.images import BlackAndWhiteCopies, KeypointMonitor
@@ -30,7 +38,7 @@ from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, Reportin
 
 Options = argparse.Namespace
 
-_FAILURES_SHOWN = 1000
+_POLL_S = 10
 
 FEED_JOBS = {
     "positions": PositionFeed,
@@ -96,7 +104,7 @@ def filter_images(spark: SparkSession, options: Options) -> None:
 def annotate(spark: SparkSession, options: Options) -> None:
     """Write copies of a folder's images with their keypoints circled."""
     if Folder(options.folder).location == Folder(options.output_root).location:
-        raise SystemExit("the copies would replace the originals; choose another output folder")
+        raise ValueError("the copies would replace the originals; choose another output folder")
     detector = Detector(options.threshold, not options.no_suppression, options.pattern)
     _report(annotate_collection(_collection(spark, options), options.output_root, detector, not options.crisp), options)
 
@@ -120,13 +128,12 @@ def watch_feed(spark: SparkSession, options: Options) -> None:
 
 def watch_images(spark: SparkSession, options: Options) -> None:
     """Write a black-and-white copy of each image that lands in a folder."""
-    job = BlackAndWhiteCopies(spark, options.store, options.output_root)
-    _follow(job, watch_folder(spark, options.folder), options)
+    _follow_folder(BlackAndWhiteCopies(spark, options.store, options.output_root), options)
 
 
 def watch_camera(spark: SparkSession, options: Options) -> None:
     """Count unreadable files, blank frames and keypoints by the hour as images land in a folder."""
-    _follow(KeypointMonitor(spark, options.store), watch_folder(spark, options.folder), options)
+    _follow_folder(KeypointMonitor(spark, options.store), options)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -191,7 +198,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(message)s")
     logging.getLogger("wakelens").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        options.run(SparkSession.getActiveSession() or build_session(), options)
+    except (AnalysisException, SparkRuntimeException, FileNotFoundError, ValueError) as error:
+        print(f"wakelens: {error}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -199,11 +210,19 @@ def _collection(spark: SparkSession, options: Options) -> DataFrame:
     return (decode_folder_in_jvm if options.jvm_decoder else list_folder)(spark, options.folder)
 
 
-def _follow(job: StreamJob, stream: DataFrame, options: Options) -> None:
+def _follow_folder(job: StreamJob, options: Options) -> None:
+    watch = FolderWatch(job.spark, options.folder, job.folder.uri("arrivals"))
+    _follow(job, watch.stream(), options, watch.poll)
+
+
+def _follow(job: StreamJob, stream: DataFrame, options: Options, poll: Callable[[], None] = lambda: None) -> None:
+    poll()
     if options.once:
         _deliver(job.catch_up(stream), options)
-    else:
-        job.start(stream, processingTime="10 seconds").awaitTermination()
+        return
+    running = job.start(stream, processingTime=f"{_POLL_S} seconds")
+    while not running.awaitTermination(_POLL_S):
+        poll()
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
@@ -217,9 +236,5 @@ def _report(manifest: DataFrame, options: Options, key: str = "file_name") -> No
     """Name the images that failed, and count the results."""
     if options.save:
         manifest.write.parquet(options.save)
-    rows, failed = manifest.selectExpr("count(*)", "count(error)").first()
-    for name, error in manifest.where("error IS NOT NULL").select(key, "error").take(_FAILURES_SHOWN):
-        print(f"skipped {name}: {error}", file=sys.stderr)
-    if failed > _FAILURES_SHOWN:
-        print(f"... and {failed - _FAILURES_SHOWN} more; --save keeps the whole manifest", file=sys.stderr)
-    print(f"{rows - failed} results, {failed} skipped")
+    results = report_failures(manifest, key).count()
+    print(f"{results} results, {manifest.count() - results} skipped")

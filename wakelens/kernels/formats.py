@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -12,6 +13,8 @@ from wakelens.kernels.pixels import ImageError
 
 FORMATS = {"png": png, "jpeg": jpeg, "bmp": bmp}
 FORMAT_OF_EXTENSION = {"png": "png", "jpg": "jpeg", "jpeg": "jpeg", "bmp": "bmp"}
+ALL_FORMATS = ("png", "bmp", "jpeg")
+LOSSLESS_FORMATS = ("png", "bmp")
 
 
 def decode_image(content: bytes) -> np.ndarray:
@@ -27,8 +30,8 @@ def decode_image(content: bytes) -> np.ndarray:
     raise ImageError("not a PNG, JPEG or BMP file" if content else "file is empty")
 
 
-def encode_image(image: np.ndarray, file_name: str, lossless: bool = False) -> bytes:
-    """The image in the format that the name's extension asks for; otherwise, or in place of a lossy one, PNG."""
+def encode_image(image: np.ndarray, file_name: str, formats: Sequence[str] = ALL_FORMATS) -> bytes:
+    """The image in the format that the name's extension asks for if that is among ``formats``, else in the first."""
     stem, _, extension = file_name.rpartition(".")
-    wanted = FORMAT_OF_EXTENSION.get(extension.lower() if stem else "", "png")
-    return FORMATS["png" if lossless and wanted == "jpeg" else wanted].encode(image)
+    wanted = FORMAT_OF_EXTENSION.get(extension.lower()) if stem else None
+    return FORMATS[wanted if wanted in formats else formats[0]].encode(image)

@@ -7,6 +7,7 @@ manifest is checkpointed, so looking at it does not write the files again.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from wakelens.functions.images import is_usable
 from wakelens.kernels import pixels
 from wakelens.kernels.corners import Detector, paint, ring_cover
-from wakelens.kernels.formats import encode_image
+from wakelens.kernels.formats import ALL_FORMATS, LOSSLESS_FORMATS, encode_image
 from wakelens.kernels.pixels import ImageError, Noise
 from wakelens.operators.images import map_images, measure_images
 from wakelens.operators.joins import lookup_table
@@ -27,6 +28,8 @@ from wakelens.scratch import materialise
 from wakelens.sources.folders import list_folder
 from wakelens.sources.storage import Folder, is_file_name
 
+log = logging.getLogger(__name__)
+
 FILTERS = ("black_and_white", "blur", "noise")
 
 Renderer = Callable[[np.ndarray, str], tuple[np.ndarray, dict]]
@@ -40,7 +43,11 @@ _MANIFEST = (
 
 
 def filter_collection(
-    images: DataFrame, output_root: str, operations: Sequence[str] = FILTERS, noise: Noise = Noise()
+    images: DataFrame,
+    output_root: str,
+    operations: Sequence[str] = FILTERS,
+    noise: Noise = Noise(),
+    formats: Sequence[str] = ALL_FORMATS,
 ) -> DataFrame:
     """Write ``output_root/<operation>/<file_name>`` for each readable image and each of ``FILTERS`` asked for.
 
@@ -50,14 +57,18 @@ def filter_collection(
     known = {"black_and_white": _black_and_white, "blur": _blurred, "noise": partial(_speckled, noise)}
     if unknown := sorted(set(operations) - set(known)):
         raise ValueError(f"unknown operations {unknown}; choose from {', '.join(FILTERS)}")
-    return materialise(write_renderings(images, output_root, {name: known[name] for name in operations}))
+    return materialise(write_renderings(images, output_root, {name: known[name] for name in operations}, formats))
 
 
 def annotate_collection(
-    images: DataFrame, output_root: str, detector: Detector = Detector(), smooth: bool = True
+    images: DataFrame,
+    output_root: str,
+    detector: Detector = Detector(),
+    smooth: bool = True,
+    formats: Sequence[str] = ALL_FORMATS,
 ) -> DataFrame:
     """Write ``output_root/<file_name>``: each readable image in colour, with its keypoints circled in blue."""
-    return materialise(write_renderings(images, output_root, {"": partial(_annotated, detector, smooth)}))
+    return materialise(write_renderings(images, output_root, {"": partial(_annotated, detector, smooth)}, formats))
 
 
 def resume_filters(
@@ -78,16 +89,26 @@ def export_rasters(rasters: DataFrame, output_root: str) -> DataFrame:
     """
     winners = lookup_table(latest_loads(rasters.where(is_usable())).select("image_id", F.lit(True).alias("wins")))
     chosen = rasters.join(winners, "image_id", "left").where(F.col("wins") | ~is_usable()).drop("wins")
-    return materialise(write_renderings(chosen, output_root, {"export": _unchanged}, lossless=True))
+    return materialise(write_renderings(chosen, output_root, {"export": _unchanged}, LOSSLESS_FORMATS))
+
+
+def report_failures(manifest: DataFrame, key: str = "file_name", at_most: int = 1000) -> DataFrame:
+    """Log by name the images that failed, and return the manifest's other rows."""
+    failures = manifest.where("error IS NOT NULL").select(key, "error").orderBy(key).take(at_most + 1)
+    for name, error in failures[:at_most]:
+        log.info("skipped %s: %s", name, error)
+    if len(failures) > at_most:
+        log.info("more images were skipped; the manifest names them all")
+    return manifest.where("error IS NULL")
 
 
 def write_renderings(
-    images: DataFrame, output_root: str, renderers: Mapping[str, Renderer], lossless: bool = False
+    images: DataFrame, output_root: str, renderers: Mapping[str, Renderer], formats: Sequence[str] = ALL_FORMATS
 ) -> DataFrame:
     """The lazy manifest of writing ``renderer(pixels, file_name)`` into one subfolder per renderer.
 
-    A file's format follows its extension. Files are replaced atomically and renderers are deterministic, so tasks
-    can be lost, repeated or run speculatively.
+    A file's format follows its extension, or is the first of ``formats`` if that names none of them. Files are
+    replaced atomically and renderers are deterministic, so tasks can be lost, repeated or run speculatively.
     """
     folders = {operation: Folder(output_root).child(operation) for operation in renderers}
     for folder in folders.values():
@@ -99,7 +120,7 @@ def write_renderings(
         outputs = []
         for operation, render in renderers.items():
             result, facts = render(image, file_name)
-            content = encode_image(result, file_name, lossless)
+            content = encode_image(result, file_name, formats)
             folders[operation].write(file_name, content)
             where = {"operation": operation or None, "out_path": posixpath.join(operation, file_name)}
             size = {"width": result.shape[1], "height": result.shape[0], "n_bytes": len(content)}

@@ -9,7 +9,7 @@ from wakelens.functions.images import raster_digest
 from wakelens.kernels import pixels
 from wakelens.kernels.corners import Detector
 from wakelens.operators import images, keypoints, tones
-from wakelens.plans.image_files import export_rasters
+from wakelens.plans.image_files import export_rasters, report_failures
 from wakelens.plans.image_tables import KeypointIndex, store_rasters
 from wakelens.queries.inputs import read_rasters
 from wakelens.scratch import new_folder
@@ -88,7 +88,7 @@ def keypoint_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def raster_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest load of every name as an image file, and return the manifest."""
     manifest = export_rasters(read_image_table(spark, data_dir, "image_rasters"), new_folder(spark, "export"))
-    exported = manifest.where("error IS NULL")
+    exported = report_failures(manifest, key="image_id")
     return exported.select("file_name", "image_id", "out_path", "width", "height", "n_bytes", "digest")
 
 

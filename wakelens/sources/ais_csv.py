@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wakelens.functions.paths import file_name_of
-from wakelens.sources.folders import BINARY_FILES
 
 Paths = str | Sequence[str]
 
@@ -21,6 +20,7 @@ Paths = str | Sequence[str]
 # otherwise treat every wider line as malformed and recover from an exception each time.
 _FIELDS = "ts_text string, mobile_type string, mmsi string, lat string, lon string, unused string"
 _OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_reports(spark: SparkSession, paths: Paths, in_parts: bool = False) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_reports(spark: SparkSession, folder: str, files_per_batch: int = 1000
 
 def delivered_files(spark: SparkSession, paths: Paths, in_parts: bool = False) -> DataFrame:
     """The ``file_name`` of each file, also of one that has only its header. No content is read."""
-    reader = spark.read.format("binaryFile").schema(_with_name(BINARY_FILES, in_parts))
+    reader = spark.read.format("binaryFile").schema(_with_name(_LISTING, in_parts))
     return reader.load(paths if isinstance(paths, str) else list(paths)).select(_file_name(in_parts))
 
 

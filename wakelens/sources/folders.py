@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator
 from itertools import batched
 
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from wakelens.functions.images import extension, format_of_content, format_of_extension
 from wakelens.functions.paths import file_name_of
 from wakelens.operators.batches import map_batches
+from wakelens.scratch import materialise
 from wakelens.session import shuffle_partitions
 from wakelens.sources.storage import Folder
 
-BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
-
+_ARRIVALS = "folder string, file_name string, modified_at timestamp"
 _NAMES_PER_BATCH = 10_000
 _LEADING_BYTES = 8
 
@@ -45,16 +46,7 @@ def list_folder(spark: SparkSession, location: str, partitions: int | None = Non
 
 def folder_inventory(spark: SparkSession, location: str) -> DataFrame:
     """Each entry's size, the format of its leading bytes, and whether its extension agrees. Nothing is decoded."""
-    folder = Folder(location)
-
-    def peek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("file_name").to_pylist()
-            sizes = pa.array([info.size for info in folder.describe(names)], pa.int64())
-            heads = pa.array([folder.read(name, _LEADING_BYTES) for name in names], pa.binary())
-            yield pa.record_batch({"file_name": batch.column("file_name"), "n_bytes": sizes, "head": heads})
-
-    entries = map_batches(list_folder(spark, location), peek, "file_name string, n_bytes bigint, head binary")
+    entries = _with_details(list_folder(spark, location), Folder(location))
     return entries.select(
         "file_name", "n_bytes", extension().alias("extension"), format_of_content("head").alias("format")
     ).withColumn("name_matches", F.col("format").eqNullSafe(format_of_extension("extension")))
@@ -69,8 +61,51 @@ def decode_folder_in_jvm(spark: SparkSession, location: str) -> DataFrame:
     return rasters.select(file_name_of("_metadata.file_path").alias("file_name"), "image")
 
 
-def watch_folder(spark: SparkSession, location: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream of the files that land in the folder. Names starting with ``_`` or ``.`` count as still in transit."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES).option("maxFilesPerTrigger", files_per_batch)
-    files = reader.load(Folder(location).location).withColumn("file_name", file_name_of("_metadata.file_path"))
-    return files.selectExpr("file_name", "modificationTime AS modified_at", "content")
+class FolderWatch:
+    """A stream of the files that land in a folder, whatever their names, each name once.
+
+    ``poll`` appends the names that are new to a Parquet table of arrivals, and ``stream`` follows that table. A file
+    counts as landed once it has not changed for ``settle_s`` seconds.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, arrivals_location: str, settle_s: float = 5):
+        self.spark, self.settle_s = spark, settle_s
+        self.folder, self.arrivals = Folder(location), Folder(arrivals_location)
+        self.arrivals.create()
+
+    def poll(self) -> None:
+        known = self.spark.read.schema(_ARRIVALS).parquet(self.arrivals.location)
+        new = _with_details(list_folder(self.spark, self.folder.location).join(known, "file_name", "anti"), self.folder)
+        settled = F.col("modified_at") <= F.timestamp_seconds(F.lit(time.time() - self.settle_s))
+        landed = materialise(new.where(settled).select(*known.columns))
+        if not landed.isEmpty():
+            landed.write.mode("append").parquet(self.arrivals.location)
+
+    def stream(self) -> DataFrame:
+        """A listing with ``modified_at``, spread over tasks although its rows are small."""
+        arrivals = self.spark.readStream.schema(_ARRIVALS).parquet(self.arrivals.location)
+        return arrivals.repartition(shuffle_partitions(self.spark), "file_name")
+
+
+def _with_details(listing: DataFrame, folder: Folder) -> DataFrame:
+    """Add each file's ``n_bytes``, ``modified_at`` and leading bytes (``head``), null where they cannot be had."""
+
+    def head(name: str) -> bytes | None:
+        try:
+            return folder.read(name, _LEADING_BYTES)
+        except (FileNotFoundError, PermissionError):
+            return None
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("file_name").to_pylist()
+            infos = folder.describe(names)
+            details = {
+                "n_bytes": pa.array([info.size for info in infos], pa.int64()),
+                "modified_at": pa.array([info.mtime for info in infos], pa.timestamp("us", "UTC")),
+                "head": pa.array([head(name) for name in names], pa.binary()),
+            }
+            yield pa.record_batch([*batch.columns, *details.values()], [*batch.column_names, *details])
+
+    schema = "folder string, file_name string, n_bytes bigint, modified_at timestamp, head binary"
+    return map_batches(listing.select("folder", "file_name"), describe, schema)

@@ -1,4 +1,4 @@
-"""Jobs over a stream of arriving image files: rows of ``file_name``, ``modified_at`` and ``content``."""
+"""Jobs over a stream of arriving image files: a collection in any form, with ``file_name`` and ``modified_at``."""
 
 from __future__ import annotations
 
