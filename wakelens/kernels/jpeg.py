@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import struct
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,8 +21,10 @@ _JFIF = b"\xff\xd8\xff\xe0\x00\x10JFIF\x00\x01\x01\x00\x00\x01\x00\x01\x00\x00"
 _ROW, _COLUMN = np.divmod(np.arange(64), 8)
 _ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN))
 _COSINES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / np.sqrt([[8]] + [[4]] * 7)
+# Row k holds the 64 pixels of the k-th coefficient in zigzag order, which makes a whole transform one product.
+_WAVES = np.kron(_COSINES, _COSINES)[_ZIGZAG].astype(np.float32)
 # Blue, green and red from (Y, Cb, Cr), as JFIF defines them.
-_TO_BGR = np.array([[1, 1.772, 0], [1, -0.344136, -0.714136], [1, 0, 1.402]])
+_TO_BGR = np.float32([[1, 1.772, 0], [1, -0.344136, -0.714136], [1, 0, 1.402]])
 # Quantiser steps rise from 1 to 11 with frequency, about what encoders call quality 95.
 _STEPS = (1 + 3 * (_ROW + _COLUMN) // 4)[_ZIGZAG]
 
@@ -43,31 +44,37 @@ def decode(content: bytes) -> np.ndarray:
     codes, quantisers = _huffman_tables(b"".join(segments[_HUFFMAN])), _quantisers(b"".join(segments[_QUANTISER]))
     selectors = segments[_SCAN][0][2::2]
     layout = [
-        (component, codes[selectors[component] >> 4], codes[16 + (selectors[component] & 15)])
+        (codes[selectors[component] >> 4], codes[16 + (selectors[component] & 15)])
         for component, (down, across) in enumerate(shapes)
         for _ in range(down * across)
     ]
-    blocks = _read_blocks(scan, layout, units[0] * units[1], int.from_bytes(segments.get(_RESTARTS, [b""])[-1]))
-
-    planes = []
-    for (down, across), quantiser_id in zip(shapes, quantiser_ids):
-        own, blocks = blocks[:, : down * across] * quantisers[quantiser_id], blocks[:, down * across :]
-        tiles = _COSINES.T @ own[..., np.argsort(_ZIGZAG)].reshape(*units, down, across, 8, 8) @ _COSINES
-        plane = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(units[0] * down * 8, -1).clip(-128, 127)
-        planes.append(_stretch(_stretch(plane, height, unit_down / down).T, width, unit_across / across).T)
-    image = np.stack(planes, axis=-1) @ _TO_BGR.T if n_components == 3 else planes[0]
-    return _upright(np.rint(image + 128).clip(0, 255).astype(np.uint8), segments.get(_EXIF, [b""])[0])
+    restart_units = int.from_bytes(segments.get(_RESTARTS, [b""])[-1]) or units[0] * units[1]
+    blocks = _read_blocks(scan, layout, units[0] * units[1], restart_units)
+
+    planes = np.empty((n_components, height, width), dtype=np.float32)
+    for plane, (down, across), quantiser_id in zip(planes, shapes, quantiser_ids):
+        own, blocks = blocks[:, : down * across].reshape(-1, 64), blocks[:, down * across :]
+        # Each block's mean is coded as a change from the block before, starting afresh at every restart.
+        for changes in np.split(own[:, 0], range(0, len(own), restart_units * down * across)):
+            changes[:] = changes.cumsum()
+        tiles = (own @ (quantisers[quantiser_id][:, None] * _WAVES)).reshape(*units, down, across, 8, 8)
+        samples = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(units[0] * down * 8, -1).clip(-128, 127)
+        plane[:] = _stretch(_stretch(samples.T, width, unit_across / across).T, height, unit_down / down)
+    image = planes[0] if n_components == 1 else (planes.reshape(3, -1).T @ _TO_BGR.T).reshape(height, width, 3)
+    image += 128.5
+    return _upright(image.clip(0, 255, out=image).astype(np.uint8), segments.get(_EXIF, [b""])[0])
 
 
 def encode(image: np.ndarray) -> bytes:
-    height, width = image.shape[:2]
+    height, width, n_components = np.atleast_3d(image).shape
     if max(height, width) > 65535:
         raise ImageError("too large for a JPEG file")
-    planes = (image - 128.0) @ np.linalg.inv(_TO_BGR).T if image.ndim == 3 else image[..., None] - 128.0
-    n_components = planes.shape[2]
-    padded = np.pad(planes, ((0, -height % 8), (0, -width % 8), (0, 0)), mode="edge")
-    tiles = padded.reshape(len(padded) // 8, 8, -1, 8, n_components).transpose(0, 2, 4, 1, 3)
-    blocks = np.rint((_COSINES @ tiles @ _COSINES.T).reshape(-1, n_components, 64)[..., _ZIGZAG] / _STEPS).astype(int)
+    padded = np.pad(np.atleast_3d(image), ((0, -height % 8), (0, -width % 8), (0, 0)), mode="edge")
+    tiled = padded.reshape(len(padded) // 8, 8, -1, 8 * n_components).swapaxes(1, 2).reshape(-1, n_components)
+    planes = tiled.T - np.float32(128)
+    planes = np.linalg.inv(_TO_BGR) @ planes if n_components == 3 else planes
+    spectra = planes.reshape(n_components, -1, 64) @ (_WAVES.T / _STEPS.astype(np.float32))
+    blocks = np.rint(spectra, out=spectra).swapaxes(0, 1).astype(np.int16, order="C")
     blocks[..., 0] = np.diff(blocks[..., 0], axis=0, prepend=0)
     tables, scan = _write_blocks(blocks.reshape(-1, 64))
 
@@ -113,53 +120,61 @@ def _quantisers(data: bytes) -> dict[int, np.ndarray]:
     tables = {}
     while data:
         steps = np.frombuffer(data, ">u2" if data[0] >> 4 else "u1", 64, 1)
-        tables[data[0] & 15], data = steps.astype(float), data[1 + steps.nbytes :]
+        tables[data[0] & 15], data = steps.astype(np.float32), data[1 + steps.nbytes :]
     return tables
 
 
 @lru_cache(maxsize=8)
-def _huffman_tables(data: bytes) -> dict[int, list[tuple[int, int, int]]]:
-    """Per table, what the next 16 bits mean: (bits used with the value, zeros skipped, bits in the value)."""
+def _huffman_tables(data: bytes) -> dict[int, tuple[bytes, bytes, bytes]]:
+    """Per table, three lookups by the next 16 bits: bits in code and value, coefficients advanced, bits in value."""
     tables = {}
     while data:
-        lengths = [length for length in range(1, 17) for _ in range(data[length])]
-        table = tables[data[0]] = []
-        for length, symbol in zip(lengths[:256], data[17:]):
-            table += [(length + (symbol & 15), symbol >> 4, symbol & 15)] * 2 ** (16 - length)
+        lengths = np.repeat(np.arange(1, 17), list(data[1:17]))[:256]
+        zeros, sizes = np.divmod(np.frombuffer(data, np.uint8, len(lengths), 17), 16)
+        columns = (lengths + sizes, np.where(zeros + sizes, zeros + 1, 64), sizes)
+        tables[data[0]] = tuple(column.astype(np.uint8).repeat(2 ** (16 - lengths)).tobytes() for column in columns)
         data = data[17 + len(lengths) :]
     return tables
 
 
 def _read_blocks(scan: bytes, layout: list[tuple], n_units: int, restart_units: int) -> np.ndarray:
-    """The zigzag coefficients of every block, by coding unit."""
+    """The zigzag coefficients of every block, by coding unit.
+
+    Only finding where each code starts must go step by step. The values are then cut out all at once.
+    """
     if 4 * len(scan) < n_units * len(layout):
         raise ImageError("JPEG pixel data is incomplete")
-    values, base, remaining = array("i", bytes(4 * 64 * n_units * len(layout))), 0, n_units
-    for interval in _RESTART_MARKER.split(scan):
-        data = interval.replace(b"\xff\x00", b"\xff")
-        words = (np.ndarray(len(data) + 1, ">u8", data + bytes(8), strides=1) >> 24).tolist()
-        bit, levels = 0, [0, 0, 0]
-        for _ in range(min(remaining, restart_units or remaining)):
-            for component, table, ac_table in layout:
-                at, end = base, base + 64
-                while at < end:
-                    window = words[bit >> 3] >> (8 - (bit & 7))
-                    used, zeros, size = table[window >> 16 & 0xFFFF]
-                    bit += used
-                    if size:
-                        value = window >> (32 - used) & ((1 << size) - 1)
-                        values[at + zeros] = value if value >> (size - 1) else value + 1 - (1 << size)
-                    elif not zeros and at > base:
-                        break
-                    at, table = at + zeros + 1, ac_table
-                values[base] = levels[component] = levels[component] + values[base]
-                base = end
-            remaining -= 1
-        if bit > 8 * len(data):
+    intervals = [interval.replace(b"\xff\x00", b"\xff") for interval in _RESTART_MARKER.split(scan)]
+    data = b"".join([b"\0", *intervals, bytes(6)])
+    words = np.ndarray(len(data) - 3, ">u4", data, strides=1).astype(np.uint32)
+    next_bits = np.stack([(words >> shift).astype(np.uint16) for shift in range(16, 8, -1)], axis=1).ravel()
+
+    # A block has 128 slots, so that the code which ends it can land beyond the 64 real ones.
+    starts = np.zeros((n_units, len(layout), 128), dtype=np.int32)
+    peek, note, base, limit = memoryview(next_bits), memoryview(starts.ravel()), 0, 8
+    for number, first_unit in enumerate(range(0, n_units, restart_units)):
+        bit, limit = limit, limit + 8 * len(intervals[number])
+        for (dc_bits, _, _), (ac_bits, ac_steps, _) in layout * min(restart_units, n_units - first_unit):
+            note[base] = bit
+            bit += dc_bits[peek[bit]]
+            at, last, base = base, base + 63, base + 128
+            while at < last:
+                code = peek[bit]
+                at += ac_steps[code]
+                note[at] = bit
+                bit += ac_bits[code]
+        if bit > limit:
             raise ImageError("JPEG pixel data is incomplete")
-    if remaining:
-        raise ImageError("JPEG pixel data is incomplete")
-    return np.frombuffer(values, np.intc).reshape(n_units, len(layout), 64)
+
+    values = np.zeros((n_units, len(layout), 64), dtype=np.float32)
+    for block, tables in enumerate(layout):
+        for part, (bits, _, sizes) in zip((slice(0, 1), slice(1, 64)), tables):
+            coded = starts[:, block, part] > 0
+            start = starts[:, block, part][coded]
+            used, size = (np.frombuffer(table, np.uint8)[next_bits[start]].astype(np.int32) for table in (bits, sizes))
+            raw = next_bits[start + used - size] >> (16 - size)
+            values[:, block, part][coded] = np.where(2 * raw >> size, raw, raw + 1 - (1 << size))
+    return values
 
 
 def _write_blocks(blocks: np.ndarray) -> tuple[bytes, bytes]:
@@ -168,9 +183,9 @@ def _write_blocks(blocks: np.ndarray) -> tuple[bytes, bytes]:
     last_nonzero = np.maximum.accumulate((blocks != 0) * index, axis=1)
     final = last_nonzero[:, -1:]
     # Every 16th zero of a run and the first trailing zero are coded as if they were values.
-    coded = ((index - last_nonzero) % 16 == 0) & (index <= final) | (index == final + 1)
-    values, place = blocks[coded], np.nonzero(coded)[1]
-    sizes = np.frexp(np.abs(values))[1].astype(int)
+    coded = np.flatnonzero(((index - last_nonzero) & 15 == 0) & (index <= final) | (index == final + 1))
+    values, place = blocks.ravel()[coded], coded & 63
+    sizes = np.frexp(np.abs(values))[1]
     symbols = np.where(place > 0, 256 + 16 * (np.diff(place, prepend=0) - 1), 0) + sizes
 
     tables, (codes, lengths) = b"", np.zeros((2, 512), dtype=int)
@@ -183,11 +198,14 @@ def _write_blocks(blocks: np.ndarray) -> tuple[bytes, bytes]:
         codes[256 * kind + used], lengths[256 * kind + used] = spans.cumsum() // spans - 1, bits
         tables += bytes([16 * kind, *np.bincount(bits, minlength=17)[1:], *used])
 
-    words = codes[symbols] << sizes | (values - (values < 0)) & (2**sizes - 1)
-    bits = np.unpackbits(words.astype(">u4").view(np.uint8)).reshape(-1, 32)
-    stream = bits[np.arange(32) >= 32 - (lengths[symbols] + sizes)[:, None]]
-    padded = np.pad(stream, (0, -len(stream) % 8), constant_values=1)
-    return tables, np.packbits(padded).tobytes().replace(b"\xff", b"\xff\x00")
+    # Ones fill the last byte. Each code is shifted into place in the two 32-bit words that it may touch.
+    widths = np.append(lengths[symbols] + sizes, 7)
+    words = np.append(codes[symbols] << sizes | (values - (values < 0)) & ((1 << sizes) - 1), 127)
+    last_bit = widths.cumsum() - 1
+    placed = words << (31 - (last_bit & 31))
+    stream = np.bincount(last_bit >> 5, placed & 0xFFFFFFFF)
+    stream[:-1] += np.bincount(last_bit >> 5, placed >> 32)[1:]
+    return tables, stream.astype(">u4").tobytes()[: widths.sum() // 8].replace(b"\xff", b"\xff\x00")
 
 
 def _stretch(plane: np.ndarray, n_rows: int, factor: float) -> np.ndarray:
