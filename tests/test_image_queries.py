@@ -11,6 +11,7 @@ import pytest
 from tests import slow_images as slow
 from tests.comparing import assert_same_rows
 from wakelens.kernels.corners import ring
+from wakelens.kernels.formats import decode_image
 from wakelens.queries.catalogue import QUERIES
 
 
@@ -118,7 +119,7 @@ def test_photo_jobs(run, data):
         row = filtered[photo.file_name]
         assert (row.width, row.height) == size(photo) and abs(row.threshold - slow.median(photo.bgr)) <= 1
         assert row.blur_mean == pytest.approx(slow.blur(photo.bgr).mean(), abs=0.5)
-        assert annotated[photo.file_name].keypoints == pytest.approx(len(slow.keypoints(photo.bgr)), rel=0.15, abs=3)
+        assert annotated[photo.file_name].keypoints == len(slow.keypoints(decode_image(photo.content)))
 
 
 def test_blurred_collection_resume(run, data):

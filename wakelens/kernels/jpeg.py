@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 
@@ -59,7 +59,9 @@ def decode(content: bytes) -> np.ndarray:
             changes[:] = changes.cumsum()
         tiles = (own @ (quantisers[quantiser_id][:, None] * _WAVES)).reshape(*units, down, across, 8, 8)
         samples = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(units[0] * down * 8, -1).clip(-128, 127)
-        plane[:] = _stretch(_stretch(samples.T, width, unit_across / across).T, height, unit_down / down)
+        # Standard decoders interpolate only where a row has more than two samples.
+        stretch = partial(_stretch, smooth=width * across > 2 * unit_across)
+        plane[:] = stretch(stretch(samples.T, width, unit_across / across).T, height, unit_down / down)
     image = planes[0] if n_components == 1 else (planes.reshape(3, -1).T @ _TO_BGR.T).reshape(height, width, 3)
     image += 128.5
     return _upright(image.clip(0, 255, out=image).astype(np.uint8), segments.get(_EXIF, [b""])[0])
@@ -208,10 +210,10 @@ def _write_blocks(blocks: np.ndarray) -> tuple[bytes, bytes]:
     return tables, stream.astype(">u4").tobytes()[: widths.sum() // 8].replace(b"\xff", b"\xff\x00")
 
 
-def _stretch(plane: np.ndarray, n_rows: int, factor: float) -> np.ndarray:
-    """Undo the subsampling of rows by linear interpolation, and crop the padding."""
+def _stretch(plane: np.ndarray, n_rows: int, factor: float, smooth: bool) -> np.ndarray:
+    """Undo the subsampling of rows by linear interpolation or by repetition, and crop the padding."""
     if factor == 1:
         return plane[:n_rows]
     source = np.clip((np.arange(n_rows) + 0.5) / factor - 0.5, 0, np.ceil(n_rows / factor) - 1)
-    share = (source % 1)[:, None]
+    share = (source % 1 if smooth else np.rint(source % 1)).astype(np.float32)[:, None]
     return plane[np.floor(source).astype(int)] * (1 - share) + plane[np.ceil(source).astype(int)] * share
