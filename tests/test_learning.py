@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import slow_images as slow
-from tests.building import MARCH_30, frame, positions, rasters, wander
+from tests.building import MARCH_30, frame, positions, rasters, speckle, wander
 from tests.comparing import assert_same_rows, stated_result
 from wakelens.learning.anomalies import score_tracks
 from wakelens.learning.classifiers import evaluate, forest, predict_labels
@@ -98,10 +98,23 @@ def test_tone_clusters_are_nearly_optimal(spark, data_root):
     assert found.sq_distance.sum() <= 1.1 * min(map(converged_cost, range(10)))
 
 
-def test_fewer_distinct_profiles_give_fewer_clusters(spark):
-    flat = rasters(spark, [(n, "", 0, np.full((n + 1, 3), n % 3 * 100)) for n in range(30)])
-    found = cluster_by_tone(flat).select(F.col("image_id") % 3, "cluster", "sq_distance").distinct().collect()
-    assert sorted((row.cluster, row.sq_distance) for row in found) == [(0, 0), (1, 0), (2, 0)]
+@pytest.mark.parametrize("n_profiles", [1, 3, 8, 9])
+def test_there_are_eight_clusters_or_one_per_distinct_profile(spark, n_profiles):
+    kinds = [0] * 200 + list(range(n_profiles))
+    images = rasters(spark, [(n, str(kind), 0, speckle(9, 9, seed=kind)) for n, kind in enumerate(kinds)])
+    found = cluster_by_tone(images).drop("image_id").distinct().collect()
+    assert len(found) == n_profiles and {row.cluster for row in found} == set(range(min(n_profiles, 8)))
+    assert sum(row.sq_distance > 1e-20 for row in found) == (2 if n_profiles > 8 else 0)
+
+
+def test_awkward_rows_all_get_a_prediction(spark, odd_dir):
+    reports = stated_result("valid_positions", odd_dir).to_pandas().dropna(subset="mmsi")
+    hours = learning.fishing_activity_detection(spark, odd_dir).where("predicted IS NOT NULL")
+    assert_same_rows(hours.select("mmsi", "hour_start_s"), list(set(zip(reports.mmsi, reports.epoch_s // 3600 * 3600))))
+    vessels = learning.ship_type_classifier(spark, odd_dir).where("predicted IS NOT NULL")
+    assert_same_rows(vessels.select("mmsi"), list(zip(set(reports.mmsi))))
+    assert learning.specimen_variety_classifier(spark, odd_dir).where("predicted IS NULL").isEmpty()
+    assert learning.track_anomaly_scores(spark, odd_dir).toPandas().score.between(0, 100).all()
 
 
 def passage(number: int, *corners: tuple) -> list[tuple]:

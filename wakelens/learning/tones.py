@@ -50,7 +50,8 @@ def _best_model(vectors: DataFrame, k: int, restarts: int) -> KMeansModel:
     """The runs go side by side, because each is a long series of short jobs."""
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, predictionCol="cluster").fit(vectors)
+        # The block solver, which Spark picks for dense data, fails if there are fewer distinct points than k.
+        return KMeans(k=k, seed=seed, maxIter=30, tol=1e-3, solver="row", predictionCol="cluster").fit(vectors)
 
     with ThreadPoolExecutor(restarts) as pool:
         runs = [pool.submit(inheritable_thread_target(vectors.sparkSession)(fit), seed) for seed in range(restarts)]
