@@ -41,7 +41,8 @@ def utc(epoch_s: int) -> datetime.datetime:
 
 
 def time_text(epoch_s: int) -> str:
-    return utc(epoch_s).strftime("%d/%m/%Y %H:%M:%S")
+    time = utc(epoch_s)
+    return f"{time:%d/%m}/{time.year:04} {time:%H:%M:%S}"
 
 
 def write_csv(path: Path, *reports: tuple) -> str:

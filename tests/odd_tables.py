@@ -50,6 +50,7 @@ def _reports() -> list[tuple]:
         "zeros": [(MARCH_30, -0.0, 0.0), (MARCH_30, 0.0, -0.0), (MARCH_30 + 60, 1e-3, 1e-30)],
         "antipodes": [(MARCH_30 - 10**7, 30, 20), (MARCH_30, -30, -160), (MARCH_30 + 9, 30.01, 20.2)],
         "before 1970": [(-7300, 1, 1), (-3700, 1.1, 1), (-100, 1.2, 1), (700, 1.21, 1)],
+        "unset clock": [(-62135596800, 2, 2)] * 3 + [(MARCH_30, 2.5, 2)],
         "on the limits": [(MARCH_30 + at, 5, 5 + at / 1e6) for at in (0, 1800, 3601, 7201, 10802, 97202, 183603)],
         "date line": _moored(0, -20, 179.95) + crossing + _moored(7000, -20, -179.95),
         "west of the line": _moored(0, 40, 179.999),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,8 @@ def period_start(epoch_s: ColumnOrName, period_s: int) -> Column:
 
 def utc_day(epoch_s: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(column(epoch_s) / DAY_S).cast("int"))
+
+
+def date_literal(day: datetime.date) -> Column:
+    """Unlike ``lit``, this also takes the years before 1000 that unset clocks report."""
+    return F.expr(f"DATE '{day.isoformat()}'")

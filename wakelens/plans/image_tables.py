@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakelens.functions.times import DAY_S, utc_day
+from wakelens.functions.times import DAY_S, date_literal, utc_day
 from wakelens.kernels.corners import Detector
 from wakelens.operators.keypoints import KEYPOINT, with_keypoints
 from wakelens.operators.loads import latest_loads
@@ -41,7 +41,7 @@ class KeypointIndex:
         for day in distinct_days(rasters, utc_day(F.unix_seconds(loaded_at))):
             update = Update(f"loads of {day}")
             if not self.files.has(update):
-                start_s = F.unix_date(F.lit(day)).cast("long") * DAY_S
+                start_s = F.unix_date(date_literal(day)).cast("long") * DAY_S
                 start, end = F.timestamp_seconds(start_s), F.timestamp_seconds(start_s + DAY_S)
                 self._apply_loads(rasters.where((loaded_at >= start) & (loaded_at < end)), update)
 

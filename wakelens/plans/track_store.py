@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakelens.functions.times import utc_day
+from wakelens.functions.times import date_literal, utc_day
 from wakelens.operators.distances import totals_of_hours
 from wakelens.operators.joins import join_on
 from wakelens.operators.legs import MAX_SPEED_KMH, hour_summary_columns, measure_brief_legs, pair_within_hours
 from wakelens.operators.positions import VESSEL, per_second, valid_positions
 from wakelens.scratch import materialise
-from wakelens.sources.dataset import distinct_days
+from wakelens.sources.dataset import distinct_days, on_days_of
 from wakelens.sources.stored import StoredTable, Update
 
 HOUR_KEY = ["mmsi", "hour_s"]
@@ -40,7 +40,7 @@ class TrackStore:
         """Merge valid positions into their hours, once per ``update``, and return the rewritten hours."""
         if not self.hours.has(update):
             fresh = materialise(per_second(positions))
-            stored = self.hours.read(F.col("report_day").isin(distinct_days(fresh, utc_day("hour_s"))))
+            stored = self.hours.read(on_days_of(fresh))
             touched = join_on(stored, fresh.select(*HOUR_KEY).distinct(), HOUR_KEY, "semi")
             earlier = seconds_of(touched).withColumn("new_reports", F.lit(0))
             both = fresh.withColumn("new_reports", F.col("reports")).unionByName(earlier)
@@ -96,9 +96,10 @@ class DailyTotals:
         pending = [day for day, update in updates.items() if not self.totals.has(update)]
         # A delivery that a stopped run left half applied is finished before any other begins.
         for day in sorted(pending, key=lambda day: not self.tracks.hours.has(updates[day])):
-            hours = self.tracks.absorb(valid_positions(reports.where(F.col("file_day") == day)), updates[day])
+            delivery = reports.where(F.col("file_day") == date_literal(day))
+            hours = self.tracks.absorb(valid_positions(delivery), updates[day])
             delivered = hours.groupBy("mmsi").agg(F.sum("new_reports").alias("new_reports"))
             changes = join_on(self.tracks.totals_after(hours), delivered, VESSEL).withColumns(
-                {"file_day": F.lit(day), "action": F.expr("if(reports = new_reports, 'insert', 'update')")}
+                {"file_day": date_literal(day), "action": F.expr("if(reports = new_reports, 'insert', 'update')")}
             )
             self.totals.upsert(changes, updates[day])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakelens.functions.columns import ColumnOrName
 from wakelens.functions.images import RASTER
+from wakelens.functions.times import date_literal, utc_day
 
 _FILES = "file_name string, modified_at timestamp, content binary"
 
@@ -48,3 +50,8 @@ def spread(rows: DataFrame) -> DataFrame:
 def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[datetime.date]:
     """The dates that occur, in order. The calendar bounds their number, whatever the number of rows."""
     return sorted(date for (date,) in rows.select(day).distinct().collect() if date is not None)
+
+
+def on_days_of(positions: DataFrame) -> Column:
+    """A filter that prunes a table partitioned by ``report_day`` to the days on which ``positions`` fall."""
+    return F.col("report_day").isin([date_literal(day) for day in distinct_days(positions, utc_day("epoch_s"))])

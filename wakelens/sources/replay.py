@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakelens.functions.times import date_literal
 from wakelens.scratch import new_folder
 from wakelens.sources.dataset import distinct_days
 from wakelens.sources.storage import Folder
@@ -34,7 +35,7 @@ def replay_in_order(table: DataFrame, day: str, batches: int | None = None) -> D
     Folder(location).create()
     dates = distinct_days(table, day)
     for date in dates:
-        table.where(F.col(day) == date).write.mode("append").parquet(location)
+        table.where(F.col(day) == date_literal(date)).write.mode("append").parquet(location)
     return _stream_files(table, location, batches or max(1, len(dates)))
 
 

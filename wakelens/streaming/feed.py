@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from wakelens.functions.times import HOUR_S, period_start, utc_day
+from wakelens.functions.times import HOUR_S, date_literal, period_start, utc_day
 from wakelens.operators.joins import join_on
 from wakelens.operators.legs import REPORT_ORDER
 from wakelens.operators.positions import valid_positions
 from wakelens.plans.ingest import POSITIONS
 from wakelens.scratch import materialise
-from wakelens.sources.dataset import distinct_days
+from wakelens.sources.dataset import on_days_of
 from wakelens.sources.stored import Update
 from wakelens.streaming.job import StreamJob, TableStreamJob
 
@@ -67,9 +67,8 @@ class HourlyTraffic(TableStreamJob):
     def apply(self, batch: DataFrame, update: Update) -> None:
         identity = ["mobile_type", "mmsi", *REPORT_ORDER]
         reports = materialise(valid_positions(batch).select(*identity).distinct())
-        reports = reports.withColumn("report_day", utc_day("epoch_s"))
-        known = self.seen.read(F.col("report_day").isin(distinct_days(reports, "report_day")))
-        self.seen.append(join_on(reports, known.select(*identity), identity, "anti"), update)
+        novel = join_on(reports, self.seen.read(on_days_of(reports)).select(*identity), identity, "anti")
+        self.seen.append(novel.withColumn("report_day", utc_day("epoch_s")), update)
 
         slide = period_start("epoch_s", self.slide_s).alias("slide_start_s")
         counts = self.seen.last_written().groupBy(slide, "mobile_type", "mmsi").agg(F.count("*").alias("reports"))
@@ -118,6 +117,6 @@ class LateReports(TableStreamJob):
         times = positions.select("file_day", "epoch_s").union(self.counts.read().select("file_day", "newest_s"))
         deliveries = sorted(times.groupBy("file_day").max("epoch_s").collect())
         clocks = accumulate((newest_s for _, newest_s in deliveries), max)
-        horizons = [(day, clock - self.allowance_s) for (day, _), clock in zip(deliveries[1:], clocks)]
-        by_day = F.create_map(*[F.lit(value) for pair in horizons for value in pair]).cast("map<date, bigint>")
-        return F.try_element_at(by_day, F.col("file_day"))
+        entries = [(date_literal(day), F.lit(clock)) for (day, _), clock in zip(deliveries[1:], clocks)]
+        clock_before = F.create_map(*chain(*entries)).cast("map<date, bigint>")
+        return F.try_element_at(clock_before, F.col("file_day")) - self.allowance_s
