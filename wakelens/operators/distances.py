@@ -20,7 +20,7 @@ from wakelens.operators.legs import (
     timed_legs,
 )
 from wakelens.operators.ordering import with_place, with_running_sum
-from wakelens.operators.positions import VESSEL, commonest
+from wakelens.operators.positions import VESSEL, commonest, per_second
 from wakelens.scratch import materialise
 
 
@@ -28,7 +28,7 @@ def vessel_totals(
     positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, keys: Sequence[str] = VESSEL
 ) -> DataFrame:
     """One row per track with ``reports``, ``last_s`` and ``total_km``."""
-    return totals_of_hours(summarise_hours(positions, max_speed_kmh, keys), max_speed_kmh, keys)
+    return totals_of_hours(summarise_hours(per_second(positions, keys), max_speed_kmh, keys), max_speed_kmh, keys)
 
 
 def totals_of_hours(hours: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, keys: Sequence[str] = VESSEL) -> DataFrame:
@@ -83,7 +83,7 @@ def daily_distance(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -
     """Distance per vessel and UTC day, with a running total. A leg belongs to the day on which it ends."""
     days_so_far = Window.partitionBy("mmsi").orderBy("report_day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        bridge_hours(summarise_hours(positions, max_speed_kmh), max_speed_kmh)
+        bridge_hours(summarise_hours(per_second(positions), max_speed_kmh), max_speed_kmh)
         .groupBy("mmsi", utc_day("hour_s").alias("report_day"))
         .agg(F.sum("reports").alias("reports"), sum_km("hour_km").alias("day_km"))
         .withColumn("running_km", F.sum("day_km").over(days_so_far))

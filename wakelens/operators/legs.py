@@ -79,24 +79,25 @@ def pair_within_hours(seconds: DataFrame, keys: Sequence[str] = VESSEL) -> DataF
     return _unpack_ends(seconds.withColumns(previous))
 
 
-def hour_summary_columns() -> list:
-    """Aggregates that describe a vessel's hour completely as far as distance goes: its two ends and its inside."""
-    return [
-        F.min("epoch_s").alias("first_s"),
-        F.min_by("first_place", "epoch_s").alias("first_place"),
-        F.max("epoch_s").alias("last_s"),
-        F.max_by("last_place", "epoch_s").alias("last_place"),
-        F.sum("reports").alias("reports"),
-        sum_km("km").alias("inner_km"),
-    ]
-
-
 def summarise_hours(
-    positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, keys: Sequence[str] = VESSEL
+    seconds: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, keys: Sequence[str] = VESSEL
 ) -> DataFrame:
-    """One row per track and hour. The window and the aggregate share one shuffle and stay in the JVM."""
-    legs = measure_brief_legs(pair_within_hours(per_second(positions, keys), keys), max_speed_kmh)
-    return legs.groupBy(*keys, "hour_s").agg(*hour_summary_columns())
+    """Reduce rows of ``per_second`` to all that distance needs of an hour: its two ends and the ``inner_km``.
+
+    The window and the aggregate share one shuffle and stay in the JVM.
+    """
+    return (
+        measure_brief_legs(pair_within_hours(seconds, keys), max_speed_kmh)
+        .groupBy(*keys, "hour_s")
+        .agg(
+            F.min("epoch_s").alias("first_s"),
+            F.min_by("first_place", "epoch_s").alias("first_place"),
+            F.max("epoch_s").alias("last_s"),
+            F.max_by("last_place", "epoch_s").alias("last_place"),
+            F.sum("reports").alias("reports"),
+            sum_km("km").alias("inner_km"),
+        )
+    )
 
 
 def pair_periods(periods: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Tracks stored by vessel and hour, so that a report can take its place however late it arrives."""
+"""Tracks stored so that a report can take its place however late it arrives."""
 
 from __future__ import annotations
 
@@ -8,78 +8,59 @@ from pyspark.sql import functions as F
 from wakelens.functions.times import date_literal, utc_day
 from wakelens.operators.distances import totals_of_hours
 from wakelens.operators.joins import join_on
-from wakelens.operators.legs import MAX_SPEED_KMH, hour_summary_columns, measure_brief_legs, pair_within_hours
+from wakelens.operators.legs import MAX_SPEED_KMH, summarise_hours
 from wakelens.operators.positions import VESSEL, per_second, valid_positions
-from wakelens.scratch import materialise
 from wakelens.sources.dataset import distinct_days, on_days_of
 from wakelens.sources.stored import StoredTable, Update
 
 HOUR_KEY = ["mmsi", "hour_s"]
 
-_SECOND = ("epoch_s", "first_place", "last_place", "reports")
+_SECONDS = "mmsi string, hour_s bigint, epoch_s bigint, first_place bigint, last_place bigint, reports bigint"
 _HOURS = (
     "mmsi string, hour_s bigint, first_s bigint, first_place bigint, last_s bigint, last_place bigint,"
-    " reports bigint, new_reports bigint, inner_km double,"
-    " seconds array<struct<epoch_s: bigint, first_place: bigint, last_place: bigint, reports: bigint>>,"
-    " report_day date"
+    " reports bigint, inner_km double"
 )
 
 
 class TrackStore:
-    """One row per vessel and hour: its at most 3600 reported ``seconds``, and a summary of them.
+    """All reported ``seconds`` by day, appended as they come, and a summary of each vessel's ``hours``.
 
-    New reports rewrite only the hours that they fall in, and read only those days' partitions. Totals come from the
-    summaries alone. The history lives in Parquet, not in executor memory, so it needs no expiry.
+    New reports summarise again only the hours that they fall in, from only those days' partitions. Totals come from
+    the summaries alone. The history lives in Parquet, not in executor memory, so it needs no expiry.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_speed_kmh: float = MAX_SPEED_KMH):
         self.max_speed_kmh = max_speed_kmh
-        self.hours = StoredTable(spark, location, _HOURS, [*HOUR_KEY, "report_day"], ["report_day"], compact_after=256)
-
-    def absorb(self, positions: DataFrame, update: Update) -> DataFrame:
-        """Merge valid positions into their hours, once per ``update``, and return the rewritten hours."""
-        if not self.hours.has(update):
-            fresh = materialise(per_second(positions))
-            stored = self.hours.read(on_days_of(fresh))
-            touched = join_on(stored, fresh.select(*HOUR_KEY).distinct(), HOUR_KEY, "semi")
-            earlier = seconds_of(touched).withColumn("new_reports", F.lit(0))
-            both = fresh.withColumn("new_reports", F.col("reports")).unionByName(earlier)
-            self.hours.upsert(self._summarise(both), update)
-        return self.hours.last_written()
-
-    def history_of(self, hours: DataFrame) -> DataFrame:
-        """The summaries of all stored hours of the vessels that occur in ``hours``."""
-        return join_on(self.hours.read().drop("seconds"), hours.select("mmsi").distinct(), VESSEL, "semi")
-
-    def totals_after(self, hours: DataFrame) -> DataFrame:
-        """The current totals of the vessels that occur in ``hours``."""
-        return totals_of_hours(self.history_of(hours), self.max_speed_kmh)
-
-    def _summarise(self, seconds: DataFrame) -> DataFrame:
-        merged = (
-            seconds.repartition(*HOUR_KEY)
+        self.hours = StoredTable(spark, f"{location}/hours", _HOURS, HOUR_KEY, compact_after=32)
+        self.seconds = StoredTable(
+            spark, f"{location}/seconds", f"{_SECONDS}, report_day date", partition_by=["report_day"], compact_after=256
+        )
+
+    def absorb(self, positions: DataFrame, update: Update) -> None:
+        """Take in valid positions, once per ``update``. The other methods describe what this has touched."""
+        self.seconds.append(per_second(positions).withColumn("report_day", utc_day("epoch_s")), update)
+        self.hours.upsert(summarise_hours(self.touched_seconds(), self.max_speed_kmh), update)
+
+    def touched_seconds(self) -> DataFrame:
+        """All seconds, old and new, of the touched hours, merged as ``per_second`` would give them."""
+        fresh = self.seconds.last_written()
+        return (
+            join_on(self.seconds.read(on_days_of(fresh)), fresh.select(*HOUR_KEY).distinct(), HOUR_KEY, "semi")
+            .repartition(*HOUR_KEY)
             .groupBy(*HOUR_KEY, "epoch_s")
             .agg(
                 F.min("first_place").alias("first_place"),
                 F.max("last_place").alias("last_place"),
-                *[F.sum(name).alias(name) for name in ("reports", "new_reports")],
-            )
-        )
-        return (
-            measure_brief_legs(pair_within_hours(merged), self.max_speed_kmh)
-            .groupBy(*HOUR_KEY)
-            .agg(
-                *hour_summary_columns(),
-                F.sum("new_reports").alias("new_reports"),
-                F.collect_list(F.struct(*_SECOND)).alias("seconds"),
+                F.sum("reports").alias("reports"),
             )
-            .withColumn("report_day", utc_day("hour_s"))
         )
 
+    def touched_tracks(self) -> DataFrame:
+        """The summaries of all hours of the touched vessels."""
+        return join_on(self.hours.read(), self.hours.last_written().select("mmsi").distinct(), VESSEL, "semi")
 
-def seconds_of(hours: DataFrame) -> DataFrame:
-    """Stored hours unpacked into rows as ``per_second`` gives them."""
-    return hours.select(*HOUR_KEY, F.inline("seconds"))
+    def touched_totals(self) -> DataFrame:
+        return totals_of_hours(self.touched_tracks(), self.max_speed_kmh)
 
 
 class DailyTotals:
@@ -97,9 +78,9 @@ class DailyTotals:
         # A delivery that a stopped run left half applied is finished before any other begins.
         for day in sorted(pending, key=lambda day: not self.tracks.hours.has(updates[day])):
             delivery = reports.where(F.col("file_day") == date_literal(day))
-            hours = self.tracks.absorb(valid_positions(delivery), updates[day])
-            delivered = hours.groupBy("mmsi").agg(F.sum("new_reports").alias("new_reports"))
-            changes = join_on(self.tracks.totals_after(hours), delivered, VESSEL).withColumns(
+            self.tracks.absorb(valid_positions(delivery), updates[day])
+            delivered = self.tracks.seconds.last_written().groupBy("mmsi").agg(F.sum("reports").alias("new_reports"))
+            changes = join_on(self.tracks.touched_totals(), delivered, VESSEL).withColumns(
                 {"file_day": date_literal(day), "action": F.expr("if(reports = new_reports, 'insert', 'update')")}
             )
             self.totals.upsert(changes, updates[day])

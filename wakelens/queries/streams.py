@@ -16,6 +16,8 @@ from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, Reportin
 
 BATCHES = 3
 
+_LABELS = ("nav_status", "ship_type")
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid reports of arriving CSV files to a position table, and describe it by day."""
@@ -52,7 +54,7 @@ def stream_reporting_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the reports that came within a two-hour allowance and those diverted for coming later."""
-    reports = read_table(spark, data_dir, "ais_reports").drop("nav_status", "ship_type")
+    reports = read_table(spark, data_dir, "ais_reports").drop(*_LABELS)
     return LateReports(spark, new_folder(spark, "late")).catch_up(replay_in_order(reports, "file_day"))
 
 
@@ -70,4 +72,4 @@ def stream_keypoint_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str = "ais_reports") -> DataFrame:
-    return replay(read_table(spark, data_dir, table), table_location(data_dir, table), BATCHES)
+    return replay(read_table(spark, data_dir, table).drop(*_LABELS), table_location(data_dir, table), BATCHES)

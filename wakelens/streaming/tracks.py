@@ -16,7 +16,7 @@ from wakelens.operators.legs import (
     pair_within_hours,
 )
 from wakelens.operators.positions import VESSEL, valid_positions
-from wakelens.plans.track_store import HOUR_KEY, TrackStore, seconds_of
+from wakelens.plans.track_store import HOUR_KEY, TrackStore
 from wakelens.scratch import materialise
 from wakelens.sources.stored import Update
 from wakelens.streaming.job import AggregateStreamJob, TableStreamJob
@@ -31,8 +31,8 @@ class VesselTotals(TableStreamJob):
         self.totals = self.table("totals", "mmsi string, reports bigint, last_s bigint, total_km double", VESSEL)
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        hours = self.tracks.absorb(valid_positions(batch), update)
-        self.totals.upsert(self.tracks.totals_after(hours), update)
+        self.tracks.absorb(valid_positions(batch), update)
+        self.totals.upsert(self.tracks.touched_totals(), update)
 
     def result(self) -> DataFrame:
         return self.totals.read()
@@ -53,17 +53,17 @@ class OverspeedAlerts(TableStreamJob):
         self.alerts = self.table("alerts", schema, [*HOUR_KEY, "entering"])
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        hours = self.tracks.absorb(valid_positions(batch), update)
-        touched = hours.select(*HOUR_KEY, F.lit(True).alias("touched"))
+        self.tracks.absorb(valid_positions(batch), update)
+        touched = self.tracks.hours.last_written().select(*HOUR_KEY, F.lit(True).alias("touched"))
         after_touched = F.lag("touched").over(Window.partitionBy("mmsi").orderBy("first_s"))
         ends = [*HOUR_KEY, *REPORT_ORDER, *PREVIOUS_POINT]
         entering = materialise(
-            pair_periods(join_on(self.tracks.history_of(hours), touched, HOUR_KEY, "left"))
+            pair_periods(join_on(self.tracks.touched_tracks(), touched, HOUR_KEY, "left"))
             .withColumn("entering", F.col("touched") | after_touched)
             .where("entering")
             .select(*ends, "entering")
         )
-        inside = pair_within_hours(seconds_of(hours)).select(*ends, F.lit(False).alias("entering"))
+        inside = pair_within_hours(self.tracks.touched_seconds()).select(*ends, F.lit(False).alias("entering"))
         alerts = (
             measure_legs(inside.unionByName(entering), self.tracks.max_speed_kmh)
             .where("status = 'overspeed'")
