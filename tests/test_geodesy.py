@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests.building import frame
 from wakelens.functions.geodesy import SHORT_RANGE_KM, with_short_km
-from wakelens.functions.places import coordinates, place
+from wakelens.functions.packing import pack_position, unpack_position
 from wakelens.kernels.ellipsoid import EQUATOR_KM, POLAR_KM, cartesian_km, geodesic_km
 
 HALF_MERIDIAN_KM = 20003.931459
@@ -89,13 +89,13 @@ def test_short_formula_is_exact_in_its_range_and_rules_out_the_rest(spark):
     assert (short[~near] > np.maximum(SHORT_RANGE_KM, distance[~near] * 2 / np.pi)).all()
 
 
-def test_places_keep_the_order_and_every_bit_of_their_coordinates(spark):
+def test_packed_positions_keep_the_order_and_every_bit_of_their_coordinates(spark):
     generator = np.random.default_rng(2)
     magnitudes = generator.integers(0, np.float32(90).view(np.int32), 20000, dtype=np.int32).view(np.float32)
     edges = np.float32([0, 90, 1e-45, *(2.0 ** np.arange(-149, 7))])
     lats = np.concatenate([sign * values for sign in (1, -1) for values in (magnitudes, edges)])
     lats = np.concatenate([lats, lats, np.nextafter(lats, np.float32(0))])
     pairs = list(zip(lats.tolist(), generator.permutation(2 * lats).tolist()))
-    packed = frame(spark, "lat float, lon float", pairs).repartition(4).select(place().alias("place"))
-    recovered = packed.withColumns(coordinates("place")).toArrow().sort_by("place")
+    packed = frame(spark, "lat float, lon float", pairs).repartition(4).select(pack_position().alias("packed"))
+    recovered = packed.withColumns(unpack_position("packed")).toArrow().sort_by("packed")
     assert list(zip(recovered["lat"].to_pylist(), recovered["lon"].to_pylist())) == sorted(pairs)

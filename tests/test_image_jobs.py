@@ -104,6 +104,15 @@ def test_a_failing_function_costs_only_its_own_image(spark):
     assert results[3].image.data == (255 - speckle(3, 4))[::2].tobytes()
 
 
+def test_a_measurement_of_the_wrong_type_costs_only_its_own_image(spark):
+    def count_rows(image):
+        return image, {"rows": len(image) if len(image) > 1 else "only one"}
+
+    loads = [(height, "", 0, speckle(height, 4)) for height in (1, 2)]
+    results = transform_images(rasters(spark, loads).coalesce(1), count_rows, facts="rows int")
+    assert_same_rows(results.selectExpr("image_id", "rows", "error IS NULL"), [(1, None, False), (2, 2, True)])
+
+
 def test_a_stored_mask_reproduces_the_noise_filter(spark, folder, tmp_path):
     images = list_folder(spark, str(folder))
     noisy = apply_noise_masks(binarise_images(images), noise_masks(images, "file_name"), "file_name")

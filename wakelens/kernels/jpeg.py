@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 import struct
-from functools import lru_cache, partial
+from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 
@@ -12,6 +14,7 @@ from wakelens.kernels.pixels import ImageError, check_size
 
 SIGNATURE = b"\xff\xd8\xff"
 
+# Marker codes of the segments that matter here.
 _FRAME, _EXTENDED_FRAME, _HUFFMAN, _END, _SCAN, _QUANTISER, _RESTARTS = 0xC0, 0xC1, 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
 _EXIF, _ORIENTATION_TAG = 0xE1, 0x0112
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
@@ -29,40 +32,34 @@ _TO_BGR = np.float32([[1, 1.772, 0], [1, -0.344136, -0.714136], [1, 0, 1.402]])
 _STEPS = (1 + 3 * (_ROW + _COLUMN) // 4)[_ZIGZAG]
 
 
+class _Component(NamedTuple):
+    """Luma or one of the chromas: its blocks per coding unit, and the tables that it is coded with."""
+
+    down: int
+    across: int
+    quantiser: np.ndarray
+    codes: tuple
+
+
 def decode(content: bytes) -> np.ndarray:
     segments, scan = _segments(content)
-    frames = segments.get(_FRAME) or segments.get(_EXTENDED_FRAME)
-    if not frames or frames[0][0] != 8 or frames[0][5] not in (1, 3) or len(segments[_SCAN]) != 1:
-        raise ImageError("unsupported kind of JPEG")
-    _, height, width, n_components = struct.unpack_from(">BHHB", frames[0])
-    check_size(height, width)
-    _, sampling, quantiser_ids = np.frombuffer(frames[0], np.uint8, 3 * n_components, 6).reshape(-1, 3).T.tolist()
-    shapes = [(factors & 15, factors >> 4) for factors in sampling] if n_components > 1 else [(1, 1)]
-    unit_down, unit_across = np.max(shapes, axis=0).tolist()
-    units = (-(-height // (8 * unit_down)), -(-width // (8 * unit_across)))
-
-    codes, quantisers = _huffman_tables(b"".join(segments[_HUFFMAN])), _quantisers(b"".join(segments[_QUANTISER]))
-    selectors = segments[_SCAN][0][2::2]
-    layout = [
-        (codes[selectors[component] >> 4], codes[16 + (selectors[component] & 15)])
-        for component, (down, across) in enumerate(shapes)
-        for _ in range(down * across)
-    ]
-    restart_units = int.from_bytes(segments.get(_RESTARTS, [b""])[-1]) or units[0] * units[1]
-    blocks = _read_blocks(scan, layout, units[0] * units[1], restart_units)
-
-    planes = np.empty((n_components, height, width), dtype=np.float32)
-    for plane, (down, across), quantiser_id in zip(planes, shapes, quantiser_ids):
-        own, blocks = blocks[:, : down * across].reshape(-1, 64), blocks[:, down * across :]
-        # Each block's mean is coded as a change from the block before, starting afresh at every restart.
-        for changes in np.split(own[:, 0], range(0, len(own), restart_units * down * across)):
-            changes[:] = changes.cumsum()
-        tiles = (own @ (quantisers[quantiser_id][:, None] * _WAVES)).reshape(*units, down, across, 8, 8)
-        samples = tiles.transpose(0, 2, 4, 1, 3, 5).reshape(units[0] * down * 8, -1).clip(-128, 127)
+    height, width, components = _frame(segments)
+    unit_down, unit_across = max(each.down for each in components), max(each.across for each in components)
+    unit_rows, unit_columns = math.ceil(height / (8 * unit_down)), math.ceil(width / (8 * unit_across))
+    restart_units = int.from_bytes(segments.get(_RESTARTS, [b""])[-1]) or unit_rows * unit_columns
+    layout = [each.codes for each in components for _ in range(each.down * each.across)]
+    blocks = _read_blocks(scan, layout, unit_rows * unit_columns, restart_units)
+
+    planes = np.empty((len(components), height, width), dtype=np.float32)
+    for plane, component in zip(planes, components):
+        own, blocks = np.split(blocks, [component.down * component.across], axis=1)
+        samples = _samples(own.reshape(-1, 64), component, unit_rows, restart_units)
         # Standard decoders interpolate only where a row has more than two samples.
-        stretch = partial(_stretch, smooth=width * across > 2 * unit_across)
-        plane[:] = stretch(stretch(samples.T, width, unit_across / across).T, height, unit_down / down)
-    image = planes[0] if n_components == 1 else (planes.reshape(3, -1).T @ _TO_BGR.T).reshape(height, width, 3)
+        smooth = width * component.across > 2 * unit_across
+        full_width = _stretch(samples.T, width, unit_across / component.across, smooth).T
+        plane[:] = _stretch(full_width, height, unit_down / component.down, smooth)
+
+    image = planes[0] if len(planes) == 1 else (planes.reshape(3, -1).T @ _TO_BGR.T).reshape(height, width, 3)
     image += 128.5
     return _upright(image.clip(0, 255, out=image).astype(np.uint8), segments.get(_EXIF, [b""])[0])
 
@@ -105,6 +102,34 @@ def _segments(content: bytes) -> tuple[dict[int, list[bytes]], bytes]:
     raise ImageError("JPEG file is cut off")
 
 
+def _frame(segments: dict[int, list[bytes]]) -> tuple[int, int, list[_Component]]:
+    """The height, width and components that the headers declare."""
+    header = (segments.get(_FRAME) or segments.get(_EXTENDED_FRAME) or [bytes(6)])[0]
+    depth, height, width, n_components = struct.unpack_from(">BHHB", header)
+    if depth != 8 or n_components not in (1, 3) or len(segments[_SCAN]) != 1:
+        raise ImageError("unsupported kind of JPEG")
+    check_size(height, width)
+
+    codes, quantisers = _huffman_tables(b"".join(segments[_HUFFMAN])), _quantisers(b"".join(segments[_QUANTISER]))
+    components = []
+    for index in range(n_components):
+        _, sampling, quantiser_id = struct.unpack_from("BBB", header, 6 + 3 * index)
+        across, down = divmod(sampling, 16) if n_components > 1 else (1, 1)
+        dc_id, ac_id = divmod(segments[_SCAN][0][2 + 2 * index], 16)
+        components.append(_Component(down, across, quantisers[quantiser_id], (codes[dc_id], codes[16 + ac_id])))
+    return height, width, components
+
+
+def _samples(blocks: np.ndarray, component: _Component, unit_rows: int, restart_units: int) -> np.ndarray:
+    """One component's plane, from the coefficients of its blocks."""
+    down, across, quantiser, _ = component
+    # Each block's mean is coded as a change from the block before, starting afresh at every restart.
+    for changes in np.split(blocks[:, 0], range(0, len(blocks), restart_units * down * across)):
+        changes[:] = changes.cumsum()
+    tiles = (blocks @ (quantiser[:, None] * _WAVES)).reshape(unit_rows, -1, down, across, 8, 8)
+    return tiles.transpose(0, 2, 4, 1, 3, 5).reshape(unit_rows * down * 8, -1).clip(-128, 127)
+
+
 def _upright(image: np.ndarray, exif: bytes) -> np.ndarray:
     """Turn a photo as its camera's orientation tag says, because the tag is not carried over to our outputs."""
     tiff, order = exif[6:] if exif.startswith(b"Exif") else b"", "little" if exif[6:8] == b"II" else "big"
@@ -112,7 +137,8 @@ def _upright(image: np.ndarray, exif: bytes) -> np.ndarray:
     def number(at: int, size: int = 2) -> int:
         return int.from_bytes(tiff[at : at + size], order)
 
-    entries = range(number(4, 4) + 2, len(tiff), 12)[: number(number(4, 4))]
+    directory = number(4, size=4)
+    entries = range(directory + 2, len(tiff), 12)[: number(directory)]
     orientation = next((number(at + 8) for at in entries if number(at) == _ORIENTATION_TAG), 1)
     turned = image.swapaxes(0, 1) if 5 <= orientation <= 8 else image
     return turned[:: -1 if orientation in (3, 4, 7, 8) else 1, :: -1 if orientation in (2, 3, 6, 7) else 1]

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-from itertools import groupby, pairwise
-from typing import NamedTuple
 
 import numpy as np
 
@@ -12,18 +10,6 @@ from wakelens.kernels.ellipsoid import cartesian_km, geodesic_km
 
 _GREEDY_SPLITS = 24
 
-# How far a transmitter is expected to be from its dead-reckoned position: its jitter, plus a drift that grows with
-# time. A transmitter heard only once may be going anywhere.
-JITTER_KM = 0.02
-DRIFT_KMH = 1.5
-DRIFT_SHARE_OF_SPEED = 0.3
-UNKNOWN_DRIFT_KMH = 14.0
-
-# The largest miss, in such expectations. Following is strict, so that vessels sailing in company are not merged into
-# one zigzag. A sharp turn then breaks the track, and the lenient limit mends it, since both of its ends stay free.
-MAX_FOLLOWING_MISS = 2.0
-MAX_JOINING_MISS = 8.0
-
 
 def reachable_fixes(
     epoch_s: np.ndarray, lat: np.ndarray, lon: np.ndarray, starts: np.ndarray, max_speed_kmh: float
@@ -83,55 +69,6 @@ def essential_fixes(
     return kept
 
 
-def follow_transmitters(
-    epoch_s: np.ndarray, points: np.ndarray, starts: np.ndarray, max_gap_s: int, max_speed_kmh: float
-) -> np.ndarray:
-    """For interleaved Earth-centred points, the row that each one continues; a new track's first row gets itself.
-
-    A point joins the open track that could have reached it and under whose course and speed it is most likely.
-    """
-    previous, times = np.arange(len(epoch_s)), epoch_s.tolist()
-    for start, end in pairwise([*starts.tolist(), len(times)]):
-        heads: dict[int, _Head] = {}
-        for time, rows in groupby(range(start, end), times.__getitem__):
-            heads = {row: head for row, head in heads.items() if time - head.time <= max_gap_s}
-            arrived = {}
-            for row in rows:
-                point = points[row].tolist()
-                continued = _likeliest(heads, time, point, max_speed_kmh)
-                if continued is None:
-                    arrived[row] = _Head(time, point, [0.0, 0.0, 0.0], UNKNOWN_DRIFT_KMH)
-                else:
-                    previous[row], arrived[row] = continued, heads.pop(continued).moved_to(time, point)
-            heads |= arrived
-    return previous
-
-
-class _Head(NamedTuple):
-    """The newest point of an open track."""
-
-    time: int
-    point: list[float]
-    velocity_kmh: list[float]
-    drift_kmh: float
-
-    def moved_to(self, time: int, point: list[float]) -> _Head:
-        velocity = [(to - at) * 3600 / (time - self.time) for at, to in zip(self.point, point)]
-        return _Head(time, point, velocity, DRIFT_KMH + DRIFT_SHARE_OF_SPEED * math.hypot(*velocity))
-
-
-def _likeliest(heads: dict[int, _Head], time: int, point: list[float], max_speed_kmh: float) -> int | None:
-    best_row, best_cost = None, math.inf
-    for row, (last_time, last_point, velocity, drift_kmh) in heads.items():
-        hours = (time - last_time) / 3600
-        if math.dist(point, last_point) <= max_speed_kmh * hours:
-            spread = JITTER_KM + drift_kmh * hours
-            miss = math.dist(point, [at + rate * hours for at, rate in zip(last_point, velocity)]) / spread
-            if miss <= MAX_FOLLOWING_MISS and (cost := spread * (1 + (4 * miss) ** 2)) < best_cost:
-                best_row, best_cost = row, cost
-    return best_row
-
-
 def _longest_geodesic(chord_km):
     """A bound that holds anywhere on the globe, and is tight for short chords."""
     return chord_km * (1 + 4e-9 * chord_km * chord_km)

@@ -98,14 +98,12 @@ def best_distance_within(
     A leg enters the sliding span when it ends and leaves when its start drops out, so the answer is the peak of
     a running balance. Each hour yields its own peak and net change, and those are chained per vessel.
     """
-    legs = timed_legs(positions, max_speed_kmh).select("mmsi", "epoch_s", "dt_s", summable_km("km").alias("km"))
+    legs = timed_legs(positions, max_speed_kmh).withColumn("km", summable_km("km"))
     fits = f"dt_s <= {span_s} AND km > 0"
+    enters = F.expr(f"struct(epoch_s AS at_s, if({fits}, km, 0D) AS change, km)")
+    leaves = F.expr(f"struct(if({fits}, prev_epoch_s + {span_s} + 1, NULL) AS at_s, -km AS change, 0D AS km)")
     changes = (
-        legs.selectExpr(
-            "mmsi",
-            f"""stack(2, epoch_s, if({fits}, km, 0D), km,
-                         if({fits}, epoch_s - dt_s + {span_s + 1}, NULL), -km, 0D) AS (at_s, change, km)""",
-        )
+        legs.select("mmsi", F.inline(F.array(enters, leaves)))
         .where("at_s IS NOT NULL")
         .withColumn("hour_s", period_start("at_s", HOUR_S))
     )

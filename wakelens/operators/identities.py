@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import AXES, flat_km, sum_km, with_cartesian_km, with_short_km
-from wakelens.functions.places import coordinates
+from wakelens.functions.packing import unpack_position
 from wakelens.functions.times import HOUR_S, MINUTE_S, period_start
-from wakelens.kernels import tracks
+from wakelens.kernels import transmitters
 from wakelens.kernels.ellipsoid import geodesic_km
 from wakelens.kernels.graphs import smallest_connected
 from wakelens.operators.batches import ROWS_PER_BLOCK, arrays, map_sorted_groups, with_blocks
@@ -29,6 +29,8 @@ from wakelens.scratch import materialise
 
 MAX_GAP_S = 900
 
+_FAR_APART_KM = 1
+_DETOUR_SHARE = 0.75
 _REGION_KM = 100
 _REGION = ["mmsi", *(f"region_{axis}" for axis in AXES)]
 _POINT = ["mmsi", "point_id", *REPORT_ORDER, "reports"]
@@ -50,19 +52,19 @@ def shared_identifiers(
     around = {
         f"{side}_{name}": shift(source).over(in_hour)
         for side, shift in (("prev", F.lag), ("next", F.lead))
-        for name, source in (("s", "epoch_s"), ("place", "first_place"))
+        for name, source in (("s", "epoch_s"), ("packed", "first_packed"))
     }
     seconds = per_second(positions).withColumns(around)
     for point in ("prev", "first", "last", "next"):
-        seconds = seconds.withColumns(coordinates(f"{point}_place", f"{point}_"))
+        seconds = seconds.withColumns(unpack_position(f"{point}_packed", f"{point}_"))
 
     in_km, out_km, km_per_s = flat_km("prev_", "first_"), flat_km("first_", "next_"), max_speed_kmh / HOUR_S
     too_fast = (in_km > F.expr("epoch_s - prev_s") * km_per_s) & (out_km > F.expr("next_s - epoch_s") * km_per_s)
-    detour = flat_km("prev_", "next_") < 0.75 * (in_km + out_km)
+    detour = flat_km("prev_", "next_") < _DETOUR_SHARE * (in_km + out_km)
+    clash = (too_fast & detour) | (flat_km("first_", "last_") > _FAR_APART_KM)
     return (
         seconds.groupBy("mmsi")
-        .agg(F.count("*"), F.count_if(too_fast & detour | (flat_km("first_", "last_") > 1)))
-        .toDF("mmsi", "seconds", "clashes")
+        .agg(F.count("*").alias("seconds"), F.count_if(clash).alias("clashes"))
         .where((F.col("clashes") >= min_clashes) & (F.col("clashes") >= min_share * F.col("seconds")))
     )
 
@@ -125,7 +127,7 @@ def _follow(blocks: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFram
     def follow(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
         point_id, epoch_s, lat, lon = arrays(batch, "point_id", *REPORT_ORDER)
         points, rows = np.stack(arrays(batch, *AXES), axis=1), np.arange(batch.num_rows)
-        previous = tracks.follow_transmitters(epoch_s, points, starts, max_gap_s, max_speed_kmh)
+        previous = transmitters.follow_transmitters(epoch_s, points, starts, max_gap_s, max_speed_kmh)
         velocity = (points - points[previous]).T * HOUR_S / np.maximum(epoch_s - epoch_s[previous], 1)
         found = {
             "tracklet": point_id[smallest_connected(len(rows), rows, previous)],
@@ -147,15 +149,16 @@ def _joints(followed: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFr
     pairs = near_pairs(ends, starts, ["identifier", "period"], "epoch_s", max_speed_kmh * max_gap_s / HOUR_S)
 
     hours = (F.col("epoch_s_b") - F.col("epoch_s_a")) / HOUR_S
-    known_drift = tracks.DRIFT_KMH + tracks.DRIFT_SHARE_OF_SPEED * F.expr("hypot(vx_a, hypot(vy_a, vz_a))")
-    drift_kmh = F.when(F.expr("point_id_a = tracklet_a"), tracks.UNKNOWN_DRIFT_KMH).otherwise(known_drift)
+    speed_kmh = F.expr("hypot(vx_a, hypot(vy_a, vz_a))")
+    known_drift = transmitters.DRIFT_KMH + transmitters.DRIFT_SHARE_OF_SPEED * speed_kmh
+    drift_kmh = F.when(F.expr("point_id_a = tracklet_a"), transmitters.UNKNOWN_DRIFT_KMH).otherwise(known_drift)
     off_course = sum((F.col(f"{axis}_a") + F.col(f"v{axis}_a") * hours - F.col(f"{axis}_b")) ** 2 for axis in AXES)
     return (
         with_short_km(pairs, "joint_km", "lat_a", "lon_a", "lat_b", "lon_b")
-        .withColumn("spread", tracks.JITTER_KM + drift_kmh * hours)
+        .withColumn("spread", transmitters.JITTER_KM + drift_kmh * hours)
         .withColumn("miss_sq", F.try_divide(off_course, F.col("spread") ** 2))
         .where(f"mmsi_a <=> mmsi_b AND epoch_s_b - epoch_s_a <= {max_gap_s}")
-        .where((F.col("miss_sq") <= tracks.MAX_JOINING_MISS**2) & (F.col("joint_km") <= hours * max_speed_kmh))
+        .where((F.col("miss_sq") <= transmitters.MAX_JOINING_MISS**2) & (F.col("joint_km") <= hours * max_speed_kmh))
         .groupBy(F.col("tracklet_b").alias("tracklet"))
         .agg(F.expr("min(struct(spread * (1 + miss_sq) AS cost, tracklet_a AS earlier, joint_km))").alias("best"))
         .groupBy("best.earlier")

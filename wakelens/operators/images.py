@@ -94,6 +94,8 @@ def transform_images(images: DataFrame, *functions: ImageFunction, facts: str |
     A function returns an image, or a pair of an image and a dict of the measurements that ``facts`` declares as
     columns. Whatever it raises for one image is recorded in that row's ``error`` and does not stop the others.
     """
+    schema = f"image {RASTER}, {facts}" if facts else f"image {RASTER}"
+    declared = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def chain(image: np.ndarray) -> dict:
         measured = {}
@@ -103,13 +105,15 @@ def transform_images(images: DataFrame, *functions: ImageFunction, facts: str |
                 result = function(image.copy())
                 image, found = result if isinstance(result, tuple) else (result, {})
                 image, measured = np.asarray(image), {**measured, **found}
+                if found:
+                    pa.array([found], declared).validate()
             except Exception as error:
                 raise ImageError(f"{name} raised {error!r}") from error
             if image.dtype != np.uint8 or not image.size or not (image.ndim == 2 or image.shape[2:] == (3,)):
                 raise ImageError(f"{name} did not return a grey or BGR image")
         return {**measured, "image": image}
 
-    return map_images(images, chain, f"image {RASTER}, {facts}" if facts else f"image {RASTER}")
+    return map_images(images, chain, schema)
 
 
 def blur_images(images: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import SHORT_RANGE_KM, geodesic_km, sum_km, summable_km, with_short_km
-from wakelens.functions.places import coordinates
+from wakelens.functions.packing import unpack_position
 from wakelens.functions.times import HOUR_S
 from wakelens.operators.ordering import SLICE, neighbour_parts, range_slices, with_sequence
 from wakelens.operators.positions import VESSEL, per_second
@@ -57,13 +57,13 @@ def timed_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, measu
 
     Set ``measure_jumps`` if the true length of overspeed legs matters; see ``measure_brief_legs``.
     """
-    previous = {"prev_epoch_s": ("epoch_s", -1), "prev_place": ("last_place", -1)}
+    previous = {"prev_epoch_s": ("epoch_s", -1), "prev_packed": ("last_packed", -1)}
     inside, across = map(_unpack_ends, neighbour_parts(per_second(positions), VESSEL, "hour_s", "epoch_s", previous))
     if measure_jumps:
         legs = measure_legs(inside.unionByName(across), max_speed_kmh)
     else:
         legs = measure_brief_legs(inside, max_speed_kmh).unionByName(measure_legs(across, max_speed_kmh))
-    return legs.drop("first_place", "last_place", "prev_place", "reports")
+    return legs.drop("first_packed", "last_packed", "prev_packed", "reports")
 
 
 def fix_step_parts(fixes: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> tuple[DataFrame, DataFrame]:
@@ -75,7 +75,7 @@ def fix_step_parts(fixes: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> tu
 def pair_within_hours(seconds: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
     """Give rows of ``per_second`` the ends of the leg that arrives there, unless it starts in an earlier hour."""
     in_hour = Window.partitionBy(*keys, "hour_s").orderBy("epoch_s")
-    previous = {"prev_epoch_s": F.lag("epoch_s").over(in_hour), "prev_place": F.lag("last_place").over(in_hour)}
+    previous = {"prev_epoch_s": F.lag("epoch_s").over(in_hour), "prev_packed": F.lag("last_packed").over(in_hour)}
     return _unpack_ends(seconds.withColumns(previous))
 
 
@@ -91,9 +91,9 @@ def summarise_hours(
         .groupBy(*keys, "hour_s")
         .agg(
             F.min("epoch_s").alias("first_s"),
-            F.min_by("first_place", "epoch_s").alias("first_place"),
+            F.min_by("first_packed", "epoch_s").alias("first_packed"),
             F.max("epoch_s").alias("last_s"),
-            F.max_by("last_place", "epoch_s").alias("last_place"),
+            F.max_by("last_packed", "epoch_s").alias("last_packed"),
             F.sum("reports").alias("reports"),
             sum_km("km").alias("inner_km"),
         )
@@ -103,7 +103,7 @@ def summarise_hours(
 def pair_periods(periods: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
     """Give each summarised period the ends of the leg that enters it from the track's previous period."""
     in_track = Window.partitionBy(*keys).orderBy("first_s")
-    previous = {"prev_epoch_s": F.lag("last_s").over(in_track), "prev_place": F.lag("last_place").over(in_track)}
+    previous = {"prev_epoch_s": F.lag("last_s").over(in_track), "prev_packed": F.lag("last_packed").over(in_track)}
     return _unpack_ends(periods.withColumns({**previous, "epoch_s": F.col("first_s")}))
 
 
@@ -141,7 +141,7 @@ def judge_supplied_legs(legs: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, s
 
 
 def _unpack_ends(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumns({**coordinates("first_place"), **coordinates("prev_place", "prev_")})
+    return pairs.withColumns({**unpack_position("first_packed"), **unpack_position("prev_packed", "prev_")})
 
 
 def _judge(legs: DataFrame, max_speed_kmh: float) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakelens.functions.columns import evaluated_once
-from wakelens.functions.places import coordinates, place
+from wakelens.functions.packing import pack_position, unpack_position
 from wakelens.functions.times import HOUR_S, period_start, report_epoch
 
 VESSEL = ("mmsi",)
@@ -44,23 +44,27 @@ def with_rejection_reason(reports: DataFrame) -> DataFrame:
 
 
 def per_second(positions: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
-    """Reduce each track to one row per reported second: ``first_place``, ``last_place`` and ``reports``.
+    """Reduce each track to one row per reported second: ``first_packed``, ``last_packed`` and ``reports``.
 
     Legs within a second never count, so distances need only the lowest and highest position of each second.
     This aggregate combines before its shuffle, and whatever floods the feed (a shared identifier, copies, a
     stuck clock) leaves it as at most 3600 rows per track and ``hour_s``. All later track work rests on that bound.
     """
     return (
-        positions.select(*keys, "epoch_s", place().alias("place"))
+        positions.select(*keys, "epoch_s", pack_position().alias("packed"))
         .groupBy(*keys, "epoch_s")
-        .agg(F.min("place").alias("first_place"), F.max("place").alias("last_place"), F.count("*").alias("reports"))
+        .agg(
+            F.min("packed").alias("first_packed"),
+            F.max("packed").alias("last_packed"),
+            F.count("*").alias("reports"),
+        )
         .withColumn("hour_s", period_start("epoch_s", HOUR_S))
     )
 
 
 def track_fixes(positions: DataFrame) -> DataFrame:
     """One fix per vessel and reported second, the one with the lowest lat, then lon."""
-    seconds = per_second(positions).withColumns(coordinates("first_place"))
+    seconds = per_second(positions).withColumns(unpack_position("first_packed"))
     return seconds.select("mmsi", "hour_s", "epoch_s", "lat", "lon")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import geodesic_km, with_short_km
-from wakelens.functions.places import coordinates, place
+from wakelens.functions.packing import pack_position, unpack_position
 from wakelens.functions.times import HOUR_S, period_start, utc_day
 from wakelens.operators.joins import join_on
 from wakelens.operators.legs import LEG_ENDS, MAX_SPEED_KMH, PREVIOUS_POINT, REPORT_ORDER, measure_legs, pair_periods
@@ -66,16 +66,16 @@ def busiest_transmitters(reports: DataFrame, min_share: float = 0.005) -> DataFr
 def same_second_conflicts(positions: DataFrame) -> DataFrame:
     """The seconds in which one identifier is in several places, with the spread from the lowest of them."""
     second = ["mmsi", "epoch_s"]
-    points = positions.groupBy(*second, place().alias("place")).agg(F.count("*").alias("copies"))
+    points = positions.groupBy(*second, pack_position().alias("packed")).agg(F.count("*").alias("copies"))
     # Counting through ``copies`` keeps that column in both branches, which lets them share one scan and shuffle.
     conflicts = (
         points.groupBy(*second)
-        .agg(F.min("place").alias("prev_place"), F.count_if(F.col("copies") > 0).alias("positions"))
+        .agg(F.min("packed").alias("prev_packed"), F.count_if(F.col("copies") > 0).alias("positions"))
         .where("positions > 1")
     )
     return (
         join_on(points, conflicts, second)
-        .withColumns({**coordinates("place"), **coordinates("prev_place", "prev_")})
+        .withColumns({**unpack_position("packed"), **unpack_position("prev_packed", "prev_")})
         .withColumn("km", geodesic_km(*LEG_ENDS))
         .groupBy(*second)
         .agg(F.sum("copies").alias("reports"), F.count("*").alias("positions"), F.max("km").alias("spread_km"))
@@ -110,17 +110,17 @@ def reporting_gaps(positions: DataFrame, min_gap_s: int = HOUR_S, max_speed_kmh:
 
     Such a leg cannot lie within a period of that length, so only the two ends of each period are shuffled.
     """
-    point = F.struct("epoch_s", "place")
+    point = F.struct("epoch_s", "packed")
     periods = (
-        positions.withColumn("place", place())
+        positions.withColumn("packed", pack_position())
         .groupBy("mmsi", period_start("epoch_s", min_gap_s))
         .agg(F.min(point).alias("opening"), F.max(point).alias("closing"))
         .selectExpr(
             "mmsi",
             "opening.epoch_s AS first_s",
-            "opening.place AS first_place",
+            "opening.packed AS first_packed",
             "closing.epoch_s AS last_s",
-            "closing.place AS last_place",
+            "closing.packed AS last_packed",
         )
     )
     gaps = pair_periods(periods).where(F.col("epoch_s") - F.col("prev_epoch_s") > min_gap_s)

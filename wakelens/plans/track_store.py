@@ -15,9 +15,9 @@ from wakelens.sources.stored import StoredTable, Update
 
 HOUR_KEY = ["mmsi", "hour_s"]
 
-_SECONDS = "mmsi string, hour_s bigint, epoch_s bigint, first_place bigint, last_place bigint, reports bigint"
+_SECONDS = "mmsi string, hour_s bigint, epoch_s bigint, first_packed bigint, last_packed bigint, reports bigint"
 _HOURS = (
-    "mmsi string, hour_s bigint, first_s bigint, first_place bigint, last_s bigint, last_place bigint,"
+    "mmsi string, hour_s bigint, first_s bigint, first_packed bigint, last_s bigint, last_packed bigint,"
     " reports bigint, inner_km double"
 )
 
@@ -49,8 +49,8 @@ class TrackStore:
             .repartition(*HOUR_KEY)
             .groupBy(*HOUR_KEY, "epoch_s")
             .agg(
-                F.min("first_place").alias("first_place"),
-                F.max("last_place").alias("last_place"),
+                F.min("first_packed").alias("first_packed"),
+                F.max("last_packed").alias("last_packed"),
                 F.sum("reports").alias("reports"),
             )
         )
