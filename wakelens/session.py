@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARCHIVE = "wakelens-modules.zip"
+
 _shipped_to: set[str] = set()
 
 
@@ -65,6 +68,6 @@ def ship_package(spark: SparkSession) -> None:
                 archive.write(module, module.relative_to(package.parent))
         folder = Folder(new_folder(spark, "code"))
         folder.create()
-        folder.write("wakelens-modules.zip", buffer.getvalue())
-        context.addPyFile(folder.uri("wakelens-modules.zip"))
+        folder.write(_ARCHIVE, buffer.getvalue())
+        context.addPyFile(quote(folder.uri(_ARCHIVE), safe=":/@"))
     _shipped_to.add(context.applicationId)
