@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from wakelens.operators.joins import lookup_table
 from wakelens.operators.positions import per_second
 from wakelens.plans.image_files import write_renderings
 from wakelens.queries.catalogue import QUERIES
 from wakelens.sources.dataset import read_table
+from wakelens.sources.folders import list_folder
 
 
 @pytest.fixture
@@ -44,6 +46,16 @@ def test_a_flooding_identifier_leaves_at_most_one_row_per_second(spark):
     assert [tuple(hour) for hour in hours.collect()] == [(0, 3600, 144_000), (3600, 1400, 56_000)]
 
 
+@pytest.mark.parametrize(("max_rows", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, final_plan, max_rows, join):
+    assert join in final_plan(spark.range(100).join(lookup_table(spark.range(10), max_rows), "id"))
+
+
+def test_a_folder_listing_is_not_assumed_to_be_small(spark, tmp_path, capsys):
+    list_folder(spark, str(tmp_path)).join(list_folder(spark, str(tmp_path)), "file_name", "anti").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_writing_images_is_one_stage(spark, odd_dir, tmp_path, final_plan):
     files = read_table(spark, odd_dir, "image_files")
     plan = final_plan(write_renderings(files, str(tmp_path), {"copy": lambda image, name: (image, {})}))

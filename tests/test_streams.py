@@ -8,7 +8,7 @@ from wakelens.kernels import png
 from wakelens.sources.ais_csv import stream_reports
 from wakelens.sources.dataset import read_table
 from wakelens.sources.folders import FolderWatch
-from wakelens.sources.replay import replay_in_order
+from wakelens.sources.replay import replay, replay_in_order
 from wakelens.streaming.feed import HourlyTraffic, LateReports, PositionFeed
 from wakelens.streaming.images import BlackAndWhiteCopies
 from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, ReportingSessions, VesselTotals
@@ -40,6 +40,16 @@ def test_a_restart_counts_every_row_once(spark, odd_dir, deliveries, tmp_path, j
         assert job.late.read().count() == result.groupBy().sum("late").first()[0] > 0
 
 
+def test_a_table_of_several_files_is_replayed_in_place(spark, odd_dir, tmp_path):
+    location, reports = str(tmp_path / "reports"), read_table(spark, odd_dir, "ais_reports")
+    reports.write.partitionBy("file_day").parquet(location)
+    job = LatestPositions(spark, str(tmp_path / "job"))
+    running = job.start(replay(spark.read.parquet(location), location, batches=2), availableNow=True)
+    running.awaitTermination()
+    assert [location in progress.sources[0].description for progress in running.recentProgress] == [True, True]
+    assert_same_rows(job.result(), stated_result("stream_latest_positions", odd_dir))
+
+
 def test_a_late_report_withdraws_the_alerts_of_the_legs_that_it_splits(spark, tmp_path):
     def standing_alerts():
         alerts = OverspeedAlerts(spark, str(tmp_path / "job")).catch_up(stream_reports(spark, str(tmp_path / "feed")))

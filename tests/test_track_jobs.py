@@ -2,13 +2,15 @@
 
 import datetime
 
-from tests.building import CSV_HEADER, MARCH_30, frame, stopping_before, time_text, write_csv
+from tests.building import CSV_HEADER, MARCH_30, frame, positions, stopping_before, time_text, wander, write_csv
 from tests.building import KM_PER_EQUATOR_DEGREE as DEGREE
 from tests.comparing import assert_same_rows
+from wakelens.operators.distances import vessel_totals
 from wakelens.plans.ingest import PositionWarehouse
 from wakelens.plans.routes import record_file_winners
-from wakelens.plans.track_store import DailyTotals
+from wakelens.plans.track_store import DailyTotals, TrackStore
 from wakelens.sources.ais_csv import read_reports
+from wakelens.sources.stored import Update
 
 
 def test_csv_fields_bind_by_position_and_only_the_first_line_is_a_header(spark, tmp_path):
@@ -66,3 +68,11 @@ def test_daily_totals_resume_after_a_stop_and_can_fall(spark, tmp_path):
     latest = [(second, "1", "update", 3, 0), (second, None, "insert", 1, 0)]
     assert_same_rows(job.totals.read(), latest)
     assert_same_rows(job.totals.history(), [(first, "1", "insert", 2, DEGREE), *latest])
+
+
+def test_stored_tracks_stay_right_across_compactions(spark, tmp_path):
+    store, track = TrackStore(spark, str(tmp_path)), wander(1, 300, 55, 12, step_s=600, spike_share=0.05)
+    store.seconds.compact_after = store.hours.compact_after = 2
+    for number in range(3):
+        store.absorb(positions(spark, {None: track[number::3] + track[:5]}), Update("feed", number))
+    assert_same_rows(store.touched_totals(), vessel_totals(positions(spark, {None: track + 3 * track[:5]})))

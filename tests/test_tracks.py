@@ -19,7 +19,7 @@ from wakelens.operators.legs import judge_supplied_legs
 from wakelens.operators.positions import parse_times, valid_positions
 from wakelens.operators.repair import repair_tracks
 from wakelens.operators.reshaping import simplify_tracks
-from wakelens.queries.tracks import approx_speed_quantiles
+from wakelens.queries.tracks import approx_speed_quantiles, approx_vessels_per_cell
 
 REPORTS = "ts_text string, mmsi string, lat float, lon float"
 
@@ -159,6 +159,15 @@ def test_vessel_estimates_are_close_and_ignore_repeats(spark):
     assert [row.vessels for row in rows] == pytest.approx([10000, 10000, 20000], rel=0.03)
 
 
+def test_vessel_estimates_are_exact_for_small_cells(spark, odd_dir):
+    seen = stated_result("valid_positions", odd_dir).to_pandas().dropna(subset="mmsi")
+    seen = seen.assign(y=np.floor(seen.lat).astype(int), x=np.floor(seen.lon).astype(int), day=seen.epoch_s // 86400)
+    expected = [(*key, len(rows), rows.nunique()) for key, rows in seen.groupby(["y", "x", "day"]).mmsi]
+    expected += [(*key, None, len(rows), rows.nunique()) for key, rows in seen.groupby(["y", "x"]).mmsi]
+    estimated = approx_vessels_per_cell(spark, odd_dir)
+    assert_same_rows(estimated.withColumn("report_day", F.unix_date("report_day")), expected)
+
+
 def test_speed_quantiles_are_within_a_thousandth_of_their_rank(spark, odd_dir):
     legs = stated_result("vessel_legs", odd_dir).to_pandas().dropna(subset="speed_kmh")
     days = {day: np.sort(speeds) for day, speeds in legs.groupby(legs.epoch_s // 86400).speed_kmh}
