@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from wakelens.kernels.graphs import smallest_connected
 from wakelens.operators.batches import arrays, gather, map_batches
+from wakelens.operators.joins import lookup_table
 from wakelens.scratch import materialise
 
 EDGES_PER_CONTRACTION = 2_000_000
@@ -28,8 +29,8 @@ def with_components(
     links = _contract(edges.toDF("child", "parent"), edges_per_contraction)
     while not _are_stars(links):
         lowest = links.groupBy(F.col("child").alias("parent")).agg(F.min("parent").alias("grandparent"))
-        jumped = links.join(lowest, "parent", "left").selectExpr("child", "coalesce(grandparent, parent) AS parent")
-        links = _contract(jumped, edges_per_contraction)
+        jumped = links.join(lookup_table(lowest), "parent", "left")
+        links = _contract(jumped.selectExpr("child", "coalesce(grandparent, parent) AS parent"), edges_per_contraction)
     labelled = nodes.join(links.toDF(node, name), node, "left")
     return labelled.withColumn(name, F.coalesce(name, node))
 

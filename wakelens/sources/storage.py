@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from functools import cached_property
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
 PARTIAL_PREFIX = ".wakelens-partial-"
@@ -64,6 +65,11 @@ class Folder:
         with system.open_input_file(self._entry(name)) as stream:
             return stream.read(n_bytes)
 
+    def open(self, name: str) -> pa.NativeFile:
+        """A buffered stream of a file's bytes, for files too large to hold."""
+        system, _ = self._resolved
+        return system.open_input_stream(self._entry(name), compression=None, buffer_size=2**20)
+
     def write(self, name: str, content: bytes) -> None:
         """Create or replace a file in one step, so a lost or repeated task never leaves half of it behind."""
         system, path = self._resolved
