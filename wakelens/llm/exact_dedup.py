@@ -110,7 +110,7 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _join_up_edges(runs: DataFrame, keep: Keep) -> DataFrame:
     """For the runs at the ends of batches, about two per batch, the keeper and size of their whole group."""
     edges = materialise(runs.where("edge_content IS NOT NULL").select("edge_content", "run", "run_id", "run_size"))
-    best = F.min(F.struct(*_preference("run_id", keep), "run", "run_id"))
+    best = F.min(F.struct(F.struct(*_preference("run_id", keep)).alias("preference"), "run", "run_id"))
     groups = edges.groupBy("edge_content").agg(
         best["run"].alias("joined_run"), best["run_id"].alias("joined_id"), F.sum("run_size").alias("joined_size")
     )
