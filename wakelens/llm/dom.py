@@ -36,7 +36,7 @@ _MARKUP = re.compile(
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
     re.DOTALL,
 )
-_END_TAG = {name: re.compile(rf"</{name}(?=[\s/>])|\Z", re.IGNORECASE) for name in _NOT_MARKUP}
+_END_TAG = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>?|\Z", re.IGNORECASE) for name in _NOT_MARKUP}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _MAY_BE_LABELLED = re.compile(r"class|id\s*=|role|hidden|style|data-", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -57,7 +57,7 @@ class Page:
         self.tags, self.attributes, self.parents, self.ends = [ROOT], [""], [0], [1]
         self._pieces, self.linked_chars = [[]], [0]
         self._open, self._open_tags = [0], Counter()
-        self._in_link = self._after_gap = False
+        self._in_link, self._after_gap, self._last_run = False, False, []
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -68,7 +68,7 @@ class Page:
             if closing:
                 self._end(tag)
             elif tag in _END_TAG:
-                position = position if inside.endswith("/") else _END_TAG[tag].search(html, position).start()
+                position = position if inside.endswith("/") else _END_TAG[tag].search(html, position).end()
             elif tag not in ("", "html", "head", "body"):
                 self._start(tag, inside)
         self._text(html[position:])
@@ -116,7 +116,12 @@ class Page:
             return
         if self.tags[-1] != TEXT or self.parents[-1] != self._open[-1]:
             self._add(TEXT, "")
-        self._pieces[-1].append(" " + text if self._after_gap else text)
+        if self._after_gap:
+            # Either side of a gap may be dropped later, so both get the space.
+            self._last_run.append(" ")
+            self._pieces[-1].append(" ")
+        self._last_run = self._pieces[-1]
+        self._last_run.append(text)
         self.linked_chars[-1] += self._in_link * len(text)
         self._after_gap = False
 

@@ -29,9 +29,13 @@ class _Site:
 
     def page(self) -> str:
         column = self._article() + self._some(0.3, self._links, self._comments, self._inset)
+        if "<h1" in column and self._habit == "tags" and self._chance(0.15):
+            column = self._element("div", f'class="{self._random.choice(TOKENS[Cue.FURNITURE_TOKEN])}-layout"', column)
         if self._habit != "bare" and self._chance(0.4):
             column = self._element("main", "", column) if self._habit == "tags" else self._named_content("", column)
         middle = [self._wrapped(column), self._some(0.5, self._sidebar)]
+        if self._habit == "tags":
+            middle += [self._element("div", "", self._remark()) for _ in range(2) if self._chance(0.2)]
         self._random.shuffle(middle)
         top = self._some(0.6, self._masthead, self._menu) + self._some(0.4, self._inset, self._inset)
         body = self._wrapped(top + self._wrapped("".join(middle)) + self._some(0.6, self._inset, self._footer))

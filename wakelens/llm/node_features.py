@@ -128,11 +128,12 @@ class Forest:
     def _place_features(self):
         """Depth, and where the node lies relative to the page's article, headline and densest container."""
         unopposed = self._unopposed()
-        yield self._path_sums(np.ones(len(unopposed)))
+        yield from (self._path_sums(np.ones(len(unopposed))), unopposed)
         for cue in (Cue.ARTICLE_TAG, _FOR, Cue.HEADLINE):
             marks = self._has(cue) & unopposed
             held, passed = self.subtree_sums(marks), np.cumsum(marks)
-            yield from (held > 0, held[self.roots] > 0, passed > passed[self.roots])
+            elsewhere = (held[self.roots] > 0) & (held == 0) & (self._path_sums(marks) == 0)
+            yield from (held > 0, held[self.roots] > 0, passed > passed[self.roots], elsewhere)
         prose = (self.chars - self._linked) * unopposed
         blocks = np.where(self._has(Cue.PARAGRAPH | Cue.HEADLINE | Cue.SUBHEADING), self.parents, self._numbers)
         held = np.bincount(blocks[self.parents], prose, len(prose))
@@ -146,7 +147,9 @@ class Forest:
         return self._cues & int(cues) > 0
 
     def _unopposed(self) -> np.ndarray:
-        return self._path_sums(self._has(_AGAINST)) == 0
+        """Nodes under no cue against them. A name such as "sidebar-left" round the whole article is no such cue."""
+        wraps_article = (self.subtree_sums(self._has(Cue.HEADLINE)) > 0) & (self.subtree_sums(self._has(_FOR)) > 0)
+        return self._path_sums(self._has(_AGAINST) & ~(wraps_article & ~self._has(Cue.FURNITURE_TAG | Cue.HIDDEN))) == 0
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """Sums over each node's subtree."""
