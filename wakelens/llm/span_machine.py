@@ -10,7 +10,6 @@ import pyarrow as pa
 from wakelens.llm.subsequences import KernelSum, Nystroem, substrings
 from wakelens.llm.texts import Words
 
-_COST = 4.0
 _PASSES = 4
 _NEW_CLEAN_SPANS = 800
 _MOST_TOXIC_SPANS = 1_000
@@ -53,7 +52,7 @@ def fit_span_machine(bags: Words, toxic: np.ndarray, n_landmarks: int) -> SpanMa
     for passes_left in reversed(range(_PASSES)):
         if not len(positives) or not len(negatives):
             break
-        machine, held_out = _fit(spans.take(positives), evidence[positives], spans.take(negatives), n_landmarks)
+        machine, held_out = _fit(spans, evidence, positives, negatives, n_landmarks)
         if passes_left:
             margins = machine.margins(spans)
             margins[positives] = held_out
@@ -104,19 +103,25 @@ def _witnesses(bags: Words, in_toxic: np.ndarray, suspicion: np.ndarray) -> np.n
     return chosen[np.argsort(-suspicion[chosen], kind="stable")][:_MOST_TOXIC_SPANS]
 
 
-def _fit(toxic: pa.Array, evidence: np.ndarray, clean: pa.Array, n_landmarks: int) -> tuple[SpanMachine, np.ndarray]:
-    """Fit on these spans and on disguises of the toxic ones. The first spans of either kind are the landmarks.
+def _fit(
+    spans: pa.Array, evidence: np.ndarray, positives: np.ndarray, negatives: np.ndarray, n_landmarks: int
+) -> tuple[SpanMachine, np.ndarray]:
+    """Fit on the chosen spans, the first of which are the landmarks.
 
-    Also returns the margin that each toxic span would have, had it been left out with its disguises.
+    A toxic span stays toxic in disguise, but half of it is harmless. Also returns the margin that each toxic span
+    would have, had it been left out with its disguises.
     """
-    nystroem = Nystroem(pa.concat_arrays([toxic[: n_landmarks // 2], clean])[:n_landmarks])
-    forms = pa.array([[span, *_disguises(span)] for span in toxic.to_pylist()])
+    toxic, strength = spans.take(positives).to_pylist(), abs(evidence).clip(2, 16)
+    nystroem = Nystroem(spans.take(np.append(positives[: n_landmarks // 2], negatives)[:n_landmarks]))
+    forms = pa.array([[span, *_disguises(span)] for span in toxic])
+    halves = pa.array(sorted({half for span in toxic for half in _halves(span)} - {*toxic, ""}), pa.string())
     sizes, firsts = forms.value_lengths().to_numpy(), forms.offsets.to_numpy()[:-1]
-    features = np.pad(nystroem.features(pa.concat_arrays([forms.flatten(), clean])), ((0, 0), (0, 1)))
-    features[:, -1] = 1
+    features = nystroem.features(pa.concat_arrays([forms.flatten(), spans.take(negatives), halves]))
+    features = np.pad(features, ((0, 0), (0, 1)), constant_values=1)
     # A span with overwhelming evidence must clear a wider margin, so that it can condemn a text by itself.
-    goals = np.append(np.repeat(np.log(evidence.clip(1) / 6).clip(1, 2), sizes), -np.ones(len(clean)))
-    costs = _COST * np.append(np.repeat(evidence.clip(2, 16) / 4 / sizes, sizes), np.ones(len(clean)))
+    goals = np.repeat(np.log(evidence[positives] / 6).clip(1, 3), sizes)
+    goals = np.pad(goals, (0, len(negatives) + len(halves)), constant_values=-1)
+    costs = np.concatenate([np.repeat(strength[positives] / sizes, sizes), 2 * strength[negatives], [2] * len(halves)])
     costs[firsts] *= sizes
 
     weights, support, inverse = _squared_hinge_minimum(features, goals, costs)
@@ -133,6 +138,10 @@ def _disguises(span: str) -> list[str]:
     return [f"{span[:place]}0{span[place:]}" for place in range(1, len(span) + 1)]
 
 
+def _halves(span: str) -> tuple[str, str]:
+    return span[: len(span) // 2], span[len(span) // 2 :]
+
+
 def _squared_hinge_minimum(
     features: np.ndarray, goals: np.ndarray, costs: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
