@@ -14,7 +14,8 @@ LOOKALIKES = ["the same beginning, and a long one at that: " + word for word in
 
 
 def test_the_query_equals_its_statement(spark, corpus_dir):
-    assert_same_rows(queries.exact_copy_groups(spark, corpus_dir), run_statement(statements.EXACT_COPY_GROUPS, corpus_dir))
+    expected = run_statement(statements.EXACT_COPY_GROUPS, corpus_dir)
+    assert_same_rows(queries.exact_copy_groups(spark, corpus_dir), expected)
 
 
 @pytest.mark.parametrize(("keep", "choose"), [("smallest", min), ("largest", max)])

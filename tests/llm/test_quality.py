@@ -10,8 +10,8 @@ from wakelens.llm.quality import LabelModel, drop_low_quality, fit_quality, scor
 
 
 def junk(seed: int) -> str:
-    spoil = [lambda word: f"{word}$$$", lambda word: f"{word.upper()}!!", lambda word: f"{word} |", " {0} {0} {0}".format]
-    return " ".join(map(spoil[seed % 4], prose(seed).split()))
+    pattern = ["{0}$$$", "{1}!!", "{0} |", "{0} {0} {0}"][seed % 4]
+    return " ".join(pattern.format(word, word.upper()) for word in prose(seed).split())
 
 
 def test_expectation_maximisation_recovers_accuracies_and_beats_the_majority():

@@ -55,4 +55,5 @@ def test_few_or_no_candidates(spark):
 
 def test_quantising_rounds_down_and_leaves_out_unusable_embeddings(spark):
     rows = [[0.999, -0.001], None, [None], [1.0, math.nan], [math.inf], [-math.inf]]
-    assert quantise(frame(spark, "vec_id bigint, embedding array<float>", enumerate(rows))).collect() == [(0, [255, -1])]
+    embeddings = frame(spark, "vec_id bigint, embedding array<float>", enumerate(rows))
+    assert quantise(embeddings).collect() == [(0, [255, -1])]

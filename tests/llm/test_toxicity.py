@@ -70,7 +70,7 @@ def test_odd_documents_are_scored_and_only_toxic_ones_dropped(spark, model, odd_
     assert Counter(kept.collect()) == Counter(odd_docs.collect())
 
 
-@pytest.mark.parametrize("examples", [[], [("kind words", 0)], [("nitwit", 1)], [("", 1), (None, 0)], [("a", 0), ("a", 1)]])
+@pytest.mark.parametrize("examples", [[], [("hi", 0)], [("nitwit", 1)], [("", 1), (None, 0)], [("a", 0), ("a", 1)]])
 def test_without_usable_examples_nothing_is_toxic(spark, examples):
     assert fit_toxicity(frame(spark, EXAMPLES, examples)).scores(pa.array(["nitwit", ""])).to_numpy().max() < 0.1
 

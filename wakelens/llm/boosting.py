@@ -60,7 +60,9 @@ def _cuts(values: np.ndarray) -> np.ndarray:
     return np.unique(np.quantile(values, np.arange(_BINS - 1) / (_BINS - 1), method="lower"))
 
 
-def _grow(bins: list[np.ndarray], cuts: list[np.ndarray], slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> Tree:
+def _grow(
+    bins: list[np.ndarray], cuts: list[np.ndarray], slopes: np.ndarray, curvatures: np.ndarray, depth: int
+) -> Tree:
     leaves, tests = np.zeros(len(slopes), dtype=np.intp), []
     for level in range(depth):
         cells = [leaves * _BINS + row for row in bins]

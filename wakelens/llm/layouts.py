@@ -5,12 +5,14 @@ The extractor's features see structure and amounts of text but never words, so t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from random import Random
 
 from wakelens.llm.node_features import TOKENS, Cue
 
 MARK = "data-main"
 
+_MAIN, _OTHER = f'{MARK}="1"', f'{MARK}="0"'
 _NEUTRAL_NAMES = "box row col inner wrap wrapper container page layout grid block section c1 x7 has-sidebar".split()
 _CONTENT_NAMES = "content|main|post|entry-content|article-body|story|main-content|post text|articleBody".split("|")
 
@@ -20,68 +22,75 @@ def annotated_layouts(n_pages: int, seed: int = 0) -> list[str]:
     return [_Site(Random(f"{seed}/{number}")).page() for number in range(n_pages)]
 
 
+def _element(tag: str, content: str, *labels: str) -> str:
+    return f"<{' '.join([tag, *labels])}>{content}</{tag}>"
+
+
 class _Site:
-    """One site's habits: it marks parts by HTML5 tags, by class names, or hardly at all."""
+    """One site's habit: it marks its parts by HTML5 ``tags``, by class ``names``, or leaves them ``bare``."""
 
     def __init__(self, random: Random):
         self._random = random
-        self._habit = random.choices(["tags", "names", "bare"], [6, 4, 1])[0]
+        self._habit = random.choices(["tags", "names", "bare"], [5, 3, 3])[0]
 
     def page(self) -> str:
-        column = self._article() + self._some(0.3, self._links, self._comments, self._inset)
+        column = self._article() + self._some(0.3, self._links, self._comments, self._notice)
         if "<h1" in column and self._habit == "tags" and self._chance(0.15):
-            column = self._element("div", f'class="{self._random.choice(TOKENS[Cue.FURNITURE_TOKEN])}-layout"', column)
+            column = _element("div", column, f'class="{self._pick(*TOKENS[Cue.FURNITURE_TOKEN])}-layout"')
         if self._habit != "bare" and self._chance(0.4):
-            column = self._element("main", "", column) if self._habit == "tags" else self._named_content("", column)
+            column = _element("main", column) if self._habit == "tags" else self._named_content(column)
         middle = [self._wrapped(column), self._some(0.5, self._sidebar)]
         if self._habit == "tags":
-            middle += [self._element("div", "", self._remark()) for _ in range(2) if self._chance(0.2)]
+            middle += [_element("div", self._remark()) for _ in range(2) if self._chance(0.2)]
         self._random.shuffle(middle)
-        top = self._some(0.6, self._masthead, self._menu) + self._some(0.4, self._inset, self._inset)
-        body = self._wrapped(top + self._wrapped("".join(middle)) + self._some(0.6, self._inset, self._footer))
-        return f'<form id="page">{body}</form>' if self._habit != "tags" and self._chance(0.05) else body
+        top = self._some(0.6, self._masthead, self._menu) + self._some(0.4, self._notice, self._notice)
+        body = self._wrapped(top + self._wrapped("".join(middle)) + self._some(0.6, self._notice, self._footer))
+        return _element("form", body) if self._habit != "tags" and self._chance(0.05) else body
 
     def _article(self) -> str:
-        n_blocks = self._random.randint(4, 9) if self._habit == "bare" else self._random.choice([0, 0, 1, 2, 4, 7, 25])
+        headline = _element(self._pick("h1", "h1", "h1", "h2"), self._words(1, 12)) if self._chance(0.85) else ""
+        # Without any cue, only its bulk can mark an article.
+        unmarked = self._habit == "bare" and "<h1" not in headline
+        n_blocks = self._pick(6, 9, 14) if unmarked else self._pick(0, 0, 1, 2, 4, 7, 25)
         makers = [self._paragraph, self._subheading, self._listing, self._quote, self._loose_text, self._inset]
-        body = self._paragraph() + "".join(make() for make in self._random.choices(makers, [14, 2, 1, 1, 1, 2], k=n_blocks))
-        headline = self._element("h1", "", self._words(1, 12)) if self._chance(0.85) else ""
+        blocks = [self._paragraph, *self._random.choices(makers, [14, 2, 1, 1, 1, 2], k=n_blocks)]
+        body = "".join(make() for make in blocks)
+        if self._chance(0.1):
+            body = body.replace("<p>", "<div>").replace("<p ", "<div ").replace("</p>", "</div>")
         if self._habit == "bare":
-            return f'<div class="{self._random.choice(_NEUTRAL_NAMES)}" {MARK}="1">{headline}{body}</div>'
+            return self._box(headline + (self._box(body) if self._chance(0.2) else body), _MAIN)
         if self._chance(0.3):
-            body = self._named_content("", body) if self._chance(0.5) else self._element("section", "", body)
+            body = self._named_content(body) if self._chance(0.5) else _element("section", body)
         if self._chance(0.1):
-            headline = self._element("header" if self._habit == "tags" else "div", 'class="entry-header"', headline)
+            headline = self._pick(_element("header", headline), _element("div", headline, 'class="entry-header"'))
         content = headline + body + self._some(0.12, self._links, self._footer, self._comments, self._form)
         if self._habit == "tags":
-            return self._element(self._random.choice(["article", "article", "article", "main"]), f'{MARK}="1"', content)
-        if self._chance(0.25):
-            return self._element("div", f'class="{self._random.choice(_NEUTRAL_NAMES)}" {MARK}="1"', content)
-        return self._named_content(f'{MARK}="1"', content)
+            return _element(self._pick("article", "article", "article", "main"), content, _MAIN)
+        return self._box(content, _MAIN) if self._chance(0.25) else self._named_content(content, _MAIN)
 
     def _paragraph(self) -> str:
-        inline = self._random.choice(['<a href="/">{}</a>', '<span class="x7">{}</span>', '<a class="c1" href="/">{}</a>'])
+        inline = self._pick('<a href="/">{}</a>', '<span class="x7">{}</span>', '<a class="c1" href="/">{}</a>')
         tail = f" {inline.format(self._words(1, 5))} {self._words(1, 30)}" if self._chance(0.2) else ""
-        return self._element("p", "", self._words(*self._random.choice([(1, 8), (8, 90), (20, 90), (40, 900)])) + tail)
+        return _element("p", self._words(*self._pick((1, 8), (8, 90), (20, 90), (40, 900))) + tail)
 
     def _subheading(self) -> str:
-        return self._element(self._random.choice(["h2", "h3"]), "", self._words(1, 7))
+        return _element(self._pick("h2", "h3"), self._words(1, 7))
 
     def _listing(self) -> str:
         if self._chance(0.6):
-            return self._element("ul", "", self._repeat(2, 5, lambda: f"<li>{self._words(1, 20)}</li>"))
-        return self._element("table", "", self._repeat(1, 3, lambda: f"<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}"))
+            return _element("ul", self._repeat(2, 5, lambda: _element("li", self._words(1, 20))))
+        return _element("table", self._repeat(1, 3, lambda: f"<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}"))
 
     def _quote(self) -> str:
-        frame = self._random.choice(["<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<figure><figcaption>{}</figure>"])
+        frame = self._pick("<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<figure><figcaption>{}</figure>")
         return frame.format(self._words(3, 50))
 
     def _loose_text(self) -> str:
-        return self._random.choice(["{}<br>", "<div>{}</div>"]).format(self._words(2, 120))
+        return self._pick("{}<br>", "<div>{}</div>").format(self._words(2, 120))
 
     def _masthead(self) -> str:
-        name = self._random.choice(["<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>", "{}"]).format(self._words(1, 4))
-        content = name + self._some(0.3, lambda: f"<p>{self._words(3, 25)}</p>", self._menu, self._form)
+        name = self._pick("<h1>{}</h1>", '<a href="/">{}</a>', "<div>{}</div>", "{}").format(self._words(1, 4))
+        content = name + self._some(0.3, lambda: _element("p", self._words(3, 25)), self._menu, self._form)
         return self._furniture("header", Cue.HEADER_TOKEN, content)
 
     def _menu(self) -> str:
@@ -90,71 +99,85 @@ class _Site:
     def _links(self) -> str:
         return self._furniture("aside", Cue.FURNITURE_TOKEN, self._some(0.5, self._subheading) + self._link_list(9))
 
-    def _link_list(self, most_words: int) -> str:
-        outer, item = self._random.choice([("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<div>{}</div>")])
+    def _link_list(self, most_words: int = 2) -> str:
+        outer, item = self._pick(("<ul>{}</ul>", "<li>{}</li>"), ("{}", "{} | "), ("{}", "<div>{}</div>"))
         return outer.format(self._repeat(2, 7, lambda: item.format(f'<a href="/">{self._words(1, most_words)}</a>')))
 
     def _sidebar(self) -> str:
-        teaser = self._element("article" if self._habit == "tags" else "div", "", self._subheading() + self._remark())
-        return self._furniture("aside", Cue.FURNITURE_TOKEN, self._link_list(6) + self._some(0.4, self._remark, lambda: teaser))
+        content = self._link_list(6) + self._some(0.4, self._remark, self._teaser)
+        return self._furniture("aside", Cue.FURNITURE_TOKEN, content)
+
+    def _teaser(self) -> str:
+        return _element("article" if self._habit == "tags" else "div", self._subheading() + self._remark())
 
     def _footer(self) -> str:
-        return self._furniture("footer", Cue.FURNITURE_TOKEN, self._remark() + self._some(0.3, lambda: self._link_list(2)))
+        return self._furniture("footer", Cue.FURNITURE_TOKEN, self._remark() + self._some(0.3, self._link_list))
+
+    def _notice(self) -> str:
+        return self._box(self._remark(), _OTHER) if self._habit == "bare" and self._chance(0.8) else self._inset()
 
     def _inset(self) -> str:
         """An advert, a notice, a form or something hidden: anything that can stand between paragraphs."""
-        name = f'{self._random.choice(["class", "id"])}="{self._random.choice(TOKENS[Cue.FURNITURE_TOKEN])}"'
-        tag, label = self._random.choice([*[("div", name)] * 4, ("p", name), ("aside", ""), ("div", "hidden")])
+        name = f'{self._pick("class", "id")}="{self._pick(*TOKENS[Cue.FURNITURE_TOKEN])}"'
+        tag, label = self._pick(*[("div", name)] * 4, ("p", name), ("aside", ""), ("div", "hidden"))
         content = self._words(1, 40) if tag == "p" else self._remark()
-        return self._form() if self._chance(0.15) else self._element(tag, f'{label} {MARK}="0"', content)
+        return self._form() if self._chance(0.15) else _element(tag, content, label, _OTHER)
 
     def _form(self) -> str:
-        return f'<form {MARK}="0">{self._some(0.7, self._remark)}<input><button>{self._words(1, 2)}</button></form>'
+        return _element("form", self._some(0.7, self._remark) + _element("button", self._words(1, 2)), _OTHER)
 
     def _comments(self) -> str:
-        tag, name = self._random.choice(["div", "li", "article"]), self._random.choice(['class="comment"', ""])
-
-        def comment() -> str:
-            said = self._repeat(1, 2, self._paragraph)
-            return self._element(tag, f'{name} {MARK}="0"', self._named_content("", said) if self._chance(0.2) else said)
-
-        thread = self._repeat(1, 4, comment)
+        if self._habit == "bare":
+            thread = self._repeat(1, 5, lambda: self._box(self._comment()))
+            return self._box(self._some(0.5, self._subheading) + thread, _OTHER)
+        tag, name = self._pick("div", "li", "article"), self._pick('class="comment"', "")
+        thread = self._repeat(1, 4, lambda: _element(tag, self._comment(), name, _OTHER))
         if name and self._chance(0.3):
             return thread
-        label = f'id="{self._random.choice(TOKENS[Cue.COMMENT_TOKEN])}" {MARK}="0"'
-        return self._element("section", label, self._some(0.5, self._subheading) + thread)
+        label = f'id="{self._pick(*TOKENS[Cue.COMMENT_TOKEN])}"'
+        return _element("section", self._some(0.5, self._subheading) + thread, label, _OTHER)
+
+    def _comment(self) -> str:
+        author = self._pick("", "{}", '<a href="/">{}</a>', "<div>{}</div>").format(self._words(1, 4))
+        if self._habit == "bare":
+            return author + _element("p", self._words(4, 70))
+        said = self._repeat(1, 2, self._paragraph)
+        return author + (self._named_content(said) if self._chance(0.2) else said)
 
     def _remark(self) -> str:
-        words = self._words(2, 15 if self._habit == "bare" else 150)
-        return self._random.choice(["{}", "<p>{}</p>", '{} <a href="/">more</a>']).format(words)
+        words = self._words(2, 35 if self._habit == "bare" else 150)
+        return self._pick("{}", "<p>{}</p>", '{} <a href="/">more</a>').format(words)
 
     def _furniture(self, tag: str, cue: Cue, content: str) -> str:
-        if self._habit == "tags" and self._chance(0.8):
-            return self._element(tag, f'{MARK}="0"', content)
-        name = self._random.choice(_NEUTRAL_NAMES if self._habit == "bare" else TOKENS[cue])
-        return self._element("div", f'class="{name}" {MARK}="0"', content)
+        if self._habit == "bare":
+            return self._box(content, _OTHER)
+        if self._chance(0.8 if self._habit == "tags" else 0.2):
+            return _element(tag, content, _OTHER)
+        return _element("div", content, f'class="{self._pick(*TOKENS[cue])}"', _OTHER)
 
-    def _named_content(self, label: str, content: str) -> str:
-        return self._element("div", f'class="{self._random.choice(_CONTENT_NAMES)}" {label}', content)
+    def _named_content(self, content: str, *labels: str) -> str:
+        return _element("div", content, f'class="{self._pick(*_CONTENT_NAMES)}"', *labels)
+
+    def _box(self, content: str, *labels: str) -> str:
+        return _element("div", content, f'class="{self._pick(*_NEUTRAL_NAMES)}"', *labels)
 
     def _wrapped(self, content: str) -> str:
         while self._chance(0.3):
-            content = self._element("div", f'class="{self._random.choice(_NEUTRAL_NAMES)}"', content)
+            content = self._box(content)
         return content
 
-    def _some(self, chance: float, *makers) -> str:
+    def _some(self, chance: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in makers if self._chance(chance))
 
-    def _repeat(self, fewest: int, most: int, make) -> str:
+    def _repeat(self, fewest: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(fewest, most)))
 
     def _words(self, fewest: int, most: int) -> str:
         count = round(fewest * (most / fewest) ** self._random.random())
         return " ".join(["x" * self._random.randint(2, 8)] * count)
 
+    def _pick[T](self, *choices: T) -> T:
+        return self._random.choice(choices)
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
-
-    @staticmethod
-    def _element(tag: str, label: str, content: str) -> str:
-        return f"<{tag} {label}>{content}</{tag}>"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from enum import IntFlag, auto
 from functools import lru_cache
 from itertools import chain
@@ -104,12 +104,12 @@ class Forest:
         rows = chain(self._cue_features(), self._density_features(), self._sibling_features(), self._place_features())
         return np.array([row.astype(np.float32) for row in rows])
 
-    def _cue_features(self):
+    def _cue_features(self) -> Iterator[np.ndarray]:
         """Each cue on the node, and on the path from the root to it."""
         yield from (self._has(cue) for cue in Cue)
         yield from (self._path_sums(self._has(cue)) for cue in (*Cue, _FOR, _AGAINST, _DOUBTFUL) if cue != Cue.TEXT_RUN)
 
-    def _density_features(self):
+    def _density_features(self) -> Iterator[np.ndarray]:
         chars, nodes = self.subtree_sums(self.chars), self.ends - self._numbers
         link_density = self.subtree_sums(self._linked) / chars.clip(1)
         yield from (chars, nodes, chars / nodes, link_density, link_density[self.parents])
@@ -118,14 +118,14 @@ class Forest:
         unopposed = self.subtree_sums((self.chars - self._linked) * self._unopposed())
         yield from (unopposed / chars.clip(1), unopposed / unopposed[self.roots].clip(1))
 
-    def _sibling_features(self):
+    def _sibling_features(self) -> Iterator[np.ndarray]:
         chars, is_child = self.subtree_sums(self.chars), self._numbers != self.roots
         siblings = np.bincount(self.parents, is_child, len(chars))[self.parents]
         paragraphs = np.bincount(self.parents, self._has(Cue.PARAGRAPH), len(chars))[self.parents]
         yield from (siblings, paragraphs / siblings.clip(1), paragraphs[self.parents])
         yield from (chars[self.parents] / siblings.clip(1), chars / chars[self.parents].clip(1))
 
-    def _place_features(self):
+    def _place_features(self) -> Iterator[np.ndarray]:
         """Depth, and where the node lies relative to the page's article, headline and densest container."""
         unopposed = self._unopposed()
         yield from (self._path_sums(np.ones(len(unopposed))), unopposed)
@@ -134,14 +134,22 @@ class Forest:
             held, passed = self.subtree_sums(marks), np.cumsum(marks)
             elsewhere = (held[self.roots] > 0) & (held == 0) & (self._path_sums(marks) == 0)
             yield from (held > 0, held[self.roots] > 0, passed > passed[self.roots], elsewhere)
-        prose = (self.chars - self._linked) * unopposed
-        blocks = np.where(self._has(Cue.PARAGRAPH | Cue.HEADLINE | Cue.SUBHEADING), self.parents, self._numbers)
-        held = np.bincount(blocks[self.parents], prose, len(prose))
-        most = np.repeat(np.maximum.reduceat(held, self.bounds[:-1]), np.diff(self.bounds))
-        densest = (held == most) & (held > 0)
-        with_headline = np.bincount(self.parents, self._has(Cue.HEADLINE) & unopposed, len(prose)) > 0
-        yield from (self._path_sums(densest), self.subtree_sums(densest), self._path_sums(with_headline))
-        yield self._path_sums(self._has(_DOUBTFUL) & (self.subtree_sums(densest | self._has(Cue.ARTICLE_TAG)) == densest))
+        yield from self._container_features((self.chars - self._linked) * unopposed)
+
+    def _container_features(self, prose: np.ndarray) -> Iterator[np.ndarray]:
+        """A container is credited with the prose in its own blocks. The article's is usually the page's densest."""
+        is_block = self._has(Cue.PARAGRAPH | Cue.HEADLINE | Cue.SUBHEADING) | (self.ends - self._numbers == 2)
+        held = np.bincount(np.where(is_block, self.parents, self._numbers)[self.parents], prose, len(prose))
+        with_headline = np.bincount(self.parents, self._has(Cue.HEADLINE), len(prose)) > 0
+        densest, best_headed = self._best_of_page(held), self._best_of_page(with_headline * self.subtree_sums(prose))
+        for marks in (densest, best_headed):
+            inside, holds = self._path_sums(marks), self.subtree_sums(marks)
+            yield from (inside, holds, inside + holds > 0)
+        wraps_nothing = self.subtree_sums(densest | self._has(Cue.ARTICLE_TAG)) == densest
+        yield self._path_sums(self._has(_DOUBTFUL) & wraps_nothing)
+
+    def _best_of_page(self, values: np.ndarray) -> np.ndarray:
+        return (values > 0) & (values == np.repeat(np.maximum.reduceat(values, self.bounds[:-1]), np.diff(self.bounds)))
 
     def _has(self, cues: Cue) -> np.ndarray:
         return self._cues & int(cues) > 0
