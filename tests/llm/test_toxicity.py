@@ -52,7 +52,9 @@ def test_the_kernel_and_its_nystroem_features_follow_the_definition():
 
 
 @pytest.mark.parametrize(
-    "insult", ["NITWIT!", "Болван", "blockxhead", "scounndrel", "dumm7kopf", "n.i.t.w.i.t", "n i t w i t", "you,nitwit"]
+    "insult",
+    ["NITWIT!", "Болван", "blockxhead", "scounndrel", "dumm7kopf", "you,nitwit"]
+    + ["n.i.t.w.i.t", "n i t w i t", "N I T W I T!", "n - i - t - w - i - t", "Nit wit.", "scoun\ndrel"],
 )
 def test_disguised_insults_are_caught_in_long_texts(model, insult):
     assert model.scores(pa.array([f"{prose(5000, 3000)} {insult} {prose(5001)}"]))[0].as_py() >= THRESHOLD

@@ -16,14 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakelens.llm.span_machine import SpanMachine, fit_span_machine
+from wakelens.llm.spans import distinct_spans, spans_of, tokens_of
 from wakelens.llm.texts import Words, logistic, per_text, text_hash
 
 THRESHOLD = 0.7
 EXAMPLES_PER_CLASS = 2_000
 LANDMARKS = 512
 
-_SPAN_CHARS = 20
-_SPELLED_OUT_LETTERS = 3
 _WORST_SPANS = 3
 _LOWEST_MARGIN = -1.5
 _PRIOR = np.array([5.0, *[0.0] * _WORST_SPANS])
@@ -31,14 +30,18 @@ _PRIOR = np.array([5.0, *[0.0] * _WORST_SPANS])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine, and the logistic weights for a text's largest margins, the last being the intercept."""
+    """The machine, and the logistic weights for a text's largest margins, the last being the intercept.
+
+    ``gapped`` holds the pairs of words that are worth judging as one, because they could be an insult cut in two.
+    """
 
     machine: SpanMachine
     calibration: np.ndarray
+    gapped: tuple[str, ...] = ()
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        tokens = _tokens(texts)
-        spans = _spans(tokens.vocabulary)
+        tokens = tokens_of(texts, self.gapped)
+        spans = spans_of(tokens.vocabulary)
         of_tokens = spans.reduce(np.maximum, self.machine.margins(spans.vocabulary)[spans.codes], -np.inf)
         return pa.array(logistic(_largest_margins(tokens, of_tokens) @ self.calibration).round(9))
 
@@ -59,7 +62,7 @@ def fit_toxicity(examples: DataFrame, per_class: int = EXAMPLES_PER_CLASS, landm
     are ignored. Unless both classes occur, the model calls nothing toxic.
     """
     rows = examples.select("text", F.col("label").cast("int"), text_hash().alias("draw")).where("label IN (0, 1)")
-    bags = rows.select("label", "draw", per_text(examples.sparkSession, _distinct_spans, "string").alias("spans"))
+    bags = rows.select("label", "draw", per_text(examples.sparkSession, distinct_spans, "string").alias("spans"))
     sample = _per_class(bags.dropDuplicates(["label", "draw"]), F.col("draw"), per_class).toArrow()
     toxic = sample["label"].to_numpy() == 1
     return _train(Words.of(sample["spans"].combine_chunks().cast(pa.string())), toxic, landmarks)
@@ -84,49 +87,6 @@ def _per_class(rows: DataFrame, draw: Column, n_rows: int) -> DataFrame:
     return clean.unionByName(toxic)
 
 
-def _tokens(texts: pa.Array) -> Words:
-    """The words of the texts, and one more for each run of single characters, as in "d o l t"."""
-    words = Words.of(texts.cast(pa.string()))
-    singles = np.flatnonzero((pc.utf8_length(words.vocabulary).to_numpy() == 1)[words.codes])
-    starts = np.flatnonzero((np.diff(singles, prepend=-2) > 1) | np.isin(singles, words.bounds))
-    runs = pa.ListArray.from_arrays(np.append(starts, len(singles)), words.vocabulary.take(words.codes[singles]))
-    long_enough = runs.value_lengths().to_numpy() >= _SPELLED_OUT_LETTERS
-    places = singles[starts[long_enough]]
-    return Words(
-        pa.concat_arrays([words.vocabulary, pc.binary_join(runs.filter(long_enough), "")]),
-        np.insert(words.codes, places, len(words.vocabulary) + np.arange(len(places))),
-        words.bounds + np.searchsorted(places, words.bounds),
-    )
-
-
-def _spans(tokens: pa.Array) -> Words:
-    """The spans of each token in lower case. Most tokens are one span, with or without punctuation around it."""
-    bare = pc.ascii_trim(pc.utf8_lower(tokens), "!\"#$%&'()*,.:;?[]")
-    intricate = pc.or_(pc.invert(pc.utf8_is_alnum(bare)), pc.greater(pc.utf8_length(bare), _SPAN_CHARS))
-    parted = pc.replace_substring_regex(bare.filter(intricate), r"[^\pL\pM\pN]+", " ")
-    spelled = pa.array([" ".join(_windows(parts.split())) for parts in parted.to_pylist()], pa.string())
-    return Words.of(pc.replace_with_mask(bare, intricate, spelled))
-
-
-def _windows(parts: list[str]) -> list[str]:
-    """A token's parts and the parts pushed together; what is too long for a span is covered by overlapping ones."""
-    step = _SPAN_CHARS // 2
-    wholes = dict.fromkeys([*parts, "".join(parts)])
-    return [whole[at : at + _SPAN_CHARS] for whole in wholes for at in range(0, max(1, len(whole) - step), step)]
-
-
-def _distinct_spans(texts: pa.Array) -> pa.Array:
-    """Each text's distinct spans, sorted and joined by spaces."""
-    tokens = _tokens(texts)
-    spans = _spans(tokens.vocabulary)
-    order = pc.sort_indices(spans.vocabulary).to_numpy()
-    nested = pa.ListArray.from_arrays(spans.bounds, np.argsort(order)[spans.codes]).take(tokens.codes)
-    owners = np.repeat(tokens.owners.astype(np.int64), nested.value_lengths().to_numpy())
-    owners, ranks = np.divmod(np.unique(owners << 32 | nested.flatten().to_numpy(), return_counts=True)[0], 1 << 32)
-    bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-    return pc.binary_join(pa.ListArray.from_arrays(bounds, spans.vocabulary.take(order[ranks])), " ")
-
-
 def _largest_margins(texts: Words, margins: np.ndarray) -> np.ndarray:
     """A row per text: its largest different margins in falling order, then 1."""
     values, owners, columns = margins.round(6)[texts.codes], texts.owners, []
@@ -150,4 +110,12 @@ def _train(bags: Words, toxic: np.ndarray, landmarks: int) -> ToxicityModel:
     machine = fit_span_machine(bags, toxic, landmarks)
     if machine is None:
         return ToxicityModel(SpanMachine.constant(_LOWEST_MARGIN), _PRIOR)
-    return ToxicityModel(machine, _calibrate(_largest_margins(bags, machine.margins(bags.vocabulary)), toxic))
+    margins = machine.margins(bags.vocabulary)
+    return ToxicityModel(machine, _calibrate(_largest_margins(bags, margins), toxic), _gapped(bags.vocabulary, margins))
+
+
+def _gapped(spans: pa.Array, margins: np.ndarray) -> tuple[str, ...]:
+    """The ways of cutting a toxic span in two, except into two words that occur anyway and may meet by chance."""
+    cuts = [(span[:at], span[at:]) for span in spans.filter(margins > 0).to_pylist() for at in range(1, len(span))]
+    known = pc.is_in(pa.array([part for cut in cuts for part in cut], pa.string()), spans).to_pylist()
+    return tuple(" ".join(cut) for cut, first, second in zip(cuts, known[::2], known[1::2]) if not (first and second))
