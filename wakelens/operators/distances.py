@@ -11,15 +11,8 @@ from wakelens.functions.columns import ascending_nulls_last
 from wakelens.functions.geodesy import sum_km, summable_km
 from wakelens.functions.times import DAY_S, HOUR_S, period_start, utc_day
 from wakelens.operators.joins import join_on
-from wakelens.operators.legs import (
-    MAX_SPEED_KMH,
-    REPORT_ORDER,
-    bridge_hours,
-    sliced_report_legs,
-    summarise_hours,
-    timed_legs,
-)
-from wakelens.operators.ordering import with_place, with_running_sum
+from wakelens.operators.legs import MAX_SPEED_KMH, REPORT_ORDER, bridge_hours, point_legs, summarise_hours, timed_legs
+from wakelens.operators.ordering import range_slices, with_place, with_running_sum
 from wakelens.operators.positions import VESSEL, commonest, per_second
 from wakelens.scratch import materialise
 
@@ -123,8 +116,9 @@ def best_distance_within(
 
 def trace_routes(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Every distinct point of each track in order, jumps included, with the distance covered up to it."""
-    legs = sliced_report_legs(positions.select("mmsi", *REPORT_ORDER).distinct(), max_speed_kmh)
-    traced = with_running_sum(materialise(legs), VESSEL, ["seq"], "running_km", summable_km("km"))
+    legs = point_legs(positions.select("mmsi", *REPORT_ORDER).distinct(), max_speed_kmh)
+    legs = materialise(legs.select(F.col("reports_so_far").alias("seq"), "mmsi", *REPORT_ORDER, "km"))
+    traced = with_running_sum(range_slices(legs, VESSEL, ["seq"]), VESSEL, ["seq"], "running_km", summable_km("km"))
     return traced.select("seq", "mmsi", *REPORT_ORDER, "running_km")
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import SHORT_RANGE_KM, geodesic_km, sum_km, summable_km, with_short_km
 from wakelens.functions.packing import unpack_position
-from wakelens.functions.times import HOUR_S
-from wakelens.operators.ordering import SLICE, neighbour_parts, range_slices, with_sequence
+from wakelens.functions.times import HOUR_S, period_start
+from wakelens.operators.ordering import neighbour_parts
 from wakelens.operators.positions import VESSEL, per_second
 
 # The top speed of the fastest ferry in service; anything faster is a faulty position.
@@ -24,6 +24,8 @@ REPORT_ORDER = ("epoch_s", "lat", "lon")
 LEG_ENDS = ("prev_lat", "prev_lon", "lat", "lon")
 PREVIOUS_POINT = {f"prev_{name}": (name, -1) for name in REPORT_ORDER}
 
+_COPIES_PER_ARRAY = 65_536
+
 
 def measure_legs(pairs: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Measure and judge legs of any length, given their two ends."""
@@ -41,15 +43,49 @@ def measure_brief_legs(pairs: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, m
     return _judge(with_short_km(pairs, "raw_km", *LEG_ENDS), max_speed_kmh)
 
 
-def report_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
-    """The leg that ends at every single report, repeats included, numbered by ``seq`` within its vessel."""
-    return sliced_report_legs(positions, max_speed_kmh).drop(SLICE)
+def measure_mostly_short_legs(pairs: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """Like ``measure_legs``, but only the legs that span over half a degree leave the JVM."""
+    is_long = F.expr("coalesce(abs(lat - prev_lat) > 0.5 OR abs(lon - prev_lon) > 0.5, false)")
+    short = with_short_km(pairs.where(~is_long), "raw_km", *LEG_ENDS)
+    return _judge(short.unionByName(pairs.where(is_long).withColumn("raw_km", geodesic_km(*LEG_ENDS))), max_speed_kmh)
+
+
+def point_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """The leg that ends at each distinct point, the point's ``copies``, and its vessel's ``reports_so_far``.
+
+    Copies are counted before they are shuffled, and the window runs per vessel and hour. Each hour is led in by one
+    borrowed row: the last point before it, standing for all of the vessel's earlier reports.
+    """
+    points = positions.groupBy("mmsi", *REPORT_ORDER).agg(F.count("*").alias("copies"))
+    points = points.withColumn("hour_s", period_start("epoch_s", HOUR_S))
+    in_track = Window.partitionBy("mmsi").orderBy("hour_s")
+    lead_ins = (
+        points.groupBy("mmsi", "hour_s")
+        .agg(F.max(F.struct(*REPORT_ORDER)).alias("last"), F.sum("copies").alias("n"))
+        .withColumns({"before": F.lag("last").over(in_track), "copies": F.sum("n").over(in_track) - F.col("n")})
+        .where("before IS NOT NULL")
+        .select("mmsi", "before.*", "copies", "hour_s")
+    )
+    in_hour = Window.partitionBy("mmsi", "hour_s").orderBy(*REPORT_ORDER)
+    looked_up = {f"prev_{name}": F.lag(name).over(in_hour) for name in REPORT_ORDER}
+    looked_up["reports_so_far"] = F.sum("copies").over(in_hour.rowsBetween(Window.unboundedPreceding, 0))
+    rows = points.withColumn("own", F.lit(True)).unionByName(lead_ins.withColumn("own", F.lit(False)))
+    return measure_mostly_short_legs(rows.withColumns(looked_up).where("own").drop("own", "hour_s"), max_speed_kmh)
 
 
-def sliced_report_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
-    """``report_legs`` with its slice column, for callers that add running sums of their own."""
-    sliced = range_slices(positions.select("mmsi", *REPORT_ORDER), VESSEL, REPORT_ORDER)
-    return measure_legs(with_sequence(sliced, VESSEL, REPORT_ORDER), max_speed_kmh)
+def report_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
+    """The leg that ends at every single report, repeats included, numbered by ``seq`` within its vessel."""
+    of_a_repeat = {f"prev_{name}": name for name in REPORT_ORDER}
+    of_a_repeat |= {"dt_s": "0L", "raw_km": "0D", "speed_kmh": "NULL", "status": "'zero_dt'", "km": "0D"}
+    # Two steps keep the arrays small, however many copies there are.
+    return (
+        point_legs(positions, max_speed_kmh)
+        .withColumn("chunk", F.explode(F.expr(f"sequence(1L, copies, {_COPIES_PER_ARRAY})")))
+        .withColumn("copy", F.explode(F.expr(f"sequence(chunk, least(chunk + {_COPIES_PER_ARRAY - 1}, copies))")))
+        .withColumns({name: F.expr(f"if(copy = 1, {name}, {value})") for name, value in of_a_repeat.items()})
+        .withColumn("seq", F.expr("reports_so_far - copies + copy"))
+        .drop("reports_so_far", "copies", "chunk", "copy")
+    )
 
 
 def timed_legs(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, measure_jumps: bool = False) -> DataFrame:

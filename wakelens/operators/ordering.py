@@ -7,7 +7,7 @@ each slice meet in a second, small window that stitches the slices together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -71,43 +71,26 @@ def with_running_sum(
 ) -> DataFrame:
     """Add the sum of a non-null ``value`` up to each row of its group, to a result of ``range_slices``."""
     so_far = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    carried = _carry_over(sliced, keys, {"_carried": (F.sum, value)})
+    carried = _carry_over(sliced, keys, value)
     summed = join_on(sliced.withColumn(name, F.sum(value).over(so_far)), carried, [*keys, SLICE], "left")
     return summed.withColumn(name, F.col(name) + F.coalesce("_carried", F.lit(0))).drop("_carried")
 
 
-def with_sequence(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Number each group's rows as ``seq``, and add the previous row's non-null ``order`` columns as ``prev_*``."""
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    previous = {f"prev_{name}": F.lag(name).over(in_slice) for name in order}
-    numbered = sliced.withColumns({"seq": F.row_number().over(in_slice), **previous})
-
-    carried = _carry_over(sliced, keys, {"_rows": (F.sum, F.lit(1)), "_last": (F.max, F.struct(*order))})
-    stitched = {f"prev_{name}": F.coalesce(f"prev_{name}", f"_last.{name}") for name in order}
-    return (
-        join_on(numbered, carried, [*keys, SLICE], "left")
-        .withColumns({"seq": F.col("seq") + F.coalesce("_rows", F.lit(0)), **stitched})
-        .drop("_rows", "_last")
-    )
-
-
 def with_place(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
     """Number all rows from 1 in the given order, without moving them into one task."""
     return with_running_sum(range_slices(rows, [], order), [], order, name, F.lit(1)).drop(SLICE)
 
 
-def _carry_over(sliced: DataFrame, keys: Sequence[str], totals: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
-    """For each slice that continues a group, associative aggregates over all of the group's earlier slices.
+def _carry_over(sliced: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """For each slice that continues a group, the sum ``_carried`` over all of the group's earlier slices.
 
     Only the first group of a range can have begun in an earlier one. That makes at most one row per shuffle
     partition, which is safe to broadcast.
     """
-    slices = sliced.groupBy(*keys, SLICE).agg(*[total(value).alias(name) for name, (total, value) in totals.items()])
+    slices = sliced.groupBy(*keys, SLICE).agg(F.sum(value).alias("_carried"))
     # Without keys, all slices are one group; saying so outright spares a warning about this tiny window.
     earlier = Window.partitionBy(*keys, F.col(SLICE) >= 0).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = {name: total(name).over(earlier) for name, (total, _) in totals.items()}
-    continuing = slices.withColumns({**carried, "_earlier": F.count("*").over(earlier)}).where("_earlier > 0")
-    return F.broadcast(continuing.drop("_earlier"))
+    return F.broadcast(slices.withColumn("_carried", F.sum("_carried").over(earlier)).where("_carried IS NOT NULL"))
 
 
 def _shifted(name: str, offset: int, window: WindowSpec) -> Column:

@@ -11,7 +11,7 @@ from wakelens.functions.geodesy import sum_km
 from wakelens.functions.times import utc_day
 from wakelens.operators.distances import furthest_vessel
 from wakelens.operators.joins import join_on, lookup_table
-from wakelens.operators.legs import MAX_SPEED_KMH, report_legs, timed_legs
+from wakelens.operators.legs import MAX_SPEED_KMH, point_legs, timed_legs
 from wakelens.operators.ordering import range_slices, with_running_sum
 from wakelens.operators.positions import VESSEL, commonest
 from wakelens.scratch import materialise
@@ -24,12 +24,13 @@ _BANDS_PER_KMH = 64
 
 def audit_speed_gate(positions: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """Per vessel, the legs by verdict and the apparent distance beside the plausible one."""
-    verdicts = [F.count_if(F.col("status") == name).alias(f"{name}_legs") for name in ("ok", "zero_dt", "overspeed")]
+    verdicts = {name: F.count_if(F.col("status") == name) for name in ("ok", "zero_dt", "overspeed")}
+    verdicts["zero_dt"] += F.sum(F.col("copies") - 1)
     return (
-        report_legs(positions, max_speed_kmh)
+        point_legs(positions, max_speed_kmh)
         .groupBy("mmsi")
         .agg(
-            *verdicts,
+            *[count.alias(f"{name}_legs") for name, count in verdicts.items()],
             sum_km("raw_km").alias("raw_km"),
             sum_km("km").alias("total_km"),
             F.max("speed_kmh").alias("max_speed_kmh"),

@@ -17,6 +17,8 @@ from wakelens.functions.times import HOUR_S
 from wakelens.operators.legs import MAX_SPEED_KMH, fix_step_parts
 from wakelens.operators.positions import VESSEL, track_fixes
 
+_ENDS = ("start_lat", "start_lon", "end_lat", "end_lon")
+
 
 @dataclass(frozen=True)
 class StopRule:
@@ -33,7 +35,7 @@ class StopRule:
 def find_stops(positions: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
     """Where and for how long vessels lay still, and the distance that position jitter added meanwhile."""
     return (
-        _stretches(positions, rule, MAX_SPEED_KMH)
+        _stretches(fix_step_parts(track_fixes(positions)), rule)
         .where("still")
         .selectExpr(
             "mmsi", "start_s", "end_s", "steps + 1 AS fixes", "start_lat AS lat", "start_lon AS lon", "km AS jitter_km"
@@ -43,19 +45,23 @@ def find_stops(positions: DataFrame, rule: StopRule = StopRule()) -> DataFrame:
 
 def find_voyages(positions: DataFrame, rule: StopRule = StopRule(), max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
     """The stretches from one stop to the vessel's next, with both ends and the sailed and direct distance."""
+    voyages = voyages_of_steps(fix_step_parts(track_fixes(positions), max_speed_kmh), rule)
+    return voyages.withColumn("direct_km", geodesic_km(*_ENDS))
+
+
+def voyages_of_steps(step_parts: tuple[DataFrame, DataFrame], rule: StopRule = StopRule()) -> DataFrame:
+    """``find_voyages`` without the direct distance, from the two results of ``fix_step_parts``."""
     in_track = Window.partitionBy("mmsi").orderBy("start_s")
     between_stops = F.lag("still").over(in_track) & F.lead("still").over(in_track)
-    ends = ("start_lat", "start_lon", "end_lat", "end_lon")
     return (
-        _merge_runs(_stretches(positions, rule, max_speed_kmh), VESSEL)
+        _merge_runs(_stretches(step_parts, rule), VESSEL)
         .withColumn("between_stops", between_stops)
         .where("between_stops")
-        .selectExpr("mmsi", "start_s AS depart_s", "end_s AS arrive_s", "km AS sailed_km", "overspeed_steps", *ends)
-        .withColumn("direct_km", geodesic_km(*ends))
+        .selectExpr("mmsi", "start_s AS depart_s", "end_s AS arrive_s", "km AS sailed_km", "overspeed_steps", *_ENDS)
     )
 
 
-def _stretches(positions: DataFrame, rule: StopRule, max_speed_kmh: float) -> DataFrame:
+def _stretches(step_parts: tuple[DataFrame, DataFrame], rule: StopRule) -> DataFrame:
     """Cut tracks into stretches, of which those marked ``still`` are the stops."""
     inside, across = (
         steps.where("dt_s IS NOT NULL")
@@ -74,10 +80,14 @@ def _stretches(positions: DataFrame, rule: StopRule, max_speed_kmh: float) -> Da
             "bigint(status = 'overspeed') AS overspeed_steps",
             "km",
         )
-        for steps in fix_step_parts(track_fixes(positions), max_speed_kmh)
+        for steps in step_parts
     )
-    runs = _merge_runs(_merge_runs(inside, ["mmsi", "hour_s"]).unionByName(across), VESSEL)
-    return runs.withColumn("still", F.expr(f"still AND end_s - start_s >= {rule.min_duration_s}"))
+    # A brief pause with movement on both sides can never become a stop, so it need not leave its hour.
+    hour, long_enough = ["mmsi", "hour_s"], F.expr(f"end_s - start_s >= {rule.min_duration_s}")
+    in_hour = Window.partitionBy(*hour).orderBy("start_s")
+    at_edge = F.lag("still").over(in_hour).isNull() | F.lead("still").over(in_hour).isNull()
+    hourly = _merge_runs(_merge_runs(inside, hour).withColumn("still", F.col("still") & (long_enough | at_edge)), hour)
+    return _merge_runs(hourly.unionByName(across), VESSEL).withColumn("still", F.col("still") & long_enough)
 
 
 def _merge_runs(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
