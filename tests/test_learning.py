@@ -1,6 +1,7 @@
 """Models are judged on held-out data, and on made-up fleets whose truth is known."""
 
 import hashlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from tests import slow_images as slow
 from tests.building import MARCH_30, frame, positions, rasters, speckle, wander
 from tests.comparing import assert_same_rows, stated_result
-from wakelens.learning.anomalies import score_tracks
+from wakelens.learning.anomalies import UNSCORED, score_tracks
 from wakelens.learning.classifiers import evaluate, forest, predict_labels
 from wakelens.learning.forecast import forecast_positions
-from wakelens.learning.routes import common_routes
+from wakelens.learning.routes import account_for_voyages, common_routes
 from wakelens.learning.tones import cluster_by_tone
 from wakelens.queries import learning
+from wakelens.queries.inputs import read_positions
 
 EXAMPLES = "id bigint, size double, label string, held_out boolean"
 
@@ -107,14 +109,30 @@ def test_there_are_eight_clusters_or_one_per_distinct_profile(spark, n_profiles)
     assert sum(row.sq_distance > 1e-20 for row in found) == (2 if n_profiles > 8 else 0)
 
 
-def test_awkward_rows_all_get_a_prediction(spark, odd_dir):
-    reports = stated_result("valid_positions", odd_dir).to_pandas().dropna(subset="mmsi")
+def test_awkward_rows_all_get_their_label_and_a_prediction(spark, odd_dir):
+    statuses, types = defaultdict(list), defaultdict(Counter)
+    for row in read_positions(spark, odd_dir).dropna(subset="mmsi").collect():
+        statuses[row.mmsi, row.epoch_s // 3600 * 3600] += [] if row.nav_status is None else [row.nav_status]
+        types[row.mmsi].update({row.ship_type} - {None})
     hours = learning.fishing_activity_detection(spark, odd_dir).where("predicted IS NOT NULL")
-    assert_same_rows(hours.select("mmsi", "hour_start_s"), list(set(zip(reports.mmsi, reports.epoch_s // 3600 * 3600))))
+    fishing = [(*hour, 2 * said.count("Fishing") > len(said) if said else None) for hour, said in statuses.items()]
+    assert_same_rows(hours.select("mmsi", "hour_start_s", "label"), fishing)
     vessels = learning.ship_type_classifier(spark, odd_dir).where("predicted IS NOT NULL")
-    assert_same_rows(vessels.select("mmsi"), list(zip(set(reports.mmsi))))
-    assert learning.specimen_variety_classifier(spark, odd_dir).where("predicted IS NULL").isEmpty()
-    assert learning.track_anomaly_scores(spark, odd_dir).toPandas().score.between(0, 100).all()
+    commonest = [(mmsi, max(sorted(said), key=said.get, default=None)) for mmsi, said in types.items()]
+    assert_same_rows(vessels.select("mmsi", "label"), commonest)
+
+    grades = pq.read_table(f"{odd_dir}/specimen_labels.parquet").to_pandas().dropna().groupby("file_name").variety
+    agreed = {name: said.iloc[0] for name, said in grades if said.nunique() == 1}
+    specimens = learning.specimen_variety_classifier(spark, odd_dir).collect()
+    assert all(row.predicted and row.label == agreed.get(row.file_name) for row in specimens)
+
+
+def test_every_vessel_has_an_anomaly_score_or_a_reason_why_not(spark, odd_dir):
+    scores = learning.track_anomaly_scores(spark, odd_dir).collect()
+    fleet = stated_result("valid_positions", odd_dir)["mmsi"].unique().to_pylist()
+    assert Counter(row.mmsi for row in scores) == Counter(fleet)
+    assert all(0 <= row.score <= 100 if row.steps else (row.score, row.reason) == (None, UNSCORED) for row in scores)
+    assert "lone" in {row.mmsi for row in scores if not row.steps}
 
 
 def passage(number: int, *corners: tuple) -> list[tuple]:
@@ -136,6 +154,19 @@ def test_routes_differ_by_ports_direction_and_passage(spark):
     assert list(halfway.lon.abs()) == pytest.approx([180] * 3, abs=0.02)
 
 
+def test_long_voyages_are_clustered_and_all_others_accounted_for(spark):
+    def voyage(steps: int, step_s: int, lat: float, degrees: float) -> list[tuple]:
+        sailing = [(MARCH_30 + step_s * n, lat, degrees * n / steps) for n in range(steps + 1)]
+        return [(MARCH_30 - 1800, lat, 0), *sailing, (sailing[-1][0] + 1800, lat, degrees)]
+
+    fleet = {"a": voyage(61 * 24, 3600, 0, 90), "b": voyage(62 * 24, 3600, 0, 90), "once": voyage(9, 3600, 9, 1)}
+    fleet |= {"short": voyage(3, 600, 20, 0.02), "silent": voyage(1, 9000, 30, 1), "jump": voyage(1, 1, 40, 1)}
+    report = account_for_voyages(positions(spark, fleet)).collect()
+    counts = {row.status: row.voyages for row in report}
+    assert counts == {"on_route": 2, "rare_route": 1, "too_short": 2, "mostly_unseen": 1}
+    assert sorted(row.lon for row in report if row.route) == pytest.approx(np.linspace(0, 90, 9), abs=1e-4)
+
+
 def test_implausible_movement_under_the_speed_limit_scores_highest(spark):
     fleet = {f"ordinary {n}": wander(n, 200, 55, 12) for n in range(20)}
     fleet["zigzag"] = [(MARCH_30 + 60 * n, 55 + n % 2 * 0.003, 12) for n in range(5000)]

@@ -26,6 +26,7 @@ ASPECTS = {
     "turn": ("turn", (1, 3, 10, 30, 90, 150)),
     "speed_change": ("speed_change_kmh", (0.5, 1.5, 4, 10, 25)),
 }
+UNSCORED = "no_plausible_step"
 
 _AREA = ["cell_y", "cell_x"]
 _BIN = ["aspect", "bin"]
@@ -33,12 +34,14 @@ _VOTES_OF_THE_PRIOR = 3.0
 
 
 def score_tracks(positions: DataFrame, cells_per_degree: int = 2, steps_for_confidence: int = 20) -> DataFrame:
-    """One row per vessel with a plausible step: its surprise per aspect, a ``score`` and the main ``reason``.
+    """One row per vessel: its surprise per aspect, a ``score`` and the main ``reason``.
 
     Surprises are in bits per step above the median of the vessel's type. The score adds the positive ones, and
-    is shrunk toward 0 for tracks that are not much longer than ``steps_for_confidence``.
+    is shrunk toward 0 for tracks that are not much longer than ``steps_for_confidence``. A vessel without a
+    plausible step has null surprises, a null score and the reason ``UNSCORED``.
     """
-    counts = join_on(_count_bins(positions, cells_per_degree), commonest(positions, "ship_type"), VESSEL, "left")
+    fleet = materialise(commonest(positions, "ship_type", keep_undeclared=True))
+    counts = join_on(_count_bins(positions, cells_per_degree), fleet, VESSEL)
     vessels = materialise(_surprises(materialise(counts)))
     medians = [F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in ASPECTS]
     usual = lookup_table(vessels.groupBy("ship_type").agg(*medians))
@@ -46,14 +49,15 @@ def score_tracks(positions: DataFrame, cells_per_degree: int = 2, steps_for_conf
     excess = {name: F.coalesce(F.col(name) - F.col(f"usual_{name}"), F.lit(0.0)) for name in ASPECTS}
     total = sum(F.greatest(bits, F.lit(0.0)) for bits in excess.values())
     worst = F.greatest(*[F.struct(bits.alias("bits"), F.lit(name).alias("aspect")) for name, bits in excess.items()])
-    return join_on(vessels, usual, ["ship_type"]).select(
+    scored = join_on(vessels, usual, ["ship_type"]).select(
         "mmsi",
-        "ship_type",
         "steps",
         *[bits.alias(f"{name}_bits") for name, bits in excess.items()],
         (total * F.col("steps") / (F.col("steps") + steps_for_confidence)).alias("score"),
         F.when(total > 0, worst["aspect"]).alias("reason"),
     )
+    reason = F.when(F.col("steps").isNull(), UNSCORED).otherwise(F.col("reason"))
+    return join_on(fleet, scored, VESSEL, "left").withColumn("reason", reason).fillna({"steps": 0})
 
 
 def _count_bins(positions: DataFrame, cells_per_degree: int) -> DataFrame:

@@ -1,9 +1,10 @@
 """The common shipping routes, learned from voyages.
 
 Each voyage becomes a path of a few equally spaced waypoints between two ports. Paths through the same grid cells are
-merged into one shape, so the remaining work grows with the variety of shapes, not with the traffic. Every shape then
-joins the most travelled shape that it resembles. That takes no preset number of routes, and unlike chaining
-neighbours it cannot smear a fan of different trips into one route.
+merged into one shape, so the remaining work grows with the variety of shapes, not with the traffic. The most travelled
+shape through each sequence of coarse cells represents it, and every shape joins the best supported representative that
+it resembles. That takes no preset number of routes, and unlike chaining neighbours it cannot smear a fan of different
+trips into one route.
 """
 
 from __future__ import annotations
@@ -17,14 +18,16 @@ from wakelens.functions.geodesy import AXES, along_leg, summable_km, surface_poi
 from wakelens.functions.times import DAY_S, HOUR_S
 from wakelens.operators.anchorages import cluster_cells
 from wakelens.operators.grids import wrapping_cell
-from wakelens.operators.joins import join_on
+from wakelens.operators.joins import join_on, lookup_table
 from wakelens.operators.legs import fix_step_parts
 from wakelens.operators.ordering import with_place
 from wakelens.operators.positions import track_fixes
 from wakelens.operators.proximity import near_pairs
-from wakelens.operators.stops import find_voyages
+from wakelens.operators.stops import voyages_of_steps
 from wakelens.scratch import materialise
 
+ON_ROUTE = "on_route"
+
 _VOYAGE = ["mmsi", "depart_s", "arrive_s", "sailed_km"]
 _PORTS = ["origin_port", "destination_port"]
 _CELL = ["cell_y", "cell_x"]
@@ -41,7 +44,6 @@ class RouteRule:
 
     min_voyages: int = 2
     min_sailed_km: float = 5.0
-    max_voyage_days: int = 60
     max_unseen_share: float = 0.5
     legs: int = 8
     cells_per_degree: int = 32
@@ -55,17 +57,41 @@ def common_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFr
     A waypoint is the mean of where the voyages were after the same share of their length, and ``spread_km`` is their
     root-mean-square distance from it.
     """
+    return _describe_routes(materialise(assign_routes(positions, rule)))
+
+
+def account_for_voyages(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFrame:
+    """``common_routes`` with a ``status``, and one more row, without a route, for the voyages of each other status."""
     voyages = materialise(assign_routes(positions, rule))
-    routes = (
-        voyages.groupBy("route_id", *_PORTS)
-        .agg(
-            F.count("*").alias("voyages"),
-            F.count_distinct(F.struct("mmsi")).alias("vessels"),
-            F.percentile_approx("sailed_km", 0.5).alias("typical_km"),
-            F.percentile_approx(F.col("arrive_s") - F.col("depart_s"), 0.5).alias("typical_s"),
-        )
-        .where(F.col("voyages") >= rule.min_voyages)
+    others = _count_voyages(voyages.where(F.col("status") != ON_ROUTE), "status")
+    return _describe_routes(voyages).withColumn("status", F.lit(ON_ROUTE)).unionByName(others, allowMissingColumns=True)
+
+
+def assign_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFrame:
+    """Every voyage with a ``status``: ``on_route``, ``rare_route``, ``too_short`` or ``mostly_unseen``.
+
+    Voyages of the first two kinds have an Earth-centred ``path``, their two ports and a ``route_id``.
+    """
+    voyages = materialise(_voyage_paths(positions, rule))
+    cells = [cell for quarter in (1, 2, 3) for cell in _cell_at(quarter * rule.legs // 4, rule)]
+    traced = _with_ports(voyages.where("status IS NULL"), rule)
+    traced = materialise(traced.withColumn("shape", F.xxhash64(*_PORTS, *cells)))
+    routed = traced.drop("status").join(lookup_table(_routes_of_shapes(traced, rule)), "shape").drop("shape")
+    return routed.unionByName(voyages.where("status IS NOT NULL"), allowMissingColumns=True)
+
+
+def _count_voyages(voyages: DataFrame, *keys: str) -> DataFrame:
+    return voyages.groupBy(*keys).agg(
+        F.count("*").alias("voyages"),
+        F.count_distinct(F.struct("mmsi")).alias("vessels"),
+        F.percentile_approx("sailed_km", 0.5).alias("typical_km"),
+        F.percentile_approx(F.col("arrive_s") - F.col("depart_s"), 0.5).alias("typical_s"),
     )
+
+
+def _describe_routes(voyages: DataFrame) -> DataFrame:
+    voyages = voyages.where(F.col("status") == ON_ROUTE)
+    routes = _count_voyages(voyages, "route_id", *_PORTS)
     lat, lon = surface_point(*[F.avg(axis) for axis in AXES])
     paths = (
         voyages.select("route_id", F.inline("path"))
@@ -76,46 +102,48 @@ def common_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFr
     return numbered.join(paths, "route_id").select("route", *routes.columns[1:], *paths.columns[1:])
 
 
-def assign_routes(positions: DataFrame, rule: RouteRule = RouteRule()) -> DataFrame:
-    """Every voyage that the rule admits, with its Earth-centred ``path``, its two ports and a ``route_id``."""
-    voyages = _with_ports(materialise(_voyage_paths(positions, rule)), rule)
-    cells = [cell for quarter in (1, 2, 3) for cell in _cell_at(quarter * rule.legs // 4, rule)]
-    voyages = materialise(voyages.withColumn("shape", F.xxhash64(*_PORTS, *cells)))
-    return voyages.join(_routes_of_shapes(voyages, rule), "shape").select(*_VOYAGE, "path", *_PORTS, "route_id")
-
-
 def _voyage_paths(positions: DataFrame, rule: RouteRule) -> DataFrame:
-    """Voyages with a ``path`` of ``rule.legs + 1`` waypoints at equal sailed distances.
+    """Voyages with a ``path`` of ``rule.legs + 1`` waypoints at equal sailed distances, or a ``status`` to say why not.
 
-    Steps meet voyages by vessel and day. The window is over one voyage, which has at most one step per second of
-    ``rule.max_voyage_days``.
+    Steps meet voyages by vessel and day. Distances are summed within each day and carried from day to day, so no
+    window grows with the length of a voyage.
     """
-    voyage_days = (
-        find_voyages(positions)
-        .where(f"sailed_km >= {rule.min_sailed_km} AND arrive_s - depart_s <= {rule.max_voyage_days * DAY_S}")
-        .selectExpr(*_VOYAGE, f"explode(sequence(floor(depart_s / {DAY_S}), floor(arrive_s / {DAY_S}))) AS day")
-    )
-    steps = DataFrame.unionByName(*fix_step_parts(track_fixes(positions)))
-    steps = steps.withColumns({"day": F.floor(F.col("epoch_s") / DAY_S), "km": summable_km("km")}).where("km > 0")
+    steps = DataFrame.unionByName(*fix_step_parts(track_fixes(positions))).where("dt_s IS NOT NULL")
+    steps = materialise(steps.withColumns({"day": F.floor(F.col("epoch_s") / DAY_S), "km": summable_km("km")}))
+    voyages = voyages_of_steps((steps.where("prev_epoch_s >= hour_s"), steps.where("prev_epoch_s < hour_s")))
+    each_day = F.explode(F.expr(f"sequence(floor(depart_s / {DAY_S}), floor(arrive_s / {DAY_S}))"))
+    days = voyages.select(*_VOYAGE, each_day.alias("day"))
+    under_way = F.expr("epoch_s > depart_s AND epoch_s <= arrive_s")
 
     in_voyage = Window.partitionBy("mmsi", "depart_s")
-    progress = {
-        "covered_km": F.sum("km").over(in_voyage.orderBy("epoch_s")),
-        "unseen_km": F.sum(F.expr(f"if(dt_s > {HOUR_S}, km, 0D)")).over(in_voyage),
-    }
-    first = f"if(covered_km = km, 0, int((covered_km - km) / sailed_km * {rule.legs}) + 1)"
-    last = f"int(covered_km / sailed_km * {rule.legs})"
-    lat, lon = along_leg(F.expr(f"1 - (covered_km - waypoint * sailed_km / {rule.legs}) / km"))
+    too_short = (F.col("sailed_km") < rule.min_sailed_km) | (F.col("sailed_km") == 0)
+    unseen = F.sum("unseen_km").over(in_voyage) > rule.max_unseen_share * F.col("sailed_km")
+    days = materialise(
+        join_on(steps, days, ["mmsi", "day"], where=under_way)
+        .groupBy(*_VOYAGE, "day")
+        .agg(F.sum("km").alias("day_km"), F.sum(F.expr(f"if(dt_s > {HOUR_S}, km, 0D)")).alias("unseen_km"))
+        .withColumn("earlier_km", F.sum("day_km").over(in_voyage.orderBy("day")) - F.col("day_km"))
+        .withColumn("status", F.when(too_short, "too_short").when(unseen, "mostly_unseen"))
+    )
+    moves = steps.where("km > 0").drop("status")
+    moves = join_on(moves, days.where("status IS NULL"), ["mmsi", "day"], where=under_way)
+    excluded = days.where("status IS NOT NULL").select(*_VOYAGE, "status").distinct()
+    return _trace(moves, rule.legs).unionByName(excluded, allowMissingColumns=True)
+
+
+def _trace(moves: DataFrame, legs: int) -> DataFrame:
+    """Each step yields the waypoints that it passes. The margin keeps rounding from losing the last of them."""
+    in_day = Window.partitionBy("mmsi", "depart_s", "day").orderBy("epoch_s")
+    first = f"if(covered_km = km, 0, int((covered_km - km) / sailed_km * {legs} + 1e-9) + 1)"
+    last = f"int(covered_km / sailed_km * {legs} + 1e-9)"
+    lat, lon = along_leg(F.expr(f"1 - (covered_km - waypoint * sailed_km / {legs}) / km"))
     return (
-        join_on(steps, voyage_days, ["mmsi", "day"], where=F.expr("epoch_s > depart_s AND epoch_s <= arrive_s"))
-        .withColumns(progress)
-        .where(F.col("unseen_km") <= rule.max_unseen_share * F.col("sailed_km"))
+        moves.withColumn("covered_km", F.col("earlier_km") + F.sum("km").over(in_day))
         .withColumn("waypoint", F.explode(F.expr(f"if({first} <= {last}, sequence({first}, {last}), NULL)")))
         .withColumns({"lat": lat, "lon": lon})
         .transform(with_cartesian_km)
         .groupBy(*_VOYAGE)
         .agg(F.sort_array(F.collect_list(F.struct("waypoint", "lat", "lon", *AXES))).alias("path"))
-        .where(F.size("path") == rule.legs + 1)
     )
 
 
@@ -130,7 +158,10 @@ def _with_ports(voyages: DataFrame, rule: RouteRule) -> DataFrame:
 
 
 def _routes_of_shapes(voyages: DataFrame, rule: RouteRule) -> DataFrame:
-    """For each ``shape``, as ``route_id``, the shape resembling it that the most voyages resemble."""
+    """For each ``shape``, its ``status`` and as ``route_id`` the best supported representative that resembles it.
+
+    Coarse cells are about as wide as the tolerance, so geometry, not traffic, bounds the representatives near a shape.
+    """
     mean_path = [
         F.struct(*[F.expr(f"avg(path[{waypoint}].{axis}) AS {axis}") for axis in AXES])
         for waypoint in range(rule.legs + 1)
@@ -141,17 +172,28 @@ def _routes_of_shapes(voyages: DataFrame, rule: RouteRule) -> DataFrame:
         .withColumns({axis: F.col("path")[rule.legs // 2][axis] for axis in AXES})
     )
     narrowest, widest = rule.tolerance_km
-    tolerance_km = f"least(greatest(least(km_a, km_b) * {rule.tolerance_share}, {narrowest}), {widest})"
+
+    def tolerance_km(length_km: str) -> str:
+        return f"least(greatest({length_km} * {rule.tolerance_share}, {narrowest}), {widest})"
+
+    side_km = f"pow(2, floor(log2({tolerance_km('km')})))"
+    coarse = [f"floor(path[{quarter * rule.legs // 4}].{axis} / {side_km})" for quarter in (1, 2, 3) for axis in AXES]
+    representatives = (
+        shapes.groupBy(*_PORTS, *map(F.expr, [side_km, *coarse]))
+        .agg(F.max_by(F.struct(*shapes.columns), F.struct("n", "shape")).alias("busiest"))
+        .select("busiest.*", F.lit(1).alias("role"))
+    )
     apart_km = "array_max(zip_with(path_a, path_b, (a, b) -> hypot(a.x - b.x, hypot(a.y - b.y, a.z - b.z))))"
     alike = materialise(
-        near_pairs(shapes, shapes, _PORTS, "shape", widest)
-        .where(f"{apart_km} <= {tolerance_km}")
-        .selectExpr("stack(2, shape_a, shape_b, n_a, shape_b, shape_a, n_b) AS (shape, route_id, n)")
-        .unionByName(shapes.selectExpr("shape", "shape AS route_id", "n"))
+        near_pairs(shapes.withColumn("role", F.lit(0)), materialise(representatives), _PORTS, "role", widest)
+        .where(f"{apart_km} <= {tolerance_km('least(km_a, km_b)')}")
+        .selectExpr("shape_a AS shape", "shape_b AS route_id", "n_a AS n")
     )
     support = alike.groupBy("route_id").agg(F.sum("n").alias("support"))
-    best = F.max_by("route_id", F.struct("support", "route_id")).alias("route_id")
-    return alike.join(support, "route_id").groupBy("shape").agg(best)
+    best = alike.join(support, "route_id").groupBy("shape").agg(F.max(F.struct("support", "route_id")).alias("best"))
+    chosen = shapes.join(best, "shape", "left").selectExpr("shape", "n", "coalesce(best.route_id, shape) AS route_id")
+    status = F.when(F.sum("n") >= rule.min_voyages, ON_ROUTE).otherwise("rare_route").alias("status")
+    return chosen.drop("n").join(chosen.groupBy("route_id").agg(status), "route_id")
 
 
 def _cell_at(waypoint: int, rule: RouteRule) -> list[Column]:

@@ -68,7 +68,10 @@ def track_fixes(positions: DataFrame) -> DataFrame:
     return seconds.select("mmsi", "hour_s", "epoch_s", "lat", "lon")
 
 
-def commonest(positions: DataFrame, field: str) -> DataFrame:
-    """Each vessel's most frequent non-null value of a declared field, ties to the smallest. Others get no row."""
-    counts = positions.where(F.col(field).isNotNull()).groupBy("mmsi", field).count()
-    return counts.groupBy("mmsi").agg(F.min_by(field, F.struct(-F.col("count"), field)).alias(field))
+def commonest(positions: DataFrame, field: str, keep_undeclared: bool = False) -> DataFrame:
+    """Each vessel's most frequent non-null value of a declared field, ties to the smallest.
+
+    A vessel without one gets null if ``keep_undeclared``, and else no row.
+    """
+    counts = (positions if keep_undeclared else positions.dropna(subset=field)).groupBy("mmsi", field).count()
+    return counts.groupBy("mmsi").agg(F.min_by(field, F.struct(F.isnull(field), -F.col("count"), field)).alias(field))

@@ -39,8 +39,8 @@ def position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes that were sailed more than once, each as the waypoints of its typical path."""
-    return routes.common_routes(read_positions(spark, data_dir))
+    """The routes sailed more than once, as the waypoints of typical paths, and counts of all other voyages."""
+    return routes.account_for_voyages(read_positions(spark, data_dir))
 
 
 def track_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
