@@ -1,9 +1,12 @@
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import MARCH_30, positions, wander
-from wakelens.kernels.ellipsoid import geodesic_km
+from wakelens.kernels import transmitters
+from wakelens.kernels.ellipsoid import cartesian_km, geodesic_km
 from wakelens.operators.identities import assign_tracks, split_shared_identifiers
 from wakelens.queries.inputs import read_positions
 
@@ -21,9 +24,9 @@ def length_km(track: list[tuple]) -> float:
     return geodesic_km(lat[:-1], lon[:-1], lat[1:], lon[1:]).sum()
 
 
-def test_tracks_are_recovered_across_region_and_block_cuts(spark, many_partitions):
+def test_tracks_are_recovered_across_region_and_period_cuts(spark, many_partitions):
     mixed = positions(spark, {None: [fix for track in TRANSMITTERS for fix in track]})
-    found = assign_tracks(mixed, points_per_block=150).sort("epoch_s").toPandas().groupby("track_id")
+    found = assign_tracks(mixed, period_s=2400).sort("epoch_s").toPandas().groupby("track_id")
     recovered = [list(rows[["epoch_s", "lat", "lon"]].itertuples(index=False, name=None)) for _, rows in found]
     assert sorted(recovered) == sorted(TRANSMITTERS)
 
@@ -48,3 +51,21 @@ def test_a_whole_fleet_under_one_identifier_is_told_apart(spark, data_root):
     assert len(rows) == fleet.count() and continues.mean() > 0.9
     assert (rows.mmsi == rows.mmsi.shift())[continues].mean() > 0.99
     assert (rows.km / rows.epoch_s.diff() * 3600)[continues].between(0, 107.001).all()
+
+    # A spike is rightly a piece of one point, and a silence of over an hour may rightly begin a new piece.
+    ships = rows[(rows.mmsi != "799999999") & ~rows.mmsi.isin(rows.mmsi[rows.mobile_type == "Aircraft"])]
+    pieces = (ships.groupby(["mmsi", "track_id"]).size() > 1).groupby("mmsi").sum()
+    spells = ships.sort_values("epoch_s").groupby("mmsi").epoch_s.agg(lambda times: 1 + (times.diff() > 3600).sum())
+    assert pieces.sum() <= 2 * spells.sum()
+
+
+def test_four_times_the_transmitters_take_about_four_times_as_long():
+    def seconds_to_follow(n_transmitters: int) -> float:
+        berths = np.random.default_rng(0).uniform(0, 0.8, (n_transmitters, 2)) + [55, 12]
+        fixes = [(at - n + n % 60, *point) for n, berth in enumerate(berths) for at, *point in wander(n, 20, *berth)]
+        epoch_s, lat, lon = np.array(sorted(fixes)).T
+        started = time.process_time()
+        transmitters.follow_transmitters(epoch_s.astype(int), cartesian_km(lat, lon), np.array([0]), 900, 107)
+        return time.process_time() - started
+
+    assert seconds_to_follow(1600) < 6 * seconds_to_follow(400)

@@ -15,7 +15,7 @@ from wakelens.kernels.tracks import essential_fixes
 from wakelens.operators.distances import longest_routes, vessel_totals
 from wakelens.operators.encounters import close_encounters
 from wakelens.operators.grids import estimate_vessels_per_cell
-from wakelens.operators.legs import judge_supplied_legs
+from wakelens.operators.legs import judge_supplied_legs, report_legs
 from wakelens.operators.positions import parse_times, valid_positions
 from wakelens.operators.repair import repair_tracks
 from wakelens.operators.reshaping import simplify_tracks
@@ -70,6 +70,12 @@ def test_totals_follow_the_plausibility_rules(spark):
     assert_same_rows(totals.select("mmsi", "total_km"), [(name, total) for name, (_, total) in cases.items()])
 
 
+def test_every_one_of_a_flood_of_copies_gets_its_own_leg(spark):
+    flood = spark.range(140_000).selectExpr("'1' mmsi", "least(id, 1) * 7200 epoch_s", "0F lat", "float(sign(id)) lon")
+    legs = report_legs(flood).groupBy("status").agg(F.count_distinct("seq"), F.max("seq"), F.sum("km"))
+    assert_same_rows(legs, [("first", 1, 1, 0), ("ok", 1, 2, DEGREE), ("zero_dt", 139_998, 140_000, 0)])
+
+
 def test_an_out_of_range_report_is_bridged(spark):
     reports = [(f"04/05/2024 0{hour}:00:00", "1", lat, lon) for hour, lat, lon in [(0, 0, 0), (1, 91, 0), (2, 0, 1)]]
     assert_same_rows(longest_routes(valid_positions(frame(spark, REPORTS, reports))), [("1", DEGREE)])
@@ -120,15 +126,15 @@ def douglas_peucker_size(track: list[tuple]) -> int:
     return douglas_peucker_size(track[: split + 1]) + douglas_peucker_size(track[split:]) - 1
 
 
-@pytest.mark.parametrize(("fixes_per_block", "allowance"), [(100_000, 1), (200, 1.25)])
-def test_simplification_keeps_few_fixes_and_misses_none(spark, fixes_per_block, allowance):
+@pytest.mark.parametrize(("period_s", "allowance"), [(7 * 86400, 1), (200 * 60, 1.25)])
+def test_simplification_keeps_few_fixes_and_misses_none(spark, period_s, allowance):
     tracks = {
         "date line": wander(1, 600, 60, 179.95, spike_share=0.01),
         None: wander(2, 600, 88, 0),
         "moored": [(at, 55, 12) for at in range(0, 9000, 100)],
         "lone": [(0, 1, 1)],
     }
-    thinned = simplify_tracks(positions(spark, tracks), fixes_per_block=fixes_per_block).sort("epoch_s").collect()
+    thinned = simplify_tracks(positions(spark, tracks), period_s=period_s).sort("epoch_s").collect()
     for mmsi, track in tracks.items():
         rows = [row for row in thinned if row.mmsi == mmsi]
         kept = [index for index, row in enumerate(rows) if row.kept]
@@ -137,6 +143,14 @@ def test_simplification_keeps_few_fixes_and_misses_none(spark, fixes_per_block,
     assert sum(row.kept for row in thinned) <= allowance * sum(map(douglas_peucker_size, tracks.values()))
 
 
+@pytest.mark.parametrize(("swing", "fixes_per_swing"), [(0.002, 3), (0.05, 11), (0.001, 7)])
+def test_simplification_stays_close_to_douglas_peucker_at_any_depth(swing, fixes_per_swing):
+    steps = np.arange(120 * fixes_per_swing)
+    lat = 55 + swing * np.cos(steps * np.pi / fixes_per_swing) * (2 - steps / len(steps))
+    kept = essential_fixes(steps, lat, 12 + 0 * steps, np.array([0]), 0.1)
+    assert 100 < kept.sum() <= 1.2 * douglas_peucker_size([(at, north, 12) for at, north in zip(steps, lat)])
+
+
 def test_simplifying_a_long_zigzag_does_not_take_quadratic_time():
     steps = np.arange(60_000)
     assert essential_fixes(steps, 55 + steps % 2, 12 + 0 * steps, np.array([0]), 0.1).all()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
 from wakelens.kernels.ellipsoid import cartesian_km, geodesic_km
 
-_GREEDY_SPLITS = 24
+_FIRST_LOOK_AHEAD = 64
+# Peaks of error within this share of a span's highest count as tied with it.
+_TIE_SHARE = 0.001
 
 
 def reachable_fixes(
@@ -16,24 +16,32 @@ def reachable_fixes(
 ) -> np.ndarray:
     """Keep each track's first fix, and every later one that the last kept fix can reach at ``max_speed_kmh``."""
     points, km_per_s = cartesian_km(lat, lon), max_speed_kmh / 3600
-    times, (x, y, z), track_ends = epoch_s.tolist(), points.T.tolist(), {*starts.tolist(), len(epoch_s)}
 
-    def reaches(anchor: int, row: int) -> bool:
-        reach = (times[row] - times[anchor]) * km_per_s
-        chord = math.hypot(x[row] - x[anchor], y[row] - y[anchor], z[row] - z[anchor])
-        if chord > reach or _longest_geodesic(chord) <= reach:
-            return chord <= reach
-        return geodesic_km(lat[[anchor]], lon[[anchor]], lat[[row]], lon[[row]])[0] <= reach
+    def next_reachable(anchor: int, end: int) -> int:
+        """Search ahead in chunks of doubling size. Only where the chord leaves doubt is the geodesic solved."""
+        start, size = anchor + 1, _FIRST_LOOK_AHEAD
+        while start < end:
+            rows = np.arange(start, min(start + size, end))
+            reach = (epoch_s[rows] - epoch_s[anchor]) * km_per_s
+            chord = np.linalg.norm(points[rows] - points[anchor], axis=1)
+            reached = _longest_geodesic(chord) <= reach
+            if (unsure := (chord <= reach) & ~np.maximum.accumulate(reached)).any():
+                origins, goals = np.full(unsure.sum(), anchor), rows[unsure]
+                reached[unsure] = geodesic_km(lat[origins], lon[origins], lat[goals], lon[goals]) <= reach[unsure]
+            if reached.any():
+                return start + int(reached.argmax())
+            start, size = start + size, 2 * size
+        return end
 
     # Only a fix that its predecessor might not reach can begin a run of dropped ones.
-    doubtful = _longest_geodesic(np.linalg.norm(np.diff(points, axis=0), axis=1)) > np.diff(epoch_s) * km_per_s
-    kept, row = np.ones(len(epoch_s), dtype=bool), 0
-    for anchor in np.flatnonzero(doubtful).tolist():
-        if anchor >= row:
-            row = anchor + 1
-            while row not in track_ends and not reaches(anchor, row):
-                row += 1
-            kept[anchor + 1 : row] = False
+    steps_km = _longest_geodesic(np.linalg.norm(np.diff(points, axis=0), axis=1))
+    anchors = np.flatnonzero(steps_km > np.diff(epoch_s) * km_per_s)
+    track_ends = np.append(starts, len(epoch_s))[np.searchsorted(starts, anchors, side="right")]
+    kept, place = np.ones(len(epoch_s), dtype=bool), 0
+    while place < len(anchors):
+        resumed = next_reachable(anchors[place], track_ends[place])
+        kept[anchors[place] + 1 : resumed] = False
+        place = np.searchsorted(anchors, resumed)
     return kept
 
 
@@ -42,14 +50,14 @@ def essential_fixes(
 ) -> np.ndarray:
     """Douglas-Peucker thinning with time-synchronised error, splitting all open spans of all tracks at once.
 
-    On a zigzag the worst fix is always next to an end, which would take quadratic time. Spans that are still open
-    after ``_GREEDY_SPLITS`` splits are therefore split at the offending fix nearest to their middle.
+    A span is split at its worst fix. Of several about equally high peaks the most central is taken, since on a
+    zigzag the very worst is always next to an end, which would take quadratic time.
     """
     lat, lon = lat.astype(np.float64), lon.astype(np.float64)
     points = cartesian_km(lat, lon)
     kept = np.zeros(len(epoch_s), dtype=bool)
     kept[starts] = kept[starts - 1] = True
-    rows, depth = np.flatnonzero(~kept), 0
+    rows = np.flatnonzero(~kept)
     while len(rows):
         anchors = np.flatnonzero(kept)
         span = np.searchsorted(anchors, rows)
@@ -60,12 +68,14 @@ def essential_fixes(
         chord = np.linalg.norm(expected - points[rows], axis=1)
         offends = _longest_geodesic(chord) > tolerance_km
 
-        merit = offends * (chord if depth < _GREEDY_SPLITS else np.minimum(rows - before, after - rows))
-        best = np.zeros(len(anchors), dtype=merit.dtype)
+        worst, best = np.zeros(len(anchors)), np.zeros(len(anchors), dtype=int)
+        np.maximum.at(worst, span, chord)
+        needed = np.maximum(np.roll(chord, 1), np.roll(chord, -1)).clip((1 - _TIE_SHARE) * worst[span], worst[span])
+        merit = (offends & (chord >= needed)) * np.minimum(rows - before, after - rows)
         np.maximum.at(best, span, merit)
         candidates = np.flatnonzero(offends & (merit == best[span]))
         kept[rows[candidates[np.diff(span[candidates], prepend=0) > 0]]] = True
-        rows, depth = rows[(best[span] > 0) & ~kept[rows]], depth + 1
+        rows = rows[(best[span] > 0) & ~kept[rows]]
     return kept
 
 

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from itertools import groupby, pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -20,6 +18,9 @@ UNKNOWN_DRIFT_KMH = 14.0
 MAX_FOLLOWING_MISS = 2.0
 MAX_JOINING_MISS = 8.0
 
+# More than the Earth's diameter: pieces laid out this far apart along a line cannot meet.
+_PIECE_SPACING_KM = 20_000
+
 
 def follow_transmitters(
     epoch_s: np.ndarray, points: np.ndarray, starts: np.ndarray, max_gap_s: int, max_speed_kmh: float
@@ -27,44 +28,58 @@ def follow_transmitters(
     """For interleaved Earth-centred points, the row that each one continues; a new track's first row gets itself.
 
     A point joins the open track that could have reached it and under whose course and speed it is most likely.
+    ``starts`` divides the rows into independent pieces, each in time order. All pieces advance together, one
+    reported second per step. A track is compared only with the points in a narrow band around where it is
+    expected, so the work grows with the number of transmitters and not with its square.
     """
-    previous, times = np.arange(len(epoch_s)), epoch_s.tolist()
-    for start, end in pairwise([*starts.tolist(), len(times)]):
-        heads: dict[int, _Head] = {}
-        for time, rows in groupby(range(start, end), times.__getitem__):
-            heads = {row: head for row, head in heads.items() if time - head.time <= max_gap_s}
-            arrived = {}
-            for row in rows:
-                point = points[row].tolist()
-                continued = _likeliest(heads, time, point, max_speed_kmh)
-                if continued is None:
-                    arrived[row] = _Head(time, point, [0.0, 0.0, 0.0], UNKNOWN_DRIFT_KMH)
-                else:
-                    previous[row], arrived[row] = continued, heads.pop(continued).moved_to(time, point)
-            heads |= arrived
+    piece = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(epoch_s)))
+    ticks = np.cumsum(np.diff(epoch_s, prepend=0) != 0)
+    step = ticks - ticks[starts][piece]
+    # Bands run across the axis that is most nearly level in the piece's region.
+    axis = np.abs(points[starts]).argmin(axis=1)[piece]
+    along = piece * _PIECE_SPACING_KM + points[np.arange(len(points)), axis]
+
+    previous, heads = np.arange(len(epoch_s)), np.zeros(0, dtype=int)
+    velocity, drift_kmh = np.zeros_like(points), np.full(len(points), UNKNOWN_DRIFT_KMH)
+    for rows in np.split(np.lexsort((along, step)), np.cumsum(np.bincount(step))[:-1]):
+        now = np.full(len(starts), np.inf)
+        now[piece[rows]] = epoch_s[rows]
+        silence_s = now[piece[heads]] - epoch_s[heads]
+        heads, hours = heads[silence_s <= max_gap_s], silence_s[silence_s <= max_gap_s] / 3600
+        spread = JITTER_KM + drift_kmh[heads] * hours
+        expected = along[heads] + velocity[heads, axis[heads]] * hours
+        which, place = _within_bands(along[rows], expected, MAX_FOLLOWING_MISS * spread)
+
+        head, row, hours, spread = heads[which], rows[place], hours[which], spread[which]
+        pace = (points[row] - points[head]) / hours[:, None]
+        speed_kmh, miss = _lengths(pace), _lengths(pace - velocity[head]) * hours / spread
+        possible = np.flatnonzero((speed_kmh <= max_speed_kmh) & (miss <= MAX_FOLLOWING_MISS))
+        for pairs in _greedy_matches(possible[np.argsort((spread * (1 + (4 * miss) ** 2))[possible])], head, row):
+            previous[row[pairs]], velocity[row[pairs]] = head[pairs], pace[pairs]
+            drift_kmh[row[pairs]] = DRIFT_KMH + DRIFT_SHARE_OF_SPEED * speed_kmh[pairs]
+            heads[which[pairs]] = -1
+        heads = np.concatenate([heads[heads >= 0], rows])
     return previous
 
 
-class _Head(NamedTuple):
-    """The newest point of an open track."""
+def _within_bands(ordered: np.ndarray, centres: np.ndarray, reaches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of a band and a place in ``ordered`` whose value lies in the band."""
+    first = np.searchsorted(ordered, centres - reaches)
+    counts = np.searchsorted(ordered, centres + reaches) - first
+    bands = np.repeat(np.arange(len(centres)), counts)
+    return bands, first[bands] + np.arange(len(bands)) - np.searchsorted(bands, bands)
 
-    time: int
-    point: list[float]
-    velocity_kmh: list[float]
-    drift_kmh: float
 
-    def moved_to(self, time: int, point: list[float]) -> _Head:
-        velocity = [(to - at) * 3600 / (time - self.time) for at, to in zip(self.point, point)]
-        return _Head(time, point, velocity, DRIFT_KMH + DRIFT_SHARE_OF_SPEED * math.hypot(*velocity))
+def _greedy_matches(ranked: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[np.ndarray]:
+    """Of pairs ranked best first, take those that are the best for both their ends, until none is left free."""
+    while len(ranked):
+        best_left, best_right = (np.unique(ends[ranked], return_index=True)[1] for ends in (left, right))
+        taken = ranked[np.intersect1d(best_left, best_right, assume_unique=True)]
+        yield taken
+        if len(taken) == len(ranked):
+            break
+        ranked = ranked[~np.isin(left[ranked], left[taken]) & ~np.isin(right[ranked], right[taken])]
 
 
-def _likeliest(heads: dict[int, _Head], time: int, point: list[float], max_speed_kmh: float) -> int | None:
-    best_row, best_cost = None, math.inf
-    for row, (last_time, last_point, velocity, drift_kmh) in heads.items():
-        hours = (time - last_time) / 3600
-        if math.dist(point, last_point) <= max_speed_kmh * hours:
-            spread = JITTER_KM + drift_kmh * hours
-            miss = math.dist(point, [at + rate * hours for at, rate in zip(last_point, velocity)]) / spread
-            if miss <= MAX_FOLLOWING_MISS and (cost := spread * (1 + (4 * miss) ** 2)) < best_cost:
-                best_row, best_cost = row, cost
-    return best_row
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))

@@ -1,12 +1,14 @@
 """Untangling an identifier that several transmitters share, such as a factory default.
 
-Such an identifier is the largest key of a feed, so it is never followed as a whole. Its points are cut by region and
-time, each piece is sorted into tracklets by dead reckoning, tracklets are joined end to start across the cuts, and
-the connected chains are the tracks.
+Such an identifier is the largest key of a feed, so it is never followed as a whole. Its points are cut by fixed regions
+and periods, each piece is sorted into tracklets by dead reckoning, tracklets are joined end to start across cuts and
+silences, and the connected chains are the tracks.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import AXES, flat_km, sum_km, with_cartesian_km, with_short_km
 from wakelens.functions.packing import unpack_position
-from wakelens.functions.times import HOUR_S, MINUTE_S, period_start
+from wakelens.functions.times import DAY_S, HOUR_S, period_start
 from wakelens.kernels import transmitters
 from wakelens.kernels.ellipsoid import geodesic_km
 from wakelens.kernels.graphs import smallest_connected
-from wakelens.operators.batches import ROWS_PER_BLOCK, arrays, map_sorted_groups, with_blocks
+from wakelens.operators.batches import arrays, map_sorted_groups
 from wakelens.operators.components import with_components
 from wakelens.operators.joins import join_on, lookup_table
 from wakelens.operators.legs import MAX_SPEED_KMH, REPORT_ORDER
@@ -28,6 +30,9 @@ from wakelens.operators.proximity import near_pairs
 from wakelens.scratch import materialise
 
 MAX_GAP_S = 900
+# Searches for joints as (longest silence in s, furthest move in km). Each sees only the ends that are still free, so
+# the fine grid of the first settles nearly all. The last finds a transmitter that is switched on again at its berth.
+JOINT_SEARCHES = ((MAX_GAP_S, 3.0), (HOUR_S, 30.0), (3 * DAY_S, 0.05))
 
 _FAR_APART_KM = 1
 _DETOUR_SHARE = 0.75
@@ -70,26 +75,23 @@ def shared_identifiers(
 
 
 def assign_tracks(
-    positions: DataFrame,
-    max_gap_s: int = MAX_GAP_S,
-    max_speed_kmh: float = MAX_SPEED_KMH,
-    points_per_block: int = ROWS_PER_BLOCK,
+    positions: DataFrame, max_gap_s: int = MAX_GAP_S, max_speed_kmh: float = MAX_SPEED_KMH, period_s: int = 3 * HOUR_S
 ) -> DataFrame:
     """Every distinct point with a ``track_id``, its number of ``reports``, and the ``km`` that led to it.
 
-    Within a track, time rises strictly, no leg is too fast, and no silence is longer than ``max_gap_s``. A point
-    that fits nowhere is a track of its own.
+    Within a track, time rises strictly, and no leg is too fast. A silence of more than ``max_gap_s`` is bridged only
+    between stretches of several points. A point that fits nowhere is a track of its own.
     """
     points = (
         positions.groupBy("mmsi", *REPORT_ORDER)
         .agg(F.count("*").alias("reports"))
         .transform(with_cartesian_km)
         .withColumns({f"region_{axis}": F.floor(F.col(axis) / _REGION_KM) for axis in AXES})
-        .withColumns({"minute_s": period_start("epoch_s", MINUTE_S), "point_id": F.monotonically_increasing_id()})
+        .withColumns({"period": period_start("epoch_s", period_s), "point_id": F.monotonically_increasing_id()})
     )
-    blocks = with_blocks(points, _REGION, "minute_s", points_per_block)
-    followed = materialise(_follow(blocks, max_gap_s, max_speed_kmh))
-    joints = materialise(_joints(followed, max_gap_s, max_speed_kmh))
+    # The checkpoint fixes the point ids, which a repeated task might otherwise deal out differently.
+    followed = materialise(_follow(materialise(points), max_gap_s, max_speed_kmh))
+    joints = _all_joints(followed, max_gap_s, max_speed_kmh)
 
     tracklets = followed.where("point_id = tracklet").select("tracklet").join(joints, "tracklet", "left")
     chained = with_components(tracklets, "tracklet", joints.select("tracklet", "earlier"), "track_id")
@@ -121,8 +123,8 @@ def split_shared_identifiers(
     return numbered.drop(SLICE).select("mmsi", "track", *measured.columns[1:])
 
 
-def _follow(blocks: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFrame:
-    """Sort each block's points into tracklets, named after their first point."""
+def _follow(pieces: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFrame:
+    """Sort each piece's points into tracklets, named after their first point."""
 
     def follow(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
         point_id, epoch_s, lat, lon = arrays(batch, "point_id", *REPORT_ORDER)
@@ -137,27 +139,41 @@ def _follow(blocks: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFram
         }
         return pa.record_batch({**{name: batch.column(name) for name in _POINT}, **found})
 
-    return map_sorted_groups(blocks, [*_REGION, "block"], REPORT_ORDER, follow, _FOLLOWED)
+    return map_sorted_groups(pieces, [*_REGION, "period"], REPORT_ORDER, follow, _FOLLOWED)
 
 
-def _joints(followed: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFrame:
-    """Match ends to starts by dead reckoning: each start names its likeliest end, and each end takes one start."""
+def _all_joints(followed: DataFrame, max_gap_s: int, max_speed_kmh: float) -> DataFrame:
+    """Rows of a ``tracklet``, the ``earlier`` one that it continues, and the ``joint_km`` between them."""
     located = with_cartesian_km(followed).withColumn("identifier", F.xxhash64("mmsi"))
-    period = F.floor(F.col("epoch_s") / max_gap_s)
-    ends = located.where("is_last").withColumn("period", F.explode(F.array(period, period + 1)))
-    starts = located.where("point_id = tracklet").withColumn("period", period)
-    pairs = near_pairs(ends, starts, ["identifier", "period"], "epoch_s", max_speed_kmh * max_gap_s / HOUR_S)
-
+    ends, starts, found = located.where("is_last"), located.where("point_id = tracklet"), []
+    for silence_s, move_km in JOINT_SEARCHES:
+        period = F.floor(F.col("epoch_s") / silence_s)
+        visitors = ends.withColumn("period", F.explode(F.array(period, period + 1)))
+        pairs = near_pairs(visitors, starts.withColumn("period", period), ["identifier", "period"], "epoch_s", move_km)
+        longest_s = f"if(point_id_a = tracklet_a OR is_last_b, {min(max_gap_s, silence_s)}, {silence_s})"
+        found.append(materialise(_joints(pairs.where(f"epoch_s_b - epoch_s_a <= {longest_s}"), move_km, max_speed_kmh)))
+        ends = ends.join(found[-1].selectExpr("earlier AS tracklet"), "tracklet", "anti")
+        starts = starts.join(found[-1], "tracklet", "anti")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _joints(pairs: DataFrame, searched_km: float, max_speed_kmh: float) -> DataFrame:
+    """Match ends to starts by dead reckoning: each start names its likeliest end, and each end takes one start.
+
+    A vessel that sets off or turns about defies dead reckoning. Its course then counts as unknown, provided that
+    the search has covered everything within its reach.
+    """
     hours = (F.col("epoch_s_b") - F.col("epoch_s_a")) / HOUR_S
-    speed_kmh = F.expr("hypot(vx_a, hypot(vy_a, vz_a))")
-    known_drift = transmitters.DRIFT_KMH + transmitters.DRIFT_SHARE_OF_SPEED * speed_kmh
-    drift_kmh = F.when(F.expr("point_id_a = tracklet_a"), transmitters.UNKNOWN_DRIFT_KMH).otherwise(known_drift)
+    known_drift = transmitters.DRIFT_KMH + transmitters.DRIFT_SHARE_OF_SPEED * F.expr("hypot(vx_a, hypot(vy_a, vz_a))")
     off_course = sum((F.col(f"{axis}_a") + F.col(f"v{axis}_a") * hours - F.col(f"{axis}_b")) ** 2 for axis in AXES)
+    defies = F.sqrt(off_course) > transmitters.MAX_JOINING_MISS * (transmitters.JITTER_KM + known_drift * hours)
+    unknown = F.expr("point_id_a = tracklet_a") | (defies & (hours * max_speed_kmh <= searched_km))
+    drift_kmh = F.when(unknown, transmitters.UNKNOWN_DRIFT_KMH).otherwise(known_drift)
     return (
         with_short_km(pairs, "joint_km", "lat_a", "lon_a", "lat_b", "lon_b")
         .withColumn("spread", transmitters.JITTER_KM + drift_kmh * hours)
         .withColumn("miss_sq", F.try_divide(off_course, F.col("spread") ** 2))
-        .where(f"mmsi_a <=> mmsi_b AND epoch_s_b - epoch_s_a <= {max_gap_s}")
+        .where("mmsi_a <=> mmsi_b")
         .where((F.col("miss_sq") <= transmitters.MAX_JOINING_MISS**2) & (F.col("joint_km") <= hours * max_speed_kmh))
         .groupBy(F.col("tracklet_b").alias("tracklet"))
         .agg(F.expr("min(struct(spread * (1 + miss_sq) AS cost, tracklet_a AS earlier, joint_km))").alias("best"))

@@ -38,14 +38,25 @@ def repair_tracks(
     """
     fixes = with_blocks(track_fixes(positions), VESSEL, "hour_s", fixes_per_block).withColumn("own", F.lit(True))
     blocks = _with_anchors(_repair_blocks(fixes, max_speed_kmh))
+    long_tracks = blocks.where("stale").select("mmsi").distinct()
+    if not long_tracks.isEmpty():
+        long_tracks = lookup_table(long_tracks)
+        long_fixes, long_blocks = (materialise(join_on(rows, long_tracks, VESSEL, "semi")) for rows in (fixes, blocks))
+        settled = _settle(long_fixes, long_blocks, max_speed_kmh)
+        blocks = join_on(blocks, long_tracks, VESSEL, "anti").unionByName(settled)
+    return blocks.groupBy("mmsi").agg(
+        F.sum("kept").alias("kept"), F.sum("dropped").alias("dropped"), sum_km("km").alias("repaired_km")
+    )
+
+
+def _settle(fixes: DataFrame, blocks: DataFrame, max_speed_kmh: float) -> DataFrame:
+    """Redo blocks until each starts from the last fix kept before it. Only tracks of several blocks come here."""
     while not (stale := blocks.where("stale")).isEmpty():
         anchors = stale.select(*_BLOCK, "anchor.*", F.lit(False).alias("own"))
         again = join_on(fixes, lookup_table(stale.select(*_BLOCK)), _BLOCK, "semi").unionByName(anchors)
         settled = blocks.where("NOT stale").drop("anchor", "stale")
         blocks = _with_anchors(settled.unionByName(_repair_blocks(again, max_speed_kmh)))
-    return blocks.groupBy("mmsi").agg(
-        F.sum("kept").alias("kept"), F.sum("dropped").alias("dropped"), sum_km("km").alias("repaired_km")
-    )
+    return blocks
 
 
 def _repair_blocks(fixes: DataFrame, max_speed_kmh: float) -> DataFrame:

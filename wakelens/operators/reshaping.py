@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import along_leg
-from wakelens.functions.times import HOUR_S
+from wakelens.functions.times import DAY_S, HOUR_S, period_start
 from wakelens.kernels.tracks import essential_fixes
-from wakelens.operators.batches import ROWS_PER_BLOCK, arrays, map_sorted_groups, with_blocks
+from wakelens.operators.batches import arrays, map_sorted_groups
 from wakelens.operators.legs import MAX_SPEED_KMH, PREVIOUS_POINT, REPORT_ORDER, measure_brief_legs
 from wakelens.operators.ordering import with_neighbours
 from wakelens.operators.positions import VESSEL, track_fixes
@@ -40,12 +40,11 @@ def resample_tracks(
     )
 
 
-def simplify_tracks(
-    positions: DataFrame, tolerance_km: float = 0.1, fixes_per_block: int = ROWS_PER_BLOCK
-) -> DataFrame:
+def simplify_tracks(positions: DataFrame, tolerance_km: float = 0.1, period_s: int = 7 * DAY_S) -> DataFrame:
     """Mark a few fixes as ``kept``, such that interpolating between them misses no other by over ``tolerance_km``.
 
-    Very long tracks are thinned block by block, at the price of two more kept fixes per block.
+    Every track is thinned period by period, at the price of two kept fixes per period. A task therefore holds at
+    most ``period_s`` fixes of a track, and the result does not depend on how many reports there are.
     """
 
     def thin(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
@@ -53,5 +52,5 @@ def simplify_tracks(
         return batch.select(["mmsi", *REPORT_ORDER]).append_column("kept", pa.array(kept))
 
     schema = "mmsi string, epoch_s bigint, lat float, lon float, kept boolean"
-    blocks = with_blocks(track_fixes(positions), VESSEL, "hour_s", fixes_per_block)
-    return map_sorted_groups(blocks, ["mmsi", "block"], ["epoch_s"], thin, schema)
+    fixes = track_fixes(positions).withColumn("period", period_start("epoch_s", period_s))
+    return map_sorted_groups(fixes, ["mmsi", "period"], ["epoch_s"], thin, schema)
