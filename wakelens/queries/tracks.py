@@ -10,6 +10,7 @@ from wakelens.operators import (
     distances,
     encounters,
     grids,
+    harbours,
     identities,
     legs,
     quality,
@@ -140,6 +141,11 @@ def anchorage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return anchorages.find_anchorages(read_positions(spark, data_dir))
 
 
+def harbour_traffic_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many voyages and vessels go from each harbour to each other, and how long they typically take."""
+    return harbours.harbour_flows(read_positions(spark, data_dir))
+
+
 def track_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks on a regular ten-minute grid."""
     return reshaping.resample_tracks(read_positions(spark, data_dir))
