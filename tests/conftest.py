@@ -38,6 +38,8 @@ def many_partitions(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the data folders")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import math
 
 import numpy as np
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
-from wakelens.kernels.corners import RING_PATTERNS, ring
-
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
 
 
@@ -111,8 +110,14 @@ def blur(image: np.ndarray) -> np.ndarray:
     return (total + 128) // 256
 
 
+def ring(pattern: str) -> list[tuple[int, int]]:
+    """The pixels whose distance rounds to 3, 2 or 1, in the order of their angles."""
+    radius, square = {"9_16": 3, "7_12": 2, "5_8": 1}[pattern], itertools.product(range(-3, 4), repeat=2)
+    return sorted((at for at in square if round(math.hypot(*at)) == radius), key=lambda at: math.atan2(*at))
+
+
 def corners(image: np.ndarray, threshold: int = 10, pattern: str = "9_16") -> dict[tuple[int, int], int]:
-    levels, arc, offsets, found = grey(image).tolist(), RING_PATTERNS[pattern][0], ring(pattern), {}
+    levels, arc, offsets, found = grey(image).tolist(), int(pattern.split("_")[0]), ring(pattern), {}
     for y, x in itertools.product(range(3, len(levels) - 3), range(3, len(levels[0]) - 3)):
         differences = [levels[y + dy][x + dx] - levels[y][x] for dx, dy in offsets]
         if sum(abs(difference) > threshold for difference in differences) >= arc:

@@ -1,6 +1,7 @@
 """The codecs against Java's, and on files that are damaged on purpose for the test."""
 
 import struct
+import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,10 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests import slow_images as slow
-from tests.building import speckle
-from wakelens.kernels import pixels
+from tests.building import frame, speckle
+from wakelens.kernels import jpeg, pixels, png
 from wakelens.kernels.formats import ALL_FORMATS, FORMATS, LOSSLESS_FORMATS, decode_image, encode_image
 from wakelens.kernels.pixels import ImageError
+from wakelens.operators.images import colour_images
 
 PICTURE = pixels.blur(speckle(21, 30, 3))
 
@@ -22,14 +24,29 @@ def mean_difference(left: np.ndarray, right: np.ndarray) -> float:
     return np.abs(slow.colour(left).astype(int) - slow.colour(right)).mean()
 
 
-@pytest.mark.parametrize(("table", "tolerance"), [("image_files", 0), ("specimen_files", 0), ("photo_files", 0.5)])
-def test_archived_files_decode_as_in_java(java_images, data_root, table, tolerance):
-    for content in pq.read_table(data_root / "sf0.01" / f"{table}.parquet")["content"].to_pylist():
-        expected = java_images.decode(content)
-        if expected is None:
-            pytest.raises(ImageError, decode_image, content)
-        else:
-            assert mean_difference(decode_image(content), expected) <= tolerance
+@pytest.fixture
+def load(spark):
+    """The pixels that a job sees for each of some files, or None where it calls one unreadable."""
+
+    def load_all(*contents: bytes) -> list[np.ndarray | None]:
+        loaded = colour_images(frame(spark, "number int, content binary", enumerate(contents)))
+        return [slow.unpack(image) for image in loaded.toArrow().sort_by("number")["image"].to_pylist()]
+
+    return load_all
+
+
+@pytest.mark.parametrize("table", ["image_files", "specimen_files", "photo_files"])
+def test_archived_files_decode_as_in_java(load, java_images, data_root, table):
+    contents = pq.read_table(data_root / "sf0.01" / f"{table}.parquet")["content"].to_pylist()
+    for found, expected in zip(load(*contents), map(java_images.decode, contents), strict=True):
+        assert found is None if expected is None else mean_difference(found, expected) == 0
+
+
+def test_camera_photos_are_read_unless_they_are_cut_off(load, java_images, data_root):
+    contents = pq.read_table(data_root / "sf0.1" / "camera_files.parquet")["content"].to_pylist()
+    for found, content in zip(load(*contents), contents, strict=True):
+        expected = java_images.decode(content[: content.rfind(b"\xff\xd9") + 2])
+        assert found is None if expected is None else np.array_equal(np.sort(found, None), np.sort(expected, None))
 
 
 @pytest.mark.parametrize(
@@ -44,11 +61,12 @@ def test_archived_files_decode_as_in_java(java_images, data_root, table, toleran
         ("bmp", "BYTE_BINARY", False),
         ("jpeg", "3BYTE_BGR", False),
         ("jpeg", "BYTE_GRAY", False),
+        ("jpeg", "3BYTE_BGR", True),
     ],
 )
-def test_variants_written_by_java(java_images, format_name, image_type, progressive):
+def test_variants_written_by_java(load, java_images, format_name, image_type, progressive):
     content = java_images.recode(encode_image(PICTURE, "a.png"), format_name, image_type, progressive)
-    assert mean_difference(decode_image(content), java_images.decode(content)) <= (0.5 if format_name == "jpeg" else 0)
+    assert mean_difference(load(content)[0], java_images.decode(content)) == 0
 
 
 @pytest.mark.parametrize("shape", [(1, 1), (1, 9, 3), (17, 2, 3), (33, 47), (40, 41, 3)])
@@ -57,7 +75,7 @@ def test_java_reads_what_we_write(java_images, shape, name, tolerance):
     for image in (speckle(*shape), speckle(*shape) // 128 * 255, np.zeros(shape, dtype=np.uint8)):
         content = encode_image(image, name)
         assert mean_difference(java_images.decode(content), image) <= tolerance
-        assert mean_difference(decode_image(content), image) <= tolerance
+        assert tolerance or mean_difference(decode_image(content), image) == 0
 
 
 @pytest.mark.parametrize(
@@ -75,38 +93,59 @@ def test_the_extension_chooses_the_format(name, formats, expected):
     assert encode_image(PICTURE, name, formats).startswith(FORMATS[expected].SIGNATURE)
 
 
-@pytest.mark.parametrize("name", ["a.png", "a.bmp", "a.jpg"])
-def test_every_cut_off_file_is_refused(name):
+@pytest.mark.parametrize(("name", "read"), [("a.png", decode_image), ("a.bmp", decode_image), ("a.jpg", jpeg.inspect)])
+def test_every_cut_off_file_is_refused(name, read):
     content = encode_image(speckle(8, 8, 3), name)
     for length in range(len(content)):
-        pytest.raises(ImageError, decode_image, content[:length])
+        pytest.raises(ImageError, read, content[:length])
 
 
-@pytest.mark.parametrize(("orientation", "quarter_turns"), [(1, 0), (3, 2), (6, -1), (8, 1)])
 @pytest.mark.parametrize(("mark", "order"), [(b"II", "<"), (b"MM", ">")])
-def test_photos_are_turned_upright(orientation, quarter_turns, mark, order):
-    plain = encode_image(PICTURE, "a.jpg")
-    exif = b"Exif\0\0" + mark + struct.pack(f"{order}HIHHHIH6x", 42, 8, 1, 0x0112, 3, 1, orientation)
-    tagged = plain[:2] + b"\xff\xe1" + (len(exif) + 2).to_bytes(2) + exif + plain[2:]
-    assert np.array_equal(decode_image(tagged), np.rot90(decode_image(plain), quarter_turns))
+def test_photos_are_turned_upright(load, mark, order):
+    def tagged(orientation: int) -> bytes:
+        plain = encode_image(PICTURE, "a.jpg")
+        exif = b"Exif\0\0" + mark + struct.pack(f"{order}HIHHHIH6x", 42, 8, 1, 0x0112, 3, 1, orientation)
+        return plain[:2] + b"\xff\xe1" + (len(exif) + 2).to_bytes(2) + exif + plain[2:]
+
+    stored, *found = load(*map(tagged, range(9)))
+    across = stored.swapaxes(0, 1)
+    expected = [stored, np.fliplr(stored), np.rot90(stored, 2), np.flipud(stored)]
+    expected += [across, np.rot90(stored, -1), np.rot90(across, 2), np.rot90(stored)]
+    assert all(map(np.array_equal, found, expected))
 
 
-def test_restart_markers_reset_the_jpeg_decoder(java_images):
+def test_restart_markers_are_no_end_of_the_picture(load):
     strip = encode_image(PICTURE[:8, :24], "a.jpg")
     height_at, scan_at = strip.index(b"\xff\xc0") + 5, strip.index(b"\xff\xda")
     every_three_units, coded = b"\xff\xdd\x00\x04\x00\x03", strip[scan_at + 14 :]
     head = strip[:height_at] + (16).to_bytes(2) + strip[height_at + 2 : scan_at]
     twice = head + every_three_units + strip[scan_at:-2] + b"\xff\xd0" + coded
-    assert np.array_equal(decode_image(twice), np.vstack([decode_image(strip)] * 2))
-    assert mean_difference(decode_image(twice), java_images.decode(twice)) <= 0.5
+    doubled, single = load(twice, strip)
+    assert np.array_equal(doubled, np.vstack([single] * 2))
+
+
+def test_a_size_is_judged_by_the_bytes_that_are_there():
+    def png_claiming(side: int, n_rows: int) -> bytes:
+        header = struct.pack(">IIBBBBB", side, side, 1, 0, 0, 0, 0)
+        chunks = (b"IHDR" + header, b"IDAT" + zlib.compress(bytes(n_rows * (1 + side // 8)), 1), b"IEND")
+        return png.SIGNATURE + b"".join((len(c) - 4).to_bytes(4) + c + zlib.crc32(c).to_bytes(4) for c in chunks)
+
+    assert decode_image(png_claiming(16_400, 16_400)).size > 2**28
+    pytest.raises(ImageError, decode_image, png_claiming(2**20, 3))
+    photo = encode_image(PICTURE, "a.jpg")
+    height_at = photo.index(b"\xff\xc0") + 5
+    pytest.raises(ImageError, jpeg.inspect, photo[:height_at] + b"\xf0\x00\xf0\x00" + photo[height_at + 4 :])
 
 
-def test_a_jpeg_that_lost_its_middle_is_refused():
-    content = encode_image(PICTURE, "a.jpg")
-    pytest.raises(ImageError, decode_image, content[:-200] + content[-2:])
+def test_damaged_photos_cost_only_themselves(load):
+    generator, whole = np.random.default_rng(0), np.frombuffer(encode_image(PICTURE, "a.jpg"), np.uint8)
+    damaged = np.tile(whole, (400, 1))
+    damaged[np.arange(400)[:, None], generator.integers(3, 220, (400, 2))] = generator.integers(0, 256, (400, 2))
+    intact, *found = load(whole.tobytes(), *(row.tobytes() for row in damaged))
+    assert intact is not None and len(found) == 400 and 0 < sum(image is None for image in found) < 400
 
 
-@given(st.sampled_from(["a.png", "a.bmp", "a.jpg"]), st.integers(0, 10**6))
+@given(st.sampled_from(["a.png", "a.bmp"]), st.integers(0, 10**6))
 def test_damage_gives_an_image_or_an_image_error(name, seed):
     generator, whole = np.random.default_rng(seed), encode_image(PICTURE, name)
     for _ in range(20):

@@ -9,11 +9,20 @@ from tests.comparing import assert_same_rows
 from wakelens.kernels import pixels
 from wakelens.kernels.corners import Detector
 from wakelens.kernels.formats import encode_image
-from wakelens.operators.images import colour_images, transform_images
+from wakelens.operators.images import transform_images
 from wakelens.operators.tones import apply_noise_masks, binarise_images, noise_masks
-from wakelens.plans.image_files import FILTERS, annotate_collection, export_rasters, filter_collection, resume_filters
+from wakelens.plans.image_files import (
+    FILTERS,
+    annotate_collection,
+    export_rasters,
+    failures_table,
+    filter_collection,
+    report_failures,
+    resume_filters,
+)
 from wakelens.plans.image_tables import KeypointIndex
-from wakelens.sources.folders import decode_folder_in_jvm, list_folder
+from wakelens.sources import photos
+from wakelens.sources.listing import list_folder
 
 PICTURES = {
     "plain.png": speckle(20, 30, 3),
@@ -79,14 +88,33 @@ def test_annotation_changes_only_the_surroundings_of_keypoints(spark, java_image
     assert all(min(np.hypot(x - u, y - v) for u, v in found) < 4 for y, x in changed)
 
 
-def test_export_is_lossless_and_reports_what_it_cannot_write(spark, java_images, tmp_path):
+def test_export_follows_the_extension_and_reports_what_it_cannot_write(spark, java_images, tmp_path):
     bgra, grey = speckle(5, 6, 4), speckle(7, 3)
     loads = [(1, "a.bmp", 9, bgra), (2, "a.bmp", 0, grey), (3, "a.bmp", 99, None)]
-    loads += [(4, "b.jpg", 0, grey), (5, "..", 0, grey)]
-    manifest = export_rasters(rasters(spark, loads), str(tmp_path))
-    assert {row.image_id for row in manifest.where("error IS NOT NULL").collect()} == {3, 5}
-    written = {name: slow.sha(java_images.decode(content)) for name, content in contents(tmp_path / "export").items()}
-    assert written == {"a.bmp": slow.sha(slow.colour(bgra)), "b.jpg": slow.sha(slow.colour(grey))}
+    loads += [(4, "b.jpg", 0, grey), (5, "..", 0, grey), (6, "c", 0, grey)]
+    report_failures(export_rasters(rasters(spark, loads), str(tmp_path)), str(tmp_path))
+    assert {row.image_id for row in failures_table(spark, str(tmp_path)).read().collect()} == {3, 5}
+    files = contents(tmp_path / "export")
+    photo = files.pop("b.jpg")
+    assert photo.startswith(b"\xff\xd8") and np.abs(slow.grey(java_images.decode(photo)) - grey).mean() <= 3
+    written = {name: slow.sha(java_images.decode(content)) for name, content in files.items()}
+    assert written == {"a.bmp": slow.sha(slow.colour(bgra)), "c": slow.sha(slow.colour(grey))}
+
+
+def test_every_bad_file_is_named_in_a_stored_table_until_a_rerun_reads_it(spark, tmp_path):
+    for n_files in (1500, 2):
+        files = spark.range(n_files).selectExpr("concat(id, '.png') AS file_name", "binary('no image') AS content")
+        assert report_failures(filter_collection(files, str(tmp_path)), str(tmp_path)).isEmpty()
+        assert_same_rows(failures_table(spark, str(tmp_path)).read().select("file_name"), files.select("file_name"))
+
+
+def test_kept_and_written_jpeg_outputs_have_the_digest_of_their_file(spark, java_images, folder, tmp_path):
+    (folder / "twin.jpg").write_bytes((folder / "photo.jpg").read_bytes())
+    images = list_folder(spark, str(folder)).where("file_name LIKE '%.jpg'")
+    filter_collection(images.where("file_name = 'twin.jpg'"), str(tmp_path), ["blur"])
+    manifest = resume_filters(images, str(tmp_path), ["blur"]).select("action", "out_path", "digest")
+    digest = slow.sha(java_images.decode((tmp_path / "blur" / "photo.jpg").read_bytes()))
+    assert_same_rows(manifest, [("kept", "blur/twin.jpg", digest), ("written", "blur/photo.jpg", digest)])
 
 
 def test_a_failing_function_costs_only_its_own_image(spark):
@@ -120,14 +148,24 @@ def test_a_stored_mask_reproduces_the_noise_filter(spark, folder, tmp_path):
     assert_same_rows(noisy.selectExpr("file_name", "sha2(image.data, 256) AS digest"), manifest["file_name", "digest"])
 
 
-def test_the_jvm_decoder_adds_progressive_jpeg_and_gif(spark, java_images, tmp_path):
-    source = encode_image(PICTURES["photo.jpg"], "a.png")
-    files = {"a 1+1%.jpg": java_images.recode(source, "jpeg", "3BYTE_BGR", True)}
-    files["b.gif"] = java_images.recode(source, "gif", "BYTE_INDEXED")
-    for name, content in files.items():
-        (tmp_path / name).write_bytes(content)
-    loaded = colour_images(decode_folder_in_jvm(spark, str(tmp_path)))
-    assert_same_rows(loaded.select("file_name", "error", "image.width"), [(name, None, 31) for name in files])
+def test_photos_of_any_coding_and_name_get_blue_circles_page_by_page(spark, java_images, tmp_path, monkeypatch):
+    monkeypatch.setattr(photos, "PHOTOS_PER_PAGE", 2)
+    picture = slow.colour(dots({(10, 12): 255, (28, 25): 200}, size=40))
+    baseline = encode_image(picture, "a.jpg")
+    progressive = java_images.recode(encode_image(picture, "a.png"), "jpeg", "3BYTE_BGR", True)
+    whole = {"plain.jpg": baseline, "_a 1+1%.jpg": progressive, ".padded.jpg": baseline + bytes(9)}
+    (tmp_path / "in").mkdir()
+    for name, content in {**whole, "cut.jpg": baseline[:-9], "_cut.jpg": progressive[:-40]}.items():
+        (tmp_path / "in" / name).write_bytes(content)
+
+    images = list_folder(spark, str(tmp_path / "in"))
+    manifest = annotate_collection(images, str(tmp_path / "out"), Detector(threshold=80))
+    assert manifest.count() == 5 and set(contents(tmp_path / "out")) == set(whole)
+    for name, content in contents(tmp_path / "out").items():
+        found, marked = slow.keypoints(java_images.decode(whole[name].rstrip(b"\0")), 80), java_images.decode(content)
+        assert content.startswith(b"\xff\xd8") and set(found) == {(10, 12), (28, 25)}
+        circles = [marked[y + dy, x + dx] for x, y in found for dx, dy in ((3, 0), (0, 3), (-3, 0), (0, -3))]
+        assert np.abs(np.array(circles) - [255, 0, 0]).max() <= 16 and marked[:5].max() <= 16
 
 
 def test_keypoint_index_survives_stops_repeats_and_days_out_of_order(spark, tmp_path):

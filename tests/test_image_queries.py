@@ -10,8 +10,6 @@ import pytest
 
 from tests import slow_images as slow
 from tests.comparing import assert_same_rows
-from wakelens.kernels.corners import ring
-from wakelens.kernels.formats import decode_image
 from wakelens.queries.catalogue import QUERIES
 
 
@@ -119,7 +117,7 @@ def test_photo_jobs(run, data):
         row = filtered[photo.file_name]
         assert (row.width, row.height) == size(photo) and abs(row.threshold - slow.median(photo.bgr)) <= 1
         assert row.blur_mean == pytest.approx(slow.blur(photo.bgr).mean(), abs=0.5)
-        assert annotated[photo.file_name].keypoints == len(slow.keypoints(decode_image(photo.content)))
+        assert annotated[photo.file_name].keypoints == len(slow.keypoints(photo.bgr))
 
 
 def test_blurred_collection_resume(run, data):
@@ -204,7 +202,7 @@ def test_keypoint_overlay(run, data):
     expected = []
     for row in readable(data.rasters):
         found, marked = slow.keypoints(row.bgr), row.bgr.copy()
-        rings = {(y + dy, x + dx) for x, y in found for dx, dy in ring("9_16")}
+        rings = {(y + dy, x + dx) for x, y in found for dx, dy in slow.ring("9_16")}
         for at in rings:
             marked[at] = (255, 0, 0)
         expected.append((row.image_id, len(found), len(rings), slow.sha(marked)))

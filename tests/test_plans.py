@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from wakelens.operators.joins import lookup_table
 from wakelens.operators.positions import per_second
+from wakelens.operators.tones import speckle_images
 from wakelens.plans.image_files import write_renderings
 from wakelens.queries.catalogue import QUERIES
 from wakelens.sources.dataset import read_table
-from wakelens.sources.folders import list_folder
 
 
 @pytest.fixture
@@ -26,7 +26,8 @@ def final_plan(capsys):
 
 def test_longest_route_scans_once_and_sends_only_hour_summaries_to_python(spark, odd_dir, final_plan):
     plan = final_plan(QUERIES["longest_route"](spark, odd_dir))
-    assert plan.count("FileScan csv") == plan.count("ArrowEvalPython") == plan.count("RLIKE") == 1
+    assert plan.count("FileScan csv") == plan.count("ArrowEvalPython") == 1
+    assert sorted(re.findall(r"RLIKE\((\w+)#", plan)) == ["lat", "lon", "ts_text"]
     assert plan.index("TakeOrderedAndProject") < plan.index("ArrowEvalPython") < plan.index("partial_min_by")
     assert "BatchEvalPython" not in plan
 
@@ -51,9 +52,18 @@ def test_a_lookup_table_is_broadcast_only_within_its_bound(spark, final_plan, ma
     assert join in final_plan(spark.range(100).join(lookup_table(spark.range(10), max_rows), "id"))
 
 
-def test_a_folder_listing_is_not_assumed_to_be_small(spark, tmp_path, capsys):
-    list_folder(spark, str(tmp_path)).join(list_folder(spark, str(tmp_path)), "file_name", "anti").explain()
-    assert "Broadcast" not in capsys.readouterr().out
+@pytest.mark.parametrize("name", ["vessel_legs", "speed_gate_audit"])
+def test_reports_are_paired_from_one_scan_and_only_long_legs_reach_python(spark, odd_dir, final_plan, name):
+    plan = final_plan(QUERIES[name](spark, odd_dir))
+    assert plan.count("FileScan parquet") == plan.count("ArrowEvalPython") == 1
+    assert not re.search("ExistingRDD|rangepartitioning|Join", plan)
+    assert re.search(r"ArrowEvalPython.*\n(.*Project.*\n)?.*Filter.*> 0\.5", plan)
+    assert re.search(r"hashpartitioning\(mmsi#\d+, hour_s#", plan)
+
+
+def test_noise_is_drawn_and_applied_without_shuffling_pixels(spark, odd_dir, final_plan):
+    plan = final_plan(speckle_images(read_table(spark, odd_dir, "image_rasters"), "image_id"))
+    assert plan.count("MapInArrow") == plan.count("FileScan") == 1 and "Exchange" not in plan
 
 
 def test_writing_images_is_one_stage(spark, odd_dir, tmp_path, final_plan):

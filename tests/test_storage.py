@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from tests.building import frame, stopping_before
 from tests.comparing import assert_same_rows
 from wakelens.scratch import new_folder, shared_root
+from wakelens.sources import listing
 from wakelens.sources.storage import Folder
-from wakelens.sources.stored import StoredTable, Update
+from wakelens.sources.stored import HourlyTable, StoredTable, Update
 
 SCHEMA = "key string, value bigint"
 
@@ -58,8 +59,47 @@ def test_a_partitioned_table_is_read_by_day(spark, tmp_path):
     assert_same_rows(table.read(), list(enumerate(days)))
 
 
+def test_an_hourly_table_compacts_only_its_busy_days(spark, tmp_path):
+    schema = "hour_s bigint, value bigint"
+    table = HourlyTable(spark, str(tmp_path), schema, ["hour_s"], compact_after=3)
+    table.upsert(frame(spark, schema, [(0, 0), (86400, 0), (90000, 0)]))
+    table.upsert(frame(spark, schema, []), replaced=frame(spark, "hour_s bigint", [(90000,)]))
+    for value in (1, 2):
+        table.upsert(frame(spark, schema, [(86400, value)]))
+    assert_same_rows(table.read(), [(0, 0), (86400, 2)])
+    assert_same_rows(table.on_days(["1970-01-02"], with_last_write=False), [(86400, 1)])
+    assert len(list(tmp_path.rglob("report_day=1970-01-01"))) == 1 and table.history().count() == 3
+
+
+def test_a_folder_is_listed_in_pages_of_known_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "NAMES_PER_PAGE", 2)
+    names = ["_a", ".b.crc", "c:d", "ž 1%+", "e"]
+    (tmp_path / "in" / "subfolder").mkdir(parents=True)
+    assert listing.list_folder(spark, str(tmp_path / "in")).isEmpty()
+    for name in names:
+        (tmp_path / "in" / name).touch()
+    entries = listing.list_folder(spark, str(tmp_path / "in"))
+    assert len(entries.inputFiles()) == 3
+    assert_same_rows(entries.select("file_name"), list(zip(names)))
+
+
+def test_other_file_systems_are_listed_through_hadoop(spark, tmp_path):
+    (tmp_path / "subfolder").mkdir()
+    for name in ("_a", ".b", "ž 1%+"):
+        (tmp_path / name).touch()
+    assert sorted(listing.remote_file_names(spark, f"file:{tmp_path}")) == [".b", "_a", "ž 1%+"]
+
+
+def test_a_bare_path_cannot_fall_on_the_local_disks_of_a_cluster(spark, monkeypatch):
+    assert Folder("/data/a b/../store/").location == "file:/data/store"
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="own disk"):
+        Folder("live-totals/")
+    assert Folder("file:/mounted/store").mounted_path == "/mounted/store"
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../outside", "x" * 256])
-def test_names_cannot_leave_their_folder(tmp_path, name):
+def test_names_cannot_leave_their_folder(spark, tmp_path, name):
     with pytest.raises(ValueError, match="not the name of a file"):
         Folder(tmp_path).write(name, b"")
 

@@ -1,19 +1,28 @@
 """Streams that die in the middle of a batch end with the same tables as streams that do not."""
 
+import os
+import time
+
 import pytest
 
 from tests.building import MARCH_30, dots, stopping_before, write_csv
 from tests.comparing import assert_same_rows, stated_result
 from wakelens.kernels import png
-from wakelens.sources.ais_csv import stream_reports
-from wakelens.sources.dataset import read_table
+from wakelens.sources.ais_csv import FeedWatch
+from wakelens.sources.dataset import read_table, table_location
 from wakelens.sources.folders import FolderWatch
 from wakelens.sources.replay import replay, replay_in_order
 from wakelens.streaming.feed import HourlyTraffic, LateReports, PositionFeed
-from wakelens.streaming.images import BlackAndWhiteCopies
+from wakelens.streaming.images import BlackAndWhiteCopies, KeypointMonitor
 from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, ReportingSessions, VesselTotals
 
 
+def arrivals(spark, tmp_path):
+    watch = FeedWatch(spark, str(tmp_path / "feed"), str(tmp_path / "watch"))
+    watch.poll()
+    return watch.stream()
+
+
 @pytest.fixture(scope="module")
 def deliveries(spark, odd_dir):
     return replay_in_order(read_table(spark, odd_dir, "ais_reports"), "file_day", batches=2)
@@ -25,7 +34,7 @@ def deliveries(spark, odd_dir):
         (VesselTotals, "totals", "stream_vessel_totals"),
         (OverspeedAlerts, "alerts", "stream_overspeed_alerts"),
         (LatestPositions, "groups", "stream_latest_positions"),
-        (ReportingSessions, "sessions", "stream_reporting_sessions"),
+        (ReportingSessions, "pieces", "stream_reporting_sessions"),
         (HourlyTraffic, "slides", "stream_hourly_traffic"),
         (LateReports, "counts", "stream_late_reports"),
     ],
@@ -52,7 +61,7 @@ def test_a_table_of_several_files_is_replayed_in_place(spark, odd_dir, tmp_path)
 
 def test_a_late_report_withdraws_the_alerts_of_the_legs_that_it_splits(spark, tmp_path):
     def standing_alerts():
-        alerts = OverspeedAlerts(spark, str(tmp_path / "job")).catch_up(stream_reports(spark, str(tmp_path / "feed")))
+        alerts = OverspeedAlerts(spark, str(tmp_path / "job")).catch_up(arrivals(spark, tmp_path))
         return sorted((alert.start_s - MARCH_30, alert.end_s - MARCH_30) for alert in alerts.collect())
 
     write_csv(tmp_path / "feed" / "1.csv", ("1", 0, 0, 0), ("1", 60, 0, 1), ("1", 36000, 0, 40))
@@ -64,10 +73,34 @@ def test_a_late_report_withdraws_the_alerts_of_the_legs_that_it_splits(spark, tm
 def test_the_position_feed_takes_each_file_once(spark, tmp_path):
     for number in (1, 2):
         write_csv(tmp_path / "feed" / f"{number}.csv", ("1", number, 0, 0), ("2", 0, 91, 0))
-        days = PositionFeed(spark, str(tmp_path / "job")).catch_up(stream_reports(spark, str(tmp_path / "feed")))
+        days = PositionFeed(spark, str(tmp_path / "job")).catch_up(arrivals(spark, tmp_path))
         assert_same_rows(days.drop("report_day"), [(number, 1, number, MARCH_30 + 1, MARCH_30 + number)])
 
 
+def test_old_hidden_and_headerless_files_are_each_ingested_once(spark, tmp_path):
+    def ingested():
+        job = PositionFeed(spark, str(tmp_path / "job"))
+        job.catch_up(arrivals(spark, tmp_path))
+        return sorted(row.file_name for row in job.positions().collect())
+
+    feed = tmp_path / "feed"
+    write_csv(feed / "new.csv", ("1", 0, 0, 0))
+    assert ingested() == ["new.csv"]
+    os.utime(write_csv(feed / "old.csv", ("1", 1, 0, 0)), (0, time.time() - 31 * 86400))
+    write_csv(feed / "_hidden.csv", ("1", 2, 0, 0))
+    (feed / "blank.csv").write_text("\n30/03/2024 00:00:03,Class A,1,0,0\n")
+    assert ingested() == ingested() == ["_hidden.csv", "blank.csv", "new.csv", "old.csv"]
+
+
+def test_the_keypoint_monitor_resumes_after_a_stop(spark, odd_dir, tmp_path):
+    files = replay(read_table(spark, odd_dir, "specimen_files"), table_location(odd_dir, "specimen_files"))
+    job = KeypointMonitor(spark, str(tmp_path / "stopped"))
+    with stopping_before(job.counts, writes=1):
+        job.catch_up(files)
+    resumed, whole = (KeypointMonitor(spark, str(tmp_path / name)).catch_up(files) for name in ("stopped", "whole"))
+    assert_same_rows(resumed, whole)
+
+
 def test_a_watched_folder_sees_every_name_and_does_not_redo_finished_files(spark, tmp_path):
     def land(name: str, content: bytes, settle_s: float = 0):
         (tmp_path / "in" / name).write_bytes(content)

@@ -1,6 +1,10 @@
 """The CSV and delivery jobs on real files, including reruns and stops."""
 
 import datetime
+import gzip
+
+import pyarrow.parquet as pq
+import pytest
 
 from tests.building import CSV_HEADER, MARCH_30, frame, positions, stopping_before, time_text, wander, write_csv
 from tests.building import KM_PER_EQUATOR_DEGREE as DEGREE
@@ -8,9 +12,12 @@ from tests.comparing import assert_same_rows
 from wakelens.operators.distances import vessel_totals
 from wakelens.plans.ingest import PositionWarehouse
 from wakelens.plans.routes import record_file_winners
-from wakelens.plans.track_store import DailyTotals, TrackStore
+from wakelens.plans.track_store import DailyTotals, DistanceStore
 from wakelens.sources.ais_csv import read_reports
-from wakelens.sources.stored import Update
+from wakelens.sources.archive import restore_csv_files
+from wakelens.sources.stored import StoredTable, Update
+from wakelens.streaming.feed import HourlyTraffic
+from wakelens.streaming.tracks import OverspeedAlerts, ReportingSessions, VesselTotals
 
 
 def test_csv_fields_bind_by_position_and_only_the_first_line_is_a_header(spark, tmp_path):
@@ -27,6 +34,26 @@ def test_csv_fields_bind_by_position_and_only_the_first_line_is_a_header(spark,
     assert_same_rows(read_reports(spark, str(tmp_path)), expected)
 
 
+def test_no_name_and_no_blank_first_line_loses_a_report(spark, tmp_path):
+    body = "t,Class A,1,1f\t,2.\t\nu,Class A,1,-.5e1,1d\n"
+    files = {"_x 1+%41.csv": f"{CSV_HEADER}\n{body}", "blank.csv": f" \r\n\n{body}", ".both.csv.gz": f"\n{body}"}
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
+    (tmp_path / "_SUCCESS").touch()
+    (tmp_path / ".next.csv.Xy12zQ").write_text("an unfinished transfer\nis no delivery")
+    reports = [("t", "Class A", "1", None, 2), ("u", "Class A", "1", -5, None)]
+    assert_same_rows(read_reports(spark, str(tmp_path)), [(name, *report) for name in files for report in reports])
+    assert read_reports(spark, str(tmp_path / "*.csv")).count() == 4
+
+
+def test_a_long_file_is_restored_in_parts_under_one_name(spark):
+    rows = [(name, n, f"line {n}") for name in ("_a.csv", "b/c:d") for n in range(1, 11)]
+    lines = frame(spark, "file_name string, line_no bigint, line_text string", rows)
+    folder = restore_csv_files(lines, lines_per_part=3)
+    expected = [(name, text) for name, n, text in rows if n > 1]
+    assert_same_rows(read_reports(spark, folder).select("file_name", "ts_text"), expected)
+
+
 def test_a_rerun_replaces_or_withdraws_only_its_own_winners(spark, tmp_path):
     feed, table = tmp_path / "feed", str(tmp_path / "winners")
     for name in "abc":
@@ -71,8 +98,37 @@ def test_daily_totals_resume_after_a_stop_and_can_fall(spark, tmp_path):
 
 
 def test_stored_tracks_stay_right_across_compactions(spark, tmp_path):
-    store, track = TrackStore(spark, str(tmp_path)), wander(1, 300, 55, 12, step_s=600, spike_share=0.05)
+    store, track = DistanceStore(spark, str(tmp_path)), wander(1, 300, 55, 12, step_s=600, spike_share=0.05)
     store.seconds.compact_after = store.hours.compact_after = 2
     for number in range(3):
         store.absorb(positions(spark, {None: track[number::3] + track[:5]}), Update("feed", number))
     assert_same_rows(store.touched_totals(), vessel_totals(positions(spark, {None: track + 3 * track[:5]})))
+
+
+def test_totals_follow_days_that_arrive_in_any_order_around_long_absences(spark, tmp_path):
+    def reports_on(days: list[int]) -> dict:
+        track = [(MARCH_30 + 86400 * day + 5000 * n, 50 + day % 7, day + n / 10) for day in days for n in range(3)]
+        return {"1": track, None: [(2 * MARCH_30 - at, lat, lon) for at, lat, lon in track]}
+
+    store, seen = DistanceStore(spark, str(tmp_path)), []
+    for number, days in enumerate([[0, 10, 20, 30, 40], [60], [], [5, 70], [65, -9, 10]]):
+        store.absorb(positions(spark, reports_on(days)), Update("feed", number))
+        seen += days
+    assert_same_rows(store.touched_totals(), vessel_totals(positions(spark, reports_on(seen))))
+
+
+@pytest.mark.parametrize("job_type", [VesselTotals, OverspeedAlerts, ReportingSessions, HourlyTraffic])
+def test_a_batch_reads_no_more_rows_after_ten_times_the_history(spark, tmp_path, monkeypatch, job_type):
+    def reports(times: range):
+        rows = [(time_text(MARCH_30 + at), "Class A", mmsi, 55, at % 11) for at in times for mmsi in "123"]
+        return frame(spark, "ts_text string, mobile_type string, mmsi string, lat float, lon float", rows)
+
+    def rows_read(n_days: int) -> int:
+        job, scans, scan = job_type(spark, str(tmp_path / str(n_days))), [], StoredTable._scan
+        job.apply(reports(range(-86400 * n_days, 0, 7200)), Update("stream", 0))
+        with monkeypatch.context() as patch:
+            patch.setattr(StoredTable, "_scan", lambda *arguments: scans.append(scan(*arguments)) or scans[-1])
+            job.apply(reports(range(-3000, 9000, 600)), Update("stream", 1))
+        return sum(pq.read_metadata(name).num_rows for rows in scans for name in rows.inputFiles())
+
+    assert rows_read(30) == rows_read(3)

@@ -28,17 +28,21 @@ from wakelens.plans.routes import find_longest_route, record_file_winners
 from wakelens.plans.track_store import DailyTotals
 from wakelens.queries.catalogue import QUERIES
 from wakelens.session import build_session
-from wakelens.sources.ais_csv import stream_reports
-from wakelens.sources.folders import FolderWatch, decode_folder_in_jvm, folder_inventory, list_folder
+from wakelens.sources.ais_csv import FeedWatch
+from wakelens.sources.folders import FolderWatch, folder_inventory
+from wakelens.sources.listing import list_folder
 from wakelens.sources.storage import Folder
 from wakelens.streaming.feed import HourlyTraffic, PositionFeed
 from wakelens.streaming.images import BlackAndWhiteCopies, KeypointMonitor
 from wakelens.streaming.job import StreamJob
 from wakelens.streaming.tracks import LatestPositions, OverspeedAlerts, ReportingSessions, VesselTotals
 
+log = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 
 _POLL_S = 10
+_SHOWN_FAILURES = 20
 
 FEED_JOBS = {
     "positions": PositionFeed,
@@ -85,18 +89,18 @@ def measure_legs(spark: SparkSession, options: Options) -> None:
 
 def inventory(spark: SparkSession, options: Options) -> None:
     """List a folder and flag the entries whose bytes do not match their names."""
-    _deliver(folder_inventory(spark, options.folder), options)
+    _deliver(folder_inventory(list_folder(spark, options.folder)), options)
 
 
 def load_images(spark: SparkSession, options: Options) -> None:
-    """Decode a folder into a stored table of rasters."""
+    """Decode a folder into a new Parquet table of rasters."""
     decode = grey_images if options.grey else colour_images
-    _report(store_rasters(decode(_collection(spark, options)), options.store), options)
+    _report(store_rasters(decode(list_folder(spark, options.folder)), options.store), options)
 
 
 def filter_images(spark: SparkSession, options: Options) -> None:
     """Write black-and-white, blurred and noisy copies of a folder's images."""
-    images, noise = _collection(spark, options), Noise(options.noise_fraction, options.seed)
+    images, noise = list_folder(spark, options.folder), Noise(options.noise_fraction, options.seed)
     run = resume_filters if options.resume else filter_collection
     _report(run(images, options.output_root, options.only, noise), options)
 
@@ -106,12 +110,13 @@ def annotate(spark: SparkSession, options: Options) -> None:
     if Folder(options.folder).location == Folder(options.output_root).location:
         raise ValueError("the copies would replace the originals; choose another output folder")
     detector = Detector(options.threshold, not options.no_suppression, options.pattern)
-    _report(annotate_collection(_collection(spark, options), options.output_root, detector, not options.crisp), options)
+    images = list_folder(spark, options.folder)
+    _report(annotate_collection(images, options.output_root, detector, not options.crisp), options)
 
 
 def export(spark: SparkSession, options: Options) -> None:
     """Write a Parquet table of rasters as image files."""
-    _report(export_rasters(spark.read.parquet(options.table), options.output_root), options, key="image_id")
+    _report(export_rasters(spark.read.parquet(options.table), options.output_root), options)
 
 
 def index_keypoints(spark: SparkSession, options: Options) -> None:
@@ -123,17 +128,17 @@ def index_keypoints(spark: SparkSession, options: Options) -> None:
 
 def watch_feed(spark: SparkSession, options: Options) -> None:
     """Run a streaming job on the CSV files that land in a folder."""
-    _follow(FEED_JOBS[options.job](spark, options.store), stream_reports(spark, options.folder), options)
+    _follow(FEED_JOBS[options.job](spark, options.store), FeedWatch, options)
 
 
 def watch_images(spark: SparkSession, options: Options) -> None:
     """Write a black-and-white copy of each image that lands in a folder."""
-    _follow_folder(BlackAndWhiteCopies(spark, options.store, options.output_root), options)
+    _follow(BlackAndWhiteCopies(spark, options.store, options.output_root), FolderWatch, options)
 
 
 def watch_camera(spark: SparkSession, options: Options) -> None:
     """Count unreadable files, blank frames and keypoints by the hour as images land in a folder."""
-    _follow_folder(KeypointMonitor(spark, options.store), options)
+    _follow(KeypointMonitor(spark, options.store), FolderWatch, options)
 
 
 def query(spark: SparkSession, options: Options) -> None:
@@ -154,7 +159,6 @@ _ARGUMENTS = {
     "--top": {"type": int, "default": 1, "help": "how many vessels to name"},
     "--max-speed": {"type": float, "default": MAX_SPEED_KMH, "help": "faster legs count 0 km (default %(default)s)"},
     "--strict": {"action": "store_true", "help": "fail on unusable or reversed times"},
-    "--jvm-decoder": {"action": "store_true", "help": "decode with Spark's image source, which knows more formats"},
     "--grey": {"action": "store_true", "help": "store one channel instead of three"},
     "--only": {"nargs": "+", "choices": FILTERS, "default": FILTERS, "help": "the filters to run"},
     "--resume": {"action": "store_true", "help": "leave finished outputs untouched"},
@@ -174,9 +178,9 @@ _COMMANDS: dict[Callable[[SparkSession, Options], None], str] = {
     daily_totals: "table --store --max-speed --save",
     measure_legs: "table --max-speed --strict --save",
     inventory: "folder --save",
-    load_images: "folder --store --grey --jvm-decoder --save",
-    filter_images: "folder output_root --only --resume --noise-fraction --seed --jvm-decoder --save",
-    annotate: "folder output_root --threshold --no-suppression --pattern --crisp --jvm-decoder --save",
+    load_images: "folder --store --grey --save",
+    filter_images: "folder output_root --only --resume --noise-fraction --seed --save",
+    annotate: "folder output_root --threshold --no-suppression --pattern --crisp --save",
     export: "table output_root --save",
     index_keypoints: "table --store --save",
     watch_feed: "job folder --store --once --save",
@@ -206,35 +210,31 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _collection(spark: SparkSession, options: Options) -> DataFrame:
-    return (decode_folder_in_jvm if options.jvm_decoder else list_folder)(spark, options.folder)
-
-
-def _follow_folder(job: StreamJob, options: Options) -> None:
-    watch = FolderWatch(job.spark, options.folder, job.folder.uri("arrivals"))
-    _follow(job, watch.stream(), options, watch.poll)
-
-
-def _follow(job: StreamJob, stream: DataFrame, options: Options, poll: Callable[[], None] = lambda: None) -> None:
-    poll()
+def _follow(job: StreamJob, watch_type: type[FolderWatch], options: Options) -> None:
+    watch = watch_type(job.spark, options.folder, job.folder.uri("watch"))
+    watch.poll()
     if options.once:
-        _deliver(job.catch_up(stream), options)
+        _deliver(job.catch_up(watch.stream()), options)
         return
-    running = job.start(stream, processingTime=f"{_POLL_S} seconds")
+    running = job.start(watch.stream(), processingTime=f"{_POLL_S} seconds")
     while not running.awaitTermination(_POLL_S):
-        poll()
+        watch.poll()
 
 
 def _deliver(result: DataFrame, options: Options) -> None:
     if options.save:
-        result.write.parquet(options.save)
+        result.write.parquet(Folder(options.save).location)
     else:
         result.show(truncate=80)
 
 
-def _report(manifest: DataFrame, options: Options, key: str = "file_name") -> None:
-    """Name the images that failed, and count the results."""
+def _report(manifest: DataFrame, options: Options) -> None:
+    """Store the names of all images that failed, show the first few, and count the results."""
     if options.save:
-        manifest.write.parquet(options.save)
-    results = report_failures(manifest, key).count()
-    print(f"{results} results, {manifest.count() - results} skipped")
+        manifest.write.parquet(Folder(options.save).location)
+    if "output_root" in options:
+        report_failures(manifest, options.output_root)
+    for name, error in manifest.select("file_name", "error").dropna().orderBy("file_name").take(_SHOWN_FAILURES):
+        log.warning("skipped %s: %s", name, error)
+    results, skipped = manifest.selectExpr("count_if(error IS NULL)", "count(error)").first()
+    print(f"{results} results, {skipped} skipped")

@@ -18,11 +18,11 @@ LOSSLESS_FORMATS = ("png", "bmp")
 
 
 def decode_image(content: bytes) -> np.ndarray:
-    """The grey or BGR pixels of a complete image file. Palettes are resolved and alpha is dropped."""
-    for name, codec in FORMATS.items():
-        if content.startswith(codec.SIGNATURE):
+    """The grey or BGR pixels of a complete PNG or BMP file. Palettes are resolved and alpha is dropped."""
+    for name in LOSSLESS_FORMATS:
+        if content.startswith(FORMATS[name].SIGNATURE):
             try:
-                return codec.decode(content)
+                return FORMATS[name].decode(content)
             except ImageError:
                 raise
             except (ValueError, LookupError, ArithmeticError, struct.error, zlib.error) as error:

@@ -1,12 +1,12 @@
-"""Baseline JPEG files (ITU-T T.81) to and from pixel arrays."""
+"""JPEG files (ITU-T T.81): a check that they are complete, their orientation, and a baseline encoder.
+
+Decoding is left to the JVM; see ``sources.photos``.
+"""
 
 from __future__ import annotations
 
-import math
 import re
 import struct
-from functools import lru_cache
-from typing import NamedTuple
 
 import numpy as np
 
@@ -15,10 +15,10 @@ from wakelens.kernels.pixels import ImageError, check_size
 SIGNATURE = b"\xff\xd8\xff"
 
 # Marker codes of the segments that matter here.
-_FRAME, _EXTENDED_FRAME, _HUFFMAN, _END, _SCAN, _QUANTISER, _RESTARTS = 0xC0, 0xC1, 0xC4, 0xD9, 0xDA, 0xDB, 0xDD
+_FRAME, _EXTENDED_FRAME, _PROGRESSIVE_FRAME = 0xC0, 0xC1, 0xC2
+_HUFFMAN, _END, _SCAN, _QUANTISER = 0xC4, 0xD9, 0xDA, 0xDB
 _EXIF, _ORIENTATION_TAG = 0xE1, 0x0112
 _MARKER = re.compile(rb"\xff([^\x00\xd0-\xd7\xff])")
-_RESTART_MARKER = re.compile(rb"\xff[\xd0-\xd7]")
 _JFIF = b"\xff\xd8\xff\xe0\x00\x10JFIF\x00\x01\x01\x00\x00\x01\x00\x01\x00\x00"
 
 _ROW, _COLUMN = np.divmod(np.arange(64), 8)
@@ -32,36 +32,24 @@ _TO_BGR = np.float32([[1, 1.772, 0], [1, -0.344136, -0.714136], [1, 0, 1.402]])
 _STEPS = (1 + 3 * (_ROW + _COLUMN) // 4)[_ZIGZAG]
 
 
-class _Component(NamedTuple):
-    """Luma or one of the chromas: its blocks per coding unit, and the tables that it is coded with."""
-
-    down: int
-    across: int
-    quantiser: np.ndarray
-    codes: tuple
-
-
-def decode(content: bytes) -> np.ndarray:
-    segments, scan = _segments(content)
-    height, width, components = _frame(segments)
-    unit_down, unit_across = max(each.down for each in components), max(each.across for each in components)
-    unit_rows, unit_columns = math.ceil(height / (8 * unit_down)), math.ceil(width / (8 * unit_across))
-    restart_units = int.from_bytes(segments.get(_RESTARTS, [b""])[-1]) or unit_rows * unit_columns
-    layout = [each.codes for each in components for _ in range(each.down * each.across)]
-    blocks = _read_blocks(scan, layout, unit_rows * unit_columns, restart_units)
+def inspect(content: bytes) -> int:
+    """The Exif orientation of a complete file. Raises ``ImageError`` if it is cut off or cannot hold its pixels."""
+    segments = _segments(content)
+    frames = [body for kind in (_FRAME, _EXTENDED_FRAME, _PROGRESSIVE_FRAME) for body in segments.get(kind, [])]
+    if not frames or len(frames[0]) < 6 or _SCAN not in segments:
+        raise ImageError("unsupported kind of JPEG")
+    height, width = struct.unpack_from(">HH", frames[0], 1)
+    check_size(height, width)
+    # Every block of 64 pixels takes at least one bit.
+    if 8 * len(content) < height * width / 64:
+        raise ImageError("JPEG pixel data is incomplete")
+    return _orientation(next((body[6:] for body in segments.get(_EXIF, []) if body.startswith(b"Exif")), b""))
 
-    planes = np.empty((len(components), height, width), dtype=np.float32)
-    for plane, component in zip(planes, components):
-        own, blocks = np.split(blocks, [component.down * component.across], axis=1)
-        samples = _samples(own.reshape(-1, 64), component, unit_rows, restart_units)
-        # Standard decoders interpolate only where a row has more than two samples.
-        smooth = width * component.across > 2 * unit_across
-        full_width = _stretch(samples.T, width, unit_across / component.across, smooth).T
-        plane[:] = _stretch(full_width, height, unit_down / component.down, smooth)
 
-    image = planes[0] if len(planes) == 1 else (planes.reshape(3, -1).T @ _TO_BGR.T).reshape(height, width, 3)
-    image += 128.5
-    return _upright(image.clip(0, 255, out=image).astype(np.uint8), segments.get(_EXIF, [b""])[0])
+def upright(image: np.ndarray, orientation: int) -> np.ndarray:
+    """Turn a photo as its camera's orientation tag says, because the tag is not carried over to our outputs."""
+    turned = image.swapaxes(0, 1) if 5 <= orientation <= 8 else image
+    return turned[:: -1 if orientation in (3, 4, 7, 8) else 1, :: -1 if orientation in (2, 3, 6, 7) else 1]
 
 
 def encode(image: np.ndarray) -> bytes:
@@ -88,121 +76,25 @@ def encode(image: np.ndarray) -> bytes:
     return _JFIF + head + scan + bytes([0xFF, _END])
 
 
-def _segments(content: bytes) -> tuple[dict[int, list[bytes]], bytes]:
-    """The segment bodies by marker, and the coded data that follows the scan header."""
-    segments, scan, marker, at = {}, b"", None, 2
+def _segments(content: bytes) -> dict[int, list[bytes]]:
+    """The segment bodies by marker, up to the end marker. That of a thumbnail is inside a segment and passed over."""
+    segments, at = {}, 2
     while found := _MARKER.search(content, at):
-        if marker == _SCAN:
-            scan = content[at : found.start()]
         marker, start = found[1][0], found.end()
         if marker == _END:
-            return segments, scan
+            return segments
         at = start + int.from_bytes(content[start : start + 2])
         segments.setdefault(marker, []).append(content[start + 2 : at])
     raise ImageError("JPEG file is cut off")
 
 
-def _frame(segments: dict[int, list[bytes]]) -> tuple[int, int, list[_Component]]:
-    """The height, width and components that the headers declare."""
-    header = (segments.get(_FRAME) or segments.get(_EXTENDED_FRAME) or [bytes(6)])[0]
-    depth, height, width, n_components = struct.unpack_from(">BHHB", header)
-    if depth != 8 or n_components not in (1, 3) or len(segments[_SCAN]) != 1:
-        raise ImageError("unsupported kind of JPEG")
-    check_size(height, width)
-
-    codes, quantisers = _huffman_tables(b"".join(segments[_HUFFMAN])), _quantisers(b"".join(segments[_QUANTISER]))
-    components = []
-    for index in range(n_components):
-        _, sampling, quantiser_id = struct.unpack_from("BBB", header, 6 + 3 * index)
-        across, down = divmod(sampling, 16) if n_components > 1 else (1, 1)
-        dc_id, ac_id = divmod(segments[_SCAN][0][2 + 2 * index], 16)
-        components.append(_Component(down, across, quantisers[quantiser_id], (codes[dc_id], codes[16 + ac_id])))
-    return height, width, components
-
-
-def _samples(blocks: np.ndarray, component: _Component, unit_rows: int, restart_units: int) -> np.ndarray:
-    """One component's plane, from the coefficients of its blocks."""
-    down, across, quantiser, _ = component
-    # Each block's mean is coded as a change from the block before, starting afresh at every restart.
-    for changes in np.split(blocks[:, 0], range(0, len(blocks), restart_units * down * across)):
-        changes[:] = changes.cumsum()
-    tiles = (blocks @ (quantiser[:, None] * _WAVES)).reshape(unit_rows, -1, down, across, 8, 8)
-    return tiles.transpose(0, 2, 4, 1, 3, 5).reshape(unit_rows * down * 8, -1).clip(-128, 127)
-
-
-def _upright(image: np.ndarray, exif: bytes) -> np.ndarray:
-    """Turn a photo as its camera's orientation tag says, because the tag is not carried over to our outputs."""
-    tiff, order = exif[6:] if exif.startswith(b"Exif") else b"", "little" if exif[6:8] == b"II" else "big"
-
+def _orientation(tiff: bytes) -> int:
     def number(at: int, size: int = 2) -> int:
-        return int.from_bytes(tiff[at : at + size], order)
+        return int.from_bytes(tiff[at : at + size], "little" if tiff.startswith(b"II") else "big")
 
     directory = number(4, size=4)
     entries = range(directory + 2, len(tiff), 12)[: number(directory)]
-    orientation = next((number(at + 8) for at in entries if number(at) == _ORIENTATION_TAG), 1)
-    turned = image.swapaxes(0, 1) if 5 <= orientation <= 8 else image
-    return turned[:: -1 if orientation in (3, 4, 7, 8) else 1, :: -1 if orientation in (2, 3, 6, 7) else 1]
-
-
-def _quantisers(data: bytes) -> dict[int, np.ndarray]:
-    tables = {}
-    while data:
-        steps = np.frombuffer(data, ">u2" if data[0] >> 4 else "u1", 64, 1)
-        tables[data[0] & 15], data = steps.astype(np.float32), data[1 + steps.nbytes :]
-    return tables
-
-
-@lru_cache(maxsize=8)
-def _huffman_tables(data: bytes) -> dict[int, tuple[bytes, bytes, bytes]]:
-    """Per table, three lookups by the next 16 bits: bits in code and value, coefficients advanced, bits in value."""
-    tables = {}
-    while data:
-        lengths = np.repeat(np.arange(1, 17), list(data[1:17]))[:256]
-        zeros, sizes = np.divmod(np.frombuffer(data, np.uint8, len(lengths), 17), 16)
-        columns = (lengths + sizes, np.where(zeros + sizes, zeros + 1, 64), sizes)
-        tables[data[0]] = tuple(column.astype(np.uint8).repeat(2 ** (16 - lengths)).tobytes() for column in columns)
-        data = data[17 + len(lengths) :]
-    return tables
-
-
-def _read_blocks(scan: bytes, layout: list[tuple], n_units: int, restart_units: int) -> np.ndarray:
-    """The zigzag coefficients of every block, by coding unit.
-
-    Only finding where each code starts must go step by step. The values are then cut out all at once.
-    """
-    if 4 * len(scan) < n_units * len(layout):
-        raise ImageError("JPEG pixel data is incomplete")
-    intervals = [interval.replace(b"\xff\x00", b"\xff") for interval in _RESTART_MARKER.split(scan)]
-    data = b"".join([b"\0", *intervals, bytes(6)])
-    words = np.ndarray(len(data) - 3, ">u4", data, strides=1).astype(np.uint32)
-    next_bits = np.stack([(words >> shift).astype(np.uint16) for shift in range(16, 8, -1)], axis=1).ravel()
-
-    # A block has 128 slots, so that the code which ends it can land beyond the 64 real ones.
-    starts = np.zeros((n_units, len(layout), 128), dtype=np.int32)
-    peek, note, base, limit = memoryview(next_bits), memoryview(starts.ravel()), 0, 8
-    for number, first_unit in enumerate(range(0, n_units, restart_units)):
-        bit, limit = limit, limit + 8 * len(intervals[number])
-        for (dc_bits, _, _), (ac_bits, ac_steps, _) in layout * min(restart_units, n_units - first_unit):
-            note[base] = bit
-            bit += dc_bits[peek[bit]]
-            at, last, base = base, base + 63, base + 128
-            while at < last:
-                code = peek[bit]
-                at += ac_steps[code]
-                note[at] = bit
-                bit += ac_bits[code]
-        if bit > limit:
-            raise ImageError("JPEG pixel data is incomplete")
-
-    values = np.zeros((n_units, len(layout), 64), dtype=np.float32)
-    for block, tables in enumerate(layout):
-        for part, (bits, _, sizes) in zip((slice(0, 1), slice(1, 64)), tables):
-            coded = starts[:, block, part] > 0
-            start = starts[:, block, part][coded]
-            used, size = (np.frombuffer(table, np.uint8)[next_bits[start]].astype(np.int32) for table in (bits, sizes))
-            raw = next_bits[start + used - size] >> (16 - size)
-            values[:, block, part][coded] = np.where(2 * raw >> size, raw, raw + 1 - (1 << size))
-    return values
+    return next((number(at + 8) for at in entries if number(at) == _ORIENTATION_TAG), 1)
 
 
 def _write_blocks(blocks: np.ndarray) -> tuple[bytes, bytes]:
@@ -234,12 +126,3 @@ def _write_blocks(blocks: np.ndarray) -> tuple[bytes, bytes]:
     stream = np.bincount(last_bit >> 5, placed & 0xFFFFFFFF)
     stream[:-1] += np.bincount(last_bit >> 5, placed >> 32)[1:]
     return tables, stream.astype(">u4").tobytes()[: widths.sum() // 8].replace(b"\xff", b"\xff\x00")
-
-
-def _stretch(plane: np.ndarray, n_rows: int, factor: float, smooth: bool) -> np.ndarray:
-    """Undo the subsampling of rows by linear interpolation or by repetition, and crop the padding."""
-    if factor == 1:
-        return plane[:n_rows]
-    source = np.clip((np.arange(n_rows) + 0.5) / factor - 0.5, 0, np.ceil(n_rows / factor) - 1)
-    share = (source % 1 if smooth else np.rint(source % 1)).astype(np.float32)[:, None]
-    return plane[np.floor(source).astype(int)] * (1 - share) + plane[np.ceil(source).astype(int)] * share

@@ -16,9 +16,6 @@ BLUR_TAPS = (1, 4, 6, 4, 1)
 
 BLACK, WHITE = 0, 255
 
-# A few bytes of header can claim any size; beyond this, decoding would exhaust the task's memory.
-MAX_PIXELS = 2**28
-
 
 class ImageError(ValueError):
     """One image cannot be processed. Jobs record this beside the image's key and go on with the others."""
@@ -43,9 +40,16 @@ class Noise:
         y, x = np.divmod(generator.integers(binary.size, size=self.budget(count_black(binary))), binary.shape[1])
         return {"x": x, "y": y}
 
+    def apply(self, image: np.ndarray, key: object) -> tuple[np.ndarray, dict]:
+        """``cut_at_median`` with the specks on it, their ``budget``, and the white pixels that they ``blackened``."""
+        binary, facts = cut_at_median(image)
+        specks = self.draw(binary, key)
+        noisy = blacken(binary, **specks)
+        return noisy, {**facts, "budget": len(specks["x"]), "blackened": count_black(noisy) - facts["black_pixels"]}
+
 
 def check_size(height: int, width: int) -> None:
-    if min(height, width) <= 0 or height * width > MAX_PIXELS:
+    if min(height, width) <= 0:
         raise ImageError(f"unusable size {width}x{height}")
 
 

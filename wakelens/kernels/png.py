@@ -28,7 +28,8 @@ def decode(content: bytes) -> np.ndarray:
     samples = _SAMPLES[colour_type]
     stream = zlib.decompressobj()
     raw = stream.decompress(chunks[b"IDAT"], 2 * height * (width * samples + 8))
-    if not stream.eof:
+    # A header can claim any size, so nothing is allocated until the bytes are known to be there.
+    if not stream.eof or not depth or 8 * len(raw) < height * width * samples * depth:
         raise ImageError("PNG pixel data is incomplete")
 
     image, offset = np.empty((height, width, samples), dtype=np.uint8), 0

@@ -27,6 +27,22 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: StructType | s
     return rows.mapInArrow(function, schema)
 
 
+def for_each_batch(rows: DataFrame, action: Callable[[pa.RecordBatch], None]) -> None:
+    """Run ``action`` in tasks now. It must do no harm when a task is repeated."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            action(batch)
+            yield batch[:0]
+
+    run_for_effects(map_batches(rows, apply, rows.schema))
+
+
+def run_for_effects(rows: DataFrame) -> None:
+    """Compute all rows and keep none."""
+    rows.write.format("noop").mode("append").save()
+
+
 def map_sorted_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: GroupsFunction, schema: StructType | str
 ) -> DataFrame:

@@ -7,13 +7,14 @@ A collection is a DataFrame with one row per image, in any of three forms:
 * a listing: ``folder`` and ``file_name``, from which each task reads its own files.
 
 Reading, decoding and computing happen in one Arrow stage without a shuffle, and pixels cross into the JVM only
-if a function returns them.
+if a function returns them. JPEG files are the exception: the JVM decodes them for that stage, page by page and at
+once rather than lazily. For that reason a stream of files must be processed in ``foreachBatch``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from functools import reduce
 from typing import Any
 
 import numpy as np
@@ -24,11 +25,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wakelens.functions.images import RASTER, RASTER_MODES, is_usable
-from wakelens.kernels import pixels
+from wakelens.kernels import jpeg, pixels
 from wakelens.kernels.formats import decode_image
 from wakelens.kernels.pixels import ImageError
 from wakelens.operators.batches import map_batches
-from wakelens.sources.storage import Folder
+from wakelens.scratch import materialise
+from wakelens.sources.folders import read_entry
+from wakelens.sources.photos import split_off_photos
 
 ImageFunction = Callable[[np.ndarray], np.ndarray | tuple[np.ndarray, dict]]
 
@@ -44,33 +47,14 @@ def map_images(
     a NumPy array, and an array of structs a dict of them. If the image cannot be loaded or the function raises
     ``ImageError``, the row stays, with null fields and the reason in ``error``.
     """
-    payload, source, load = _pixel_source(images)
-    produced = StructType.fromDDL(f"error string, {schema}")
-    kept = [name for name in images.columns if name != payload and name not in produced.names]
-    fields = to_arrow_schema(produced)
-
-    def compute(batch: pa.RecordBatch, row: int) -> tuple[Mapping[str, Any], int]:
-        try:
-            image = load(batch.column("_source")[row].as_py())
-            return function(image, *(batch.column(name)[row].as_py() for name in arguments)), image.nbytes
-        except ImageError as error:
-            return {"error": str(error)}, 0
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results, n_bytes = [], 0
-            for row in range(batch.num_rows):
-                result, image_bytes = compute(batch, row)
-                results.append(result)
-                n_bytes += image_bytes
-                if n_bytes >= _BYTES_PER_OUTPUT_BATCH or row + 1 == batch.num_rows:
-                    passed = batch.select(kept)[row + 1 - len(results) : row + 1].columns
-                    made = [_to_arrow([each.get(field.name) for each in results], field.type) for field in fields]
-                    yield pa.record_batch(passed + made, names=kept + fields.names)
-                    results, n_bytes = [], 0
-
-    output = StructType([images.schema[name] for name in kept] + produced.fields)
-    return map_batches(images.select(*kept, source.alias("_source")), apply, output)
+    if "image" in images.columns:
+        return _map_loaded(images, "image", function, schema, arguments)
+    payload = next((name for name in ("content", "folder") if name in images.columns), None)
+    if payload is None:
+        raise ValueError("a collection needs an image, a content or a folder column")
+    others, pages = split_off_photos(images)
+    results = [materialise(_map_loaded(page, "photo", function, schema, arguments)) for page in pages]
+    return reduce(DataFrame.unionByName, results, _map_loaded(others, payload, function, schema, arguments))
 
 
 def measure_images(
@@ -141,16 +125,51 @@ def colour_images(images: DataFrame) -> DataFrame:
     return map_images(images, load, f"image {RASTER}, sum_b bigint, sum_g bigint, sum_r bigint")
 
 
-def _pixel_source(images: DataFrame) -> tuple[str, Column, Callable[[Any], np.ndarray]]:
-    """The column that marks the collection's form, what to send to the tasks, and how they load it."""
-    if "image" in images.columns:
-        raster = F.struct(*[F.col("image")[name].alias(name) for name in ("height", "width", "data")])
-        return "image", F.when(is_usable(), raster), _load_raster
-    if "content" in images.columns:
-        return "content", F.coalesce("content", F.lit(b"")), decode_image
-    if "folder" in images.columns:
-        return "folder", F.struct("folder", "file_name"), _load_file
-    raise ValueError("a collection needs an image, a content or a folder column")
+def _map_loaded(
+    images: DataFrame, payload: str, function: Callable[..., Mapping[str, Any]], schema: str, arguments: Sequence[str]
+) -> DataFrame:
+    source, load = _pixel_source(payload)
+    produced = StructType.fromDDL(f"error string, {schema}")
+    kept = [name for name in images.columns if name != payload and name not in produced.names]
+    fields = to_arrow_schema(produced)
+
+    def compute(batch: pa.RecordBatch, row: int) -> tuple[Mapping[str, Any], int]:
+        try:
+            image = load(batch.column("_source")[row].as_py())
+            return function(image, *(batch.column(name)[row].as_py() for name in arguments)), image.nbytes
+        except ImageError as error:
+            return {"error": str(error)}, 0
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            results, n_bytes = [], 0
+            for row in range(batch.num_rows):
+                result, image_bytes = compute(batch, row)
+                results.append(result)
+                n_bytes += image_bytes
+                if n_bytes >= _BYTES_PER_OUTPUT_BATCH or row + 1 == batch.num_rows:
+                    passed = batch.select(kept)[row + 1 - len(results) : row + 1].columns
+                    made = [_to_arrow([each.get(field.name) for each in results], field.type) for field in fields]
+                    yield pa.record_batch(passed + made, names=kept + fields.names)
+                    results, n_bytes = [], 0
+
+    output = StructType([images.schema[name] for name in kept] + produced.fields)
+    return map_batches(images.select(*kept, source.alias("_source")), apply, output)
+
+
+def _pixel_source(payload: str) -> tuple[Column, Callable[[Any], np.ndarray]]:
+    """For the column that marks a collection's form, what to send to the tasks and how they load it."""
+    if payload == "image":
+        return _usable_raster("image"), _load_raster
+    if payload == "photo":
+        return F.col("photo").withField("image", _usable_raster("photo.image")), _load_photo
+    if payload == "content":
+        return F.coalesce("content", F.lit(b"")), decode_image
+    return F.struct("folder", "file_name"), lambda entry: decode_image(read_entry(entry))
+
+
+def _usable_raster(name: str) -> Column:
+    return F.when(is_usable(name), F.struct(*[F.col(name)[key].alias(key) for key in ("height", "width", "data")]))
 
 
 def _load_raster(raster: dict | None) -> np.ndarray:
@@ -160,17 +179,10 @@ def _load_raster(raster: dict | None) -> np.ndarray:
     return image[..., 0] if image.shape[2] == 1 else image[..., :3]
 
 
-def _load_file(entry: dict) -> np.ndarray:
-    """Other I/O errors may be passing, so they fail the task and Spark tries it again."""
-    try:
-        return decode_image(_open_folder(entry["folder"]).read(entry["file_name"]))
-    except (FileNotFoundError, PermissionError) as error:
-        raise ImageError("file cannot be opened") from error
-
-
-@lru_cache(maxsize=64)
-def _open_folder(location: str) -> Folder:
-    return Folder(location)
+def _load_photo(photo: dict) -> np.ndarray:
+    if photo["image"] is None:
+        raise ImageError(photo["fault"] or "JPEG file is damaged")
+    return jpeg.upright(_load_raster(photo["image"]), photo["orientation"])
 
 
 def _to_arrow(values: list, kind: pa.DataType) -> pa.Array:

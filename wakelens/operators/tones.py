@@ -63,8 +63,18 @@ def noise_masks(images: DataFrame, key: str, noise: Noise = Noise()) -> DataFram
     return explode_images(images, draw, "draw int, x int, y int", [key])
 
 
+def speckle_images(images: DataFrame, key: str, noise: Noise = Noise()) -> DataFrame:
+    """Black-and-white rasters with the specks of ``noise_masks`` on them, drawn and applied in one stage."""
+
+    def speckle(image: np.ndarray, name: object) -> dict:
+        noisy, facts = noise.apply(image, name)
+        return {"image": noisy, **facts}
+
+    return map_images(images, speckle, f"image {RASTER}, {CUT_FACTS}, budget bigint, blackened bigint", [key])
+
+
 def apply_noise_masks(images: DataFrame, masks: DataFrame, key: str) -> DataFrame:
-    """Rasters with the positions of a ``noise_masks`` table set to black. A mask is no larger than its image."""
+    """Rasters with the positions of a supplied table of masks set to black. A mask is no larger than its image."""
 
     def apply(image: np.ndarray, specks: list | None) -> dict:
         x, y = np.array(specks or [], dtype=int).reshape(-1, 2).T

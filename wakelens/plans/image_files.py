@@ -13,24 +13,26 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from wakelens.functions.images import is_usable
+from wakelens.functions.images import extension, format_of_extension, is_usable
 from wakelens.kernels import pixels
 from wakelens.kernels.corners import Detector, paint, ring_cover
-from wakelens.kernels.formats import ALL_FORMATS, LOSSLESS_FORMATS, encode_image
+from wakelens.kernels.formats import ALL_FORMATS, encode_image
 from wakelens.kernels.pixels import ImageError, Noise
 from wakelens.operators.images import map_images, measure_images
 from wakelens.operators.joins import lookup_table
 from wakelens.operators.loads import latest_loads
 from wakelens.scratch import materialise
-from wakelens.sources.folders import list_folder
+from wakelens.sources.listing import list_folder
 from wakelens.sources.storage import Folder, is_file_name
+from wakelens.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
 
 FILTERS = ("black_and_white", "blur", "noise")
+FAILURES = "skipped-images"
 
 Renderer = Callable[[np.ndarray, str], tuple[np.ndarray, dict]]
 
@@ -54,7 +56,7 @@ def filter_collection(
     ``black_and_white`` cuts at the image's median grey, ``blur`` is a 5x5 Gaussian in colour, and ``noise`` puts
     black specks on the black-and-white image.
     """
-    known = {"black_and_white": _black_and_white, "blur": _blurred, "noise": partial(_speckled, noise)}
+    known = {"black_and_white": _black_and_white, "blur": _blurred, "noise": noise.apply}
     if unknown := sorted(set(operations) - set(known)):
         raise ValueError(f"unknown operations {unknown}; choose from {', '.join(FILTERS)}")
     return materialise(write_renderings(images, output_root, {name: known[name] for name in operations}, formats))
@@ -76,29 +78,36 @@ def resume_filters(
 ) -> DataFrame:
     """Finish a stopped ``filter_collection``. The manifest's ``action`` is ``kept`` or ``written``.
 
-    An output is kept only if it decodes completely, and the inputs of kept outputs are not read.
+    An output is kept only if it decodes completely, and the inputs of kept outputs are not read. For both actions,
+    ``digest`` is that of the pixels in the output file.
     """
     return reduce(DataFrame.unionByName, [_resume(images, output_root, operation, noise) for operation in operations])
 
 
 def export_rasters(rasters: DataFrame, output_root: str) -> DataFrame:
-    """Write the latest usable load of each name to ``output_root/export/``, losslessly as PNG or BMP.
+    """Write the latest usable load of each name to ``output_root/export/``, in the format of its extension.
 
     The winners are chosen on ids and times alone, so no pixels are shuffled by name. The manifest also has an
-    ``error`` row for every unusable raster. Its ``digest`` is that of the file read in colour.
+    ``error`` row for every unusable raster. Its ``digest`` is that of the raster in colour, which every format
+    but JPEG preserves exactly.
     """
     winners = lookup_table(latest_loads(rasters.where(is_usable())).select("image_id", F.lit(True).alias("wins")))
     chosen = rasters.join(winners, "image_id", "left").where(F.col("wins") | ~is_usable()).drop("wins")
-    return materialise(write_renderings(chosen, output_root, {"export": _unchanged}, LOSSLESS_FORMATS))
+    return materialise(write_renderings(chosen, output_root, {"export": _unchanged}))
 
 
-def report_failures(manifest: DataFrame, key: str = "file_name", at_most: int = 1000) -> DataFrame:
-    """Log by name the images that failed, and return the manifest's other rows."""
-    failures = manifest.where("error IS NOT NULL").select(key, "error").orderBy(key).take(at_most + 1)
-    for name, error in failures[:at_most]:
-        log.info("skipped %s: %s", name, error)
-    if len(failures) > at_most:
-        log.info("more images were skipped; the manifest names them all")
+def failures_table(spark: SparkSession, output_root: str) -> StoredTable:
+    """The images that the last run into ``output_root`` had to skip: ``file_name``, ``image_id`` if any, ``error``."""
+    return StoredTable(spark, Folder(output_root).uri(FAILURES), "file_name string, image_id bigint, error string")
+
+
+def report_failures(manifest: DataFrame, output_root: str) -> DataFrame:
+    """Store all failures of a run in its ``failures_table``, and return the manifest's other rows."""
+    table, failed = failures_table(manifest.sparkSession, output_root), Observation()
+    failures = manifest.where("error IS NOT NULL").observe(failed, F.count("*").alias("n"))
+    table.overwrite(failures if "image_id" in failures.columns else failures.withColumn("image_id", F.lit(None)))
+    if failed.get["n"]:
+        log.warning("%d images were skipped; they are named in %s", failed.get["n"], table.folder.location)
     return manifest.where("error IS NULL")
 
 
@@ -134,9 +143,11 @@ def write_renderings(
 def _resume(images: DataFrame, output_root: str, operation: str, noise: Noise) -> DataFrame:
     folder = Folder(output_root).child(operation)
     folder.create()
-    outputs = list_folder(images.sparkSession, folder.location)
-    finished = materialise(measure_images(outputs, lambda image: {"digest": pixels.digest(image)}, "digest string"))
+    finished = _digests(list_folder(images.sparkSession, folder.location))
     written = filter_collection(images.join(finished, "file_name", "anti"), output_root, [operation], noise)
+    lossy = F.col("error").isNull() & format_of_extension(extension()).eqNullSafe("jpeg")
+    reread = _digests(written.where(lossy).withColumns({"folder": F.lit(folder.location), "format": F.lit("jpeg")}))
+    written = written.where(~lossy).unionByName(reread, allowMissingColumns=True)
     kept = finished.join(images, "file_name", "semi").withColumns(
         {"operation": F.lit(operation), "out_path": F.concat(F.lit(f"{operation}/"), "file_name")}
     )
@@ -144,6 +155,10 @@ def _resume(images: DataFrame, output_root: str, operation: str, noise: Noise) -
     return written.unionByName(kept.withColumn("action", F.lit("kept")), allowMissingColumns=True)
 
 
+def _digests(files: DataFrame) -> DataFrame:
+    return materialise(measure_images(files, lambda image: {"digest": pixels.digest(image)}, "digest string"))
+
+
 def _black_and_white(image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
     return pixels.cut_at_median(image)
 
@@ -152,13 +167,6 @@ def _blurred(image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
     return pixels.to_colour(pixels.blur(image)), {}
 
 
-def _speckled(noise: Noise, image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
-    binary, facts = pixels.cut_at_median(image)
-    specks = noise.draw(binary, file_name)
-    noisy = pixels.blacken(binary, **specks)
-    return noisy, {**facts, "budget": len(specks["x"]), "blackened": pixels.count_black(noisy) - facts["black_pixels"]}
-
-
 def _annotated(detector: Detector, smooth: bool, image: np.ndarray, file_name: str) -> tuple[np.ndarray, dict]:
     found = detector.keypoints(image)
     facts = {"keypoints": len(found["x"]), "offset_sum": (found["y"] * image.shape[1] + found["x"]).sum()}

@@ -10,15 +10,19 @@ from wakelens.kernels.corners import Detector
 from wakelens.operators.keypoints import KEYPOINT, with_keypoints
 from wakelens.operators.loads import latest_loads
 from wakelens.scratch import materialise
-from wakelens.sources.dataset import distinct_days
+from wakelens.sources.dataset import distinct_days, split_by_day, spread
+from wakelens.sources.storage import Folder
 from wakelens.sources.stored import StoredTable, Update
 
 
 def store_rasters(rasters: DataFrame, location: str) -> DataFrame:
-    """Make ``rasters`` the content of the table at ``location``, failed rows included, and return it as stored."""
-    table = StoredTable(rasters.sparkSession, location, rasters.schema)
-    table.overwrite(rasters)
-    return table.read()
+    """Write ``rasters``, failed rows included, as a new Parquet table at ``location``, and return it as stored.
+
+    An existing table is an error: the library neither deletes it nor piles a second copy of all pixels on it.
+    """
+    location = Folder(location).location
+    rasters.write.parquet(location)
+    return rasters.sparkSession.read.schema(rasters.schema).parquet(location)
 
 
 class KeypointIndex:
@@ -37,13 +41,16 @@ class KeypointIndex:
 
         Days may come in any order, but each must be complete: it is never looked at again.
         """
-        loaded_at = F.col("loaded_at")
-        for day in distinct_days(rasters, utc_day(F.unix_seconds(loaded_at))):
-            update = Update(f"loads of {day}")
-            if not self.files.has(update):
-                start_s = F.unix_date(date_literal(day)).cast("long") * DAY_S
-                start, end = F.timestamp_seconds(start_s), F.timestamp_seconds(start_s + DAY_S)
-                self._apply_loads(rasters.where((loaded_at >= start) & (loaded_at < end)), update)
+        day = utc_day(F.unix_seconds("loaded_at"))
+        pending = [date for date in distinct_days(rasters, day) if not self.files.has(Update(f"loads of {date}"))]
+        if not pending:
+            return
+        # The range reaches the scan, so the pixels of earlier days stay unread. The others are read once.
+        since = F.timestamp_seconds(F.unix_date(date_literal(pending[0])).cast("long") * DAY_S)
+        loads = rasters.where((F.col("loaded_at") >= since) & day.isin([date_literal(date) for date in pending]))
+        detected = with_keypoints(spread(loads.select("file_name", "image_id", "loaded_at", "image")), self.detector)
+        for date, fresh in split_by_day(detected, day).items():
+            self._apply_loads(fresh, Update(f"loads of {date}"))
 
     def summary(self) -> DataFrame:
         """Per file, the load that counts, and the number and summed score of its stored keypoints."""
@@ -55,13 +62,12 @@ class KeypointIndex:
         files = self.files.read().drop("loaded_at")
         return files.join(counts, "file_name", "left").fillna(0, ["keypoints", "score_sum"])
 
-    def _apply_loads(self, rasters: DataFrame, update: Update) -> None:
-        """Detect first and choose winners afterwards, so that pixels are read once and never shuffled.
+    def _apply_loads(self, fresh: DataFrame, update: Update) -> None:
+        """Winners are chosen after detection, so that pixels are never shuffled by name.
 
         ``files`` is written last, so a stop between the two writes is simply redone.
         """
-        fresh = with_keypoints(rasters.select("file_name", "image_id", "loaded_at", "image"), self.detector)
-        known = self.files.read().join(rasters.select("file_name").distinct(), "file_name", "semi")
+        known = self.files.read().join(fresh.select("file_name").distinct(), "file_name", "semi")
         both = fresh.withColumn("loads", F.lit(1)).unionByName(known, allowMissingColumns=True)
         latest = materialise(latest_loads(both, "keypoints"))
         renewed = latest.where("keypoints IS NOT NULL")

@@ -25,17 +25,17 @@ class PositionWarehouse:
         schema = f"{POSITIONS}, ts_text string, reason string, area string"
         self.store = StoredTable(spark, location, schema, keys=["file_name"], partition_by=["area", "report_day"])
 
-    def load(self, paths: Paths, in_parts: bool = False) -> None:
+    def load(self, paths: Paths) -> None:
         """Load files. Loading a name again replaces its rows on all days, and no other file's."""
         spark, valid = self.store.spark, F.col("reason").isNull()
-        lines = with_rejection_reason(read_reports(spark, paths, in_parts)).withColumns(
+        lines = with_rejection_reason(read_reports(spark, paths)).withColumns(
             {
                 "area": F.when(valid, "positions").otherwise("quarantine"),
                 "report_day": F.when(valid, utc_day("epoch_s")),
                 "ts_text": F.when(~valid, F.col("ts_text")),
             }
         )
-        self.store.upsert(lines, replaced=delivered_files(spark, paths, in_parts))
+        self.store.upsert(lines, replaced=delivered_files(spark, paths))
 
     def positions(self) -> DataFrame:
         return self.store.read().where("area = 'positions'").select(*StructType.fromDDL(POSITIONS).names)

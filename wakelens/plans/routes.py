@@ -12,15 +12,10 @@ from wakelens.sources.stored import StoredTable
 
 
 def find_longest_route(
-    spark: SparkSession,
-    paths: Paths,
-    k: int = 1,
-    max_speed_kmh: float = MAX_SPEED_KMH,
-    strict: bool = False,
-    in_parts: bool = False,
+    spark: SparkSession, paths: Paths, k: int = 1, max_speed_kmh: float = MAX_SPEED_KMH, strict: bool = False
 ) -> DataFrame:
     """The ``k`` furthest travellers over all the files together. With ``strict``, a bad time fails the job."""
-    return longest_routes(valid_positions(read_reports(spark, paths, in_parts), strict), k, max_speed_kmh)
+    return longest_routes(valid_positions(read_reports(spark, paths), strict), k, max_speed_kmh)
 
 
 def winners_table(spark: SparkSession, location: str) -> StoredTable:
@@ -29,13 +24,13 @@ def winners_table(spark: SparkSession, location: str) -> StoredTable:
 
 
 def record_file_winners(
-    spark: SparkSession, paths: Paths, location: str, max_speed_kmh: float = MAX_SPEED_KMH, in_parts: bool = False
+    spark: SparkSession, paths: Paths, location: str, max_speed_kmh: float = MAX_SPEED_KMH
 ) -> DataFrame:
     """Find each file's own winner, all files in one pass, and return the updated table of winners.
 
     A file that was seen before has its row replaced, or withdrawn if it no longer holds a valid report.
     """
     table = winners_table(spark, location)
-    winners = longest_route_by(valid_positions(read_reports(spark, paths, in_parts)), "file_name", max_speed_kmh)
-    table.upsert(winners, replaced=delivered_files(spark, paths, in_parts))
+    winners = longest_route_by(valid_positions(read_reports(spark, paths)), "file_name", max_speed_kmh)
+    table.upsert(winners, replaced=delivered_files(spark, paths))
     return table.read()

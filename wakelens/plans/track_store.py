@@ -1,4 +1,4 @@
-"""Tracks stored so that a report can take its place however late it arrives."""
+"""Tracks stored so that a report can take its place however late it arrives, at a cost that history does not raise."""
 
 from __future__ import annotations
 
@@ -10,8 +10,8 @@ from wakelens.operators.distances import totals_of_hours
 from wakelens.operators.joins import join_on
 from wakelens.operators.legs import MAX_SPEED_KMH, summarise_hours
 from wakelens.operators.positions import VESSEL, per_second, valid_positions
-from wakelens.sources.dataset import distinct_days, on_days_of
-from wakelens.sources.stored import StoredTable, Update
+from wakelens.sources.dataset import distinct_days, split_by_day
+from wakelens.sources.stored import HourlyTable, StoredTable, Update
 
 HOUR_KEY = ["mmsi", "hour_s"]
 
@@ -20,32 +20,36 @@ _HOURS = (
     "mmsi string, hour_s bigint, first_s bigint, first_packed bigint, last_s bigint, last_packed bigint,"
     " reports bigint, inner_km double"
 )
+_CALENDARS = f"mmsi string, days array<date>, near_days array<date>, latest struct<{_HOURS}>, lead_in struct<{_HOURS}>"
+_TOTALS = "mmsi string, reports bigint, last_s bigint, total_km double, new_reports bigint"
+_VERSIONS_PER_VESSEL = 8
 
 
 class TrackStore:
-    """All reported ``seconds`` by day, appended as they come, and a summary of each vessel's ``hours``.
+    """All reported ``seconds``, a summary of each vessel's ``hours``, and in ``calendars`` the days it was heard on.
 
-    New reports summarise again only the hours that they fall in, from only those days' partitions. Totals come from
-    the summaries alone. The history lives in Parquet, not in executor memory, so it needs no expiry.
+    New reports summarise again only the hours that they fall in. The calendars say on which days the hours before
+    and after those lie, so no other day is read. The history lives in Parquet, not in executor memory, and needs
+    no expiry.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_speed_kmh: float = MAX_SPEED_KMH):
         self.max_speed_kmh = max_speed_kmh
-        self.hours = StoredTable(spark, f"{location}/hours", _HOURS, HOUR_KEY, compact_after=32)
-        self.seconds = StoredTable(
-            spark, f"{location}/seconds", f"{_SECONDS}, report_day date", partition_by=["report_day"], compact_after=256
-        )
+        self.seconds = HourlyTable(spark, f"{location}/seconds", _SECONDS, compact_after=256)
+        self.hours = HourlyTable(spark, f"{location}/hours", _HOURS, HOUR_KEY, compact_after=32)
+        self.calendars = StoredTable(spark, f"{location}/calendars", _CALENDARS, VESSEL, (), _VERSIONS_PER_VESSEL)
 
     def absorb(self, positions: DataFrame, update: Update) -> None:
         """Take in valid positions, once per ``update``. The other methods describe what this has touched."""
-        self.seconds.append(per_second(positions).withColumn("report_day", utc_day("epoch_s")), update)
+        self.seconds.append(per_second(positions), update)
         self.hours.upsert(summarise_hours(self.touched_seconds(), self.max_speed_kmh), update)
+        self.calendars.upsert(self._touched_calendars(), update)
 
     def touched_seconds(self) -> DataFrame:
         """All seconds, old and new, of the touched hours, merged as ``per_second`` would give them."""
-        fresh = self.seconds.last_written()
+        touched = self.seconds.last_written().select(*HOUR_KEY).distinct()
         return (
-            join_on(self.seconds.read(on_days_of(fresh)), fresh.select(*HOUR_KEY).distinct(), HOUR_KEY, "semi")
+            join_on(self.seconds.in_hours_of(self.seconds.last_written()), touched, HOUR_KEY, "semi")
             .repartition(*HOUR_KEY)
             .groupBy(*HOUR_KEY, "epoch_s")
             .agg(
@@ -55,12 +59,71 @@ class TrackStore:
             )
         )
 
-    def touched_tracks(self) -> DataFrame:
-        """The summaries of all hours of the touched vessels."""
-        return join_on(self.hours.read(), self.hours.last_written().select("mmsi").distinct(), VESSEL, "semi")
+    def touched_tracks(self) -> tuple[DataFrame, DataFrame]:
+        """The hour summaries around the touched ones, before and after the update.
+
+        Both hold each vessel's touched days and the nearest hours on either side. They may skip stretches in
+        between, but the same ones, so whatever is measured across a skip cancels out.
+        """
+        calendars = self.calendars.last_written()
+        near = calendars.select("mmsi", F.explode("near_days").alias("day"))
+        lead_ins = calendars.where("lead_in IS NOT NULL").select("lead_in.*")
+        days = distinct_days(near, "day")
+        before, after = (self.hours.on_days(days, with_last_write) for with_last_write in (False, True))
+
+        def around(hours: DataFrame) -> DataFrame:
+            dated = hours.withColumn("day", utc_day("hour_s"))
+            return join_on(dated, near, ["mmsi", "day"], "semi").drop("day").unionByName(lead_ins)
+
+        return around(before), around(after)
+
+    def _touched_calendars(self) -> DataFrame:
+        """A vessel's ``latest`` hour is kept at hand, so that its return after any absence reads no old day."""
+        fresh = self.hours.last_written().groupBy("mmsi")
+        fresh = fresh.agg(F.collect_set(utc_day("hour_s")).alias("touched"), F.max(F.struct("*")).alias("newest"))
+        known = self.calendars.read().selectExpr("mmsi", "days AS old_days", "latest AS old_latest")
+        is_near = (
+            "array_contains(touched, day) OR array_contains(touched, get(days, place - 1))"
+            " OR array_contains(touched, get(days, place + 1)) AND day != element_at(old_days, -1)"
+        )
+        return (
+            join_on(fresh, known, VESSEL, "left")
+            .withColumn("days", F.expr("sort_array(array_union(touched, coalesce(old_days, touched)))"))
+            .withColumn("near_days", F.expr(f"filter(days, (day, place) -> {is_near})"))
+            .withColumn("lead_in", F.expr("if(array_contains(near_days, element_at(old_days, -1)), NULL, old_latest)"))
+            .withColumn("latest", F.expr("if(old_latest.hour_s > newest.hour_s, old_latest, newest)"))
+        )
+
+
+class DistanceStore(TrackStore):
+    """Stored tracks with each vessel's ``totals``, to which an update adds the difference that it makes."""
+
+    def __init__(self, spark: SparkSession, location: str, max_speed_kmh: float = MAX_SPEED_KMH):
+        super().__init__(spark, location, max_speed_kmh)
+        self.totals = StoredTable(spark, f"{location}/totals", _TOTALS, VESSEL, (), _VERSIONS_PER_VESSEL)
+
+    def absorb(self, positions: DataFrame, update: Update) -> None:
+        super().absorb(positions, update)
+        before, after = self.touched_tracks()
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        changes = totals_of_hours(signed, self.max_speed_kmh, keys=("mmsi", "sign")).withColumns(
+            {"new_reports": F.expr("sign * reports"), "total_km": F.expr("sign * total_km")}
+        )
+        merged = (
+            changes.drop("reports")
+            .unionByName(self.totals.read().drop("new_reports"), allowMissingColumns=True)
+            .groupBy("mmsi")
+            .agg(
+                F.sum(F.coalesce("new_reports", "reports")).alias("reports"),
+                F.max("last_s").alias("last_s"),
+                F.sum("total_km").alias("total_km"),
+                F.sum("new_reports").alias("new_reports"),
+            )
+        )
+        self.totals.upsert(merged.where("new_reports > 0"), update)
 
     def touched_totals(self) -> DataFrame:
-        return totals_of_hours(self.touched_tracks(), self.max_speed_kmh)
+        return self.totals.last_written().drop("new_reports")
 
 
 class DailyTotals:
@@ -68,19 +131,18 @@ class DailyTotals:
 
     def __init__(self, spark: SparkSession, location: str, max_speed_kmh: float = MAX_SPEED_KMH):
         schema = "file_day date, mmsi string, action string, reports bigint, total_km double"
-        self.tracks = TrackStore(spark, f"{location}/tracks", max_speed_kmh)
+        self.tracks = DistanceStore(spark, f"{location}/tracks", max_speed_kmh)
         self.totals = StoredTable(spark, f"{location}/totals", schema, keys=VESSEL)
 
     def apply(self, reports: DataFrame) -> None:
         """Apply, in date order, each ``file_day`` of the reports that has not been applied yet."""
         updates = {day: Update(f"delivery {day}") for day in distinct_days(reports, "file_day")}
-        pending = [day for day, update in updates.items() if not self.totals.has(update)]
+        if not (pending := [date_literal(day) for day, update in updates.items() if not self.totals.has(update)]):
+            return
+        positions = valid_positions(reports.where(F.col("file_day").isin(pending)))
+        deliveries = split_by_day(positions.select("mmsi", "epoch_s", "lat", "lon", "file_day"), "file_day")
         # A delivery that a stopped run left half applied is finished before any other begins.
-        for day in sorted(pending, key=lambda day: not self.tracks.hours.has(updates[day])):
-            delivery = reports.where(F.col("file_day") == date_literal(day))
-            self.tracks.absorb(valid_positions(delivery), updates[day])
-            delivered = self.tracks.seconds.last_written().groupBy("mmsi").agg(F.sum("reports").alias("new_reports"))
-            changes = join_on(self.tracks.touched_totals(), delivered, VESSEL).withColumns(
-                {"file_day": date_literal(day), "action": F.expr("if(reports = new_reports, 'insert', 'update')")}
-            )
-            self.totals.upsert(changes, updates[day])
+        for day in sorted(deliveries, key=lambda day: not self.tracks.seconds.has(updates[day])):
+            self.tracks.absorb(deliveries[day], updates[day])
+            labels = {"file_day": date_literal(day), "action": F.expr("if(reports = new_reports, 'insert', 'update')")}
+            self.totals.upsert(self.tracks.totals.last_written().withColumns(labels), updates[day])

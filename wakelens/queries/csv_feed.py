@@ -13,21 +13,21 @@ from wakelens.sources.ais_csv import read_reports
 
 def longest_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vessel that travelled furthest over all files, not counting impossible jumps."""
-    return find_longest_route(spark, restored_feed(spark, data_dir), in_parts=True)
+    return find_longest_route(spark, restored_feed(spark, data_dir))
 
 
 def longest_route_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each daily file's own winner."""
-    return record_file_winners(spark, restored_feed(spark, data_dir), new_folder(spark, "winners"), in_parts=True)
+    return record_file_winners(spark, restored_feed(spark, data_dir), new_folder(spark, "winners"))
 
 
 def ais_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the files as five typed fields, unvalidated."""
-    return read_reports(spark, restored_feed(spark, data_dir), in_parts=True)
+    return read_reports(spark, restored_feed(spark, data_dir))
 
 
 def ais_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the files into a position table and a quarantine, and count where each file's lines went."""
     warehouse = PositionWarehouse(spark, new_folder(spark, "warehouse"))
-    warehouse.load(restored_feed(spark, data_dir), in_parts=True)
+    warehouse.load(restored_feed(spark, data_dir))
     return warehouse.summary()

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wakelens.operators.positions import valid_positions
 from wakelens.sources.archive import restore_csv_files, restore_folder
 from wakelens.sources.dataset import read_image_table, read_table
-from wakelens.sources.folders import list_folder
 
 
 def read_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,10 +22,10 @@ def read_specimens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restored_feed(spark: SparkSession, data_dir: str) -> str:
-    """A folder with the CSV files that ``ais_csv_lines`` archives, in parts."""
+    """A folder with the CSV files that ``ais_csv_lines`` archives."""
     return restore_csv_files(read_table(spark, data_dir, "ais_csv_lines"))
 
 
 def restored_images(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The listing of a folder with the files that ``table`` archives."""
-    return list_folder(spark, restore_folder(read_table(spark, data_dir, table)))
+    return restore_folder(read_table(spark, data_dir, table))

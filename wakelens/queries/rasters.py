@@ -49,11 +49,10 @@ def noise_mask_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def noisy_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the table of noise positions to the black-and-white images, and count the pixels that it changes."""
-    rasters = read_rasters(spark, data_dir)
-    binary = tones.binarise_images(rasters).where("error IS NULL")
-    noisy = tones.apply_noise_masks(binary, tones.noise_masks(rasters, "image_id"), "image_id")
-    return noisy.select("image_id", "black_pixels", "noise_budget", "blackened", raster_digest().alias("digest"))
+    """The black-and-white images under the masks of ``noise_mask_sample``, and the pixels that these change."""
+    noisy = tones.speckle_images(read_rasters(spark, data_dir), "image_id").where("error IS NULL")
+    budget = F.col("budget").alias("noise_budget")
+    return noisy.select("image_id", "black_pixels", budget, "blackened", raster_digest().alias("digest"))
 
 
 def blurred_rasters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +86,8 @@ def keypoint_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raster_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest load of every name as an image file, and return the manifest."""
-    manifest = export_rasters(read_image_table(spark, data_dir, "image_rasters"), new_folder(spark, "export"))
-    exported = report_failures(manifest, key="image_id")
+    rasters, output_root = read_image_table(spark, data_dir, "image_rasters"), new_folder(spark, "export")
+    exported = report_failures(export_rasters(rasters, output_root), output_root)
     return exported.select("file_name", "image_id", "out_path", "width", "height", "n_bytes", "digest")
 
 

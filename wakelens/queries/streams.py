@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakelens.queries.image_folders import READABLE
 from wakelens.queries.inputs import restored_feed
 from wakelens.scratch import new_folder
-from wakelens.sources.ais_csv import read_reports, stream_reports
+from wakelens.sources.ais_csv import FeedWatch
 from wakelens.sources.dataset import read_table, table_location
 from wakelens.sources.replay import files_per_batch, replay, replay_in_order
 from wakelens.streaming.feed import HourlyTraffic, LateReports, PositionFeed
@@ -22,9 +22,10 @@ _LABELS = ("nav_status", "ship_type")
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid reports of arriving CSV files to a position table, and describe it by day."""
     folder = restored_feed(spark, data_dir)
-    per_batch = files_per_batch(read_reports(spark, folder, in_parts=True), BATCHES)
-    reports = stream_reports(spark, folder, per_batch, in_parts=True)
-    return PositionFeed(spark, new_folder(spark, "position-feed")).catch_up(reports)
+    job = PositionFeed(spark, new_folder(spark, "position-feed"))
+    watch = FeedWatch(spark, folder, job.folder.uri("watch"), files_per_batch=files_per_batch(spark, folder, BATCHES))
+    watch.poll()
+    return job.catch_up(watch.stream())
 
 
 def stream_vessel_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,8 +38,12 @@ def materialise(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def is_single_machine(master: str) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", master) is not None
+
+
 def _temporary_root(master: str) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", master):
+    if not is_single_machine(master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     root = tempfile.mkdtemp(prefix="wakelens-")
     atexit.register(shutil.rmtree, root, ignore_errors=True)

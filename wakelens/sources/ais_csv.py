@@ -1,66 +1,137 @@
 """Daily AIS CSV files as reports: ``file_name``, ``ts_text``, ``mobile_type``, ``mmsi``, ``lat`` and ``lon``.
 
-The first five fields bind by position, whatever the header calls them. The header and blank lines are skipped and
-no other line is lost: a field that is empty, missing or unparsable is null.
+The first five fields bind by position, whatever the header calls them. A file's first line and blank lines are
+skipped and no other line is lost: a field that is empty, missing or unparsable is null.
+
+Spark's CSV reader does the parsing, but on its own it loses lines in two ways. It ignores files whose names start
+with ``_`` or ``.``, and if a file's first line is blank it takes the first report for the header. What it would
+miss is therefore put into supplementary files, which are read along with the originals. Only names that start with a
+dot and do not end in ``.csv``, plain or compressed, are no deliveries: they are checksums and unfinished transfers.
 """
 
 from __future__ import annotations
 
+import hashlib
+import io
+import re
 from collections.abc import Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wakelens.functions.paths import file_name_of
+from wakelens.operators.batches import for_each_batch
+from wakelens.scratch import new_folder
+from wakelens.sources.folders import FolderWatch, file_stream
+from wakelens.sources.listing import list_matches
+from wakelens.sources.storage import Folder
 
 Paths = str | Sequence[str]
 
+STAND_IN_HEADER = "# header"
+
 # The sixth field is never selected. Declaring it makes Spark tokenise only the selected ones, where it would
 # otherwise treat every wider line as malformed and recover from an exception each time.
 _FIELDS = "ts_text string, mobile_type string, mmsi string, lat string, lon string, unused string"
-_OPTIONS = {"mode": "PERMISSIVE", "quote": '"', "escape": '"', "encoding": "UTF-8"}
-_LISTING = "path string, modificationTime timestamp, length long, content binary"
+_OPTIONS = {"header": True, "mode": "PERMISSIVE", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+_NUMBER = r"\A\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:nan|inf|infinity))\s*+\z"
+_DELIVERY = re.compile(r"[^.].*|.*\.csv(\.gz|\.bz2|\.zst)?", re.IGNORECASE | re.DOTALL)
+_PART_PREFIX = "wakelens-part-"
+_PART_TAG_LENGTH = 12
+
+
+def read_reports(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Read CSV files, folders or globs."""
+    supplements = Folder(new_folder(spark, "supplements"))
+    _write_supplements(list_matches(spark, _as_list(paths)), supplements)
+    return _load(spark.read, [*_as_list(paths), supplements.location])
+
+
+def delivered_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_name`` of each file, also of one that is empty or has only its header. No content is read."""
+    return list_matches(spark, _as_list(paths)).select(_delivery_name(F.col("file_name")))
+
+
+def is_delivery(file_name: str) -> bool:
+    return _DELIVERY.fullmatch(file_name) is not None
+
+
+def part_name(file_name: str, part: object) -> str:
+    """The name for a file that holds some of the lines of ``file_name``, after a header line of its own."""
+    tag = hashlib.sha256(str(part).encode()).hexdigest()[:_PART_TAG_LENGTH]
+    return _PART_PREFIX + tag + re.sub(r"[%+/:\0]", lambda sign: quote(sign[0], safe=""), file_name)
 
 
-def read_reports(spark: SparkSession, paths: Paths, in_parts: bool = False) -> DataFrame:
-    """Read CSV files, folders or globs.
+class FeedWatch(FolderWatch):
+    """``read_reports`` as a stream of the files that arrive in a folder, each whole, however old they are.
 
-    With ``in_parts``, each delivery is a folder ``file_name=<name>`` that holds the lines after its header, in any
-    number of pieces.
+    The supplements of new files are written by ``poll``, under ``state_location``.
     """
-    return _load(spark.read, paths if isinstance(paths, str) else list(paths), in_parts)
 
+    def __init__(
+        self, spark: SparkSession, location: str, state_location: str, settle_s: float = 0, files_per_batch: int = 1000
+    ):
+        super().__init__(spark, location, state_location, settle_s)
+        self.files_per_batch, self.supplements = files_per_batch, self.state.child("supplements")
+        self.supplements.create()
 
-def stream_reports(spark: SparkSession, folder: str, files_per_batch: int = 1000, in_parts: bool = False) -> DataFrame:
-    """``read_reports`` as a stream of the files that arrive in a folder."""
-    return _load(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder, in_parts)
+    def receive(self, landed: DataFrame) -> None:
+        _write_supplements(landed, self.supplements)
+        super().receive(landed)
 
+    def stream(self) -> DataFrame:
+        originals, supplements = (
+            _load(file_stream(self.spark, self.files_per_batch), folder.location)
+            for folder in (self.folder, self.supplements)
+        )
+        return originals.union(supplements)
 
-def delivered_files(spark: SparkSession, paths: Paths, in_parts: bool = False) -> DataFrame:
-    """The ``file_name`` of each file, also of one that has only its header. No content is read."""
-    reader = spark.read.format("binaryFile").schema(_with_name(_LISTING, in_parts))
-    return reader.load(paths if isinstance(paths, str) else list(paths)).select(_file_name(in_parts))
 
+def _as_list(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
-def _load(reader: DataFrameReader | DataStreamReader, paths: str | list[str], in_parts: bool) -> DataFrame:
-    lines = reader.options(header=not in_parts, **_OPTIONS).schema(_with_name(_FIELDS, in_parts)).csv(paths)
+
+def _load(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    lines = reader.options(**_OPTIONS).schema(_FIELDS).csv(paths)
     # A generator, so that range filters test the parsed numbers instead of parsing the text again.
     position = F.inline(F.array(F.struct(_coordinate("lat"), _coordinate("lon"))))
-    return lines.select(_file_name(in_parts), "ts_text", "mobile_type", "mmsi", position)
-
-
-def _with_name(schema: str, in_parts: bool) -> str:
-    return f"{schema}, file_name string" if in_parts else schema
+    return lines.select(_delivery_name(file_name_of("_metadata.file_name")), "ts_text", "mobile_type", "mmsi", position)
 
 
-def _file_name(in_parts: bool) -> Column:
-    name = F.coalesce("file_name", F.lit("")) if in_parts else file_name_of("_metadata.file_name")
-    return name.alias("file_name")
+def _delivery_name(name: Column) -> Column:
+    original = F.try_url_decode(F.substr(name, F.lit(len(_PART_PREFIX) + _PART_TAG_LENGTH + 1)))
+    return F.when(name.startswith(_PART_PREFIX), original).otherwise(name).alias("file_name")
 
 
 def _coordinate(name: str) -> Column:
     """A decimal number, NaN or Infinity. A plain cast would also take Java literals such as ``1f`` and ``0x1p3``."""
-    text = F.col(name)
-    java_literal = F.right(F.rtrim(text), F.lit(1)).isin(*"fFdD") | text.contains("x") | text.contains("X")
-    return F.when(~java_literal, text.try_cast("float")).alias(name)
+    return F.when(F.regexp_like(name, F.lit(_NUMBER)), F.col(name).try_cast("float")).alias(name)
+
+
+def _write_supplements(files: DataFrame, target: Folder) -> None:
+    """Copy hidden files whole, and the first line that is not blank of files that start with a blank one."""
+
+    def supplement(batch: pa.RecordBatch) -> None:
+        for location, name in zip(*batch.to_pydict().values()):
+            if not is_delivery(name):
+                continue
+            folder = Folder(location)
+            if _is_hidden_from_spark(name):
+                with folder.open(name) as original:
+                    target.write(part_name(name, (location, "whole")), original)
+            with io.TextIOWrapper(folder.open(name, decompress=True), "utf-8-sig", "replace") as lines:
+                numbered = ((number, line) for number, line in enumerate(lines) if max(line) > " ")
+                number, line = next(numbered, (0, ""))
+            if number:
+                target.write(part_name(name, (location, "first")), f"{STAND_IN_HEADER}\n{line}".encode(), compress=True)
+
+    target.create()
+    for_each_batch(files.select("folder", "file_name"), supplement)
+
+
+def _is_hidden_from_spark(name: str) -> bool:
+    exempt = "=" in name or name.startswith(("_metadata", "_common_metadata"))
+    return name.startswith(".") or (name.startswith("_") and not exempt)

@@ -4,36 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wakelens.operators.batches import map_batches
-from wakelens.scratch import new_folder
-from wakelens.sources.storage import Folder
+from wakelens.functions.images import format_of_content
+from wakelens.operators.batches import map_batches, map_sorted_groups, run_for_effects
+from wakelens.scratch import materialise, new_folder
+from wakelens.sources.ais_csv import STAND_IN_HEADER, is_delivery, part_name
+from wakelens.sources.dataset import spread
+from wakelens.sources.storage import Folder, is_file_name
 
+LINES_PER_PART = 500_000
 
-def restore_csv_files(lines: DataFrame, location: str | None = None) -> str:
-    """Write rows of ``file_name``, ``line_no`` and ``line_text`` as CSV files in parts, and return their folder.
 
-    Every task writes its own piece of a file, so no file passes through one task, however large it is.
+def restore_csv_files(lines: DataFrame, location: str | None = None, lines_per_part: int = LINES_PER_PART) -> str:
+    """Write rows of ``file_name``, ``line_no`` and ``line_text`` as CSV files in a flat folder, and return it.
+
+    A longer file goes on in further parts, which ``read_reports`` counts under its name. So no file passes through
+    one task, however large it is.
     """
-    location = location or new_folder(lines.sparkSession, "csv")
-    body = lines.where("line_no > 1").select("file_name", "line_text")
-    body.write.partitionBy("file_name").text(location)
-    return location
+    folder = Folder(location or new_folder(lines.sparkSession, "csv"))
+    folder.create()
+
+    def write(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
+        parts = batch.select(["file_name", "part"]).take(starts)
+        texts = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["line_text"]), "\n")
+        for name, part, text in zip(*parts.to_pydict().values(), texts.cast(pa.binary())):
+            own_name = part == 0 and is_file_name(name) and is_delivery(name) and ":" not in name
+            header = f"{STAND_IN_HEADER}\n".encode() if part else b""
+            folder.write(name if own_name else part_name(name, part), header + text.as_py() + b"\n", compress=True)
+        return parts
+
+    part = F.expr(f"(line_no - 1) DIV {lines_per_part}").alias("part")
+    parted = lines.select("file_name", part, "line_no", "line_text").fillna({"line_text": ""})
+    run_for_effects(map_sorted_groups(parted, ["file_name", "part"], ["line_no"], write, "file_name string, part long"))
+    return folder.location
 
 
-def restore_folder(files: DataFrame, location: str | None = None) -> str:
-    """Write rows of ``file_name`` and ``content`` into a flat folder, and return it."""
+def restore_folder(files: DataFrame, location: str | None = None) -> DataFrame:
+    """Write rows of ``file_name`` and ``content`` into a flat folder now, and return their listing.
+
+    The listing has each file's ``format`` as well, so that nobody needs to list or probe the folder.
+    """
     folder = Folder(location or new_folder(files.sparkSession, "files"))
     folder.create()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(*batch.columns):
+            for name, content in zip(batch["file_name"], batch["content"]):
                 folder.write(name.as_py(), content.as_py())
-            yield batch.select(["file_name"])
+            yield batch.drop_columns("content")
 
-    written = map_batches(files.select("file_name", "content"), write, "file_name string")
-    written.write.format("noop").mode("append").save()
-    return folder.location
+    entries = spread(files.select("file_name", "content")).withColumn("format", format_of_content())
+    written = materialise(map_batches(entries, write, "file_name string, format string"))
+    return written.select(F.lit(folder.location).alias("folder"), "*")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wakelens.functions.columns import ColumnOrName
+from wakelens.functions.columns import ColumnOrName, column
 from wakelens.functions.images import RASTER
-from wakelens.functions.times import date_literal, utc_day
+from wakelens.scratch import new_folder
+from wakelens.sources.storage import Folder
 
+_SPLIT_DAY = "split_day"
 _FILES = "file_name string, modified_at timestamp, content binary"
 
 TABLES = {
@@ -22,6 +23,7 @@ TABLES = {
     "supplied_legs": "leg_id bigint, start_s bigint, end_s bigint, lat1 float, lon1 float, lat2 float, lon2 float",
     "image_files": _FILES,
     "photo_files": _FILES,
+    "camera_files": _FILES,
     "specimen_files": _FILES,
     "specimen_labels": "file_name string, variety string",
     "image_rasters": f"image_id bigint, file_name string, loaded_at timestamp, image {RASTER}",
@@ -52,6 +54,15 @@ def distinct_days(rows: DataFrame, day: ColumnOrName) -> list[datetime.date]:
     return sorted(date for (date,) in rows.select(day).distinct().collect() if date is not None)
 
 
-def on_days_of(positions: DataFrame) -> Column:
-    """A filter that prunes a table partitioned by ``report_day`` to the days on which ``positions`` fall."""
-    return F.col("report_day").isin([date_literal(day) for day in distinct_days(positions, utc_day("epoch_s"))])
+def split_by_day(rows: DataFrame, day: ColumnOrName) -> dict[datetime.date, DataFrame]:
+    """The rows of each date, in date order. They are computed once, into a copy that is partitioned by day."""
+    folder, dated = Folder(new_folder(rows.sparkSession, "days")), rows.withColumn(_SPLIT_DAY, column(day))
+    dated.dropna(subset=_SPLIT_DAY).write.partitionBy(_SPLIT_DAY).parquet(folder.location)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return {date: reader.parquet(folder.uri(f"{_SPLIT_DAY}={date}")) for date in partition_days(folder)}
+
+
+def partition_days(folder: Folder) -> list[datetime.date]:
+    """The dates of a table that is partitioned by one date column, in order."""
+    values = (name.partition("=")[2] for name in folder.subfolder_names())
+    return sorted(datetime.date.fromisoformat(value) for value in values if value)

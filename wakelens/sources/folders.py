@@ -1,111 +1,110 @@
-"""Flat folders of image files as collections."""
+"""The entries of flat folders: what they hold, and which of them are new."""
 
 from __future__ import annotations
 
 import time
 from collections.abc import Iterator
-from itertools import batched
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from wakelens.functions.images import extension, format_of_content, format_of_extension
-from wakelens.functions.paths import file_name_of
+from wakelens.kernels.pixels import ImageError
 from wakelens.operators.batches import map_batches
 from wakelens.scratch import materialise
 from wakelens.session import shuffle_partitions
+from wakelens.sources.listing import list_folder
 from wakelens.sources.storage import Folder
 
-_ARRIVALS = "folder string, file_name string, modified_at timestamp"
-_NAMES_PER_BATCH = 10_000
+_ARRIVALS = "folder string, file_name string, modified_at timestamp, format string"
+_DETAILS = pa.schema({"n_bytes": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "head": pa.binary()})
 _LEADING_BYTES = 8
+_ANY_AGE = "3650000d"
 
 
-def list_folder(spark: SparkSession, location: str, partitions: int | None = None) -> DataFrame:
-    """Every file directly in the folder, as ``folder`` and ``file_name``, dealt out over ``partitions`` tasks.
-
-    Spark's own file sources would leave out empty files and names that start with ``_`` or ``.``, and keep the
-    whole listing in the planner's memory. A flat folder can only be listed in sequence, so one task streams the
-    bare names into a shuffle; all reading happens after it.
-    """
-    folder = Folder(location)
-    if not folder.exists():
-        raise FileNotFoundError(f"no such folder: {location}")
-
-    def names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(folder.file_names(), _NAMES_PER_BATCH):
-            yield pa.record_batch({"file_name": list(chunk)})
-
-    # Catalyst would take a listing that grows out of a literal row for tiny, and broadcast it. This one has no size.
-    request = spark.createDataFrame(spark.sparkContext.parallelize([(folder.location,)], 1), "folder string")
-    listing = map_batches(request, names, "file_name string")
-    dealt = listing.repartition(partitions or shuffle_partitions(spark), "file_name")
-    return dealt.select(F.lit(folder.location).alias("folder"), "file_name")
-
-
-def folder_inventory(spark: SparkSession, location: str) -> DataFrame:
+def folder_inventory(listing: DataFrame) -> DataFrame:
     """Each entry's size, the format of its leading bytes, and whether its extension agrees. Nothing is decoded."""
-    entries = _with_details(list_folder(spark, location), Folder(location))
+    entries = _with_details(listing.select("folder", "file_name"))
     return entries.select(
-        "file_name", "n_bytes", extension().alias("extension"), format_of_content("head").alias("format")
+        "file_name", "_details.n_bytes", extension().alias("extension"), "format"
     ).withColumn("name_matches", F.col("format").eqNullSafe(format_of_extension("extension")))
 
 
-def decode_folder_in_jvm(spark: SparkSession, location: str) -> DataFrame:
-    """The folder as rasters from Spark's image source, which also reads progressive JPEG, GIF and TIFF.
+def with_formats(listing: DataFrame) -> DataFrame:
+    """Add the ``format`` that each file's leading bytes announce."""
+    return _with_details(listing).drop("_details")
 
-    That source leaves out empty files and hidden names, and accepts a cut-off JPEG as complete.
-    """
-    rasters = spark.read.format("image").load(Folder(location).location)
-    return rasters.select(file_name_of("_metadata.file_path").alias("file_name"), "image")
+
+def read_entry(entry: dict, n_bytes: int | None = None) -> bytes:
+    """The bytes of a listed file. Other I/O errors may be passing, so they fail the task and Spark tries it again."""
+    try:
+        return _open_folder(entry["folder"]).read(entry["file_name"], n_bytes)
+    except (FileNotFoundError, PermissionError) as error:
+        raise ImageError("file cannot be opened") from error
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader for file streams. By default Spark would ignore files more than a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class FolderWatch:
     """A stream of the files that land in a folder, whatever their names, each name once.
 
-    ``poll`` appends the names that are new to a Parquet table of arrivals, and ``stream`` follows that table. A file
-    counts as landed once it has not changed for ``settle_s`` seconds.
+    ``poll`` appends the names that are new to a Parquet table of arrivals under ``state_location``, and ``stream``
+    follows that table. A file counts as landed once it has not changed for ``settle_s`` seconds.
     """
 
-    def __init__(self, spark: SparkSession, location: str, arrivals_location: str, settle_s: float = 5):
+    def __init__(self, spark: SparkSession, location: str, state_location: str, settle_s: float = 5):
         self.spark, self.settle_s = spark, settle_s
-        self.folder, self.arrivals = Folder(location), Folder(arrivals_location)
+        self.folder, self.state = Folder(location), Folder(state_location)
+        self.arrivals = self.state.child("arrivals")
         self.arrivals.create()
 
     def poll(self) -> None:
         known = self.spark.read.schema(_ARRIVALS).parquet(self.arrivals.location)
-        new = _with_details(list_folder(self.spark, self.folder.location).join(known, "file_name", "anti"), self.folder)
-        settled = F.col("modified_at") <= F.timestamp_seconds(F.lit(time.time() - self.settle_s))
-        landed = materialise(new.where(settled).select(*known.columns))
+        listing = list_folder(self.spark, self.folder.location, self.state.uri("listing"))
+        new = _with_details(listing.join(known, "file_name", "anti")).select("*", "_details.modified_at")
+        if self.settle_s:
+            new = new.where(F.col("modified_at") <= F.timestamp_seconds(F.lit(time.time() - self.settle_s)))
+        landed = materialise(new.select(*known.columns))
         if not landed.isEmpty():
-            landed.write.mode("append").parquet(self.arrivals.location)
+            self.receive(landed)
+
+    def receive(self, landed: DataFrame) -> None:
+        landed.write.mode("append").parquet(self.arrivals.location)
 
     def stream(self) -> DataFrame:
         """A listing with ``modified_at``, spread over tasks although its rows are small."""
-        arrivals = self.spark.readStream.schema(_ARRIVALS).parquet(self.arrivals.location)
+        arrivals = file_stream(self.spark).schema(_ARRIVALS).parquet(self.arrivals.location)
         return arrivals.repartition(shuffle_partitions(self.spark), "file_name")
 
 
-def _with_details(listing: DataFrame, folder: Folder) -> DataFrame:
-    """Add each file's ``n_bytes``, ``modified_at`` and leading bytes (``head``), null where they cannot be had."""
+@lru_cache(maxsize=64)
+def _open_folder(location: str) -> Folder:
+    return Folder(location)
 
-    def head(name: str) -> bytes | None:
+
+def _with_details(listing: DataFrame) -> DataFrame:
+    """Add ``format``, and as ``_details`` each file's ``n_bytes`` and ``modified_at``, null if it cannot be read."""
+
+    def details(entry: dict) -> dict:
         try:
-            return folder.read(name, _LEADING_BYTES)
-        except (FileNotFoundError, PermissionError):
-            return None
+            head, info = read_entry(entry, _LEADING_BYTES), _open_folder(entry["folder"]).describe(entry["file_name"])
+        except ImageError:
+            return {}
+        return {"n_bytes": info.size, "modified_at": info.mtime, "head": head}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names = batch.column("file_name").to_pylist()
-            infos = folder.describe(names)
-            details = {
-                "n_bytes": pa.array([info.size for info in infos], pa.int64()),
-                "modified_at": pa.array([info.mtime for info in infos], pa.timestamp("us", "UTC")),
-                "head": pa.array([head(name) for name in names], pa.binary()),
-            }
-            yield pa.record_batch([*batch.columns, *details.values()], [*batch.column_names, *details])
-
-    schema = "folder string, file_name string, n_bytes bigint, modified_at timestamp, head binary"
-    return map_batches(listing.select("folder", "file_name"), describe, schema)
+            found = [details(entry) for entry in batch.select(["folder", "file_name"]).to_pylist()]
+            yield batch.append_column("_details", pa.array(found, pa.struct(_DETAILS)))
+
+    added = StructType.fromDDL("_details struct<n_bytes bigint, modified_at timestamp, head binary>")
+    described = map_batches(listing, describe, StructType(listing.schema.fields + added.fields))
+    return described.withColumn("format", format_of_content("_details.head"))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from wakelens.functions.times import date_literal
 from wakelens.scratch import new_folder
-from wakelens.sources.dataset import distinct_days
+from wakelens.sources.dataset import split_by_day
+from wakelens.sources.folders import file_stream
 from wakelens.sources.storage import Folder
 
 
@@ -18,7 +17,7 @@ def replay(table: DataFrame, location: str, batches: int = 3) -> DataFrame:
 
     It is streamed in place if it has enough files. Otherwise a copy is cut into pieces first.
     """
-    if len(table.inputFiles()) < batches:
+    if _count_files(table.sparkSession, location) < batches:
         location = new_folder(table.sparkSession, "replay")
         pieces = batches * max(1, table.rdd.getNumPartitions())
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / pieces)).parquet(location)
@@ -31,20 +30,22 @@ def replay_in_order(table: DataFrame, day: str, batches: int | None = None) -> D
     A file stream goes by modification time, so the days are copied one after the other. Unless ``batches`` says
     otherwise, there are as many micro-batches as days.
     """
-    location = new_folder(table.sparkSession, "replay")
+    location, days = new_folder(table.sparkSession, "replay"), split_by_day(table, day)
     Folder(location).create()
-    dates = distinct_days(table, day)
-    for date in dates:
-        table.where(F.col(day) == date_literal(date)).write.mode("append").parquet(location)
-    return _stream_files(table, location, batches or max(1, len(dates)))
+    for rows in days.values():
+        rows.write.mode("append").parquet(location)
+    return _stream_files(table, location, batches or max(1, len(days)))
 
 
-def files_per_batch(scan: DataFrame, batches: int) -> int:
-    """The trigger size that spreads the files behind a scan over about ``batches`` micro-batches."""
-    return max(1, math.ceil(len(scan.inputFiles()) / batches))
+def files_per_batch(spark: SparkSession, location: str, batches: int) -> int:
+    """The trigger size that spreads the files at ``location`` over about ``batches`` micro-batches."""
+    return max(1, math.ceil(_count_files(spark, location) / batches))
+
+
+def _count_files(spark: SparkSession, location: str) -> int:
+    return spark.read.format("binaryFile").load(location).count()
 
 
 def _stream_files(table: DataFrame, location: str, batches: int) -> DataFrame:
     spark = table.sparkSession
-    per_batch = files_per_batch(spark.read.schema(table.schema).parquet(location), batches)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch).parquet(location)
+    return file_stream(spark, files_per_batch(spark, location, batches)).schema(table.schema).parquet(location)

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import io
 import os
 import re
+import shutil
 import uuid
-from collections.abc import Iterator
 from functools import cached_property
+from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
+from pyspark import SparkContext, TaskContext
+from pyspark.sql import SparkSession
+
+from wakelens.scratch import is_single_machine
 
 PARTIAL_PREFIX = ".wakelens-partial-"
 
@@ -22,12 +29,12 @@ _OBJECT_STORES = ("s3", "gcs", "abfs")
 class Folder:
     """A folder whose entries are addressed verbatim: no globs, no escapes, no hidden names.
 
-    A location without a scheme is a mounted path, which must be the same on all executors.
+    A location without a scheme lies in Spark's default file system, as it does for Spark's own readers.
     """
 
     def __init__(self, location: str | os.PathLike):
         location = os.fspath(location)
-        self.location = (location if _URI.fullmatch(location) else f"file:{os.path.abspath(location)}").rstrip("/")
+        self.location = (location if _URI.fullmatch(location) else _qualified(location)).rstrip("/")
 
     def __reduce__(self):
         return Folder, (self.location,)
@@ -47,37 +54,42 @@ class Folder:
         system, path = self._resolved
         system.create_dir(path, recursive=True)
 
-    def file_names(self) -> Iterator[str]:
-        """The names of the finished files directly in the folder, in no particular order."""
-        system, path = self._resolved
-        if system.type_name == "local":
-            names = (entry.name.decode(errors="replace") for entry in os.scandir(path.encode()) if entry.is_file())
-        else:
-            names = (info.base_name for info in system.get_file_info(fs.FileSelector(path)) if info.is_file)
-        return (name for name in names if not name.startswith(PARTIAL_PREFIX))
+    @property
+    def mounted_path(self) -> str | None:
+        """The folder's path, if it is on a mounted disk."""
+        scheme, _, path = _URI.fullmatch(self.location).groups("")
+        return (path or "/") if scheme == "file" else None
 
-    def describe(self, names: list[str]) -> list[fs.FileInfo]:
+    def describe(self, name: str) -> fs.FileInfo:
         system, _ = self._resolved
-        return system.get_file_info([self._entry(name) for name in names])
+        return system.get_file_info(self._entry(name))
+
+    def subfolder_names(self) -> list[str]:
+        system, path = self._resolved
+        return [info.base_name for info in system.get_file_info(fs.FileSelector(path)) if not info.is_file]
 
     def read(self, name: str, n_bytes: int | None = None) -> bytes:
         system, _ = self._resolved
         with system.open_input_file(self._entry(name)) as stream:
             return stream.read(n_bytes)
 
-    def open(self, name: str) -> pa.NativeFile:
-        """A buffered stream of a file's bytes, for files too large to hold."""
+    def open(self, name: str, decompress: bool = False) -> pa.NativeFile:
+        """A buffered stream of a file's bytes, if asked decompressed as its extension says."""
         system, _ = self._resolved
-        return system.open_input_stream(self._entry(name), compression=None, buffer_size=2**20)
+        return system.open_input_stream(self._entry(name), "detect" if decompress else None, buffer_size=2**16)
+
+    def write(self, name: str, content: bytes | BinaryIO, compress: bool = False) -> None:
+        """Create or replace a file in one step, so a lost or repeated task never leaves half of it behind.
 
-    def write(self, name: str, content: bytes) -> None:
-        """Create or replace a file in one step, so a lost or repeated task never leaves half of it behind."""
+        The content is compressed as the name's extension says only if asked.
+        """
         system, path = self._resolved
-        target = self._entry(name)
+        target = draft = self._entry(name)
         # An object appears only when its upload is complete; elsewhere a rename gives the same effect.
-        draft = target if system.type_name in _OBJECT_STORES else f"{path}/{PARTIAL_PREFIX}{uuid.uuid4().hex}"
-        with system.open_output_stream(draft, compression=None) as stream:
-            stream.write(content)
+        if system.type_name not in _OBJECT_STORES:
+            draft = f"{path}/{PARTIAL_PREFIX}{uuid.uuid4().hex}{name[-4:]}"
+        with system.open_output_stream(draft, "detect" if compress else None) as stream:
+            shutil.copyfileobj(io.BytesIO(content) if isinstance(content, bytes) else content, stream, 2**20)
         if draft != target:
             system.move(draft, target)
 
@@ -88,12 +100,30 @@ class Folder:
 
     @cached_property
     def _resolved(self) -> tuple[fs.FileSystem, str]:
+        if self.mounted_path:
+            return fs.LocalFileSystem(), self.mounted_path
         scheme, host, path = _URI.fullmatch(self.location).groups("")
-        if scheme == "file":
-            return fs.LocalFileSystem(), path or "/"
         return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(path)}")
 
 
 def is_file_name(name: str | None) -> bool:
     """Whether ``name`` can be a direct entry of a folder. Names come from data and must not point elsewhere."""
     return name not in (None, "", ".", "..") and "/" not in name and "\0" not in name and len(name.encode()) <= 255
+
+
+def hadoop_path(context: SparkContext, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location, as Spark's readers would resolve it."""
+    path = context._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(context._jsc.hadoopConfiguration()), path
+
+
+def _qualified(location: str) -> str:
+    """Only a listing can hand a bare path to a task, and the task then looks for it on its own mounts."""
+    if TaskContext.get():
+        return f"file:{os.path.abspath(location)}"
+    context = SparkSession.active().sparkContext
+    system, path = hadoop_path(context, location)
+    address = system.makeQualified(path).toString()
+    if address.startswith("file:") and not is_single_machine(context.master):
+        raise ValueError(f"{location} would lie on each machine's own disk; write {address} if all of them mount it")
+    return address

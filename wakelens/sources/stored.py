@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime
 import json
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakelens.functions.times import utc_day
 from wakelens.operators.joins import join_on
+from wakelens.sources.dataset import partition_days
 from wakelens.sources.storage import Folder
 
 _INDEX = "index.json"
 _VERSION = "version"
+_DAY = "report_day"
 
 
 class Update(NamedTuple):
@@ -50,14 +55,7 @@ class StoredTable:
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. A condition on the keys, given as ``where``, also narrows the search for hidden rows."""
-        versions, where = self._index()["versions"], F.lit(True) if where is None else where
-        rows = self._scan("rows", versions).where(where)
-        for kind in ("rows", "keys"):
-            if replacing := [version for version in versions[1:] if version["replaces"] == kind]:
-                written = self._scan(kind, replacing).where(where)
-                newest = written.groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
-                rows = join_on(rows, newest, self.keys, "anti", F.col("_newest") > F.col(_VERSION))
-        return rows.select(*self.schema.names)
+        return self._current(self._index()["versions"], where)
 
     def history(self) -> DataFrame:
         """Every row written since the last overwrite or compaction, hidden ones included."""
@@ -86,24 +84,33 @@ class StoredTable:
     ) -> None:
         if self.has(update):
             return
-        if replaces != "all" and self.compact_after and len(self._index()["versions"]) >= self.compact_after:
+        if replaces != "all" and self.compact_after:
+            self._compact_if_due()
+        earlier = [] if replaces == "all" else self._index()["versions"]
+        self._publish([*earlier, self._new_version(rows, replaces, replaced if earlier else None)], update)
+
+    def _compact_if_due(self) -> None:
+        if len(self._index()["versions"]) >= self.compact_after:
             self.compact()
-        index = self._index()
-        number = index["versions"][-1]["number"] + 1 if index["versions"] else 0
+
+    def _new_version(self, rows: DataFrame, replaces: str | None = None, replaced: DataFrame | None = None) -> dict:
+        number = max((version["number"] + 1 for version in self._index()["versions"]), default=0)
         # A stopped run may have left a folder that never reached the index.
         while self._version_folder("rows", number).exists():
             number += 1
-
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.partitionBy(*self.partition_by).parquet(self._version_folder("rows", number).location)
-        if replaces == "keys" and index["versions"]:
-            replaced.select(*self.keys).distinct().write.parquet(self._version_folder("keys", number).location)
+        version = {"number": number, "replaces": replaces, **self._store("rows", number, typed)}
+        return version if replaced is None else version | self._store("keys", number, replaced[self.keys].distinct())
 
-        earlier = [] if replaces == "all" else index["versions"]
-        index["versions"] = [*earlier, {"number": number, "replaces": replaces}]
-        if update:
-            index["applied"][update.source] = update.number
-        self.folder.write(_INDEX, json.dumps(index, indent=1).encode())
+    def _store(self, kind: str, number: int, rows: DataFrame) -> dict:
+        """Write a version's rows or replaced keys, and return what the index should know about them."""
+        writer = rows.write.partitionBy(*self.partition_by) if kind == "rows" else rows.write
+        writer.parquet(self._version_folder(kind, number).location)
+        return {}
+
+    def _publish(self, versions: list[dict], update: Update | None = None) -> None:
+        applied = self._index()["applied"] | ({update.source: update.number} if update else {})
+        self.folder.write(_INDEX, json.dumps({"versions": versions, "applied": applied}, indent=1).encode())
 
     def _index(self) -> dict:
         try:
@@ -114,10 +121,63 @@ class StoredTable:
     def _version_folder(self, kind: str, number: int) -> Folder:
         return self.folder.child(kind).child(f"{_VERSION}={number}")
 
+    def _locations(self, kind: str, version: dict) -> list[str]:
+        return [self._version_folder(kind, version["number"]).location]
+
+    def _current(self, versions: Sequence[dict], where: Column | None = None) -> DataFrame:
+        where = F.lit(True) if where is None else where
+        rows = self._scan("rows", versions).where(where)
+        for kind in ("rows", "keys"):
+            if replacing := [version for version in versions[1:] if version["replaces"] == kind]:
+                written = self._scan(kind, replacing).where(where)
+                newest = written.groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
+                rows = join_on(rows, newest, self.keys, "anti", F.col("_newest") > F.col(_VERSION))
+        return rows.select(*self.schema.names)
+
     def _scan(self, kind: str, versions: Sequence[dict]) -> DataFrame:
         schema = StructType([field for field in self.schema if kind == "rows" or field.name in self.keys])
-        schema.add(_VERSION, "long")
-        if not versions:
-            return self.spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri(kind))
-        return reader.parquet(*[self._version_folder(kind, version["number"]).location for version in versions])
+        reader = self.spark.read.schema(schema.add(_VERSION, "long"))
+        if locations := [location for version in versions for location in self._locations(kind, version)]:
+            return reader.option("basePath", self.folder.uri(kind)).parquet(*locations)
+        return reader.parquet().limit(0)
+
+
+class HourlyTable(StoredTable):
+    """A table of rows with an ``hour_s``, which is read and compacted day by day. Any keys must include the hour.
+
+    The index names the days of each version, so other days cost nothing, not even a listing.
+    """
+
+    def on_days(self, days: Iterable[datetime.date | str], with_last_write: bool = True) -> DataFrame:
+        return self._current(_narrowed(self._index()["versions"][: None if with_last_write else -1], days))
+
+    def in_hours_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the hours in which ``rows`` fall. The calendar bounds their number.
+
+        Files are sorted by hour, so Parquet's statistics skip the rest of those days.
+        """
+        hours = dict(rows.select("hour_s").distinct().select("hour_s", utc_day("hour_s")).collect())
+        wanted = F.expr(f"hour_s IN ({', '.join(map(str, hours)) or 'NULL'})")
+        return self._current(_narrowed(self._index()["versions"], hours.values()), wanted)
+
+    def _compact_if_due(self) -> None:
+        versions = self._index()["versions"]
+        n_versions = Counter(day for version in versions for day in {*version["rows"], *version.get("keys", ())})
+        if due := {day for day, n in n_versions.items() if n >= self.compact_after}:
+            self._publish([*_narrowed(versions, n_versions.keys() - due), self._new_version(self.on_days(due))])
+
+    def _store(self, kind: str, number: int, rows: DataFrame) -> dict:
+        folder = self._version_folder(kind, number)
+        dated = rows.withColumn(_DAY, utc_day("hour_s")).sortWithinPartitions(_DAY, "hour_s")
+        dated.write.partitionBy(_DAY).parquet(folder.location)
+        return {kind: [str(day) for day in partition_days(folder)]}
+
+    def _locations(self, kind: str, version: dict) -> list[str]:
+        return [self._version_folder(kind, version["number"]).uri(f"{_DAY}={day}") for day in version.get(kind, ())]
+
+
+def _narrowed(versions: Sequence[dict], days: Iterable[datetime.date | str]) -> list[dict]:
+    """The index entries of an ``HourlyTable`` as far as they concern the given days."""
+    wanted, kinds = set(map(str, days)), ("rows", "keys")
+    cut = [each | {kind: sorted(wanted.intersection(each.get(kind, ()))) for kind in kinds} for each in versions]
+    return [version for version in cut if version["rows"] or version["keys"]]

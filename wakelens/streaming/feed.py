@@ -11,11 +11,9 @@ from pyspark.sql.types import StructType
 
 from wakelens.functions.times import HOUR_S, date_literal, period_start, utc_day
 from wakelens.operators.joins import join_on
-from wakelens.operators.legs import REPORT_ORDER
 from wakelens.operators.positions import valid_positions
 from wakelens.plans.ingest import POSITIONS
 from wakelens.scratch import materialise
-from wakelens.sources.dataset import on_days_of
 from wakelens.sources.stored import Update
 from wakelens.streaming.job import StreamJob, TableStreamJob
 
@@ -51,7 +49,7 @@ class HourlyTraffic(TableStreamJob):
     """Distinct reports and vessels per kind of transmitter, in sliding windows of report time.
 
     A redelivery can come at any time, so deduplication state could never expire. The reports seen so far are
-    therefore a table by day, of which a batch reads only the days that it touches. New reports are counted per
+    therefore a table, of which a batch reads only the hours that it touches. New reports are counted per
     vessel and slide, and windows are summed from those counts.
     """
 
@@ -60,19 +58,19 @@ class HourlyTraffic(TableStreamJob):
         if window_s % slide_s:
             raise ValueError("window_s must be a multiple of slide_s")
         self.window_s, self.slide_s = window_s, slide_s
-        seen = "mobile_type string, mmsi string, epoch_s bigint, lat float, lon float, report_day date"
-        self.seen = self.table("seen", seen, partition_by=["report_day"])
-        self.slides = self.table("slides", "slide_start_s bigint, mobile_type string, mmsi string, reports bigint")
+        owner = "hour_s bigint, mobile_type string, mmsi string"
+        self.seen = self.hourly_table("seen", f"{owner}, epoch_s bigint, lat float, lon float")
+        self.slides = self.hourly_table("slides", f"{owner}, slide_start_s bigint, reports bigint")
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        identity = ["mobile_type", "mmsi", *REPORT_ORDER]
-        reports = materialise(valid_positions(batch).select(*identity).distinct())
-        novel = join_on(reports, self.seen.read(on_days_of(reports)).select(*identity), identity, "anti")
-        self.seen.append(novel.withColumn("report_day", utc_day("epoch_s")), update)
+        identity = self.seen.schema.names
+        reports = valid_positions(batch).withColumn("hour_s", period_start("epoch_s", HOUR_S))
+        reports = materialise(reports.select(*identity).distinct())
+        self.seen.append(join_on(reports, self.seen.in_hours_of(reports), identity, "anti"), update)
 
         slide = period_start("epoch_s", self.slide_s).alias("slide_start_s")
-        counts = self.seen.last_written().groupBy(slide, "mobile_type", "mmsi").agg(F.count("*").alias("reports"))
-        self.slides.append(counts, update)
+        counts = self.seen.last_written().groupBy("hour_s", "mobile_type", "mmsi", slide)
+        self.slides.append(counts.agg(F.count("*").alias("reports")), update)
 
     def result(self) -> DataFrame:
         earliest = F.col("slide_start_s") - (self.window_s - self.slide_s)

@@ -11,7 +11,7 @@ from wakelens.operators.keypoints import count_keypoints
 from wakelens.plans.image_files import filter_collection
 from wakelens.sources.dataset import spread
 from wakelens.sources.stored import Update
-from wakelens.streaming.job import AggregateStreamJob, TableStreamJob
+from wakelens.streaming.job import TableStreamJob
 
 
 class BlackAndWhiteCopies(TableStreamJob):
@@ -31,19 +31,21 @@ class BlackAndWhiteCopies(TableStreamJob):
         return self.manifest.read()
 
 
-class KeypointMonitor(AggregateStreamJob):
-    """An inspection camera's health by the hour. The state is one row per hour, so no file is too late."""
+class KeypointMonitor(TableStreamJob):
+    """An inspection camera's health by the hour. Each batch adds its own counts, so no file is too late."""
 
     def __init__(self, spark: SparkSession, location: str, detector: Detector = Detector()):
         super().__init__(spark, location)
         self.detector = detector
         counts = "files bigint, unreadable bigint, blank bigint, keypoints bigint, max_keypoints bigint"
-        self.groups = self.table("hours", f"hour_start_s bigint, {counts}", ["hour_start_s"])
+        self.counts = self.table("counts", f"hour_start_s bigint, {counts}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def apply(self, batch: DataFrame, update: Update) -> None:
+        if self.counts.has(update):
+            return
         found = F.coalesce("keypoints", F.lit(0))
-        return (
-            count_keypoints(stream, self.detector)
+        counts = (
+            count_keypoints(spread(batch), self.detector)
             .groupBy(period_start(F.unix_seconds("modified_at"), HOUR_S).alias("hour_start_s"))
             .agg(
                 F.count("*").alias("files"),
@@ -53,3 +55,8 @@ class KeypointMonitor(AggregateStreamJob):
                 F.max(found).alias("max_keypoints"),
             )
         )
+        self.counts.append(counts, update)
+
+    def result(self) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("files", "unreadable", "blank", "keypoints")]
+        return self.counts.read().groupBy("hour_start_s").agg(*sums, F.max("max_keypoints").alias("max_keypoints"))

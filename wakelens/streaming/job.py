@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wakelens.sources.storage import Folder
-from wakelens.sources.stored import StoredTable, Update
+from wakelens.sources.stored import HourlyTable, StoredTable, Update
+
+_COMPACT_AFTER = 256
 
 
 class StreamJob(ABC):
@@ -58,8 +60,11 @@ class TableStreamJob(StreamJob):
 
         return self.prepare(stream).writeStream.outputMode("update").foreachBatch(apply)
 
-    def table(self, name: str, schema: str, keys: Sequence[str] = (), partition_by: Sequence[str] = ()) -> StoredTable:
-        return StoredTable(self.spark, self.folder.uri(name), schema, keys, partition_by, compact_after=256)
+    def table(self, name: str, schema: str, keys: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, self.folder.uri(name), schema, keys, compact_after=_COMPACT_AFTER)
+
+    def hourly_table(self, name: str, schema: str, keys: Sequence[str] = ()) -> HourlyTable:
+        return HourlyTable(self.spark, self.folder.uri(name), schema, keys, compact_after=_COMPACT_AFTER)
 
 
 class AggregateStreamJob(TableStreamJob):

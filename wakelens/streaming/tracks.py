@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wakelens.functions.times import period_start
+from wakelens.functions.times import HOUR_S, period_start
 from wakelens.operators.joins import join_on
 from wakelens.operators.legs import (
     MAX_SPEED_KMH,
@@ -16,7 +16,7 @@ from wakelens.operators.legs import (
     pair_within_hours,
 )
 from wakelens.operators.positions import VESSEL, valid_positions
-from wakelens.plans.track_store import HOUR_KEY, TrackStore
+from wakelens.plans.track_store import HOUR_KEY, DistanceStore, TrackStore
 from wakelens.scratch import materialise
 from wakelens.sources.stored import Update
 from wakelens.streaming.job import AggregateStreamJob, TableStreamJob
@@ -27,15 +27,14 @@ class VesselTotals(TableStreamJob):
 
     def __init__(self, spark: SparkSession, location: str, max_speed_kmh: float = MAX_SPEED_KMH):
         super().__init__(spark, location)
-        self.tracks = TrackStore(spark, self.folder.uri("tracks"), max_speed_kmh)
-        self.totals = self.table("totals", "mmsi string, reports bigint, last_s bigint, total_km double", VESSEL)
+        self.tracks = DistanceStore(spark, self.folder.uri("tracks"), max_speed_kmh)
+        self.totals = self.tracks.totals
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         self.tracks.absorb(valid_positions(batch), update)
-        self.totals.upsert(self.tracks.touched_totals(), update)
 
     def result(self) -> DataFrame:
-        return self.totals.read()
+        return self.totals.read().drop("new_reports")
 
 
 class OverspeedAlerts(TableStreamJob):
@@ -50,15 +49,16 @@ class OverspeedAlerts(TableStreamJob):
         leg = "start_s bigint, end_s bigint, raw_km double, speed_kmh double"
         schema = f"mmsi string, hour_s bigint, entering boolean, {leg}"
         self.tracks = TrackStore(spark, self.folder.uri("tracks"), max_speed_kmh)
-        self.alerts = self.table("alerts", schema, [*HOUR_KEY, "entering"])
+        self.alerts = self.hourly_table("alerts", schema, [*HOUR_KEY, "entering"])
 
     def apply(self, batch: DataFrame, update: Update) -> None:
         self.tracks.absorb(valid_positions(batch), update)
         touched = self.tracks.hours.last_written().select(*HOUR_KEY, F.lit(True).alias("touched"))
         after_touched = F.lag("touched").over(Window.partitionBy("mmsi").orderBy("first_s"))
         ends = [*HOUR_KEY, *REPORT_ORDER, *PREVIOUS_POINT]
+        _, hours = self.tracks.touched_tracks()
         entering = materialise(
-            pair_periods(join_on(self.tracks.touched_tracks(), touched, HOUR_KEY, "left"))
+            pair_periods(join_on(hours, touched, HOUR_KEY, "left"))
             .withColumn("entering", F.col("touched") | after_touched)
             .where("entering")
             .select(*ends, "entering")
@@ -97,32 +97,30 @@ class ReportingSessions(TableStreamJob):
 
     Spark's session windows would need a watermark, which drops late reports, and would send all reports of one
     identifier to one task. Here reports first combine per period of ``max_gap_s``, inside which there can be no
-    gap, and only those pieces are merged with the vessel's stored sessions.
+    gap. A batch appends its pieces without reading anything, and they are joined up when the result is read.
     """
 
     def __init__(self, spark: SparkSession, location: str, max_gap_s: int = 1800):
         super().__init__(spark, location)
         self.max_gap_s = max_gap_s
-        self.sessions = self.table("sessions", "mmsi string, start_s bigint, end_s bigint, reports bigint", VESSEL)
+        schema = "mmsi string, hour_s bigint, start_s bigint, end_s bigint, reports bigint"
+        self.pieces = self.hourly_table("pieces", schema)
 
     def apply(self, batch: DataFrame, update: Update) -> None:
-        pieces = materialise(
-            valid_positions(batch)
-            .groupBy("mmsi", period_start("epoch_s", self.max_gap_s))
-            .agg(F.min("epoch_s").alias("start_s"), F.max("epoch_s").alias("end_s"), F.count("*").alias("reports"))
-            .select(*self.sessions.schema.names)
-        )
-        stored = join_on(self.sessions.read(), pieces.select("mmsi").distinct(), VESSEL, "semi")
-        in_order = Window.partitionBy("mmsi").orderBy("start_s", "end_s")
-        heard_until = F.max("end_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        merged = (
-            pieces.unionByName(stored)
-            .withColumn("opens", F.col("start_s") - heard_until > self.max_gap_s)
+        reports = valid_positions(batch).selectExpr("mmsi", "epoch_s AS start_s", "epoch_s AS end_s", "1 AS reports")
+        pieces = _join_up(reports, period_start("start_s", self.max_gap_s))
+        self.pieces.append(pieces.withColumn("hour_s", period_start("start_s", HOUR_S)), update)
+
+    def result(self) -> DataFrame:
+        in_order = Window.partitionBy("mmsi").orderBy("start_s")
+        numbered = (
+            _join_up(self.pieces.read(), period_start("start_s", self.max_gap_s))
+            .withColumn("opens", F.col("start_s") - F.lag("end_s").over(in_order) > self.max_gap_s)
             .withColumn("session", F.count_if("opens").over(in_order))
-            .groupBy("mmsi", "session")
-            .agg(F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("reports").alias("reports"))
         )
-        self.sessions.upsert(merged, update)
+        return _join_up(numbered, F.col("session"))
 
-    def result(self) -> DataFrame:
-        return self.sessions.read()
+
+def _join_up(spells: DataFrame, group: Column) -> DataFrame:
+    extent = F.min("start_s").alias("start_s"), F.max("end_s").alias("end_s"), F.sum("reports").alias("reports")
+    return spells.groupBy("mmsi", group.alias("group")).agg(*extent).drop("group")
