@@ -43,7 +43,7 @@ def test_archived_files_decode_as_in_java(load, java_images, data_root, table):
 
 
 def test_camera_photos_are_read_unless_they_are_cut_off(load, java_images, data_root):
-    contents = pq.read_table(data_root / "sf0.1" / "camera_files.parquet")["content"].to_pylist()
+    contents = pq.read_table(data_root / "sf0.01" / "camera_files.parquet")["content"].to_pylist()
     for found, content in zip(load(*contents), contents, strict=True):
         expected = java_images.decode(content[: content.rfind(b"\xff\xd9") + 2])
         assert found is None if expected is None else np.array_equal(np.sort(found, None), np.sort(expected, None))

@@ -99,6 +99,6 @@ def test_noise_is_uniform_repeatable_and_different_per_image():
     assert not np.array_equal(specks["x"], pixels.Noise(seed=1).draw(black, "a.png")["x"])
 
 
-@given(st.integers(0, pixels.MAX_PIXELS))
+@given(st.integers(0, 2**40))
 def test_noise_budget_is_a_tenth_rounded_down(black_pixels):
     assert pixels.Noise().budget(black_pixels) == black_pixels // 10

@@ -13,7 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakelens.functions.images import extension, format_of_extension, is_usable
@@ -103,11 +103,10 @@ def failures_table(spark: SparkSession, output_root: str) -> StoredTable:
 
 def report_failures(manifest: DataFrame, output_root: str) -> DataFrame:
     """Store all failures of a run in its ``failures_table``, and return the manifest's other rows."""
-    table, failed = failures_table(manifest.sparkSession, output_root), Observation()
-    failures = manifest.where("error IS NOT NULL").observe(failed, F.count("*").alias("n"))
+    table, failures = failures_table(manifest.sparkSession, output_root), manifest.where("error IS NOT NULL")
     table.overwrite(failures if "image_id" in failures.columns else failures.withColumn("image_id", F.lit(None)))
-    if failed.get["n"]:
-        log.warning("%d images were skipped; they are named in %s", failed.get["n"], table.folder.location)
+    if n_failures := failures.count():
+        log.warning("%d images were skipped; they are named in %s", n_failures, table.folder.location)
     return manifest.where("error IS NULL")
 
 
