@@ -67,7 +67,7 @@ def test_an_hourly_table_compacts_only_its_busy_days(spark, tmp_path):
     for value in (1, 2):
         table.upsert(frame(spark, schema, [(86400, value)]))
     assert_same_rows(table.read(), [(0, 0), (86400, 2)])
-    assert_same_rows(table.on_days(["1970-01-02"], with_last_write=False), [(86400, 1)])
+    assert_same_rows(table.around_last_upsert(["1970-01-02"]), [(86400, 1, True, False), (86400, 2, False, True)])
     assert len(list(tmp_path.rglob("report_day=1970-01-01"))) == 1 and table.history().count() == 3
 
 

@@ -47,9 +47,9 @@ class TrackStore:
 
     def touched_seconds(self) -> DataFrame:
         """All seconds, old and new, of the touched hours, merged as ``per_second`` would give them."""
-        touched = self.seconds.last_written().select(*HOUR_KEY).distinct()
+        fresh = self.seconds.last_written()
         return (
-            join_on(self.seconds.in_hours_of(self.seconds.last_written()), touched, HOUR_KEY, "semi")
+            join_on(self.seconds.in_hours_of(fresh), fresh.select(*HOUR_KEY).distinct(), HOUR_KEY, "semi")
             .repartition(*HOUR_KEY)
             .groupBy(*HOUR_KEY, "epoch_s")
             .agg(
@@ -59,23 +59,17 @@ class TrackStore:
             )
         )
 
-    def touched_tracks(self) -> tuple[DataFrame, DataFrame]:
-        """The hour summaries around the touched ones, before and after the update.
+    def touched_tracks(self) -> DataFrame:
+        """The hour summaries around the touched ones, marked as current ``before`` or ``after`` the update.
 
-        Both hold each vessel's touched days and the nearest hours on either side. They may skip stretches in
+        Both states hold each vessel's touched days and the nearest hours on either side. They may skip stretches in
         between, but the same ones, so whatever is measured across a skip cancels out.
         """
         calendars = self.calendars.last_written()
         near = calendars.select("mmsi", F.explode("near_days").alias("day"))
-        lead_ins = calendars.where("lead_in IS NOT NULL").select("lead_in.*")
-        days = distinct_days(near, "day")
-        before, after = (self.hours.on_days(days, with_last_write) for with_last_write in (False, True))
-
-        def around(hours: DataFrame) -> DataFrame:
-            dated = hours.withColumn("day", utc_day("hour_s"))
-            return join_on(dated, near, ["mmsi", "day"], "semi").drop("day").unionByName(lead_ins)
-
-        return around(before), around(after)
+        hours = self.hours.around_last_upsert(distinct_days(near, "day")).withColumn("day", utc_day("hour_s"))
+        lead_ins = calendars.where("lead_in IS NOT NULL").selectExpr("lead_in.*", "true AS before", "true AS after")
+        return join_on(hours, near, ["mmsi", "day"], "semi").drop("day").unionByName(lead_ins)
 
     def _touched_calendars(self) -> DataFrame:
         """A vessel's ``latest`` hour is kept at hand, so that its return after any absence reads no old day."""
@@ -104,8 +98,8 @@ class DistanceStore(TrackStore):
 
     def absorb(self, positions: DataFrame, update: Update) -> None:
         super().absorb(positions, update)
-        before, after = self.touched_tracks()
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        signs = F.explode(F.expr("array_compact(array(if(before, -1, NULL), if(after, 1, NULL)))"))
+        signed = self.touched_tracks().withColumn("sign", signs)
         changes = totals_of_hours(signed, self.max_speed_kmh, keys=("mmsi", "sign")).withColumns(
             {"new_reports": F.expr("sign * reports"), "total_km": F.expr("sign * total_km")}
         )

@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,8 +148,17 @@ class HourlyTable(StoredTable):
     The index names the days of each version, so other days cost nothing, not even a listing.
     """
 
-    def on_days(self, days: Iterable[datetime.date | str], with_last_write: bool = True) -> DataFrame:
-        return self._current(_narrowed(self._index()["versions"][: None if with_last_write else -1], days))
+    def on_days(self, days: Iterable[datetime.date | str]) -> DataFrame:
+        return self._current(_narrowed(self._index()["versions"], days))
+
+    def around_last_upsert(self, days: Iterable[datetime.date | str]) -> DataFrame:
+        """The rows of some days, marked as current ``before`` or ``after`` the last write. Keys must be unique."""
+        versions = self._index()["versions"]
+        replaced_by = F.lead(_VERSION).over(Window.partitionBy(*self.keys).orderBy(_VERSION))
+        last = F.lit(versions[-1]["number"])
+        before = (F.col(_VERSION) < last) & (F.coalesce(replaced_by, last) == last)
+        rows = self._scan("rows", _narrowed(versions, days))
+        return rows.select(*self.schema.names, before.alias("before"), replaced_by.isNull().alias("after"))
 
     def in_hours_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the hours in which ``rows`` fall. The calendar bounds their number.

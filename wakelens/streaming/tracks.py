@@ -56,9 +56,8 @@ class OverspeedAlerts(TableStreamJob):
         touched = self.tracks.hours.last_written().select(*HOUR_KEY, F.lit(True).alias("touched"))
         after_touched = F.lag("touched").over(Window.partitionBy("mmsi").orderBy("first_s"))
         ends = [*HOUR_KEY, *REPORT_ORDER, *PREVIOUS_POINT]
-        _, hours = self.tracks.touched_tracks()
         entering = materialise(
-            pair_periods(join_on(hours, touched, HOUR_KEY, "left"))
+            pair_periods(join_on(self.tracks.touched_tracks().where("after"), touched, HOUR_KEY, "left"))
             .withColumn("entering", F.col("touched") | after_touched)
             .where("entering")
             .select(*ends, "entering")
