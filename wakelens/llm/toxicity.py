@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wakelens.llm.span_machine import SpanMachine, fit_span_machine
 from wakelens.llm.spans import distinct_spans, spans_of, tokens_of
 from wakelens.llm.texts import Words, logistic, per_text, text_hash
+from wakelens.scratch import materialise
 
 THRESHOLD = 0.7
 EXAMPLES_PER_CLASS = 2_000
@@ -49,10 +50,10 @@ class ToxicityModel:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES_PER_CLASS) -> DataFrame:
     """``text`` and ``label`` for up to ``per_class`` ids of either class in ``labels`` (``doc_id``, ``label``).
 
-    The ids are drawn first, which bounds what is broadcast and leaves the texts where they are.
+    The ids are drawn first, which bounds what is broadcast and leaves the corpus unshuffled. It is read once, now.
     """
     chosen = _per_class(labels.select("doc_id", F.col("label").cast("int")).dropna(), F.xxhash64("doc_id"), per_class)
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label")
+    return materialise(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"))
 
 
 def fit_toxicity(examples: DataFrame, per_class: int = EXAMPLES_PER_CLASS, landmarks: int = LANDMARKS) -> ToxicityModel:
