@@ -36,6 +36,10 @@ LAYOUTS = {
     "no cues": f'<div class="a1">{LINKS}</div><div class="b2">{STORY}</div><div class="c3">{LINKS}All rights.</div>',
     "unnamed notice and comments": f"""<div>{prose(4, 20)}</div><div>{LINKS}</div><div>{STORY}</div>
         <div><h3>Readers say</h3>{f"<div><b>Sam</b><p>{OTHER}</p></div>" * 4}</div><div><p>{prose(5, 9)}</p></div>""",
+    "teasers": f"""<article>{STORY}</article>
+        <section>{f'<article><h3><a href="/x">Another story</a></h3><p>{prose(6, 15)}</p></article>' * 2}</section>""",
+    "no wrapper at all": f"<nav>{LINKS}</nav>{STORY}<footer>{OTHER}</footer>",
+    "line breaks": f"<div>{LINKS}</div><div><h1>The title</h1>{FIRST}<br><br>{SECOND}</div><div>All rights.</div>",
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2>{LINKS}</table>",
     "roles": f'<div role="banner">{OTHER}</div><div role="main">{STORY}</div><div role="contentinfo">{OTHER}</div>',
     "a form round the page": f'<form id="all"><div id="menu">{LINKS}</div><div id="content">{STORY}</div></form>',

@@ -35,6 +35,8 @@ class _Site:
 
     def page(self) -> str:
         column = self._article() + self._some(0.3, self._links, self._comments, self._notice)
+        if "<h1" in column and self._chance(0.15):
+            column += _element("section", self._repeat(1, 4, self._teaser))
         if "<h1" in column and self._habit == "tags" and self._chance(0.15):
             column = _element("div", column, f'class="{self._pick(*TOKENS[Cue.FURNITURE_TOKEN])}-layout"')
         if self._habit != "bare" and self._chance(0.4):
@@ -108,7 +110,8 @@ class _Site:
         return self._furniture("aside", Cue.FURNITURE_TOKEN, content)
 
     def _teaser(self) -> str:
-        return _element("article" if self._habit == "tags" else "div", self._subheading() + self._remark())
+        heading = _element("h3", f'<a href="/">{self._words(2, 9)}</a>')
+        return _element("article" if self._habit == "tags" else "div", heading + self._remark())
 
     def _footer(self) -> str:
         return self._furniture("footer", Cue.FURNITURE_TOKEN, self._remark() + self._some(0.3, self._link_list))
