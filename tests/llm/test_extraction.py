@@ -46,6 +46,16 @@ LAYOUTS = {
     "a misleading wrapper": f"""<div class="layout sidebar-left"><nav>{LINKS}</nav><article>{STORY}</article>
         <div class="sidebar">{OTHER}</div></div>""",
     "unnamed parts beside the article": f"<div><p>{OTHER}</p></div><article>{STORY}</article><div><p>{OTHER}</p></div>",
+    "names run together": f"""<div id="topnav">{LINKS}</div><div id="maincontent">{STORY}<p class="adbox">{OTHER}</p>
+        <div class="usercomments"><p>{OTHER}</p></div></div><div id="rightsidebar"><p>{OTHER}</p></div>""",
+    "unnamed comments in main": f"""<main><article>{STORY}</article>
+        <section><h2>Your views</h2>{f"<div><b>Sam</b><p>{OTHER}</p></div>" * 3}</section></main>""",
+    "comments as nested articles": f"""<article>{STORY}
+        <section><h2>Views</h2>{f"<article><footer>Sam</footer><p>{OTHER}</p></article>" * 3}</section></article>""",
+    "sections between adverts": f"""<article><header><h1>The title</h1></header><section><p>{FIRST}</p></section>
+        <div class="ad-slot">{OTHER}</div><section id="social-life-of-bees"><p>{SECOND}</p></section></article>""",
+    "headline outside the content": f"""<nav>{LINKS}</nav><div class="wrap"><h1>The title</h1>
+        <div class="entry-content"><p>{FIRST}</p><p>{SECOND}</p></div></div><footer>{OTHER}</footer>""",
 }
 
 
@@ -64,6 +74,25 @@ def test_lists_tables_quotes_and_links_in_an_article_stay():
     assert main_text(page) == f"{EXPECTED} Part one two 3 4 five six seven eight"
 
 
+@pytest.mark.parametrize(
+    "block",
+    [
+        '<p>one two three <span class="search-term">four</span></p>',
+        '<pre><code><span class="keyword">one two</span> <span class="code-comment">three four</span></code></pre>',
+        '<h2 id="related-work">one two</h2><p>three four</p>',
+        '<p class="address">one two three four</p>',
+        '<p>one two three <span class="ad">Buy now</span><span hidden>unseen</span> four</p>',
+    ],
+)
+def test_names_that_only_style_or_anchor_text_do_not_remove_it(block):
+    assert main_text(f"<nav>{LINKS}</nav><article>{STORY}{block}</article>") == f"{EXPECTED} one two three four"
+
+
+def test_a_layout_name_round_an_article_without_headline():
+    page = f'<div class="content sidebar-right"><article><p>{FIRST}</p></article><aside>{SECOND}</aside></div>'
+    assert main_text(f"<nav>{LINKS}</nav>{page}") == FIRST
+
+
 @pytest.mark.parametrize(
     ("markup", "expected"),
     [

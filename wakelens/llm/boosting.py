@@ -36,7 +36,7 @@ class BoostedTrees:
     trees: list[Tree]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 40, depth: int = 6) -> BoostedTrees:
+    def fit(cls, features: np.ndarray, labels: np.ndarray, n_trees: int = 50, depth: int = 6) -> BoostedTrees:
         """Newton boosting of the logistic loss. ``features`` has a row per feature and a column per example."""
         if not 1 <= depth <= 8:
             raise ValueError("depth must be from 1 to 8")

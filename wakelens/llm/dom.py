@@ -11,12 +11,12 @@ ROOT = "#root"
 
 # Element kinds of the HTML standard.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
+INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
 _NOT_MARKUP = "script style title textarea noscript iframe noembed noframes".split()
-_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 # Elements whose end tag may be left out, by the start tags that then end them.
 _ENDED_BY = {
     "li": ("li",),
@@ -27,7 +27,7 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
     "tbody": ("td", "th", "tr", "thead", "tbody"),
     "option": ("option",),
-    **dict.fromkeys(_HEADINGS, _HEADINGS),
+    **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
 # A tag, a comment or a declaration. Each may be cut off by the end of the page.
@@ -77,7 +77,7 @@ class Page:
         self.texts = ["".join(pieces) for pieces in self._pieces]
 
     def _start(self, tag: str, inside: str) -> None:
-        if tag in _INLINE:
+        if tag in INLINE:
             self._in_link |= tag == "a" and "href" in inside.lower()
             if not (self._open_tags[tag] or _MAY_BE_LABELLED.search(inside)):
                 return
@@ -97,8 +97,8 @@ class Page:
             self._close()
 
     def _end(self, tag: str) -> None:
-        self._after_gap |= tag not in _INLINE
-        self._in_link &= tag in _INLINE and tag != "a"
+        self._after_gap |= tag not in INLINE
+        self._in_link &= tag in INLINE and tag != "a"
         if self._open_tags[tag]:
             while self._close() != tag:
                 pass

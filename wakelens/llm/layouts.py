@@ -6,9 +6,10 @@ The extractor's features see structure and amounts of text but never words, so t
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 from random import Random
 
-from wakelens.llm.node_features import TOKENS, Cue
+from wakelens.llm.cues import TOKENS, Cue
 
 MARK = "data-main"
 
@@ -34,7 +35,10 @@ class _Site:
         self._habit = random.choices(["tags", "names", "bare"], [5, 3, 3])[0]
 
     def page(self) -> str:
-        column = self._article() + self._some(0.3, self._links, self._comments, self._notice)
+        column = self._article()
+        if column.startswith("<article") and self._chance(0.25):
+            column += self._unnamed_comments("div")
+        column += self._some(0.3, self._links, self._comments, self._notice)
         if "<h1" in column and self._chance(0.15):
             column += _element("section", self._repeat(1, 4, self._teaser))
         if "<h1" in column and self._habit == "tags" and self._chance(0.15):
@@ -56,22 +60,33 @@ class _Site:
         n_blocks = self._pick(6, 9, 14) if unmarked else self._pick(0, 0, 1, 2, 4, 7, 25)
         makers = [self._paragraph, self._subheading, self._listing, self._quote, self._loose_text, self._inset]
         blocks = [self._paragraph, *self._random.choices(makers, [14, 2, 1, 1, 1, 2], k=n_blocks)]
-        body = "".join(make() for make in blocks)
+        body = self._in_sections([make() for make in blocks], 0 if unmarked else 0.25)
         if self._chance(0.1):
             body = body.replace("<p>", "<div>").replace("<p ", "<div ").replace("</p>", "</div>")
         if self._habit == "bare":
             return self._box(headline + (self._box(body) if self._chance(0.2) else body), _MAIN)
         if self._chance(0.3):
             body = self._named_content(body) if self._chance(0.5) else _element("section", body)
-        if self._chance(0.1):
+        if self._chance(0.25):
             headline = self._pick(_element("header", headline), _element("div", headline, 'class="entry-header"'))
         content = headline + body + self._some(0.12, self._links, self._footer, self._comments, self._form)
+        if self._habit == "tags" and "<p>" in body and self._chance(0.12):
+            return _element("article", content + self._unnamed_comments("article"), _MAIN)
         if self._habit == "tags":
             return _element(self._pick("article", "article", "article", "main"), content, _MAIN)
-        return self._box(content, _MAIN) if self._chance(0.25) else self._named_content(content, _MAIN)
+        return self._box(content, _MAIN) if self._chance(0.4) else self._named_content(content, _MAIN)
+
+    def _in_sections(self, blocks: list[str], chance: float) -> str:
+        """The blocks in a row, or by ``chance`` a few at a time in containers that may have insets between them."""
+        if not self._chance(chance):
+            return "".join(blocks)
+        tag, groups = self._pick("section", "div"), batched(blocks, self._pick(1, 1, 2, 4))
+        return "".join(_element(tag, "".join(group)) + self._some(0.3, self._inset) for group in groups)
 
     def _paragraph(self) -> str:
         inline = self._pick('<a href="/">{}</a>', '<span class="x7">{}</span>', '<a class="c1" href="/">{}</a>')
+        if self._chance(0.1):
+            inline = _element("span", "{}", self._pick('class="ad"', "hidden"), _OTHER)
         tail = f" {inline.format(self._words(1, 5))} {self._words(1, 30)}" if self._chance(0.2) else ""
         return _element("p", self._words(*self._pick((1, 8), (8, 90), (20, 90), (40, 900))) + tail)
 
@@ -84,7 +99,8 @@ class _Site:
         return _element("table", self._repeat(1, 3, lambda: f"<tr><td>{self._words(1, 4)}<td>{self._words(1, 9)}"))
 
     def _quote(self) -> str:
-        frame = self._pick("<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>", "<figure><figcaption>{}</figure>")
+        listing = self._pick("<pre>{0}</pre>", '<pre><code class="c1">{0} <span class="x7">{0}</span></code></pre>')
+        frame = self._pick("<blockquote><p>{0}</p></blockquote>", listing, "<figure><figcaption>{0}</figure>")
         return frame.format(self._words(3, 50))
 
     def _loose_text(self) -> str:
@@ -121,7 +137,8 @@ class _Site:
 
     def _inset(self) -> str:
         """An advert, a notice, a form or something hidden: anything that can stand between paragraphs."""
-        name = f'{self._pick("class", "id")}="{self._pick(*TOKENS[Cue.FURNITURE_TOKEN])}"'
+        cue = self._pick(Cue.FURNITURE_TOKEN, Cue.ADVERT_TOKEN)
+        name = f'{self._pick("class", "id")}="{self._pick(*TOKENS[cue])}"'
         tag, label = self._pick(*[("div", name)] * 4, ("p", name), ("aside", ""), ("div", "hidden"))
         content = self._words(1, 40) if tag == "p" else self._remark()
         return self._form() if self._chance(0.15) else _element(tag, content, label, _OTHER)
@@ -140,6 +157,11 @@ class _Site:
         label = f'id="{self._pick(*TOKENS[Cue.COMMENT_TOKEN])}"'
         return _element("section", self._some(0.5, self._subheading) + thread, label, _OTHER)
 
+    def _unnamed_comments(self, tag: str) -> str:
+        """Comments that only their place gives away: beside an ``article``, or as articles within it."""
+        thread = self._repeat(1, 5, lambda: _element(tag, self._words(1, 3) + _element("p", self._words(4, 150))))
+        return _element(self._pick("section", "div"), self._some(0.6, self._subheading) + thread, _OTHER)
+
     def _comment(self) -> str:
         author = self._pick("", "{}", '<a href="/">{}</a>', "<div>{}</div>").format(self._words(1, 4))
         if self._habit == "bare":

@@ -2,85 +2,20 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
-from enum import IntFlag, auto
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 
-from wakelens.llm.dom import TEXT, Page, attributes
-
-
-class Cue(IntFlag):
-    """What a node's tag and attribute tokens suggest. How much each cue counts is left to the trees."""
-
-    TEXT_RUN = auto()
-    PARAGRAPH = auto()
-    HEADLINE = auto()
-    SUBHEADING = auto()
-    LISTING = auto()
-    ARTICLE_TAG = auto()
-    MAIN_TAG = auto()
-    HEADER_TAG = auto()
-    FORM_TAG = auto()
-    FURNITURE_TAG = auto()
-    HIDDEN = auto()
-    CONTENT_TOKEN = auto()
-    HEADER_TOKEN = auto()
-    FURNITURE_TOKEN = auto()
-    COMMENT_TOKEN = auto()
-
-
-# Tags by the cue that they give.
-_TAGS = {
-    Cue.TEXT_RUN: TEXT,
-    Cue.PARAGRAPH: "p blockquote pre",
-    Cue.HEADLINE: "h1",
-    Cue.SUBHEADING: "h2 h3 h4 h5 h6",
-    Cue.LISTING: "ul ol li dl dt dd table tbody tr td th",
-    Cue.ARTICLE_TAG: "article",
-    Cue.MAIN_TAG: "main",
-    Cue.HEADER_TAG: "header",
-    Cue.FORM_TAG: "form",
-    Cue.FURNITURE_TAG: "nav menu footer aside dialog button select label svg template video audio canvas object",
-}
-# Words that sites commonly use in classes, ids and roles, by the cue that they give.
-TOKENS = {
-    Cue.CONTENT_TOKEN: "article body content entry main post prose story text".split(),
-    Cue.HEADER_TOKEN: "header masthead hdr topbar".split(),
-    Cue.FURNITURE_TOKEN: (
-        "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar search skip"
-        " footer foot ftr contentinfo copyright legal sidebar side aside rail widget widgets complementary"
-        " related recommended popular trending tags share sharing social"
-        " notice notices cookie cookies consent gdpr alert banner modal popup overlay dialog disclaimer"
-        " ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion"
-        " newsletter subscribe signup login"
-    ).split(),
-    Cue.COMMENT_TOKEN: "comment comments commentlist reply replies respond responses discussion disqus".split(),
-}
-_OF_TAG = {tag: cue for cue, tags in _TAGS.items() for tag in tags.split()}
-_OF_TOKEN = {token: cue for cue, tokens in TOKENS.items() for token in tokens}
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
-# Names such as "has-sidebar" or "tag-social" say what a node is about, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
-_WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+from wakelens.llm.cues import Cue, cues_of
+from wakelens.llm.dom import Page
 
 _FOR = Cue.ARTICLE_TAG | Cue.MAIN_TAG | Cue.CONTENT_TOKEN
-_AGAINST = Cue.FURNITURE_TAG | Cue.HIDDEN | Cue.FURNITURE_TOKEN | Cue.COMMENT_TOKEN
+_NAMED_AGAINST = Cue.FURNITURE_TOKEN | Cue.ADVERT_TOKEN | Cue.COMMENT_TOKEN
+_AGAINST = Cue.FURNITURE_TAG | Cue.HIDDEN | _NAMED_AGAINST
 _DOUBTFUL = Cue.HEADER_TAG | Cue.HEADER_TOKEN | Cue.FORM_TAG
-
-
-@lru_cache(maxsize=4096)
-def cues_of(tag: str, inside: str) -> int:
-    named = attributes(_WORD_JOINT.sub("-", inside)) if inside else {}
-    names = _DESCRIPTIVE_NAME.sub("", " ".join(named[name] for name in _NAMING_ATTRIBUTES if name in named))
-    cues = {_OF_TAG.get(tag, 0), *(_OF_TOKEN.get(token, 0) for token in re.findall("[a-z]+", names))}
-    if "hidden" in named or named.get("aria-hidden") == "true" or _INVISIBLE.search(named.get("style", "")):
-        cues.add(Cue.HIDDEN)
-    return int(sum(cues))
+_SENTENCE_CHARS = 12
 
 
 class Forest:
@@ -98,6 +33,8 @@ class Forest:
         self.chars, self._linked = np.array([len(text) for text in self.texts]), np.array(joined("linked_chars"))
         self._cues = np.array(list(map(cues_of, joined("tags"), self.attributes)))
         self._numbers = np.arange(len(self.roots))
+        self._cues[self._in_running_text()] &= int(Cue.PHRASE | Cue.CODE | Cue.HIDDEN | Cue.ADVERT_TOKEN)
+        self._cues[self._wraps_article()] &= ~int(_NAMED_AGAINST)
 
     def features(self) -> np.ndarray:
         """One row per feature and one column per node."""
@@ -115,8 +52,11 @@ class Forest:
         yield from (chars, nodes, chars / nodes, link_density, link_density[self.parents])
         yield link_density[self.parents[self.parents]]
         yield self.subtree_sums(self.chars * (self._path_sums(self._has(Cue.PARAGRAPH)) > 0)) / chars.clip(1)
-        unopposed = self.subtree_sums((self.chars - self._linked) * self._unopposed())
-        yield from (unopposed / chars.clip(1), unopposed / unopposed[self.roots].clip(1))
+        unopposed = self.subtree_sums((self.chars - self._linked) * self._unopposed)
+        share = unopposed / chars.clip(1)
+        yield from (share, share[self.parents], unopposed / unopposed[self.roots].clip(1))
+        paragraphs = self.subtree_sums(self._has(Cue.PARAGRAPH) & self._unopposed)
+        yield from (paragraphs, paragraphs[self.parents], paragraphs[self.parents[self.parents]])
 
     def _sibling_features(self) -> Iterator[np.ndarray]:
         chars, is_child = self.subtree_sums(self.chars), self._numbers != self.roots
@@ -127,7 +67,7 @@ class Forest:
 
     def _place_features(self) -> Iterator[np.ndarray]:
         """Depth, and where the node lies relative to the page's article, headline and densest container."""
-        unopposed = self._unopposed()
+        unopposed = self._unopposed
         yield from (self._path_sums(np.ones(len(unopposed))), unopposed)
         for cue in (Cue.ARTICLE_TAG, _FOR, Cue.HEADLINE):
             marks = self._has(cue) & unopposed
@@ -154,10 +94,32 @@ class Forest:
     def _has(self, cues: Cue) -> np.ndarray:
         return self._cues & int(cues) > 0
 
+    def _in_running_text(self) -> np.ndarray:
+        """Inline elements within a sentence or a code listing, whose names only style them."""
+        own_chars = np.bincount(self.parents, self.chars - self._linked, len(self.chars))
+        in_sentence = own_chars[self.parents] >= self.subtree_sums(self.chars).clip(1, _SENTENCE_CHARS)
+        return self._has(Cue.PHRASE) & (in_sentence | (self._path_sums(self._has(Cue.CODE)) > 0))
+
+    @cached_property
     def _unopposed(self) -> np.ndarray:
-        """Nodes under no cue against them. A name such as "sidebar-left" round the whole article is no such cue."""
-        wraps_article = (self.subtree_sums(self._has(Cue.HEADLINE)) > 0) & (self.subtree_sums(self._has(_FOR)) > 0)
-        return self._path_sums(self._has(_AGAINST) & ~(wraps_article & ~self._has(Cue.FURNITURE_TAG | Cue.HIDDEN))) == 0
+        """Nodes under no cue against them."""
+        return self._path_sums(self._has(_AGAINST) | self._replies()) == 0
+
+    def _wraps_article(self) -> np.ndarray:
+        """Nodes round the whole article, on which a name such as "sidebar-left" describes the layout."""
+        headlines, marks, tags = (
+            self.subtree_sums(self._has(cues)) for cues in (Cue.HEADLINE, _FOR, Cue.ARTICLE_TAG | Cue.MAIN_TAG)
+        )
+        signs, chars = headlines + marks, self.subtree_sums(self.chars - self._linked)
+        without_rival = (tags > 0) & (signs == signs[self.roots]) & (2 * chars > chars[self.roots])
+        return (headlines > 0) & (marks > 0) | without_rival & ~self._has(Cue.COMMENT_TOKEN)
+
+    def _replies(self) -> np.ndarray:
+        """Articles within one that has paragraphs of its own, which is how HTML marks up reader comments."""
+        nesting = self._path_sums(self._has(Cue.ARTICLE_TAG))
+        outer_paragraphs = self.subtree_sums(self._has(Cue.PARAGRAPH) & (nesting == 1))[self.roots]
+        headless = self.subtree_sums(self._has(Cue.HEADLINE)) == 0
+        return self._has(Cue.ARTICLE_TAG) & (nesting > 1) & (outer_paragraphs > 0) & headless
 
     def subtree_sums(self, values: np.ndarray) -> np.ndarray:
         """Sums over each node's subtree."""
