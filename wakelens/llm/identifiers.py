@@ -6,7 +6,8 @@ previous reading, before which it must not reach. It returns None if the anchor
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterable
+from ipaddress import IPv6Address
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -18,6 +19,7 @@ _HOST_LABEL = _ALPHANUMERIC | set("-")
 _PHONE = _DIGIT | set(" ().-")
 _URL = _ALPHANUMERIC | set("-._~:/?#@!$&*+,;=%")
 _SECRET = _ALPHANUMERIC | set("-_+/=!#$%*@.")
+_HEX = digits + "abcdef"
 
 # Parts of a web address that name or admit a person.
 _PERSONAL_IN_URL = ("@", "/~", "/user/", "/users/", "/profile/", "user=", "email=", "token=", "session=")
@@ -26,7 +28,24 @@ _ACCOUNT_CUES = ("account", "account no", "account number", "acct", "customer id
 _SECRET_CUES = ("password", "passwd", "secret", "token", "api_key", "api-key", "apikey")
 # The last word of an English street name.
 _STREET_CUES = (" street", " road", " avenue", " boulevard", " lane")
+# The ending of a German street name and the first word of a Spanish one; the house number follows both.
+_STREET_ENDINGS = ("straße ", "strasse ", "gasse ", "allee ")
+_STREET_OPENINGS = ("calle ", "avenida ", "paseo ")
+# The first word of a French street name, and the particles that may follow it.
+_FRENCH_STREET_CUES = (" rue ", " quai ", " chemin ", " impasse ")
+_FRENCH_PARTICLES = ("de ", "du ", "des ", "la ", "l'", "d'")
 _MAX_STREET_WORDS = 3
+# Words that announce a phone number, and what people write for the signs of an email address.
+_PHONE_CUES = ("tel:", "tel.", "phone", "telephone", "telefon", "teléfono", "téléphone", "mobile", "fax")
+_MASKED_ATS = ("[at]", "(at)", " [at] ", " (at) ")
+_MASKED_DOTS = (".", "[dot]", "(dot)", " [dot] ", " (dot) ")
+# The countries of the euro payments area by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "no", 16: "be", 18: "dk fi nl", 19: "si", 20: "at ee lt lu", 21: "ch hr li lv", 22: "bg de gb ie va",
+    24: "ad cz es ro se sk", 25: "pt", 26: "is", 27: "fr gr it mc sm", 28: "cy hu pl", 31: "mt",
+}
+_IBAN_LENGTH = {country: length for length, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+_KEY_ARMOUR = "private key-----"
 
 
 class Reading(NamedTuple):
@@ -43,12 +62,38 @@ class Kind(NamedTuple):
     parse: Callable[[str, int, int, int], Reading | None]
 
 
+class _WithAnyLetter(frozenset):
+    """Some signs, and the letters of all scripts."""
+
+    def __contains__(self, sign: str) -> bool:
+        return sign.isalpha() or super().__contains__(sign)
+
+
+_WIDE_MAILBOX, _WIDE_HOST_LABEL = _WithAnyLetter(_MAILBOX), _WithAnyLetter(_HOST_LABEL)
+
+
 def _email(text: str, at: int, after: int, floor: int) -> Reading | None:
     start = _run_start(text, at, _MAILBOX, floor)
     end, n_labels = _groups(text, after, _HOST_LABEL, ".")
     return Reading(start, end) if start < at and n_labels >= 2 else None
 
 
+def _international_email(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """An address with letters beyond ASCII, of which ``_email`` reads a part at most."""
+    start = _run_start(text, at, _WIDE_MAILBOX, floor)
+    end, n_labels = _groups(text, after, _WIDE_HOST_LABEL, ".")
+    if start == at or n_labels < 2:
+        return None
+    # Scripts from Thai onwards mostly put no space between an address and the words round it.
+    return Reading(start, end, "\x7f" < max(text[start:end]) < "\u0e00")
+
+
+def _masked_email(text: str, at: int, after: int, floor: int) -> Reading | None:
+    start = _run_start(text, at, _MAILBOX, floor)
+    end, n_labels = _groups(text, after, _HOST_LABEL, _MASKED_DOTS)
+    return Reading(start, end) if start < at and n_labels >= 2 else None
+
+
 def _ip(text: str, at: int, after: int, floor: int) -> Reading | None:
     start = _run_start(text, at, _DIGIT, floor)
     end, n_parts = _groups(text, start, _DIGIT, ".", most=4)
@@ -58,6 +103,19 @@ def _ip(text: str, at: int, after: int, floor: int) -> Reading | None:
     return Reading(start, end, all(len(part) <= 3 and int(part or 0) <= 255 for part in parts))
 
 
+def _device_address(text: str, at: int, after: int, floor: int) -> Reading:
+    """An IPv6 or MAC address. Times of day and scoped names in code have too few groups to pass."""
+    start, end = _run_start(text, at, _HEX + ":", floor), _run_end(text, after, _HEX + ":")
+    if text[start - 1 : start].isalnum():
+        start = text.index(":", start)
+    start += text.startswith(":", start) and not text.startswith("::", start)
+    end -= text.endswith(":", start, end) and not text.endswith("::", start, end)
+    groups = text[start:end].split(":")
+    if sum(map(bool, groups)) < 3 or not _figures(text[start:end]) or text[end : end + 1].isalnum():
+        return Reading(start, end, False)
+    return Reading(start, end, [len(group) for group in groups] == [2] * 6 or _is_ipv6(text[start:end]))
+
+
 def _card(text: str, at: int, after: int, floor: int) -> Reading:
     end, _ = _groups(text, at, _DIGIT, " -")
     figures = _figures(text[at:end])
@@ -70,12 +128,28 @@ def _phone(text: str, at: int, after: int, floor: int) -> Reading:
     return Reading(at, at + len(number), 9 <= len(_figures(number)) <= 15)
 
 
+def _national_phone(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """A number without a country code, which only the word before it marks as a phone's."""
+    start = _run_end(text, after, " .:#")
+    number = text[start : _run_end(text, start, _PHONE)].partition(". ")[0].rstrip(" ().-")
+    if not number or text[at - 1 : at].isalpha():
+        return None
+    return Reading(start, start + len(number), 9 <= len(_figures(number)) <= 15)
+
+
 def _url(text: str, at: int, after: int, floor: int) -> Reading:
-    address = text[after : _run_end(text, after, _URL)].rstrip(".,;:!?")
-    return Reading(at, after + len(address), any(part in address for part in _PERSONAL_IN_URL))
+    start, address = _run_start(text, at, _ALPHANUMERIC, floor), text[after : _run_end(text, after, _URL)]
+    personal = start < at and any(part in address for part in _PERSONAL_IN_URL)
+    return Reading(start, after + len(address.rstrip(".,;:!?")), personal)
 
 
 def _street_address(text: str, at: int, after: int, floor: int) -> Reading | None:
+    cue = text[at:after]
+    parse = _english_street if cue in _STREET_CUES else _french_street if cue in _FRENCH_STREET_CUES else _number_last
+    return parse(text, at, after, floor)
+
+
+def _english_street(text: str, at: int, after: int, floor: int) -> Reading | None:
     if text[after : after + 1].isalnum():
         return None
     for _ in range(_MAX_STREET_WORDS):
@@ -84,20 +158,48 @@ def _street_address(text: str, at: int, after: int, floor: int) -> Reading | Non
             return None
         at = word - 1
         start = _run_start(text, at, _ALPHANUMERIC, floor)
-        n_figures = _run_end(text, start, _DIGIT) - start
-        if 1 <= n_figures <= 5 and at - start <= n_figures + 1:
+        if _is_house_number(text[start:at]):
             return Reading(start, after)
     return None
 
 
+def _french_street(text: str, at: int, after: int, floor: int) -> Reading | None:
+    at -= at > floor and text[at - 1] == ","
+    start = _run_start(text, at, _ALPHANUMERIC, floor)
+    if not _is_house_number(text[start:at]):
+        return None
+    while particle := _first_at(text, after, _FRENCH_PARTICLES):
+        after += len(particle)
+    end = _run_end(text, after, _WIDE_HOST_LABEL)
+    return Reading(start, end) if text[after : after + 1].isalpha() else None
+
+
+def _number_last(text: str, at: int, after: int, floor: int) -> Reading | None:
+    start, opens = _run_start(text, at, _WIDE_HOST_LABEL, floor), text[at:after] in _STREET_OPENINGS
+    if opens != (start == at):
+        return None
+    for n_words in range(1 + _MAX_STREET_WORDS * opens):
+        end = _run_end(text, after, _WIDE_HOST_LABEL)
+        if _is_house_number(text[after:end]):
+            return Reading(start, end, n_words >= opens)
+        after = _run_end(text, end, ", ", most=2)
+    return None
+
+
 def _iban(text: str, at: int, after: int, floor: int) -> Reading | None:
-    """The first run of whole groups that has an IBAN's length and passes its check modulo 97 (ISO 13616)."""
-    start = end = _run_end(text, after, " :#")
-    compact = ""
+    """The first run of whole groups that has an IBAN's length and passes its check modulo 97 (ISO 13616).
+
+    Without the word "IBAN" before it, the length must be that of its country.
+    """
+    announced = text[at:after] == "iban"
+    start = end = _run_end(text, after, " :#") if announced else at
+    country, compact = text[start : start + 2], ""
+    if not (country.isalpha() and text[start + 2 : start + 4].isdigit()) or text[at - 1 : at].isalnum():
+        return None
+    lengths = range(15, 35) if announced else [_IBAN_LENGTH[country]]
     while len(compact) < 34 and (group_end := _run_end(text, end, _ALPHANUMERIC, most=35)) > end:
         compact, end = compact + text[end:group_end], group_end
-        checked = int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4]))
-        if 15 <= len(compact) <= 34 and compact[:2].isalpha() and compact[2:4].isdigit() and checked % 97 == 1:
+        if len(compact) in lengths and int("".join(str(int(sign, 36)) for sign in compact[4:] + compact[:4])) % 97 == 1:
             return Reading(start, end)
         end += text[end : end + 1] == " "
     return None
@@ -124,27 +226,60 @@ def _access_key(text: str, at: int, after: int, floor: int) -> Reading:
     return Reading(at, end, end - at == 20 and not text[at - 1 : at].isalnum())
 
 
-def _run_end(text: str, start: int, allowed: frozenset[str] | str, most: int | None = None) -> int:
+def _bearer_token(text: str, at: int, after: int, floor: int) -> Reading | None:
+    value = text[after : _run_end(text, after, _SECRET)].rstrip(".")
+    return Reading(after, after + len(value)) if len(value) >= 16 and _figures(value) else None
+
+
+def _private_key(text: str, at: int, after: int, floor: int) -> Reading | None:
+    """A PEM block from its first line to its last, or to the end of a text that is cut off."""
+    start = text.rfind("-----begin ", max(floor, at - 24), at)
+    if start < 0:
+        return None
+    closing = text.find(_KEY_ARMOUR, after)
+    return Reading(start, len(text) if closing < 0 else closing + len(_KEY_ARMOUR))
+
+
+def _is_house_number(word: str) -> bool:
+    n_figures = _run_end(word, 0, _DIGIT)
+    return 1 <= n_figures <= 5 and len(word) <= n_figures + 1
+
+
+def _is_ipv6(candidate: str) -> bool:
+    try:
+        IPv6Address(candidate)
+    except ValueError:
+        return False
+    return True
+
+
+def _first_at(text: str, at: int, options: Iterable[str]) -> str:
+    """The first of the options that stands at this place, or the empty string."""
+    return next((option for option in options if text.startswith(option, at)), "")
+
+
+def _run_end(text: str, start: int, allowed: Container[str], most: int | None = None) -> int:
     end, limit = start, len(text) if most is None else min(len(text), start + most)
     while end < limit and text[end] in allowed:
         end += 1
     return end
 
 
-def _run_start(text: str, end: int, allowed: frozenset[str], floor: int) -> int:
+def _run_start(text: str, end: int, allowed: Container[str], floor: int) -> int:
     start = end
     while start > floor and text[start - 1] in allowed:
         start -= 1
     return start
 
 
-def _groups(text: str, start: int, allowed: frozenset[str], joints: str, most: int | None = None) -> tuple[int, int]:
+def _groups(
+    text: str, start: int, allowed: Container[str], joints: Iterable[str], most: int | None = None
+) -> tuple[int, int]:
     """The end and number of the runs of ``allowed`` that follow each other with a single joint in between."""
     end, count = start, 0
     while count != most and (run_end := _run_end(text, start, allowed)) > start:
-        end, count, start = run_end, count + 1, run_end + 1
-        if end == len(text) or text[end] not in joints:
-            break
+        end, count = run_end, count + 1
+        start = end + len(_first_at(text, end, joints))
     return end, count
 
 
@@ -161,11 +296,16 @@ KINDS = (
     Kind("ip", _digit_pairs("."), _ip),
     Kind("card", _digit_pairs("", " ", "-"), _card),
     Kind("phone", tuple(f"+{digit}" for digit in digits), _phone),
-    Kind("masked_email", ("[at]", "(at)", " [at] ", " (at) "), _email),
-    Kind("url", ("http://", "https://", "ftp://", "ssh://"), _url),
-    Kind("street_address", _STREET_CUES, _street_address),
-    Kind("iban", ("iban",), _iban),
+    Kind("international_email", ("@",), _international_email),
+    Kind("masked_email", _MASKED_ATS, _masked_email),
+    Kind("national_phone", _PHONE_CUES, _national_phone),
+    Kind("device_address", tuple(f"{left}:{right}" for left in _HEX for right in _HEX), _device_address),
+    Kind("url", ("://",), _url),
+    Kind("street_address", (*_STREET_CUES, *_FRENCH_STREET_CUES, *_STREET_ENDINGS, *_STREET_OPENINGS), _street_address),
+    Kind("iban", ("iban", *(country + digit for country in _IBAN_LENGTH for digit in digits)), _iban),
     Kind("account", _ACCOUNT_CUES, _account),
     Kind("secret", _SECRET_CUES, _secret),
     Kind("access_key", ("akia",), _access_key),
+    Kind("bearer_token", ("bearer ",), _bearer_token),
+    Kind("private_key", (_KEY_ARMOUR,), _private_key),
 )
