@@ -112,3 +112,18 @@ def test_a_fault_fails_the_job_by_name_unless_tolerated(spark, tmp_path):
     assert read_archives(archives, strict=False).selectExpr("count(payload)", "count(error)").first() == (1, 1)
     with pytest.raises(PythonException, match=r"cut\.warc\.zst at offset \d+"):
         read_archives(archives).collect()
+
+
+def test_archives_with_hidden_or_odd_names_are_listed(spark, tmp_path):
+    names = ["_first.warc.zst", ".second.warc.zst", "THIRD #3%20.WARC.ZST"]
+    for name in [*names, "notes.txt"]:
+        (tmp_path / name).write_bytes(zstandard.compress(record(name.encode())))
+    payloads = read_archives(list_archives(spark, str(tmp_path))).select("payload").collect()
+    assert sorted(payload.decode() for (payload,) in payloads) == sorted(names)
+
+
+def test_a_dictionary_that_inflates_beyond_reason_is_an_error():
+    # Made up for the test: a few kilobytes that inflate to 64 MB.
+    stored = zstandard.compress(bytes(2**26))
+    archive = bytes.fromhex("5d2a4d18") + len(stored).to_bytes(4, "little") + stored
+    assert [found.error for found in read_records(io.BytesIO(archive))] == ["the dictionary is too large"]

@@ -25,11 +25,13 @@ from wakelens.operators.batches import map_batches
 from wakelens.operators.joins import lookup_table
 from wakelens.scratch import materialise
 from wakelens.session import shuffle_partitions
+from wakelens.sources.listing import list_folder
 from wakelens.sources.storage import Folder
 
 MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 64 * 2**20
 MAX_RECORD_BYTES = 2**30
+MAX_DICTIONARY_BYTES = 2**25
 
 # Values that the WARC and Zstandard formats fix.
 _DICTIONARY_MAGIC = 0x184D2A5D
@@ -73,9 +75,9 @@ class Record(NamedTuple):
 
 
 def list_archives(spark: SparkSession, location: str) -> DataFrame:
-    """The ``archive`` addresses of the ``.warc.zst`` files in a folder."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.zst").load(location)
-    return files.select(F.col("path").alias("archive"))
+    """The ``archive`` addresses of the ``.warc.zst`` files in a folder, also of those that Spark's sources hide."""
+    files = list_folder(spark, location).where(F.lower("file_name").endswith(".warc.zst"))
+    return files.select(F.concat_ws("/", "folder", "file_name").alias("archive"))
 
 
 def read_archives(archives: DataFrame, strict: bool = True) -> DataFrame:
@@ -164,9 +166,7 @@ class _Frames:
             elif size > MAX_RECORD_BYTES or len(content := self._read(size)) < size:
                 raise WarcError("the archive ends inside a skippable frame")
             elif magic == _DICTIONARY_MAGIC and self.start == 0:
-                if content.startswith(zstandard.FRAME_HEADER):
-                    content = decompressor.decompressobj().decompress(content)
-                decompressor = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(content))
+                decompressor = zstandard.ZstdDecompressor(dict_data=_dictionary(content))
 
     def _inflate(self, decompressor: zstandard.ZstdDecompressor) -> bytes:
         frame, content = decompressor.decompressobj(), bytearray()
@@ -191,6 +191,15 @@ class _Frames:
         self._position -= len(content)
 
 
+def _dictionary(content: bytes) -> zstandard.ZstdCompressionDict:
+    """The dictionary in the leading frame, which may itself be compressed."""
+    if content.startswith(zstandard.FRAME_HEADER):
+        content = zstandard.ZstdDecompressor().stream_reader(content).read(MAX_DICTIONARY_BYTES + 1)
+    if len(content) > MAX_DICTIONARY_BYTES:
+        raise WarcError("the dictionary is too large")
+    return zstandard.ZstdCompressionDict(content)
+
+
 def _parse(frame: bytes) -> tuple[str, dict[str, str], str | None, bytes]:
     head, _, rest = frame.partition(_BLANK_LINE)
     version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode(errors="replace")).split("\r\n")
