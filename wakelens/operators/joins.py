@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from wakelens.scratch import materialise
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+_SLOT_BYTES = 8
 
 
 def join_on(
@@ -23,11 +27,32 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
-def lookup_table(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table now, and mark it for broadcast if its counted size allows.
+def lookup_table(
+    rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Compute a table now, and mark it for broadcast if its measured rows and bytes allow.
 
     Adaptive execution would learn the size only after it had begun to shuffle the large side of the join.
-    A table beyond ``max_rows`` is joined by a shuffle, whose hot keys adaptive execution splits.
+    A table beyond either limit is joined by a shuffle, whose hot keys adaptive execution splits.
     """
     rows = materialise(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
+    whole = rows.select(F.struct("*").alias("row"))
+    n_rows, n_bytes = whole.agg(F.count("*"), F.sum(_size(F.col("row"), rows.schema))).first()
+    return F.broadcast(rows) if n_rows <= max_rows and (n_bytes or 0) <= max_bytes else rows.hint("merge")
+
+
+def _size(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes in a row: a slot, and whatever it holds of varying length."""
+    slot = F.lit(_SLOT_BYTES).cast("bigint")
+    match kind:
+        case StructType():
+            return sum((_size(value[field.name], field.dataType) for field in kind), slot)
+        case ArrayType():
+            return F.coalesce(F.aggregate(value, slot, lambda size, item: size + _size(item, kind.elementType)), slot)
+        case MapType():
+            keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+            return _size(F.map_keys(value), keys) + _size(F.map_values(value), values)
+        case StringType() | BinaryType():
+            return slot + F.zeroifnull(F.octet_length(value))
+        case _:
+            return slot
