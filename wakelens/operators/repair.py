@@ -34,7 +34,8 @@ def repair_tracks(
     """Per vessel, the fixes ``kept`` and ``dropped``, and the distance along the kept ones.
 
     A fix is kept if the last kept one can reach it at ``max_speed_kmh``. The result does not depend on the blocks:
-    each pass settles at least one more block of every track, and usually all of them.
+    each pass settles at least one more block of every track, and usually all of them. A vessel has one fix a second
+    at most, so default blocks average over a day: the days covered bound the passes, however busy the feed is.
     """
     fixes = with_blocks(track_fixes(positions), VESSEL, "hour_s", fixes_per_block).withColumn("own", F.lit(True))
     blocks = _with_anchors(_repair_blocks(fixes, max_speed_kmh))
