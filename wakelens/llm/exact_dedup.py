@@ -114,4 +114,6 @@ def _join_up_edges(runs: DataFrame, keep: Keep) -> DataFrame:
     groups = edges.groupBy("edge_content").agg(
         best["run"].alias("joined_run"), best["run_id"].alias("joined_id"), F.sum("run_size").alias("joined_size")
     )
-    return edges.join(groups.hint("merge"), "edge_content").select("run", "joined_run", "joined_id", "joined_size")
+    # Joined straight from the aggregate, a flood's edges would share one task that adaptive execution cannot split.
+    groups = materialise(groups).hint("merge")
+    return edges.join(groups, "edge_content").select("run", "joined_run", "joined_id", "joined_size")
