@@ -127,7 +127,8 @@ def write_archives(
     empty table writes nothing.
 
     The manifest (``archive``, ``n_records``, ``n_bytes``) names the files of the tasks that finished. Files appear
-    whole and are named by their content, so a repeated task cannot spoil one.
+    whole and are named by their content, so a repeated task cannot spoil one. It may leave a spare one in the
+    folder, though, so keep the manifest and read from that.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     folder = Folder(location)
