@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakelens.functions.geodesy import geodesic_km, with_short_km
@@ -21,6 +21,11 @@ from wakelens.operators.positions import (
     track_fixes,
     valid_positions,
 )
+from wakelens.session import shuffle_partitions
+
+# Reports take several times more room in a sort than in Parquet, so each input split is shared out this widely.
+_TASKS_PER_SPLIT = 8
+_REPORTS_PER_LOT = 32
 
 
 def delivery_quality(reports: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def busiest_transmitters(reports: DataFrame, min_share: float = 0.005) -> DataFr
 def same_second_conflicts(positions: DataFrame) -> DataFrame:
     """The seconds in which one identifier is in several places, with the spread from the lowest of them."""
     second = ["mmsi", "epoch_s"]
-    points = positions.groupBy(*second, pack_position().alias("packed")).agg(F.count("*").alias("copies"))
+    points = _suspect_reports(positions).groupBy(*second, "packed").agg(F.count("*").alias("copies"))
     # Counting through ``copies`` keeps that column in both branches, which lets them share one scan and shuffle.
     conflicts = (
         points.groupBy(*second)
@@ -127,3 +132,27 @@ def reporting_gaps(positions: DataFrame, min_gap_s: int = HOUR_S, max_speed_kmh:
     return measure_legs(gaps, max_speed_kmh).selectExpr(
         "mmsi", "prev_epoch_s AS start_s", "epoch_s AS end_s", "dt_s AS gap_s", "raw_km", "status = 'ok' AS counted"
     )
+
+
+def _suspect_reports(positions: DataFrame) -> DataFrame:
+    """All reports of the seconds that may hold several positions, as ``mmsi``, ``epoch_s`` and ``packed``.
+
+    An aggregate by second would hold an entry for nearly every report, so this sorts instead, in as many tasks as
+    the input calls for. To spread a flooded second, each split's reports of it are counted off in lots, and only lots
+    of equal number meet. If no first lot is full, they hold the whole second, which is ruled out if they agree.
+    """
+    tasks = max(shuffle_partitions(positions.sparkSession), _TASKS_PER_SPLIT * positions.rdd.getNumPartitions())
+    by_split, by_lot = ["epoch_s", "mmsi", "split"], ["epoch_s", "mmsi", "lot"]
+    in_split, in_lots = Window.partitionBy(*by_split).orderBy("packed"), Window.partitionBy(*by_lot)
+    crowded = F.max("nth").over(in_lots) >= _REPORTS_PER_LOT
+    disagree = F.min("packed").over(in_lots) < F.max("packed").over(in_lots)
+    return (
+        positions.select("mmsi", "epoch_s", pack_position().alias("packed"), F.spark_partition_id().alias("split"))
+        .repartition(tasks, *by_split)
+        .withColumn("nth", F.row_number().over(in_split))
+        .withColumn("lot", F.ceil(F.col("nth") / _REPORTS_PER_LOT))
+        .repartition(tasks, *by_lot)
+        .withColumn("suspect", crowded | disagree)
+        .where("suspect")
+        .select("mmsi", "epoch_s", "packed")
+    )
