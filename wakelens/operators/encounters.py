@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import SHORT_RANGE_KM, with_cartesian_km, with_short_km
+from wakelens.functions.geodesy import SHORT_RANGE_KM, with_short_km
 from wakelens.functions.times import MINUTE_S, period_start
 from wakelens.operators.legs import REPORT_ORDER
 from wakelens.operators.proximity import BLOCK_SIZE, near_pairs
-from wakelens.scratch import materialise
 
 
 def close_encounters(positions: DataFrame, radius_km: float = 0.5, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -19,12 +18,11 @@ def close_encounters(positions: DataFrame, radius_km: float = 0.5, block_size: i
     """
     if not 0 < radius_km <= SHORT_RANGE_KM:
         raise ValueError(f"radius_km must be above 0 and at most {SHORT_RANGE_KM}")
-    points = materialise(
+    points = (
         positions.where("mmsi IS NOT NULL")
         .groupBy("mmsi", period_start("epoch_s", MINUTE_S).alias("minute_s"))
         .agg(F.min(F.struct(*REPORT_ORDER)).alias("first"))
         .select("mmsi", "minute_s", "first.lat", "first.lon")
-        .transform(with_cartesian_km)
     )
     # A chord is never longer than its geodesic, so the join misses nothing; the margin covers rounding.
     near = near_pairs(points, points, ["minute_s"], "mmsi", radius_km * (1 + 1e-6), block_size)

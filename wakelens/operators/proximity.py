@@ -4,50 +4,116 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakelens.functions.geodesy import AXES
+from wakelens.functions.geodesy import AXES, with_cartesian_km
+from wakelens.scratch import materialise
 from wakelens.session import shuffle_partitions
 
 BLOCK_SIZE = 256
 
+_CUBE = [f"cube_{axis}" for axis in AXES]
+_REGION = [f"region_{axis}" for axis in AXES]
+_RADII_PER_CUBE = 4
+# Along each axis. On average a point's radius reaches 3.4 cubes, but only 1.1 regions.
+_CUBES_PER_REGION = 16
+
 
 def near_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[str], order: str, radius_km: float, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """All pairs with equal non-null ``keys`` and rising ``order`` whose straight line is at most ``radius_km``.
 
-    Both sides need Earth-centred ``x``, ``y`` and ``z``; their other columns come back with ``_a`` and ``_b``.
+    Both sides need Earth-centred ``x``, ``y`` and ``z``, or else ``lat`` and ``lon``, which are less to shuffle.
+    All columns but the keys come back with ``_a`` and ``_b``.
 
     Space is cut into cubes. A right point resides in one cube and a left point visits those that its radius
     reaches, so an equi-join meets every close pair exactly once and never compares distant points. The residents
     of a crowded cube are split into blocks of about ``block_size``, which spreads a busy harbour over many tasks.
+    A table given as both sides is computed only once, during this call.
     """
-    side_km = 4 * radius_km
-    cube = [*keys, *(f"cube_{axis}" for axis in AXES)]
-    residents = right.withColumns({f"cube_{axis}": F.floor(F.col(axis) / side_km) for axis in AXES})
-    visitors = left
-    for axis in AXES:
-        nearest, furthest = (F.floor((F.col(axis) + offset) / side_km) for offset in (-radius_km, radius_km))
-        visitors = visitors.withColumn(f"cube_{axis}", F.explode(F.sequence(nearest, furthest)))
-
-    cubes = residents.groupBy(*cube).agg(F.ceil(F.count("*") / block_size).alias("blocks"), F.max(order).alias("top"))
-    residents = residents.join(cubes, cube).withColumn("block", F.pmod(F.xxhash64(order, *AXES), "blocks"))
-    # Visits to empty cubes, and those of a lone point to its own, end here, before the pairing join.
-    visitors = visitors.join(cubes, cube).where(F.col(order) < F.col("top"))
+    if left is right:
+        visitors, residents = _company_within(left, keys, order, radius_km, block_size)
+    else:
+        visitors, residents = _company_between(left, right, keys, order, radius_km, block_size)
+    residents = _located(residents).withColumn("block", F.pmod(F.xxhash64(order, *AXES), "blocks"))
     visitors = visitors.withColumn("block", F.explode(F.expr("sequence(0L, blocks - 1)")))
+    block = [*keys, *_CUBE, "block"]
 
     def side(points: DataFrame, names: list[str], suffix: str) -> DataFrame:
-        fields = [F.col(name).alias(f"{name}_{suffix}") for name in names if name not in keys]
+        points = points.select(*block, *(name for name in names if name not in keys))
         # The width is fixed, because few bytes can stand for very many pairs.
-        return points.select(*cube, "block", *fields).repartition(shuffle_partitions(left.sparkSession), *cube, "block")
+        points = _located(points.repartition(shuffle_partitions(left.sparkSession), *block))
+        fields = [F.col(name).alias(f"{name}_{suffix}") for name in points.columns if name not in block]
+        return points.select(*block, *fields)
 
-    pairs = side(visitors, left.columns, "a").join(side(residents, right.columns, "b"), [*cube, "block"])
+    pairs = side(visitors, left.columns, "a").join(side(residents, right.columns, "b"), block)
     near = (F.col(f"{order}_a") < F.col(f"{order}_b")) & (chord_km() <= radius_km)
-    return pairs.where(near).drop("block", *cube[len(keys) :])
+    return pairs.where(near).drop("block", *_CUBE)
 
 
 def chord_km() -> Column:
     """The straight-line distance within a row of ``near_pairs``."""
     return F.expr("sqrt(pow(x_a - x_b, 2) + pow(y_a - y_b, 2) + pow(z_a - z_b, 2))")
+
+
+def _company_between(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], order: str, radius_km: float, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The visitors and the residents that may form pairs, each with its cube and that cube's number of ``blocks``."""
+    cube = [*keys, *_CUBE]
+    residents = _located(right).withColumns({f"cube_{axis}": _cube(axis, radius_km) for axis in AXES})
+    cubes = residents.groupBy(*cube).agg(F.ceil(F.count("*") / block_size).alias("blocks"), F.max(order).alias("top"))
+    # Visits to empty cubes, and those of a lone point to its own, end here, before the pairing join.
+    visitors = _visits(left, _CUBE, radius_km).join(cubes, cube).where(F.col(order) < F.col("top"))
+    return visitors, residents.join(cubes, cube)
+
+
+def _company_within(
+    points: DataFrame, keys: Sequence[str], order: str, radius_km: float, block_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """``_company_between`` a table and itself, in one shuffle: a point's visit to its own cube makes it a resident.
+
+    Points travel to regions of many cubes and fan out only there. A region is merely sorted and counted in one
+    task; the pairs of a crowded one are still formed block by block.
+    """
+    for key in keys:
+        points = points.where(F.col(key).isNotNull())
+    arrived = _visits(points, _REGION, radius_km, _CUBES_PER_REGION).select(*points.columns, *_REGION)
+    arrived = arrived.repartition(shuffle_partitions(points.sparkSession), *keys, *_REGION)
+    visits, resides = _visits(arrived, _CUBE, radius_km), F.lit(True)
+    for axis in AXES:
+        visits = visits.where(f"floor(cube_{axis} / {_CUBES_PER_REGION}) = region_{axis}")
+        resides &= F.col(f"cube_{axis}") == _cube(axis, radius_km)
+
+    in_cube = Window.partitionBy(*keys, *_REGION, *_CUBE)
+    roles = {
+        "blocks": F.ceil(F.count_if("resides").over(in_cube) / block_size),
+        "is_visitor": F.col(order) < F.max(F.when(F.col("resides"), F.col(order))).over(in_cube),
+        "is_resident": F.col("resides") & (F.col(order) > F.min(order).over(in_cube)),
+    }
+    in_company = materialise(
+        visits.select(*arrived.columns, *_CUBE, resides.alias("resides"))
+        .withColumns(roles)
+        .where("is_visitor OR is_resident")
+        .drop("resides", *_REGION)
+    )
+    return in_company.where("is_visitor"), in_company.where("is_resident")
+
+
+def _visits(points: DataFrame, cell: Sequence[str], radius_km: float, cubes_per_cell: int = 1) -> DataFrame:
+    """A copy of each point for every cell that its radius reaches, numbered along the axes in the ``cell`` columns."""
+    points = _located(points)
+    for name, axis in zip(cell, AXES):
+        ends = (F.floor(_cube(axis, radius_km, offset) / cubes_per_cell) for offset in (-radius_km, radius_km))
+        points = points.withColumn(name, F.explode(F.sequence(*ends)))
+    return points
+
+
+def _cube(axis: str, radius_km: float, offset_km: float = 0.0) -> Column:
+    return F.floor((F.col(axis) + offset_km) / (_RADII_PER_CUBE * radius_km))
+
+
+def _located(points: DataFrame) -> DataFrame:
+    return points if set(AXES) <= set(points.columns) else with_cartesian_km(points)
