@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, stopping_before
 from tests.comparing import assert_same_rows
+from tests.measuring import counting
 from wakelens.scratch import new_folder, shared_root
 from wakelens.sources import listing
 from wakelens.sources.storage import Folder
@@ -30,6 +31,17 @@ def test_upserts_replace_all_rows_of_their_keys(spark, tmp_path, compact_after):
     assert_same_rows(table.read(), [("b", 8), (None, 7), ("", 5)])
 
 
+def test_a_table_with_unique_keys_reads_each_row_once(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], unique_keys=True)
+    for rows in ([("a", 1), (None, 2), ("", 3)], [], [("a", 4), (None, 5)], [("a", 6)]):
+        table.upsert(frame(spark, SCHEMA, rows))
+    with counting(spark) as cost:
+        assert_same_rows(table.read(), [("a", 6), (None, 5), ("", 3)])
+    assert cost["rows_read"] == 6
+    table.upsert(frame(spark, SCHEMA, [("", 7)]), replaced=frame(spark, "key string", [("a",), ("",)]))
+    assert_same_rows(table.read(), [(None, 5), ("", 7)])
+
+
 def test_an_update_counts_once_and_a_stopped_one_not_at_all(spark, tmp_path):
     table, row = StoredTable(spark, str(tmp_path), SCHEMA), frame(spark, SCHEMA, [("a", 1)])
     table.append(row, Update("feed", 0))

@@ -5,10 +5,12 @@ import gzip
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import CSV_HEADER, MARCH_30, frame, positions, stopping_before, time_text, wander, write_csv
 from tests.building import KM_PER_EQUATOR_DEGREE as DEGREE
 from tests.comparing import assert_same_rows
+from tests.measuring import counting
 from wakelens.operators.distances import vessel_totals
 from wakelens.plans.ingest import PositionWarehouse
 from wakelens.plans.routes import record_file_winners
@@ -97,6 +99,34 @@ def test_daily_totals_resume_after_a_stop_and_can_fall(spark, tmp_path):
     assert_same_rows(job.totals.history(), [(first, "1", "insert", 2, DEGREE), *latest])
 
 
+def delivered_reports(spark, delivered):
+    """Made-up reports from ``(mmsi, seconds after 30 March or None, lat, lon, day of delivery in April or None)``."""
+    rows = [
+        (None if at is None else time_text(MARCH_30 + at), mmsi, lat, lon, day and datetime.date(2024, 4, day))
+        for mmsi, at, lat, lon, day in delivered
+    ]
+    return frame(spark, "ts_text string, mmsi string, lat float, lon float, file_day date", rows)
+
+
+def test_a_punctual_report_is_read_once_from_the_feed_its_delivery_and_the_store(spark, tmp_path):
+    delivered = [("1", 86400 * day + at, 55, 12, day) for day in (1, 2, 3) for at in range(1000)]
+    delivered_reports(spark, delivered).write.parquet(str(tmp_path / "feed"))
+    with counting(spark) as cost:
+        DailyTotals(spark, str(tmp_path / "job")).apply(spark.read.parquet(str(tmp_path / "feed")))
+    assert cost["rows_read"] < 3.1 * len(delivered)
+
+
+def test_daily_totals_count_late_repeats_and_skip_unusable_rows(spark, tmp_path):
+    first = [(None, 0, 0, 0, 1), (None, 0, 0, 0, 1), (None, 1800, 0, 0.25, 1), ("", 5, 0, 0, 1)]
+    unusable = [("1", None, 0, 0, 2), ("1", 0, None, 0, 2), ("1", 0, 0, 0, None)]
+    late = [(None, 0, 0, 0, 3), (None, 0, 0, 0.125, 3), (None, 1800, 0, 0.25, 3)]
+    job = DailyTotals(spark, str(tmp_path))
+    for delivered in ([], unusable, first + unusable, first + unusable + late):
+        job.apply(delivered_reports(spark, delivered))
+    expected = [(1, None, "insert", 3, DEGREE / 4), (1, "", "insert", 1, 0), (3, None, "update", 6, DEGREE / 8)]
+    assert_same_rows(job.totals.history().withColumn("file_day", F.day("file_day")), expected)
+
+
 def test_stored_tracks_stay_right_across_compactions(spark, tmp_path):
     store, track = DistanceStore(spark, str(tmp_path)), wander(1, 300, 55, 12, step_s=600, spike_share=0.05)
     store.seconds.compact_after = store.hours.compact_after = 2

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wakelens.functions.times import date_literal, utc_day
@@ -37,7 +39,7 @@ class TrackStore:
         self.max_speed_kmh = max_speed_kmh
         self.seconds = HourlyTable(spark, f"{location}/seconds", _SECONDS, compact_after=256)
         self.hours = HourlyTable(spark, f"{location}/hours", _HOURS, HOUR_KEY, compact_after=32)
-        self.calendars = StoredTable(spark, f"{location}/calendars", _CALENDARS, VESSEL, (), _VERSIONS_PER_VESSEL)
+        self.calendars = _vessel_table(spark, f"{location}/calendars", _CALENDARS)
 
     def absorb(self, positions: DataFrame, update: Update) -> None:
         """Take in valid positions, once per ``update``. The other methods describe what this has touched."""
@@ -47,16 +49,21 @@ class TrackStore:
 
     def touched_seconds(self) -> DataFrame:
         """All seconds, old and new, of the touched hours, merged as ``per_second`` would give them."""
-        fresh = self.seconds.last_written()
+        # Pairing the seconds needs this same sort, and an aggregate would hold them all in memory beside it.
+        in_hour = Window.partitionBy(*HOUR_KEY).orderBy("epoch_s")
+        same_second = in_hour.rangeBetween(0, 0)
+        merged = {
+            "first_packed": F.min("first_packed").over(same_second),
+            "last_packed": F.max("last_packed").over(same_second),
+            "reports": F.sum("reports").over(same_second),
+            "opens_second": ~F.lag("epoch_s").over(in_hour).eqNullSafe(F.col("epoch_s")),
+        }
         return (
-            join_on(self.seconds.in_hours_of(fresh), fresh.select(*HOUR_KEY).distinct(), HOUR_KEY, "semi")
-            .repartition(*HOUR_KEY)
-            .groupBy(*HOUR_KEY, "epoch_s")
-            .agg(
-                F.min("first_packed").alias("first_packed"),
-                F.max("last_packed").alias("last_packed"),
-                F.sum("reports").alias("reports"),
-            )
+            self.seconds.last_written()
+            .unionByName(self.seconds.before_last_append(HOUR_KEY))
+            .withColumns(merged)
+            .where("opens_second")
+            .drop("opens_second")
         )
 
     def touched_tracks(self) -> DataFrame:
@@ -94,7 +101,7 @@ class DistanceStore(TrackStore):
 
     def __init__(self, spark: SparkSession, location: str, max_speed_kmh: float = MAX_SPEED_KMH):
         super().__init__(spark, location, max_speed_kmh)
-        self.totals = StoredTable(spark, f"{location}/totals", _TOTALS, VESSEL, (), _VERSIONS_PER_VESSEL)
+        self.totals = _vessel_table(spark, f"{location}/totals", _TOTALS)
 
     def absorb(self, positions: DataFrame, update: Update) -> None:
         super().absorb(positions, update)
@@ -130,13 +137,25 @@ class DailyTotals:
 
     def apply(self, reports: DataFrame) -> None:
         """Apply, in date order, each ``file_day`` of the reports that has not been applied yet."""
-        updates = {day: Update(f"delivery {day}") for day in distinct_days(reports, "file_day")}
-        if not (pending := [date_literal(day) for day, update in updates.items() if not self.totals.has(update)]):
-            return
-        positions = valid_positions(reports.where(F.col("file_day").isin(pending)))
+        # In a new table every day is pending, so no scan is needed to tell which.
+        if self.totals.has_updates():
+            pending = [day for day in distinct_days(reports, "file_day") if not self.totals.has(_delivery(day))]
+            if not pending:
+                return
+            reports = reports.where(F.col("file_day").isin([date_literal(day) for day in pending]))
+        positions = valid_positions(reports)
         deliveries = split_by_day(positions.select("mmsi", "epoch_s", "lat", "lon", "file_day"), "file_day")
+        updates = {day: _delivery(day) for day in deliveries}
         # A delivery that a stopped run left half applied is finished before any other begins.
         for day in sorted(deliveries, key=lambda day: not self.tracks.seconds.has(updates[day])):
             self.tracks.absorb(deliveries[day], updates[day])
             labels = {"file_day": date_literal(day), "action": F.expr("if(reports = new_reports, 'insert', 'update')")}
             self.totals.upsert(self.tracks.totals.last_written().withColumns(labels), updates[day])
+
+
+def _vessel_table(spark: SparkSession, location: str, schema: str) -> StoredTable:
+    return StoredTable(spark, location, schema, VESSEL, compact_after=_VERSIONS_PER_VESSEL, unique_keys=True)
+
+
+def _delivery(day: datetime.date) -> Update:
+    return Update(f"delivery {day}")

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from wakelens.functions.times import utc_day
 from wakelens.operators.joins import join_on
+from wakelens.scratch import materialise
 from wakelens.sources.dataset import partition_days
 from wakelens.sources.storage import Folder
 
@@ -34,7 +35,8 @@ class StoredTable:
 
     Every write goes to a new ``version=N`` folder and counts only once a small index file names it, so readers see
     all of it or none. No data file is changed or deleted: an upsert hides older rows with the same ``keys``, and
-    costs as much as the rows that it brings.
+    costs as much as the rows that it brings. A table with ``unique_keys``, one current row for each, finds its hidden
+    rows without a second scan.
     """
 
     def __init__(
@@ -45,14 +47,19 @@ class StoredTable:
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
         compact_after: int | None = None,
+        unique_keys: bool = False,
     ):
         self.spark, self.folder = spark, Folder(location)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys, self.partition_by, self.compact_after = list(keys), list(partition_by), compact_after
+        self.unique_keys = unique_keys
 
     def has(self, update: Update | None) -> bool:
         return update is not None and self._index()["applied"].get(update.source, -1) >= update.number
 
+    def has_updates(self) -> bool:
+        return bool(self._index()["applied"])
+
     def read(self, where: Column | None = None) -> DataFrame:
         """The current rows. A condition on the keys, given as ``where``, also narrows the search for hidden rows."""
         return self._current(self._index()["versions"], where)
@@ -128,7 +135,11 @@ class StoredTable:
         where = F.lit(True) if where is None else where
         rows = self._scan("rows", versions).where(where)
         for kind in ("rows", "keys"):
-            if replacing := [version for version in versions[1:] if version["replaces"] == kind]:
+            replacing = [version for version in versions[1:] if version["replaces"] == kind]
+            if replacing and kind == "rows" and self.unique_keys:
+                rows = rows.withColumn("_newest", F.max(_VERSION).over(Window.partitionBy(*self.keys)))
+                rows = rows.where(F.col(_VERSION) == F.col("_newest")).drop("_newest")
+            elif replacing:
                 written = self._scan(kind, replacing).where(where)
                 newest = written.groupBy(*self.keys).agg(F.max(_VERSION).alias("_newest"))
                 rows = join_on(rows, newest, self.keys, "anti", F.col("_newest") > F.col(_VERSION))
@@ -160,14 +171,27 @@ class HourlyTable(StoredTable):
         rows = self._scan("rows", _narrowed(versions, days))
         return rows.select(*self.schema.names, before.alias("before"), replaced_by.isNull().alias("after"))
 
-    def in_hours_of(self, rows: DataFrame) -> DataFrame:
+    def before_last_append(self, keys: Sequence[str]) -> DataFrame:
+        """The earlier rows that agree in ``keys``, which must include the hour, with a row of the last write.
+
+        Only the days that both have are read, so rows that open a new day cost nothing here.
+        """
+        versions = self._index()["versions"]
+        earlier, last = versions[:-1], versions[-1:]
+        if not (shared := _narrowed(last, (day for version in earlier for day in version["rows"]))):
+            return self._current([])
+        reopened = materialise(self._scan("rows", shared).select(*keys).distinct())
+        return join_on(self.in_hours_of(reopened, skip_last_write=True), reopened, keys, "semi")
+
+    def in_hours_of(self, rows: DataFrame, skip_last_write: bool = False) -> DataFrame:
         """The stored rows of the hours in which ``rows`` fall. The calendar bounds their number.
 
         Files are sorted by hour, so Parquet's statistics skip the rest of those days.
         """
         hours = dict(rows.select("hour_s").distinct().select("hour_s", utc_day("hour_s")).collect())
         wanted = F.expr(f"hour_s IN ({', '.join(map(str, hours)) or 'NULL'})")
-        return self._current(_narrowed(self._index()["versions"], hours.values()), wanted)
+        versions = self._index()["versions"]
+        return self._current(_narrowed(versions[:-1] if skip_last_write else versions, hours.values()), wanted)
 
     def _compact_if_due(self) -> None:
         versions = self._index()["versions"]
