@@ -2,6 +2,7 @@
 
 import datetime
 import gzip
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,8 @@ from tests.building import KM_PER_EQUATOR_DEGREE as DEGREE
 from tests.comparing import assert_same_rows
 from tests.measuring import counting
 from wakelens.operators.distances import vessel_totals
+from wakelens.operators.legs import timed_legs
+from wakelens.operators.positions import valid_positions
 from wakelens.plans.ingest import PositionWarehouse
 from wakelens.plans.routes import record_file_winners
 from wakelens.plans.track_store import DailyTotals, DistanceStore
@@ -127,6 +130,40 @@ def test_daily_totals_count_late_repeats_and_skip_unusable_rows(spark, tmp_path)
     assert_same_rows(job.totals.history().withColumn("file_day", F.day("file_day")), expected)
 
 
+def overspeed_legs(reports, max_speed_kmh):
+    legs = timed_legs(valid_positions(reports), max_speed_kmh, measure_jumps=True).where("status = 'overspeed'")
+    return legs.selectExpr("mmsi", "prev_epoch_s AS start_s", "epoch_s AS end_s", "raw_km", "speed_kmh")
+
+
+def test_alerts_and_hour_summaries_share_one_read_of_the_stored_seconds(spark, tmp_path):
+    job = OverspeedAlerts(spark, str(tmp_path))
+    job.apply(delivered_reports(spark, [("1", 2 * n, 55, 12, 1) for n in range(1500)]), Update("stream", 0))
+    with counting(spark) as cost:
+        job.apply(delivered_reports(spark, [("1", 9, 56, 12, 1)]), Update("stream", 1))
+    assert cost["rows_read"] < 1.1 * 1500
+    assert sorted(alert.start_s - MARCH_30 for alert in job.result().collect()) == [8, 9]
+
+
+@pytest.mark.parametrize("max_speed_kmh", [0, 107, 900])
+def test_alerts_are_the_overspeed_legs_despite_nulls_repeats_and_empty_batches(spark, tmp_path, max_speed_kmh):
+    track = [(at - MARCH_30, lat, lon) for at, lat, lon in wander(1, 90, 55, 179.9, step_s=120, spike_share=0.1)]
+    track += [*track[:5], (121, -55, -0.1), (200, 90, 0), (None, 0, 0), (7, None, 0), (8, 91, 0)]
+    delivered = [(mmsi, *point, 1) for mmsi in ("1", None) for point in track]
+    job = OverspeedAlerts(spark, str(tmp_path), max_speed_kmh)
+    for number, batch in enumerate([[], delivered[::2], delivered[1::2]]):
+        job.apply(delivered_reports(spark, batch), Update("stream", number))
+    assert_same_rows(job.result(), overspeed_legs(delivered_reports(spark, delivered), max_speed_kmh))
+
+
+def test_a_leg_alerts_however_little_it_exceeds_the_limit(spark, tmp_path):
+    reports = delivered_reports(spark, [("1", 0, 0, 0, 1), ("1", 3500, 0, 2.5, 1)])
+    speed_kmh = overspeed_legs(reports, 0).first().speed_kmh
+    for n_alerts, limit in enumerate([speed_kmh, math.nextafter(speed_kmh, 0)]):
+        job = OverspeedAlerts(spark, str(tmp_path / str(n_alerts)), limit)
+        job.apply(reports, Update("stream", 0))
+        assert job.result().count() == n_alerts
+
+
 def test_stored_tracks_stay_right_across_compactions(spark, tmp_path):
     store, track = DistanceStore(spark, str(tmp_path)), wander(1, 300, 55, 12, step_s=600, spike_share=0.05)
     store.seconds.compact_after = store.hours.compact_after = 2

stream_overspeed_alerts: find jumps while summarising the hours

Symptom: stream_overspeed_alerts read 35.3 million rows to judge 4 million reports.
Evidence: Every batch read, joined and paired the seconds of its touched hours twice, once for the hour summaries and once for the alerts; the second pass alone read 14.8 million rows and sent every leg to Python.
Fix: The pass that summarises the hours also sets aside the legs that may be too fast, with a metre of margin. Only those go to the exact solver, which still decides every alert.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1548 -> 1136 s, shuffle 6.23 -> 3.23 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 2.42 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 574 -> 269 MB; at 6 GB of input CPU 5974 -> 3967 s, shuffle 37.50 -> 19.55 GB, spill 0.00 -> 0.00 GB, read 24.34 -> 13.94 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 1386 -> 537 MB; with hot keys, at 1 GB of input CPU 1378 -> 1106 s, shuffle 5.69 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.26 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 507 -> 268 MB.

@@ -25,6 +25,8 @@ LEG_ENDS = ("prev_lat", "prev_lon", "lat", "lon")
 PREVIOUS_POINT = {f"prev_{name}": (name, -1) for name in REPORT_ORDER}
 
 _COPIES_PER_ARRAY = 65_536
+# A thousand times what the closed formula for short legs can differ from the solver.
+_JUMP_MARGIN_KM = 0.001
 
 
 def measure_legs(pairs: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH) -> DataFrame:
@@ -116,15 +118,18 @@ def pair_within_hours(seconds: DataFrame, keys: Sequence[str] = VESSEL) -> DataF
 
 
 def summarise_hours(
-    seconds: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, keys: Sequence[str] = VESSEL
+    seconds: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH, keys: Sequence[str] = VESSEL, jumps_apart: bool = False
 ) -> DataFrame:
     """Reduce rows of ``per_second`` to all that distance needs of an hour: its two ends and the ``inner_km``.
 
-    The window and the aggregate share one shuffle and stay in the JVM.
+    The window and the aggregate share one shuffle and stay in the JVM. With ``jumps_apart``, a second whose leg may
+    be too fast stays a row of its own, with the start of that leg; ``hours_and_jumps`` takes such rows.
     """
+    may_jump = F.col("raw_km") + _JUMP_MARGIN_KM > F.col("dt_s") / HOUR_S * max_speed_kmh
+    jump_start = [F.when(may_jump, F.col(name)).alias(name) for name in ("prev_epoch_s", "prev_packed")]
     return (
         measure_brief_legs(pair_within_hours(seconds, keys), max_speed_kmh)
-        .groupBy(*keys, "hour_s")
+        .groupBy(*keys, "hour_s", *(jump_start if jumps_apart else ()))
         .agg(
             F.min("epoch_s").alias("first_s"),
             F.min_by("first_packed", "epoch_s").alias("first_packed"),
@@ -136,6 +141,19 @@ def summarise_hours(
     )
 
 
+def hours_and_jumps(parts: DataFrame, keys: Sequence[str] = VESSEL) -> tuple[DataFrame, DataFrame]:
+    """From ``summarise_hours`` with ``jumps_apart``: the whole hours, and the ends of the legs that may be too fast."""
+    hours = parts.groupBy(*keys, "hour_s").agg(
+        F.min("first_s").alias("first_s"),
+        F.min_by("first_packed", "first_s").alias("first_packed"),
+        F.max("last_s").alias("last_s"),
+        F.max_by("last_packed", "last_s").alias("last_packed"),
+        F.sum("reports").alias("reports"),
+        sum_km("inner_km").alias("inner_km"),
+    )
+    return hours, _unpack_ends(parts.where("prev_epoch_s IS NOT NULL").withColumnRenamed("first_s", "epoch_s"))
+
+
 def pair_periods(periods: DataFrame, keys: Sequence[str] = VESSEL) -> DataFrame:
     """Give each summarised period the ends of the leg that enters it from the track's previous period."""
     in_track = Window.partitionBy(*keys).orderBy("first_s")

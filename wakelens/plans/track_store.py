@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from wakelens.functions.times import date_literal, utc_day
 from wakelens.operators.distances import totals_of_hours
 from wakelens.operators.joins import join_on
-from wakelens.operators.legs import MAX_SPEED_KMH, summarise_hours
+from wakelens.operators.legs import MAX_SPEED_KMH, hours_and_jumps, summarise_hours
 from wakelens.operators.positions import VESSEL, per_second, valid_positions
+from wakelens.scratch import materialise
 from wakelens.sources.dataset import distinct_days, split_by_day
 from wakelens.sources.stored import HourlyTable, StoredTable, Update
 
@@ -44,7 +45,7 @@ class TrackStore:
     def absorb(self, positions: DataFrame, update: Update) -> None:
         """Take in valid positions, once per ``update``. The other methods describe what this has touched."""
         self.seconds.append(per_second(positions), update)
-        self.hours.upsert(summarise_hours(self.touched_seconds(), self.max_speed_kmh), update)
+        self.hours.upsert(self._touched_hours(), update)
         self.calendars.upsert(self._touched_calendars(), update)
 
     def touched_seconds(self) -> DataFrame:
@@ -78,6 +79,9 @@ class TrackStore:
         lead_ins = calendars.where("lead_in IS NOT NULL").selectExpr("lead_in.*", "true AS before", "true AS after")
         return join_on(hours, near, ["mmsi", "day"], "semi").drop("day").unionByName(lead_ins)
 
+    def _touched_hours(self) -> DataFrame:
+        return summarise_hours(self.touched_seconds(), self.max_speed_kmh)
+
     def _touched_calendars(self) -> DataFrame:
         """A vessel's ``latest`` hour is kept at hand, so that its return after any absence reads no old day."""
         fresh = self.hours.last_written().groupBy("mmsi")
@@ -96,6 +100,20 @@ class TrackStore:
         )
 
 
+class JumpStore(TrackStore):
+    """Stored tracks whose one pass over the touched hours also finds the legs inside them that may be too fast.
+
+    ``absorb`` leaves those in ``touched_jumps``, also when it repeats the last update.
+    """
+
+    touched_jumps: DataFrame
+
+    def _touched_hours(self) -> DataFrame:
+        parts = materialise(summarise_hours(self.touched_seconds(), self.max_speed_kmh, jumps_apart=True))
+        hours, self.touched_jumps = hours_and_jumps(parts)
+        return hours
+
+
 class DistanceStore(TrackStore):
     """Stored tracks with each vessel's ``totals``, to which an update adds the difference that it makes."""
 

@@ -7,16 +7,9 @@ from pyspark.sql import functions as F
 
 from wakelens.functions.times import HOUR_S, period_start
 from wakelens.operators.joins import join_on
-from wakelens.operators.legs import (
-    MAX_SPEED_KMH,
-    PREVIOUS_POINT,
-    REPORT_ORDER,
-    measure_legs,
-    pair_periods,
-    pair_within_hours,
-)
+from wakelens.operators.legs import MAX_SPEED_KMH, PREVIOUS_POINT, REPORT_ORDER, measure_legs, pair_periods
 from wakelens.operators.positions import VESSEL, valid_positions
-from wakelens.plans.track_store import HOUR_KEY, DistanceStore, TrackStore
+from wakelens.plans.track_store import HOUR_KEY, DistanceStore, JumpStore
 from wakelens.scratch import materialise
 from wakelens.sources.stored import Update
 from wakelens.streaming.job import AggregateStreamJob, TableStreamJob
@@ -48,7 +41,7 @@ class OverspeedAlerts(TableStreamJob):
         super().__init__(spark, location)
         leg = "start_s bigint, end_s bigint, raw_km double, speed_kmh double"
         schema = f"mmsi string, hour_s bigint, entering boolean, {leg}"
-        self.tracks = TrackStore(spark, self.folder.uri("tracks"), max_speed_kmh)
+        self.tracks = JumpStore(spark, self.folder.uri("tracks"), max_speed_kmh)
         self.alerts = self.hourly_table("alerts", schema, [*HOUR_KEY, "entering"])
 
     def apply(self, batch: DataFrame, update: Update) -> None:
@@ -62,7 +55,7 @@ class OverspeedAlerts(TableStreamJob):
             .where("entering")
             .select(*ends, "entering")
         )
-        inside = pair_within_hours(self.tracks.touched_seconds()).select(*ends, F.lit(False).alias("entering"))
+        inside = self.tracks.touched_jumps.select(*ends, F.lit(False).alias("entering"))
         alerts = (
             measure_legs(inside.unionByName(entering), self.tracks.max_speed_kmh)
             .where("status = 'overspeed'")
