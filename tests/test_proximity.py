@@ -5,13 +5,16 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.building import frame, positions
 from tests.comparing import assert_same_rows
 from tests.measuring import counting
 from wakelens.functions.geodesy import with_cartesian_km
+from wakelens.operators import proximity
 from wakelens.operators.encounters import close_encounters
 from wakelens.operators.proximity import near_pairs
+from wakelens.scratch import materialise
 
 
 @pytest.mark.parametrize("sides", [("plain", "plain"), ("located", "located"), ("plain", "located")])
@@ -39,6 +42,15 @@ def test_lone_vessels_are_shuffled_little_more_than_twice(spark):
     assert cost["rows_shuffled"] < 2.3 * 5000
 
 
+def test_a_busy_sea_area_is_sorted_by_several_tasks(spark, monkeypatch):
+    grid = itertools.product(np.linspace(0.01, 0.27, 90).tolist(), repeat=2)
+    fleet, kept = positions(spark, {str(number): [(0, *at)] for number, at in enumerate(grid)}), []
+    monkeypatch.setattr(proximity, "materialise", lambda rows: kept.append(materialise(rows)) or kept[-1])
+    close_encounters(fleet)
+    rows_by_task = [n for _, n in kept[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(rows_by_task) < 0.6 * sum(rows_by_task)
+
+
 @pytest.mark.parametrize("fleet", [{}, {None: [(0, 55, 12)], "1": [(0, 55, 12), (0, 55, 12)]}])
 def test_no_vessel_meets_itself_or_one_without_an_identifier(spark, fleet):
     assert close_encounters(positions(spark, fleet)).collect() == []

@@ -16,8 +16,9 @@ BLOCK_SIZE = 256
 _CUBE = [f"cube_{axis}" for axis in AXES]
 _REGION = [f"region_{axis}" for axis in AXES]
 _RADII_PER_CUBE = 4
-# Along each axis. On average a point's radius reaches 3.4 cubes, but only 1.1 regions.
-_CUBES_PER_REGION = 16
+# Along each axis. On average a point's radius reaches 3.4 cubes, but only 1.2 regions. Wider regions would save
+# few more copies, and send all of a busy sea area to one task.
+_CUBES_PER_REGION = 8
 
 
 def near_pairs(
@@ -75,7 +76,7 @@ def _company_within(
 ) -> tuple[DataFrame, DataFrame]:
     """``_company_between`` a table and itself, in one shuffle: a point's visit to its own cube makes it a resident.
 
-    Points travel to regions of many cubes and fan out only there. A region is merely sorted and counted in one
+    Points travel to regions of several cubes and fan out only there. A region is merely sorted and counted in one
     task; the pairs of a crowded one are still formed block by block.
     """
     for key in keys:
